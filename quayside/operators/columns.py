@@ -1,0 +1,18 @@
+"""Adding columns that are costly to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but each column is evaluated exactly once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, so a parse that
+    is both tested and kept would run twice or more. It does not look through a generator. Filters on the
+    other columns still reach the scan.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*others, F.inline(F.array(computed)))
