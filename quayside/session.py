@@ -16,6 +16,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "quayside",
         # A stream takes checkpoints in every batch; without this they stay until someone removes them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column costs more than planning a wide query does.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
