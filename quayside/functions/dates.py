@@ -14,21 +14,22 @@ ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 ISO_DATE = "yyyy-MM-dd"
 
 _FIELD = re.compile(r"yyyy|MM?|dd?|HH?|mm?|ss?")
+_LAYOUT = re.compile(rf"(?:{_FIELD.pattern})(?:[-/.,:_ T]+(?:{_FIELD.pattern}))+")
 
 
 def to_time(text: Column, *layouts: str) -> Column:
     """The untrimmed text as a ``timestamp_ntz``, by the first layout in which it is a real time; else null.
 
-    A layout is made of ``yyyy``, ``M``, ``d`` and optionally ``H``, ``m`` and ``s``. A single letter takes one
-    or two digits, a doubled one exactly two. Spark's lenient parser is not used because it goes through the
-    session's time zone, which moves the times that a change to daylight saving skips.
+    A layout is made of ``yyyy``, ``M``, ``d`` and optionally ``H``, ``m`` and ``s``, with separators between
+    them. A single letter takes one or two digits, a doubled one exactly two. ``try_to_timestamp`` is not used
+    because it goes through the session's time zone, which moves the times that daylight saving skips.
     """
     return F.coalesce(*(_read_layout(text, layout) for layout in layouts))
 
 
 def to_iso_date(text: Column) -> Column:
     """The text as a date if it is exactly ``yyyy-MM-dd`` and on the calendar; else null."""
-    return F.when(text.rlike(_pattern(ISO_DATE)), text.try_cast("date"))
+    return F.when(text.rlike(_shape(ISO_DATE)), text.try_cast("date"))
 
 
 def minutes_between(earlier: Column, later: Column) -> Column:
@@ -37,18 +38,23 @@ def minutes_between(earlier: Column, later: Column) -> Column:
 
 
 def _read_layout(text: Column, layout: str) -> Column:
-    letters = {field[0] for field in _FIELD.findall(layout)}
-    if not letters >= set("yMd"):
-        raise ValueError(f"A time layout needs a year, a month and a day: {layout!r}")
-    groups = {letter: f"${{{letter}}}" if letter in letters else "00" for letter in "yMdHms"}
-    pattern = _pattern(layout)
-    iso = F.regexp_replace(text, pattern, "{y}-{M}-{d} {H}:{m}:{s}".format(**groups))
-    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
-
-
-def _pattern(layout: str) -> str:
-    def group(field: re.Match) -> str:
-        digits = {1: r"\d\d?", 2: r"\d\d", 4: r"(?!0000)\d{4}"}[len(field[0])]
-        return f"(?<{field[0][0]}>{digits})"
-
-    return rf"\A{_FIELD.sub(group, re.escape(layout))}\z"
+    fields = {field[0][0]: field for field in _FIELD.finditer(layout)}
+    if not _LAYOUT.fullmatch(layout) or not set("yMd") <= set(fields):
+        raise ValueError(f"A time layout needs yyyy, M and d, and a separator between any two fields: {layout!r}")
+
+    def number(field: re.Match) -> Column:
+        # Cutting at the separators takes half the time of capturing groups.
+        before, after, digits = layout[: field.start()], layout[field.end() :], text
+        if after:
+            digits = F.substring_index(digits, after[0], before.count(after[0]) + 1)
+        if before:
+            digits = F.substring_index(digits, before[-1], -1)
+        return digits.try_cast("int")
+
+    parts = (number(fields[letter]) if letter in fields else F.lit(0) for letter in "yMdHms")
+    return F.when(text.rlike(_shape(layout)), F.try_make_timestamp_ntz(*parts))
+
+
+def _shape(layout: str) -> str:
+    digits = {1: r"\d\d?", 2: r"\d\d", 4: r"(?!0000)\d{4}"}
+    return rf"\A{_FIELD.sub(lambda field: digits[len(field[0])], re.escape(layout))}\z"

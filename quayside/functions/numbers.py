@@ -18,21 +18,17 @@ _NAN = r"\A[+-]?(?i:nan)\z"
 
 def to_int(text: Column | str) -> Column:
     """The trimmed text as a 32-bit integer; null for anything else, ``7.0`` and ``1e3`` included."""
-    trimmed = strip(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
+    return _cast_if(text, _INTEGER, "int")
 
 
 def to_decimal(text: Column | str) -> Column:
     """The trimmed text as a double if it is digits with an optional sign, point and exponent; else null."""
-    trimmed = strip(text)
-    return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
+    return _cast_if(text, _DECIMAL, "double")
 
 
 def to_double(text: Column | str) -> Column:
     """Like ``to_decimal``, but also reads ``nan``, ``inf`` and ``infinity``, signed or not, in any case."""
-    trimmed = strip(text)
-    number = F.when(trimmed.rlike(f"{_DECIMAL}|{_INFINITY}"), trimmed.try_cast("double"))
-    return number.when(trimmed.rlike(_NAN), float("nan"))
+    return _cast_if(text, f"{_DECIMAL}|{_INFINITY}", "double").when(strip(text).rlike(_NAN), float("nan"))
 
 
 def to_rounded_int(text: Column | str) -> Column:
@@ -54,3 +50,10 @@ def finite_or_null(number: Column) -> Column:
 def clamp(number: Column, low: Column, high: Column) -> Column:
     """The number limited to the range. Null and NaN give null, and a null bound does not limit."""
     return F.when(number.isNotNull() & ~F.isnan(number), F.least(F.greatest(number, low), high))
+
+
+def _cast_if(text: Column | str, pattern: str, sql_type: str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    trimmed = strip(text)
+    # Few values are padded, and trimming costs as much as the rest together.
+    return F.when(text.rlike(pattern), text.try_cast(sql_type)).when(trimmed.rlike(pattern), trimmed.try_cast(sql_type))

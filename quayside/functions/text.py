@@ -33,7 +33,7 @@ def fold(text: Column | str) -> Column:
 
 def fold_spacing(text: Column | str) -> Column:
     """Like ``fold``, with each inner run of white space turned into one space."""
-    return F.regexp_replace(fold(text), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(fold(text), r"\p{IsWhite_Space}+", " ")
 
 
 def equals_ignoring_case(text: Column, word: str) -> Column:

@@ -13,11 +13,12 @@ from quayside.functions.text import fingerprint, fold, fold_spacing
 from quayside.operators.components import with_component
 from quayside.operators.lookup import join_lookup, with_group_totals
 from quayside.operators.ranking import top_k
-from quayside.schemas import LOADED_AT
+from quayside.schemas import FOODS, LOADED_AT
 from quayside.scratch import materialize
-from quayside.sources.landed_files import spread
 from quayside.sources.snapshot import read_snapshot
 
+_NAME_PARTS = 3
+
 
 def group_pet_names(pets: DataFrame, max_names_per_photo: int = 10) -> DataFrame:
     """Each exact name with the lowest name and the size of its group.
@@ -46,17 +47,11 @@ def group_foods(foods: DataFrame) -> DataFrame:
     Foods of one maker are linked if their names, apart from case and spacing, are equal or one edit apart. A
     food without a name is linked to none.
     """
-    name = fold_spacing("name")
-    labelled = foods.select(
-        "food_id",
-        LOADED_AT,
-        fold_spacing("mfr").alias("maker"),
-        name.alias("spelling"),
-        F.when(name == "", F.col("food_id")).alias("nameless_id"),
-    )
-    label = ["maker", "spelling", "nameless_id"]
+    folded = foods.select("food_id", LOADED_AT, *(fold_spacing(part).alias(part) for part in FOODS.key))
+    labelled = materialize(folded.withColumn("nameless_id", F.when(F.col("name") == "", F.col("food_id"))))
+    label = [*FOODS.key, "nameless_id"]
     spellings = materialize(labelled.groupBy(label).agg(F.min("food_id").alias("node")))
-    links = one_edit_links(spread(spellings.where(F.col("spelling") != "")))
+    links = one_edit_links(spellings.where(F.col("name") != ""))
     members = materialize(join_lookup(labelled, with_component(spellings, "node", links), label).drop(*label))
     grouped = with_group_totals(
         members,
@@ -69,23 +64,18 @@ def group_foods(foods: DataFrame) -> DataFrame:
 
 
 def one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Links that connect every ``node`` with those of its ``maker`` whose ``spelling`` is one edit away.
+    """Links that connect every ``node`` with those of its ``mfr`` whose ``name`` is one edit away.
 
-    Two spellings are one edit apart exactly if they fit a common pattern with one wildcard, put in place of a
-    character or between two. So a spelling of n characters has 2n + 1 patterns to share, and a pattern fits at
-    most one spelling per character of the alphabet, however many foods the maker has.
+    Two names are one edit apart exactly if they fit a common pattern with one wildcard, put in place of a
+    character or between two. A pattern fits at most one name per character of the alphabet, however many
+    foods the maker has. Of a name's 2n + 1 patterns, only those in its contested parts are written out.
     """
-    slot = F.col("slot")
-    kept_before = F.shiftright(slot, 1)
-    head = F.substr("spelling", F.lit(1), kept_before)
-    tail = F.substr("spelling", kept_before + slot % 2 + 1)
-    # A pattern is shuffled as a 128-bit hash, which keeps the volume linear in the length of the names.
-    patterns = spellings.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("spelling")))).select(
-        F.col("node").alias("b"),
-        F.xxhash64("maker", head, tail).alias("high"),
-        F.xxhash64(F.lit(1), tail, head, "maker").alias("low"),
-    )
-    return patterns.select(F.min("b").over(Window.partitionBy("high", "low")).alias("a"), "b")
+    # Slot 2i puts the wildcard after i characters, and slot 2i + 1 in place of the next one.
+    slots = F.sequence(2 * F.col("start"), F.least(2 * F.col("end") + 1, 2 * F.length("name")))
+    head = F.shiftright("slot", 1)
+    patterns = _contested_parts(spellings).withColumn("slot", F.explode(slots))
+    keyed = patterns.select("node", _outline(head, head + F.col("slot") % 2, hashes=2).alias("pattern"))
+    return keyed.select(F.min("node").over(Window.partitionBy("pattern")).alias("a"), F.col("node").alias("b"))
 
 
 def link_pet_identities(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -97,3 +87,33 @@ def link_pet_identities(spark: SparkSession, snapshot: str) -> DataFrame:
 def group_duplicate_foods(spark: SparkSession, snapshot: str) -> DataFrame:
     """``group_foods`` of the snapshot's foods table."""
     return group_foods(read_snapshot(spark, snapshot, "stored_foods"))
+
+
+def _contested_parts(spellings: DataFrame) -> DataFrame:
+    """The parts of names, from ``start`` to ``end``, outside which some other name of the maker is the same.
+
+    One edit touches one part, so no link is lost. A name is cut twice: as the shorter or equal one of a pair,
+    and as the longer one, whose part holds one ``extra`` character.
+    """
+    cuts = F.array(
+        *(
+            F.struct(F.lit(part).alias("part"), F.lit(extra).alias("extra"))
+            for part in range(_NAME_PARTS)
+            for extra in (0, 1)
+        )
+    )
+    length = F.length("name") - F.col("extra")
+    start, end = (F.floor(length * (F.col("part") + step) / _NAME_PARTS).cast("int") for step in (0, 1))
+    rest = F.xxhash64(_outline(start, end + F.col("extra"), hashes=1), length, "part")
+    parts = spellings.select("node", *FOODS.key, F.inline(cuts)).select(
+        "node", *FOODS.key, start.alias("start"), end.alias("end"), "extra", rest.alias("rest")
+    )
+    contested = (F.count("*") > 1) & (F.min("extra") == 0)
+    shared = parts.groupBy("rest").agg(contested.alias("contested")).where("contested").select("rest")
+    return join_lookup(parts, shared, ["rest"])
+
+
+def _outline(gap_start: Column, gap_end: Column, hashes: int) -> Column:
+    """The maker and the name on both sides of a gap, as 64-bit hashes; two make a chance match negligible."""
+    head, tail = F.substr("name", F.lit(1), gap_start), F.substr("name", gap_end + 1)
+    return F.struct(*(F.xxhash64(F.lit(seed), "mfr", head, tail) for seed in range(hashes)))

@@ -1,4 +1,4 @@
-"""Adding columns that are costly to compute."""
+"""Making per-row work that is costly, such as parsing, run once and on all cores."""
 
 from __future__ import annotations
 
@@ -16,3 +16,13 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     others = [name for name in rows.columns if name not in columns]
     computed = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select(*others, F.inline(F.array(computed)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share scanned or materialized rows out over all cores if they have too few partitions to keep them busy.
+
+    Documents compress well and are slow to parse, so splits sized by bytes on disk can be far too coarse. An
+    input with enough partitions is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.scratch import measure
-from quayside.session import broadcast_bytes, shuffle_partitions, task_rows
+from quayside.session import broadcast_bytes, task_share
 
 _MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 20 * _MAX_HOT_KEYS
@@ -60,6 +61,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .agg(F.count("*"), F.expr(f"approx_top_k(_hash, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"))
         .first()
     )
-    share = max(task_rows(spark), total / shuffle_partitions(spark))
-    hot = [(key_hash, math.ceil(count / share)) for key_hash, count in frequent if count > share]
-    return spark.createDataFrame(hot, "_hash bigint, _ways bigint") if hot else None
+    share = task_share(spark, total)
+    hot = [{"_hash": key_hash, "_ways": math.ceil(count / share)} for key_hash, count in frequent if count > share]
+    return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None

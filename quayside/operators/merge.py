@@ -58,7 +58,7 @@ def plan_upsert(
     reject_if_any(spec, {rule: seen[rule] for rule in null_counts})
     rows = matched.where(applies)
     if seen["inserted"]:
-        rows = fill_ids(rows, spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate))
+        rows = fill_ids(rows, spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate), seen["inserted"])
     return Upsert(rows.select(*spec.columns), seen["offered"] or 0, seen["inserted"], seen["updated"])
 
 
@@ -67,9 +67,9 @@ def highest_id(stored: DataFrame, surrogate: str) -> int:
     return stored.agg(F.coalesce(F.max(surrogate), F.lit(0))).first()[0]
 
 
-def fill_ids(rows: DataFrame, surrogate: str, order: Sequence[str], after: int) -> DataFrame:
-    """Number the rows whose id is null consecutively from ``after + 1`` in the given order."""
+def fill_ids(rows: DataFrame, surrogate: str, order: Sequence[str], after: int, count: int) -> DataFrame:
+    """Number the ``count`` rows whose id is null consecutively from ``after + 1`` in the given order."""
     missing = F.col(surrogate).isNull()
-    numbered = with_running(rows.where(missing), [], order, _before=rows_before())
+    numbered = with_running(rows.where(missing), [], order, count, _before=rows_before())
     numbered = numbered.withColumn(surrogate, F.col("_before") + (after + 1)).drop("_before")
     return rows.where(~missing).unionByName(numbered)

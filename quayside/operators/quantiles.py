@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import clamp, is_finite
 from quayside.operators.lookup import join_lookup
 from quayside.operators.running import group_sum, sum_before, with_running
-from quayside.scratch import materialize
+from quayside.scratch import measure
 
 # Cleaning clamps to the 5th and 95th percentiles.
 TAILS = (0.05, 0.95)
@@ -49,13 +49,13 @@ def exact_quantiles(
     if not all(0 <= quantile <= 1 for quantile in quantiles.values()):
         raise ValueError(f"Quantiles must lie between 0 and 1: {dict(quantiles)}")
     number = F.col(value).cast("double")
-    histogram = materialize(
+    histogram, size, _ = measure(
         rows.where(is_finite(number))
         .groupBy(*keys, number.alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_times"))
     )
     times = F.col("_times")
-    ranked = with_running(histogram, keys, ["_value"], _below=sum_before(times), _total=group_sum(times))
+    ranked = with_running(histogram, keys, ["_value"], size, _below=sum_before(times), _total=group_sum(times))
     return ranked.groupBy(*keys).agg(
         F.coalesce(F.sum(times), F.lit(0)).alias("count"),
         *(_interpolate(quantile).alias(name) for name, quantile in quantiles.items()),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.lookup import join_null_safe
 from quayside.scratch import materialize
-from quayside.session import shuffle_partitions, task_rows
+from quayside.session import shuffle_partitions, task_share
 
 # Blocks are hashed to tasks; several per task even out the collisions.
 _BLOCKS_PER_TASK = 4
@@ -76,24 +76,25 @@ def following(value: Column) -> Running:
     return Running(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None, **columns: Running
+) -> DataFrame:
     """Add the columns, computed per group of ``keys`` in ascending ``order``, which must have no ties.
 
-    Without keys, all rows are one group. The rows are read more than once, so materialize costly ones first.
+    Without keys, all rows are one group. The rows are read more than once, so materialize costly ones first,
+    and pass their ``row_count`` if it is known.
     """
-    if _has_oversized_group(rows, keys):
+    if _has_oversized_group(rows, keys, rows.count() if row_count is None else row_count):
         return _in_blocks(rows, keys, order, columns)
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: run.over_window(run.value, window) for name, run in columns.items()})
 
 
-def _has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    spark = rows.sparkSession
-    total = rows.count()
-    if total <= task_rows(spark):
-        return False
-    share = max(task_rows(spark), total / shuffle_partitions(spark))
-    return not keys or not rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > share).isEmpty()
+def _has_oversized_group(rows: DataFrame, keys: Sequence[str], row_count: int) -> bool:
+    share = task_share(rows.sparkSession, row_count)
+    if row_count <= share or not keys:
+        return row_count > share
+    return not rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > share).isEmpty()
 
 
 def _in_blocks(
@@ -108,17 +109,12 @@ def _in_blocks(
         *(run.summarize_block(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
     )
     across = Window.partitionBy(*keys).orderBy("_block")
-    # Only a block's first and last group can reach into another, so at most two rows per block remain.
+    carry = F.struct(*(run.over_window(F.col(name), across).alias(name) for name, run in columns.items()))
+    # Only a block's first and last group can reach into another, so at most two rows per block are broadcast.
     carries = (
         summaries.withColumn("_blocks", F.count("*").over(Window.partitionBy(*keys)))
         .where(F.col("_blocks") > 1)
-        .select(
-            *keys,
-            "_block",
-            F.struct(*(run.over_window(F.col(name), across).alias(name) for name, run in columns.items())).alias(
-                "_carry"
-            ),
-        )
+        .select(*keys, "_block", carry.alias("_carry"))
     )
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     combined = {

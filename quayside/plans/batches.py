@@ -17,7 +17,7 @@ from quayside.operators.merge import Upsert, fill_ids, highest_id, plan_upsert
 from quayside.plans.incremental_load import with_rows_after
 from quayside.plans.sandbox import empty_sandbox, sandbox
 from quayside.schemas import FOODS, LOADED_AT, PETS, TableSpec
-from quayside.scratch import materialize, materialize_observing
+from quayside.scratch import materialize_observing
 from quayside.sinks.warehouse import LedgerEntries, Table
 from quayside.sources.snapshot import read_snapshot
 
@@ -72,11 +72,12 @@ def assign_ids(batches: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFr
     """Each record's key and surrogate id, and whether it is the record that ``creates`` that id."""
     key = list(spec.key)
     keys = batches.groupBy(key).agg(F.min(F.struct(*BATCH_ORDER)).alias("first_seen"))
-    matched = materialize(keys.join(stored.select(*key, spec.surrogate), key, "left"))
-    creator = F.when(F.col(spec.surrogate).isNull(), F.col("first_seen.record_id"))
-    numbered = fill_ids(
-        matched.withColumn("creator", creator), spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate)
+    is_new = F.col(spec.surrogate).isNull()
+    matched, seen = materialize_observing(
+        keys.join(stored.select(*key, spec.surrogate), key, "left"), new=F.count_if(is_new)
     )
+    marked = matched.withColumn("creator", F.when(is_new, F.col("first_seen.record_id")))
+    numbered = fill_ids(marked, spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate), seen["new"])
     return join_lookup(batches.select("record_id", *key), numbered.drop("first_seen"), key).select(
         "record_id", *key, spec.surrogate, F.col("record_id").eqNullSafe(F.col("creator")).alias("creates")
     )

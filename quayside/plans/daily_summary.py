@@ -69,14 +69,14 @@ def refresh_summary(warehouse: Warehouse) -> int:
     """
     readings, summary = warehouse.table(READINGS), warehouse.table(DAILY_SUMMARY)
     absorbed = max((int(load.tag) for load in summary.loads() if load.tag), default=0)
-    unseen = [load for load in readings.loads() if load.load_id > absorbed]
+    unseen = readings.loads(after=absorbed)
     if not unseen:
         return 0
     latest = unseen[-1].load_id
     if any(load.mode != APPEND for load in unseen):
         groups, write = room_days(readings.read(as_of=latest)), summary.replace
     else:
-        gained = room_days(readings.read_loads(unseen))
+        gained = room_days(readings.written_by(unseen))
         groups, write = add_statistics(gained, summary.read(), DAILY_SUMMARY.key), summary.merge
     return write(groups.withColumn("as_of_load", F.lit(latest)), tag=str(latest))
 

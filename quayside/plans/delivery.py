@@ -1,4 +1,4 @@
-"""Delivering the readings table to a relational warehouse."""
+"""Keeping a relational warehouse in step with the staging tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.dedup import keep_last
+from quayside.plans.corrections import reload_recent_days
+from quayside.plans.sandbox import sandbox
 from quayside.schemas import READINGS
-from quayside.sinks.jdbc import Database, deliver, embedded_database, read_back
+from quayside.scratch import materialize
+from quayside.sinks.jdbc import Database, deliver, deliver_changes, delivered_load, embedded_database, read_back
+from quayside.sinks.warehouse import REPLACE, Table
 from quayside.sources.snapshot import read_snapshot
 
 log = logging.getLogger(__name__)
@@ -15,14 +20,45 @@ log = logging.getLogger(__name__)
 JDBC_URL = "spark.quayside.jdbcUrl"
 
 
-def deliver_to_warehouse(spark: SparkSession, snapshot: str, database: Database | None = None) -> DataFrame:
-    """The snapshot's readings table, delivered to a database and read back from it.
+def sync(table: Table, database: Database) -> int:
+    """Bring the database's copy of a table up to date, all or nothing, and return the number of rows sent.
 
-    Without ``database``, the one at ``spark.quayside.jdbcUrl`` is used, or else an embedded trial database.
+    The database records which load it holds. If only appends and merges came since, just their rows are sent.
     """
-    if database is None:
-        url = spark.conf.get(JDBC_URL, None)
-        database = Database(url) if url else embedded_database(spark)
+    held = delivered_load(table.spark, table.spec, database)
+    unsent = table.loads(after=held)
+    if not unsent:
+        return 0
+    latest = unsent[-1].load_id
+    rows = table.read(as_of=latest)
+    if not held or any(load.mode == REPLACE for load in unsent):
+        sent = deliver(rows, table.spec, database, latest)
+    else:
+        changes = materialize(keep_last(table.written_by(unsent), table.spec.key, ["load_id"]))
+        sent = deliver_changes(changes, table.spec, database, latest, rows.count())
+    log.info("Sent %d rows of %s to the warehouse", sent, table.name)
+    return sent
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The database at ``spark.quayside.jdbcUrl``, or else a new embedded one for a trial run."""
+    url = spark.conf.get(JDBC_URL, None)
+    return Database(url) if url else embedded_database(spark)
+
+
+def deliver_to_warehouse(spark: SparkSession, snapshot: str, database: Database | None = None) -> DataFrame:
+    """The snapshot's readings table, delivered to a database and read back from it."""
+    database = database or session_database(spark)
     count = deliver(read_snapshot(spark, snapshot, "stored_readings"), READINGS, database)
     log.info("The warehouse holds all %d rows that were sent", count)
     return read_back(spark, READINGS, database)
+
+
+def sync_warehouse_changes(spark: SparkSession, snapshot: str, database: Database | None = None) -> DataFrame:
+    """A database's readings after a first delivery, a reload of the newest days, and a delivery of just that."""
+    database = database or session_database(spark)
+    warehouse = sandbox(spark, snapshot, READINGS)
+    sync(warehouse.table(READINGS), database)
+    reload_recent_days(read_snapshot(spark, snapshot, "export_rows"), warehouse)
+    sync(warehouse.table(READINGS), database)
+    return read_back(spark, READINGS, database)

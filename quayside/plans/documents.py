@@ -11,16 +11,18 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.costly import spread
 from quayside.operators.merge import highest_id, plan_upsert
 from quayside.plans.sandbox import sandbox
 from quayside.plans.side_by_side import run_side_by_side
 from quayside.schemas import DAILY_VALUES, FOODS, LOADED_AT, PETS, TableSpec
 from quayside.scratch import materialize, materialize_observing
 from quayside.sinks.warehouse import Table, Warehouse
-from quayside.sources.landed_files import read_files, spread
+from quayside.sources.landed_files import read_files
 from quayside.sources.nutrition import food_records, header_records, read_food_documents, read_header_documents
 from quayside.sources.pets import pet_records, read_pet_documents
 from quayside.sources.snapshot import read_snapshot
@@ -36,26 +38,27 @@ def run_ingest(pets_path: str, nutrition_path: str, warehouse: Warehouse) -> Dat
     return load_documents(read_files(spark, pets_path), read_files(spark, nutrition_path), warehouse)
 
 
-def load_documents(pet_documents: DataFrame, nutrition_documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_documents(pet_docs: DataFrame, nutrition_docs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Run the three loads side by side, and report each target's rows before, records offered and rows after.
 
     The loads are independent: one that fails neither stops nor undoes the other two, and is raised at the end.
     """
 
-    def counted(spec: TableSpec, load: Callable[[DataFrame, Warehouse], int], documents: DataFrame) -> tuple:
+    def counted(spec: TableSpec, load: Callable[[DataFrame, Warehouse], int], documents: DataFrame) -> dict:
         table = warehouse.table(spec)
-        return spec.name, table.read().count(), load(documents, warehouse), table.read().count()
+        before = table.read().count()
+        offered = load(documents, warehouse)
+        return {"target": spec.name, "rows_before": before, "offered": offered, "rows_after": table.read().count()}
 
     outcomes = run_side_by_side(
         warehouse.spark,
         {
-            PETS.name: partial(counted, PETS, load_pets, pet_documents),
-            FOODS.name: partial(counted, FOODS, load_foods, nutrition_documents),
-            DAILY_VALUES.name: partial(counted, DAILY_VALUES, load_daily_values, nutrition_documents),
+            PETS.name: partial(counted, PETS, load_pets, pet_docs),
+            FOODS.name: partial(counted, FOODS, load_foods, nutrition_docs),
+            DAILY_VALUES.name: partial(counted, DAILY_VALUES, load_daily_values, nutrition_docs),
         },
     )
-    columns = "target string, rows_before bigint, offered bigint, rows_after bigint"
-    return warehouse.spark.createDataFrame(list(outcomes.values()), columns)
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values())))
 
 
 def load_pets(documents: DataFrame, warehouse: Warehouse) -> int:
@@ -78,9 +81,9 @@ def load_daily_values(documents: DataFrame, warehouse: Warehouse) -> int:
     Without any header the old row stays. An empty header does replace it, with nulls.
     """
     table = warehouse.table(DAILY_VALUES)
-    has_header = F.col("status") == "ok"
+    with_header = F.when(F.col("status") == "ok", F.col("doc_id"))
     parsed, seen = materialize_observing(
-        read_header_documents(documents), offered=F.count_if(has_header), last=F.max(F.when(has_header, F.col("doc_id")))
+        read_header_documents(documents), offered=F.count(with_header), last=F.max(with_header)
     )
     _report_rejects(parsed, DAILY_VALUES, warehouse)
     if not seen["offered"]:

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside import folders
 from quayside.operators.constraints import reject_if_any
 from quayside.schemas import READINGS, TableSpec
 from quayside.scratch import materialize_observing
@@ -43,15 +45,21 @@ def run_full_loads(exports_folder: str, warehouse: Warehouse, *, round_temp: boo
     """Catch up on a folder of ``export_id=N`` exports, and return the stored row count.
 
     Each valid export would replace the one before, so all are checked in one pass and only the last valid one
-    is written. The others are listed in ``rejected_exports`` with their faults, if they have any.
+    is written. The invalid ones are listed in ``rejected_exports`` with their faults.
     """
     table = warehouse.table(READINGS)
-    typed = typed_exports(read_by_position(warehouse.spark, exports_folder), round_temp=round_temp)
-    if not typed.inputFiles():
+    spark = warehouse.spark
+    typed = typed_exports(read_by_position(spark, exports_folder), round_temp=round_temp)
+    # Exports are taken from the listing, because one without records is valid too.
+    names = (name.partition("=") for name in folders.list_names(spark, exports_folder))
+    export_ids = [int(value) for key, _, value in names if key == "export_id"]
+    if not export_ids:
         return table.read().count()
-    valid = F.greatest(*_FAULTS) == 0
+    exports = spark.createDataFrame(pa.table({"export_id": export_ids}))
+    valid = F.greatest(F.lit(0), *_FAULTS) == 0
     verdicts, seen = materialize_observing(
-        count_faults(typed, "export_id"), last_valid=F.max(F.when(valid, F.col("export_id")))
+        exports.join(count_faults(typed, "export_id"), "export_id", "left"),
+        last_valid=F.max(F.when(valid, F.col("export_id"))),
     )
     rejected = warehouse.table(REJECTED_EXPORTS).replace(verdicts.where(~valid))
     if seen["last_valid"] is None:

@@ -13,7 +13,7 @@ from quayside.plans.batches import BATCH_ORDER, accepted_batches
 from quayside.plans.documents import nutrition_documents
 from quayside.plans.sandbox import empty_sandbox
 from quayside.schemas import FOODS, LOADED_AT, NUTRIENTS, PETS, TableSpec
-from quayside.scratch import materialize
+from quayside.scratch import measure
 from quayside.sources.nutrition import header_records, read_header_documents
 from quayside.sources.snapshot import read_snapshot
 
@@ -41,11 +41,13 @@ def versions(stored: DataFrame, batches: DataFrame, spec: TableSpec) -> DataFram
     offered = batches.groupBy(*spec.key, F.col("batch_time").alias("valid_from")).agg(
         F.max_by(values, "record_id").alias("state")
     )
-    states = initial.withColumn("offered", F.lit(False)).unionByName(offered.withColumn("offered", F.lit(True)))
+    states, size, _ = measure(
+        initial.withColumn("offered", F.lit(False)).unionByName(offered.withColumn("offered", F.lit(True)))
+    )
     order = ["offered", "valid_from"]
-    compared = with_running(materialize(states), spec.key, order, before=previous(F.col("state")))
-    changes = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    dated = with_running(changes, spec.key, order, version=rows_before(), valid_to=following(F.col("valid_from")))
+    compared = with_running(states, spec.key, order, size, before=previous(F.col("state")))
+    changes, size, _ = measure(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+    dated = with_running(changes, spec.key, order, size, version=rows_before(), valid_to=following(F.col("valid_from")))
     version = (F.col("version") + 1).cast("int").alias("version")
     return dated.select(*spec.key, version, "state.*", "valid_from", "valid_to")
 
@@ -90,8 +92,8 @@ def header_changes(headers: DataFrame) -> DataFrame:
             for nutrient in NUTRIENTS
         )
     )
-    sections = materialize(headers.select("doc_id", stated.alias("stated")))
-    compared = with_running(sections, [], ["doc_id"], before=previous(F.col("stated")))
+    sections, size, _ = measure(headers.select("doc_id", stated.alias("stated")))
+    compared = with_running(sections, [], ["doc_id"], size, before=previous(F.col("stated")))
     measures = compared.select("doc_id", "before", F.posexplode("stated").alias("at", "now"))
     before = F.col("before")[F.col("at")]
     return measures.where(~F.col("now").eqNullSafe(before)).select(

@@ -13,7 +13,8 @@ from quayside.plans.sandbox import empty_sandbox, sandbox
 from quayside.schemas import READINGS, TableSpec
 from quayside.scratch import materialize, materialize_observing
 from quayside.sinks.warehouse import LedgerEntries, Warehouse
-from quayside.sources.landed_files import read_files, spread
+from quayside.sources.landed_files import read_files
+from quayside.operators.costly import spread
 from quayside.sources.snapshot import read_snapshot
 from quayside.sources.uploads import file_records, parse_by_name, parse_by_position
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import json_values
-from quayside.functions.text import fingerprint
+from quayside.functions.text import fingerprint, strip
 from quayside.functions.xml_values import count_paths
 from quayside.operators.lookup import join_lookup
 from quayside.plans.documents import nutrition_documents, pet_documents
+from quayside.schemas import FOODS
 from quayside.scratch import materialize
-from quayside.sources.nutrition import read_food_documents
+from quayside.sources.nutrition import VALUE_READERS, read_food_documents
 from quayside.sources.pets import PET_KEYS, parse_documents, read_pet_documents
 
 
@@ -44,12 +45,8 @@ def field_census(pet_docs: DataFrame) -> DataFrame:
     members = pets.where(json_values.is_object(F.col("pet"))).select(
         "doc_id", "received_at", F.inline(json_values.members(F.col("pet")))
     )
-    census = members.groupBy(F.col("key").alias("field"), json_values.type_name(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("records"),
-        F.count_distinct("doc_id").alias("documents"),
-        F.min("received_at").alias("first_seen"),
-    )
-    return census.withColumn("mapped", F.col("field").isin(*PET_KEYS))
+    kinds = members.groupBy(F.col("key").alias("field"), json_values.type_name(F.col("value")).alias("json_type"))
+    return kinds.agg(*_prevalence()).withColumn("mapped", F.col("field").isin(*PET_KEYS))
 
 
 def path_census(nutrition_docs: DataFrame) -> DataFrame:
@@ -63,6 +60,19 @@ def path_census(nutrition_docs: DataFrame) -> DataFrame:
     )
 
 
+def lost_values(nutrition_docs: DataFrame) -> DataFrame:
+    """Every text that the foods load turns into null because it is no number, by column, with how often."""
+    cells = []
+    for name, sql_type in FOODS.source_columns.items():
+        if sql_type != "string":
+            text = F.col("food")[name]
+            lost = VALUE_READERS[sql_type](text).isNull() & (strip(text) != "")
+            cells.append(F.when(lost, F.struct(F.lit(name).alias("column_name"), strip(text).alias("text"))))
+    foods = read_food_documents(nutrition_docs).select("doc_id", "received_at", F.explode("records").alias("food"))
+    losses = foods.select("doc_id", "received_at", F.inline(F.array_compact(F.array(*cells))))
+    return losses.groupBy("column_name", "text").agg(*_prevalence())
+
+
 def audit_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """``audit`` of the snapshot's two document feeds."""
     return audit(pet_documents(spark, snapshot), nutrition_documents(spark, snapshot))
@@ -76,3 +86,16 @@ def pet_field_census(spark: SparkSession, snapshot: str) -> DataFrame:
 def nutrition_path_census(spark: SparkSession, snapshot: str) -> DataFrame:
     """``path_census`` of the snapshot's XML documents."""
     return path_census(nutrition_documents(spark, snapshot))
+
+
+def unreadable_food_values(spark: SparkSession, snapshot: str) -> DataFrame:
+    """``lost_values`` of the snapshot's XML documents."""
+    return lost_values(nutrition_documents(spark, snapshot))
+
+
+def _prevalence() -> list[Column]:
+    return [
+        F.count("*").alias("records"),
+        F.count_distinct("doc_id").alias("documents"),
+        F.min("received_at").alias("first_seen"),
+    ]

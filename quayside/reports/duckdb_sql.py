@@ -57,6 +57,29 @@ FROM (
   FROM raw_readings
 )"""
 
+_LAYOUT_READERS = {
+    "d-M-yyyy H:mm": real_time("noted_date"),
+    "M-d-yyyy H:mm": real_time("noted_date", layout="%m-%d-%Y %H:%M"),
+    "d-M-yyyy": _DATE_ONLY,
+    "yyyy-MM-dd HH:mm:ss": _ISO_TIME,
+    "yyyy-MM-dd": real_time("noted_date", r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    "yyyy-MM-dd HH:mm": real_time("noted_date", r"\d{4}-\d\d-\d\d \d\d:\d\d", "%Y-%m-%d %H:%M"),
+    "yyyy-MM-ddTHH:mm:ss": real_time("noted_date", r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", "%Y-%m-%dT%H:%M:%S"),
+    "d/M/yyyy H:mm": real_time("noted_date", r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "%d/%m/%Y %H:%M"),
+    "M/d/yyyy H:mm": real_time("noted_date", r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", "%m/%d/%Y %H:%M"),
+    "d.M.yyyy H:mm": real_time("noted_date", r"\d\d?\.\d\d?\.\d{4} \d\d?:\d\d", "%d.%m.%Y %H:%M"),
+}
+_LAYOUT_ATTEMPTS = "\n  UNION ALL\n".join(
+    f"  SELECT line_id, '{layout}' AS layout, {time} AS noted_at FROM raw_readings"
+    for layout, time in _LAYOUT_READERS.items()
+)
+
+LAYOUT_FIT = f"""
+SELECT layout, count(*) AS rows_read, count(*) FILTER (readers = 1) AS read_by_no_other,
+       min(noted_at) AS earliest, max(noted_at) AS latest
+FROM (SELECT *, count(*) OVER (PARTITION BY line_id) AS readers FROM ({_LAYOUT_ATTEMPTS}) WHERE noted_at IS NOT NULL)
+GROUP BY 1"""
+
 COLLAPSED_RESENDS = """
 SELECT g.id, first_line_id, last_line_id, f.room_id, f.noted_date, f.temp, f.out_in, l.temp AS last_temp,
        copies, versions

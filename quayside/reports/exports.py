@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.compare import all_that_apply, changed_fields, first_that_applies
 from quayside.functions.dates import to_iso_date
 from quayside.functions.numbers import to_decimal
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 from quayside.operators.dedup import keep_first
 from quayside.operators.lookup import join_lookup, with_group_totals
 from quayside.operators.running import following, with_running

@@ -11,7 +11,7 @@ from quayside.functions import dates
 from quayside.functions.compare import first_that_applies
 from quayside.functions.numbers import is_finite, to_decimal, to_int
 from quayside.functions.text import strip
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 from quayside.operators.dedup import keep_first
 from quayside.operators.quantiles import clamp_bounds
 from quayside.plans.cleaning import drop_reason
@@ -27,6 +27,15 @@ TIME_LAYOUTS = {
     "month_first": dates.MONTH_FIRST,
     "date_only": dates.DAY_FIRST_DATE,
 }
+CANDIDATE_LAYOUTS = (
+    *TIME_LAYOUTS.values(),
+    dates.ISO_DATE,
+    "yyyy-MM-dd HH:mm",
+    "yyyy-MM-ddTHH:mm:ss",
+    "d/M/yyyy H:mm",
+    "M/d/yyyy H:mm",
+    "d.M.yyyy H:mm",
+)
 
 
 def funnel(raw: DataFrame) -> DataFrame:
@@ -107,6 +116,30 @@ def recover_times(raw: DataFrame) -> DataFrame:
     )
 
 
+def layout_fit(raw: DataFrame, layouts: Sequence[str] = CANDIDATE_LAYOUTS) -> DataFrame:
+    """Per layout that reads any row: how many it reads, how many only it reads, and the span of their times.
+
+    Guessing the layout from the first value can read a day-first feed month first, which moves days 1 to 12
+    and loses the rest. Trying every layout on the whole column shows which one is right.
+    """
+    texts = raw.groupBy("noted_date").count()
+    times = compute_once(texts, times=F.array(*(dates.to_time(F.col("noted_date"), layout) for layout in layouts)))
+    readers = F.size(F.array_compact("times")).alias("readers")
+    fits = times.select("count", readers, F.posexplode("times").alias("at", "time")).dropna(subset="time")
+    return fits.groupBy(F.lit(list(layouts))[F.col("at")].alias("layout")).agg(
+        F.sum("count").alias("rows_read"),
+        _count_where(F.col("readers") == 1).alias("read_by_no_other"),
+        F.min("time").alias("earliest"),
+        F.max("time").alias("latest"),
+    )
+
+
+def best_layout(raw: DataFrame) -> str:
+    """The candidate layout that reads the most rows; of equally good ones, the one listed first."""
+    rows_read = dict(layout_fit(raw).select("layout", "rows_read").collect())
+    return max(CANDIDATE_LAYOUTS, key=lambda layout: rows_read.get(layout, 0))
+
+
 def collapse_resends(raw: DataFrame) -> DataFrame:
     """Per reading id: its first row, its last temperature, and its numbers of ``copies`` and distinct ``versions``."""
     versions = (
@@ -141,6 +174,11 @@ def parse_mixed_dates(spark: SparkSession, snapshot: str) -> DataFrame:
     return recover_times(read_snapshot(spark, snapshot, "raw_readings"))
 
 
+def rank_date_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """``layout_fit`` of the snapshot's raw feed."""
+    return layout_fit(read_snapshot(spark, snapshot, "raw_readings"))
+
+
 def deduplicate_readings(spark: SparkSession, snapshot: str) -> DataFrame:
     """``collapse_resends`` of the snapshot's raw feed."""
     return collapse_resends(read_snapshot(spark, snapshot, "raw_readings"))

@@ -13,7 +13,7 @@ from quayside.functions.dates import minutes_between
 from quayside.operators.running import max_before, with_running
 from quayside.operators.trailing import LOOKBACK_DAYS, spread_over_windows
 from quayside.plans.daily_summary import room_days
-from quayside.scratch import materialize, materialize_observing
+from quayside.scratch import materialize_observing, measure
 from quayside.sources.readings import BOTH_SIDES, INDOOR, room_readings, timed_readings
 from quayside.sources.snapshot import read_snapshot
 
@@ -113,9 +113,9 @@ def pair_with_outdoor(valid: DataFrame, max_age_minutes: int = _MINUTES_PER_DAY)
     reading is carried forward.
     """
     indoor = (F.col("side") == INDOOR).alias("indoor")
-    timeline = materialize(valid.select("line_id", "room_id", "noted_at", "temp", indoor))
+    timeline, size, _ = measure(valid.select("line_id", "room_id", "noted_at", "temp", indoor))
     outdoor = F.when(~F.col("indoor"), F.struct("noted_at", "line_id", "temp"))
-    carried = with_running(timeline, ["room_id"], ["noted_at", "indoor", "line_id"], latest=max_before(outdoor))
+    carried = with_running(timeline, ["room_id"], ["noted_at", "indoor", "line_id"], size, latest=max_before(outdoor))
     partner = F.when(minutes_between(F.col("latest.noted_at"), F.col("noted_at")) <= max_age_minutes, F.col("latest"))
     return carried.where("indoor").select(
         "line_id",

@@ -28,6 +28,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
+def task_share(spark: SparkSession, total_rows: int) -> float:
+    """The size above which a group is split: a task's fair share of all rows, or ``task_rows`` if that is more."""
+    return max(task_rows(spark), total_rows / shuffle_partitions(spark))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size at which a lookup table is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

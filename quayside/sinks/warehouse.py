@@ -82,18 +82,19 @@ class Table:
         loads = [load for load in self.loads() if as_of is None or load.load_id <= as_of]
         return self.spark.sql(self._rows_sql(loads))
 
-    def read_loads(self, loads: list[Load]) -> DataFrame:
-        """The rows that the given loads wrote."""
-        return self.spark.table(self._store).where(_among(loads)).select(*self.spec.columns)
+    def written_by(self, loads: list[Load]) -> DataFrame:
+        """What the given loads wrote, with ``load_id`` and ``is_deleted``, for jobs that follow the table."""
+        return self.spark.table(self._store).where(_among(loads))
 
     def ledger(self, spec: TableSpec) -> DataFrame:
         """All entries of a ledger. They were published with their loads, so they always agree with the table."""
         return self.spark.table(self._ledger_store(spec)).where(_among(self.loads())).select(*spec.columns)
 
-    def loads(self) -> list[Load]:
-        """The published loads, oldest first."""
+    def loads(self, after: int = 0) -> list[Load]:
+        """The published loads, or those after a given one, oldest first."""
         parts = (name.split(".") for name in folders.list_names(self.spark, self._markers))
-        return sorted(Load(int(load_id), mode, int(rows), ".".join(tag)) for load_id, mode, rows, *tag in parts)
+        loads = (Load(int(load_id), mode, int(rows), ".".join(tag)) for load_id, mode, rows, *tag in parts)
+        return sorted(load for load in loads if load.load_id > after)
 
     def has_tag(self, tag: str) -> bool:
         """Whether a load with this tag was published."""

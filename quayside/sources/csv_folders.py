@@ -6,7 +6,7 @@ from many files. ``line_breaks=False`` lets Spark split huge files that are know
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +46,19 @@ def read_by_name(
 
 
 def read_by_position(
-    spark: SparkSession, path: str, columns: Iterable[str] = READING_HEADER, *, line_breaks: bool = True
+    spark: SparkSession, path: str, header: Mapping[str, str] = READING_HEADER, *, line_breaks: bool = True
 ) -> DataFrame:
-    """The fields of each record in order, whatever the header says, and ``malformed`` for a wrong field count.
+    """The fields of each record in order, and ``malformed`` for a wrong field count.
 
-    Folders named ``key=value`` below the path add their key as a column. A missing path is an error.
+    A file's own header is skipped, with a warning if it is not the expected one. Folders named ``key=value``
+    below the path add their key as a column. A missing path is an error.
     """
-    schema = ddl(dict.fromkeys([*columns, "_unreadable"], "string"))
+    schema = ddl(dict.fromkeys([*header.values(), "_unreadable"], "string"))
     # With column pruning the parser would skip the very fields that make a record too short or too long.
     reader = _reader(spark, line_breaks).option("columnPruning", False)
     records = reader.csv(path, schema, columnNameOfCorruptRecord="_unreadable")
-    return records.withColumn("malformed", F.col("_unreadable").isNotNull()).drop("_unreadable")
+    named = records.withColumnsRenamed({name: column for column, name in header.items()})
+    return named.withColumn("malformed", F.col("_unreadable").isNotNull()).drop("_unreadable")
 
 
 def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

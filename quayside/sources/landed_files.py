@@ -44,13 +44,3 @@ def read_files(
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
         "path",
     )
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Share bodies out over all cores if their scan has too few splits to keep them busy.
-
-    Bodies compress well and are slow to parse, so splits sized by bytes on disk can be far too coarse. An
-    input with enough splits is returned as it is, without a shuffle.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores / 2 else files

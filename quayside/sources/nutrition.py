@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.compare import first_that_applies
 from quayside.functions.numbers import to_double, to_int
 from quayside.functions.text import strip, strip_or_default
 from quayside.functions.xml_values import select_records
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 from quayside.schemas import DAILY_VALUES, FOODS, NUTRIENTS, TableSpec
 
 _NUTRIENT_TAGS = {nutrient: nutrient.replace("_", "-") for nutrient in NUTRIENTS}
@@ -35,7 +35,8 @@ DAILY_VALUE_PATHS = {
     **{f"{nutrient}_units": f"{tag}/@units" for nutrient, tag in _NUTRIENT_TAGS.items()},
 }
 
-_READERS = {"string": strip, "int": to_int, "double": to_double}
+# How text becomes a value, by column type.
+VALUE_READERS = {"string": strip, "int": to_int, "double": to_double}
 
 
 def read_food_documents(documents: DataFrame, paths: Mapping[str, str] = FOOD_PATHS) -> DataFrame:
@@ -72,8 +73,8 @@ def _read(documents: DataFrame, record_path: str, paths: Mapping[str, str]) -> D
     return parsed.withColumns({"records": records, "status": status, "detail": error}).drop("body", "_xml")
 
 
-def _typed(spec: TableSpec) -> list:
+def _typed(spec: TableSpec) -> list[Column]:
     return [
-        (strip_or_default if name in spec.key else _READERS[sql_type])(f"record.{name}").alias(name)
+        (strip_or_default if name in spec.key else VALUE_READERS[sql_type])(f"record.{name}").alias(name)
         for name, sql_type in spec.source_columns.items()
     ]

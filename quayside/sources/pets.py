@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions import json_values
 from quayside.functions.compare import first_that_applies
 from quayside.functions.numbers import to_int
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 
 # The keys of a pet that the load reads; any other is ignored.
 PET_KEYS = ("name", "species", "birthYear", "photo", "favFoods")

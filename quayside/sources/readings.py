@@ -11,7 +11,7 @@ from quayside.functions.compare import first_that_applies
 from quayside.functions.dates import DAY_FIRST, to_iso_date, to_time
 from quayside.functions.numbers import is_finite, to_decimal, to_int, to_rounded_int
 from quayside.functions.text import equals_ignoring_case
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 
 INDOOR = "in"
 OUTDOOR = "out"

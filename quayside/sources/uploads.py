@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.compare import first_that_applies
 from quayside.functions.dates import to_iso_date
 from quayside.functions.numbers import to_int
-from quayside.operators.columns import compute_once
+from quayside.operators.costly import compute_once
 from quayside.schemas import READING_HEADER
 from quayside.sources.csv_folders import null_if_token
 
@@ -32,8 +32,7 @@ def parse_by_name(files: DataFrame) -> DataFrame:
     missing-value tokens such as ``NA`` become null. A file is rejected if it is missing, has broken quoting,
     lacks a column, or has a record longer than its header.
     """
-    table = F.transform(F.array_remove(_lines(F.col("body")), ""), lambda line: F.transform(_fields(line), _text))
-    split = compute_once(files, _table=table)
+    split = compute_once(files, _table=F.transform(F.array_remove(_lines(F.col("body")), ""), _fields))
     header = F.get("_table", 0)
     places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in READING_HEADER.values()))
     located = compute_once(split, _places=places, _width=F.size(header))
@@ -60,26 +59,26 @@ def parse_by_position(files: DataFrame, *, require_id: bool = False) -> DataFram
     ``require_id`` so does a null id. The reason names the first bad record.
     """
 
-    def record(fields: Column, at: Column) -> Column:
-        text = {name: _text(F.get(fields, place)) for place, name in enumerate(READING_HEADER)}
-        typed = {**text, "noted_date": to_iso_date(text["noted_date"]), "temp": to_int(text["temp"])}
-        fault = first_that_applies(
-            {
-                "field_count": F.size(fields) != len(READING_HEADER),
-                "null_id": F.lit(require_id) & text["id"].isNull(),
-                "bad_date": typed["noted_date"].isNull() & text["noted_date"].isNotNull(),
-                "bad_temp": typed["temp"].isNull() & text["temp"].isNotNull(),
-            }
-        )
-        return F.struct(
-            F.struct(*(value.alias(name) for name, value in typed.items())).alias("reading"),
-            F.concat(fault, F.lit(" in record "), (at + 1).cast("string")).alias("fault"),
-        )
-
-    table = F.transform(F.transform(_after_header(_lines(F.col("body"))), _fields), record)
-    checked = compute_once(files, _table=table)
-    reason = F.coalesce(first_that_applies(_unreadable()), F.get(F.array_compact("_table.fault"), 0))
-    return _with_verdict(files, checked, reason, F.col("_table.reading"))
+    def typed(fields: Column) -> Column:
+        text = {name: F.get(fields, place) for place, name in enumerate(READING_HEADER)}
+        values = {**text, "noted_date": to_iso_date(text["noted_date"]), "temp": to_int(text["temp"])}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    def fault(fields: Column, at: Column) -> Column:
+        record = F.col("_typed")[at]
+        lost = {name: record[name].isNull() & fields[place].isNotNull() for place, name in enumerate(READING_HEADER)}
+        rules = {
+            "field_count": F.size(fields) != len(READING_HEADER),
+            "null_id": F.lit(require_id) & record["id"].isNull(),
+            "bad_date": lost["noted_date"],
+            "bad_temp": lost["temp"],
+        }
+        return F.concat(first_that_applies(rules), F.lit(" in record "), (at + 1).cast("string"))
+
+    split = compute_once(files, _table=F.transform(_after_header(_lines(F.col("body"))), _fields))
+    checked = compute_once(split, _typed=F.transform("_table", typed))
+    reason = F.coalesce(first_that_applies(_unreadable()), F.get(F.array_compact(F.transform("_table", fault)), 0))
+    return _with_verdict(files, checked, reason, F.col("_typed"))
 
 
 def file_records(parsed: DataFrame) -> DataFrame:
@@ -95,10 +94,12 @@ def _lines(body: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    """The values of a record; an unquoted empty field is null."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.transform(F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")), _unquote)
 
 
-def _text(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 

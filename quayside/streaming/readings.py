@@ -19,7 +19,7 @@ from quayside.operators.trailing import LOOKBACK_DAYS
 from quayside.plans.cleaning import nest_report, rank_counted_days, temperature_counts
 from quayside.plans.daily_summary import add_statistics, statistics
 from quayside.schemas import RAW_READINGS, READINGS, TableSpec
-from quayside.scratch import materialize, materialize_observing
+from quayside.scratch import materialize_observing, measure
 from quayside.sinks.files import write_json_document
 from quayside.sinks.warehouse import LedgerEntries, Warehouse
 from quayside.sources.readings import BOTH_SIDES, room_readings, timed_readings, valid_readings
@@ -97,10 +97,10 @@ def start_late_watch(feed: Feed, warehouse: Warehouse, days: int = LOOKBACK_DAYS
         if table.has_tag(tag):
             return
         progress = table.ledger(ROOM_PROGRESS).groupBy("room_id").agg(F.max("reached").alias("reached"))
-        readings = materialize(join_lookup(batch, progress, ["room_id"], "left"))
+        readings, size, _ = measure(join_lookup(batch, progress, ["room_id"], "left"))
         date = F.col("noted_date")
         late = (
-            with_running(readings, ["room_id"], ["line_id"], newest_date=max_before(date))
+            with_running(readings, ["room_id"], ["line_id"], size, newest_date=max_before(date))
             .withColumn("newest_date", F.greatest("newest_date", "reached"))
             .withColumn("days_behind", F.datediff("newest_date", date))
             .where(F.col("days_behind") > days)

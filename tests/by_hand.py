@@ -20,7 +20,6 @@ from quayside.sources.duckdb_sql import WITH_MEASURED, WITH_RAW
 from tests.support import run_sql, table_rows
 
 
-
 def integer(text: str | None) -> int | None:
     if text is not None and re.fullmatch("[+-]?[0-9]+", text.strip()) and -(2**31) <= int(text) < 2**31:
         return int(text)
@@ -148,20 +147,40 @@ def xml_root(body: str | None) -> minidom.Element | None:
         return None
 
 
+def food_texts(food: minidom.Element) -> dict[str, str | None]:
+    serving, calories = _child(food, "serving"), _child(food, "calories")
+    return {
+        **{tag: _text(_child(food, tag)) or "" for tag in ("name", "mfr")},
+        "serving_value": _text(serving),
+        "serving_units": _attribute(serving, "units"),
+        **{f"calories_{part}": _attribute(calories, part) for part in ("total", "fat")},
+        **{name: _text(_child(food, name.replace("_", "-"))) for name in NUTRIENTS},
+        **{f"vitamin_{tag}": _text(_child(_child(food, "vitamins"), tag)) for tag in ("a", "c")},
+        **{f"mineral_{tag}": _text(_child(_child(food, "minerals"), tag)) for tag in ("ca", "fe")},
+    }
+
+
+def food_value(column: str, text: str | None):
+    return {"string": lambda same: same, "int": integer, "double": double}[FOODS.columns[column]](text)
+
+
 def foods(snapshot: str) -> list[dict]:
-    rows = []
+    return [
+        {"doc_id": document["doc_id"], "pos": pos}
+        | {column: food_value(column, text) for column, text in food_texts(food).items()}
+        for document, root in _well_formed(snapshot)
+        for pos, food in enumerate(root.getElementsByTagName("food"), 1)
+    ]
+
+
+def lost_values(snapshot: str) -> list[dict]:
+    seen = defaultdict(list)
     for document, root in _well_formed(snapshot):
-        for pos, food in enumerate(root.getElementsByTagName("food"), 1):
-            row = {"doc_id": document["doc_id"], "pos": pos}
-            row |= {tag: _text(_child(food, tag)) or "" for tag in ("name", "mfr")}
-            row["serving_value"] = double(_text(_child(food, "serving")))
-            row["serving_units"] = _attribute(_child(food, "serving"), "units")
-            row |= {f"calories_{part}": integer(_attribute(_child(food, "calories"), part)) for part in ("total", "fat")}
-            row |= {name: double(_text(_child(food, name.replace("_", "-")))) for name in NUTRIENTS}
-            for group, tags in (("vitamin", ("a", "c")), ("mineral", ("ca", "fe"))):
-                row |= {f"{group}_{tag}": double(_text(_child(_child(food, f"{group}s"), tag))) for tag in tags}
-            rows.append(row)
-    return rows
+        for food in root.getElementsByTagName("food"):
+            for column, text in food_texts(food).items():
+                if text and food_value(column, text) is None:
+                    seen[column, text].append(document)
+    return [{"column_name": column, "text": text, **_prevalence(found)} for (column, text), found in seen.items()]
 
 
 def headers(snapshot: str) -> list[dict]:
@@ -283,16 +302,10 @@ def field_census(snapshot: str) -> list[dict]:
         for entry in pet_entries(document["body"])[1]:
             for key, value in entry.items() if isinstance(entry, dict) else ():
                 seen[key, kinds.get(type(value), "null")].append(document)
+    mapped = ("name", "species", "birthYear", "photo", "favFoods")
     return [
-        {
-            "field": key,
-            "json_type": kind,
-            "records": len(documents),
-            "documents": len({document["doc_id"] for document in documents}),
-            "first_seen": min(document["received_at"] for document in documents),
-            "mapped": key in ("name", "species", "birthYear", "photo", "favFoods"),
-        }
-        for (key, kind), documents in seen.items()
+        {"field": key, "json_type": kind, **_prevalence(found), "mapped": key in mapped}
+        for (key, kind), found in seen.items()
     ]
 
 
@@ -392,6 +405,14 @@ def adjusted_means(snapshot: str) -> list[dict]:
     return [{**day, "adjusted_temp": float(level)} for day, level in zip(days, levels)]
 
 
+def _prevalence(documents: list[dict]) -> dict:
+    return {
+        "records": len(documents),
+        "documents": len({document["doc_id"] for document in documents}),
+        "first_seen": min(document["received_at"] for document in documents),
+    }
+
+
 def _well_formed(snapshot: str) -> list[tuple[dict, minidom.Element]]:
     parsed = ((document, xml_root(document["body"])) for document in table_rows(snapshot, "nutrition_docs"))
     return [(document, root) for document, root in parsed if root is not None]

@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     corrections.replace_recent_days: plan_sql.READINGS_WITH_RELOADED_DAYS,
     daily_summary.refresh_daily_summary: plan_sql.DAILY_SUMMARY,
     delivery.deliver_to_warehouse: plan_sql.DELIVERED_READINGS,
+    delivery.sync_warehouse_changes: plan_sql.READINGS_WITH_RELOADED_DAYS,
     batches.upsert_pet_batches: plan_sql.UPSERTED_PETS,
     batches.upsert_food_batches: plan_sql.UPSERTED_FOODS,
     batches.restore_foods_as_of: plan_sql.RESTORED_FOODS,
@@ -47,6 +48,7 @@ STATED_IN_SQL = {
     raw_feed.cleaning_funnel: report_sql.CLEANING_FUNNEL,
     raw_feed.profile_raw_columns: report_sql.COLUMN_PROFILE,
     raw_feed.parse_mixed_dates: report_sql.RECOVERED_TIMES,
+    raw_feed.rank_date_layouts: report_sql.LAYOUT_FIT,
     raw_feed.deduplicate_readings: report_sql.COLLAPSED_RESENDS,
     clamping.daily_means: report_sql.DAILY_SERIES,
     clamping.room_temperature_quantiles: report_sql.PROBE_QUANTILES,
@@ -87,6 +89,7 @@ DONE_BY_HAND = {
     document_reports.audit_documents: by_hand.audit,
     document_reports.pet_field_census: by_hand.field_census,
     document_reports.nutrition_path_census: by_hand.path_census,
+    document_reports.unreadable_food_values: by_hand.lost_values,
     identities.link_pet_identities: by_hand.pet_groups,
     identities.group_duplicate_foods: by_hand.food_groups,
     sigma_clipping.sigma_clip_rooms: by_hand.clipped_rooms,
