@@ -22,7 +22,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return [status.getPath().getName() for status in system.listStatus(target)]
+    # Joined in the JVM, because fetching thousands of entries one by one would take seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers of the ``column=N`` folders in a folder, in ascending order."""
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return sorted(int(value) for key, _, value in names if key == column)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

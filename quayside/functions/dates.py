@@ -56,5 +56,9 @@ def _read_layout(text: Column, layout: str) -> Column:
 
 
 def _shape(layout: str) -> str:
-    digits = {1: r"\d\d?", 2: r"\d\d", 4: r"(?!0000)\d{4}"}
-    return rf"\A{_FIELD.sub(lambda field: digits[len(field[0])], re.escape(layout))}\z"
+    def digits(field: re.Match) -> str:
+        # Spark would accept the year 0, and roll second 60 over into the next minute.
+        excluded = {"y": "(?!0000)", "s": "(?!60)"}.get(field[0][0], "")
+        return excluded + (r"\d\d?" if len(field[0]) == 1 else r"\d" * len(field[0]))
+
+    return rf"\A{_FIELD.sub(digits, re.escape(layout))}\z"

@@ -33,16 +33,15 @@ def predict_indoor(labelled: DataFrame, unknown: DataFrame) -> DataFrame:
         "month": F.month("noted_at"),
         "quarter_of_day": F.floor(F.hour("noted_at") / 6),
     }
+    labels = {"indoor": INDOOR, "outdoor": OUTDOOR}
+    tallies = (F.count_if(F.col("side") == side).alias(label) for label, side in labels.items())
     cells, total = materialize_observing(
-        labelled.withColumns(features)
-        .groupBy("room_id", *features)
-        .agg(F.count_if(F.col("side") == INDOOR).alias("indoor"), F.count_if(F.col("side") == OUTDOOR).alias("outdoor")),
-        indoor=F.coalesce(F.sum("indoor"), F.lit(0)),
-        outdoor=F.coalesce(F.sum("outdoor"), F.lit(0)),
+        labelled.withColumns(features).groupBy("room_id", *features).agg(*tallies),
+        **{label: F.coalesce(F.sum(label), F.lit(0)) for label in labels},
     )
     rows = unknown.withColumns(features)
     for view, keys in _VIEWS.items():
-        counts = cells.groupBy(keys).agg(*(F.sum(side).alias(f"{view}_{side}") for side in ("indoor", "outdoor")))
+        counts = cells.groupBy(keys).agg(*(F.sum(label).alias(f"{view}_{label}") for label in labels))
         rows = join_lookup(rows, counts, keys, "left")
     by_degree = _odds("degree", F.lit((total["indoor"] + 1) / (total["outdoor"] + 1)))
     odds = _odds("room", F.col("odds")) * _odds("time", F.col("odds")) / F.col("odds")

@@ -16,35 +16,36 @@ from quayside.operators.lookup import with_group_totals
 from quayside.operators.quantiles import Bounds
 from quayside.reports.foods import nutrient_bounds
 from quayside.schemas import LOADED_AT, NUTRIENTS
-from quayside.scratch import materialize_observing, measure
+from quayside.scratch import materialize_observing
 from quayside.sources.snapshot import read_snapshot
 
 log = logging.getLogger(__name__)
 
 ENERGY_SOURCES = ("total_fat", "carb", "protein")
 _HOLD_OUT_EVERY = 5
-_REWEIGHTINGS = 3
-# A label this many times further off than is typical gets half the weight, and a gross error next to none.
-_HALF_WEIGHT_AT = 4.0
-_EXACT_FIT = 1e-9
+# From one fit to the next, how far off a label may be and still count; 0.05 is about a tenth of its value.
+_TOLERANCES = (0.25, 0.1, 0.05)
 
 
 def fit_calories(labels: DataFrame) -> Column:
     """An expression for the calories of a food, linear in its fat, carbohydrate and protein.
 
-    Labels hold slips by a factor of up to a thousand, in any of the four columns. So each is weighted by the
-    inverse square of its size, which limits the pull of any one, and is then reweighted by how far off it is.
-    Without labels the expression is null.
+    Labels hold slips by a factor of up to a thousand, in any of the four columns, and one of them can ruin
+    plain least squares. So the fit starts from the typical calories per gram, and is repeated with weights
+    that fade out the labels which the last fit finds far off. Without labels the expression is null.
     """
-    labels, count, _ = measure(labels.select(*ENERGY_SOURCES, F.col("calories_total").cast("double")))
-    if not count:
+    calories, grams = F.col("calories_total"), 1 + sum(F.abs(name) for name in ENERGY_SOURCES)
+    labels, seen = materialize_observing(
+        labels.select(*ENERGY_SOURCES, calories.cast("double")),
+        per_gram=F.exp(F.avg(F.log((1 + F.abs(calories)) / grams))),
+    )
+    if seen["per_gram"] is None:
         return F.lit(None).cast("double")
-    size = 1 + sum(F.abs(name) for name in labels.columns)
-    prediction = _weighted_fit(labels, 1 / size**2)
-    for _ in range(_REWEIGHTINGS):
-        miss = F.abs(F.col("calories_total") - prediction) / size + _EXACT_FIT
-        typical = labels.agg(F.exp(F.avg(F.log(miss)))).first()[0]
-        prediction = _weighted_fit(labels, 1 / size**2 / (1 + (miss / (_HALF_WEIGHT_AT * typical)) ** 2))
+    prediction = seen["per_gram"] * grams
+    for tolerance in _TOLERANCES:
+        size = 1 + F.abs(calories) + F.abs(prediction)
+        trust = F.exp(-(((calories - prediction) / size / tolerance) ** 2))
+        prediction = _weighted_fit(labels, trust / size**2)
     return F.greatest(prediction, F.lit(0.0))
 
 
@@ -84,7 +85,8 @@ def cluster_by_nutrients(foods: DataFrame, k: int = 8, max_unexplained: float =
     )
     if seen["squares"]:
         vectors = points.withColumn("features", array_to_vector(F.col("profile")))
-        assigned = _best_k_means(vectors, k, max_unexplained * seen["squares"], starts).transform(vectors).drop("features")
+        model = _best_k_means(vectors, k, max_unexplained * seen["squares"], starts)
+        assigned = model.transform(vectors).drop("features")
     else:
         assigned = points.withColumn("cluster_id", F.lit(0))
     centred = with_group_totals(assigned, ["cluster_id"], centre=F.array(*map(F.avg, axes)))
@@ -113,8 +115,10 @@ def _with_finite(foods: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def _weighted_fit(labels: DataFrame, weight: Column) -> Column:
     examples = labels.withColumns({"features": array_to_vector(F.array(*ENERGY_SOURCES)), "weight": weight})
     # The tiny penalty only keeps the normal equations solvable when columns are constant or collinear.
-    model = LinearRegression(labelCol="calories_total", weightCol="weight", solver="normal", regParam=1e-8).fit(examples)
-    return model.intercept + sum(float(factor) * F.col(name) for factor, name in zip(model.coefficients, ENERGY_SOURCES))
+    regression = LinearRegression(labelCol="calories_total", weightCol="weight", solver="normal", regParam=1e-8)
+    model = regression.fit(examples)
+    terms = (float(factor) * F.col(name) for factor, name in zip(model.coefficients, ENERGY_SOURCES))
+    return model.intercept + sum(terms)
 
 
 def _scaled(amount: Column, bounds: Bounds) -> Column:

@@ -6,23 +6,23 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scratch import measure
+from quayside.scratch import Measured, measure
 from quayside.session import broadcast_bytes, task_share
 
 _MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 20 * _MAX_HOT_KEYS
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the lookup's other columns to the rows. Null keys match each other; ``how`` is inner or left.
 
     The lookup is computed and measured first, and broadcast only if it is small. Otherwise both sides are
     shuffled, and each key with more than a task's share of the rows is salted over several tasks.
     """
-    measured = measure(lookup)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size_bytes <= broadcast_bytes(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(measured.frame), keys, how)
     hot = _hot_keys(rows, keys)

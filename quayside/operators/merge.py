@@ -20,13 +20,17 @@ from quayside.scratch import materialize_observing
 
 
 class Upsert(NamedTuple):
-    """The rows that an upsert writes; how many records it was offered, and how many keys it adds and updates."""
+    """The rows that an upsert writes, the order columns of each record that brings a new key, and its counts."""
 
     rows: DataFrame
+    creators: DataFrame
     offered: int
     inserted: int
     updated: int
 
+    def __str__(self) -> str:
+        return f"{self.offered} records offered, {self.inserted} keys inserted, {self.updated} updated"
+
 
 def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first batch row of each key that is not stored: what insert-if-absent appends."""
@@ -59,7 +63,8 @@ def plan_upsert(
     rows = matched.where(applies)
     if seen["inserted"]:
         rows = fill_ids(rows, spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate), seen["inserted"])
-    return Upsert(rows.select(*spec.columns), seen["offered"] or 0, seen["inserted"], seen["updated"])
+    creators = matched.where(is_new).select("first_seen.*")
+    return Upsert(rows.select(*spec.columns), creators, seen["offered"] or 0, seen["inserted"], seen["updated"])
 
 
 def highest_id(stored: DataFrame, surrogate: str) -> int:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import join_lookup
-from quayside.operators.merge import Upsert, fill_ids, highest_id, plan_upsert
-from quayside.plans.incremental_load import with_rows_after
+from quayside.operators.merge import fill_ids, highest_id, plan_upsert
+from quayside.plans.backlog import pending_rows, with_growth
 from quayside.plans.sandbox import empty_sandbox, sandbox
 from quayside.schemas import FOODS, LOADED_AT, PETS, TableSpec
 from quayside.scratch import materialize_observing
@@ -32,16 +32,17 @@ BATCH_LEDGER = TableSpec(
 
 def accepted_batches(batches: DataFrame, spec: TableSpec) -> DataFrame:
     """The records of the batches in which every record has its key; one without rejects its whole batch."""
-    keyless = F.exists(F.array(*spec.key), F.isnull)
-    return _without_batches(batches, batches.where(keyless))
+    keyless = batches.where(F.exists(F.array(*spec.key), F.isnull))
+    rejected = keyless.groupBy("batch_time").agg(F.count("*").alias("keyless"))
+    return join_lookup(batches, rejected, ["batch_time"], "left").where(F.col("keyless").isNull()).drop("keyless")
 
 
-def upsert_batches(batches: DataFrame, table: Table, ledger: LedgerEntries | None = None) -> Upsert:
-    """Upsert the records in batch order. Each row's ``loaded_at`` is the time of its last batch."""
+def upsert_batches(batches: DataFrame, table: Table) -> int:
+    """Upsert the records in batch order, and return how many were offered, repeats included."""
     upsert = plan_upsert(table.read(), stamped(batches), table.spec, BATCH_ORDER)
-    table.merge(upsert.rows, ledger)
-    log.info("%s was offered %d records: %d keys inserted, %d updated", table.name, *upsert[1:])
-    return upsert
+    table.merge(upsert.rows)
+    log.info("%s: %s", table.name, upsert)
+    return upsert.offered
 
 
 def apply_pending_batches(batches: DataFrame, table: Table, *, at_most: int | None = None) -> int:
@@ -50,14 +51,19 @@ def apply_pending_batches(batches: DataFrame, table: Table, *, at_most: int | No
     The rows and the ledger entries are published together, so every batch is applied whole and exactly once.
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
-    pending = _without_batches(batches, table.ledger(BATCH_LEDGER))
-    if at_most is not None:
-        oldest = pending.select("batch_time").distinct().orderBy("batch_time").limit(at_most)
-        pending = join_lookup(batches, oldest, ["batch_time"])
-    counts, seen = materialize_observing(_batch_counts(pending, table), batches=F.count("*"))
-    if seen["batches"]:
-        upsert_batches(pending, table, LedgerEntries(BATCH_LEDGER, with_rows_after(counts, "batch_time", table)))
-    return seen["batches"]
+    pending, count = pending_rows(batches, table.ledger(BATCH_LEDGER), "batch_time", at_most)
+    if not count:
+        return 0
+    stored = table.read()
+    upsert = plan_upsert(stored, stamped(pending), table.spec, BATCH_ORDER)
+    sizes = pending.groupBy("batch_time").agg(
+        F.count("*").alias("offered"), F.count_distinct(*table.spec.key).alias("keys")
+    )
+    entries = with_growth(sizes, "batch_time", count, upsert.creators, stored.count())
+    updated = F.col("keys") - F.col("inserted")
+    table.merge(upsert.rows, LedgerEntries(BATCH_LEDGER, entries.withColumn("updated", updated)))
+    log.info("%s: %d batches, %s", table.name, count, upsert)
+    return count
 
 
 def restore(base: DataFrame, batches: DataFrame, moment: datetime.datetime, table: Table) -> int:
@@ -129,22 +135,6 @@ def assign_food_ids(spark: SparkSession, snapshot: str) -> DataFrame:
     return assign_ids(batches, stored, FOODS)
 
 
-def _batch_counts(batches: DataFrame, table: Table) -> DataFrame:
-    """Per batch, the records offered and the keys inserted and updated. A new key's first batch inserts it."""
-    key = list(table.spec.key)
-    sizes = batches.groupBy("batch_time").agg(F.count("*").alias("offered"), F.count_distinct(*key).alias("keys"))
-    first_batches = batches.groupBy(key).agg(F.min("batch_time").alias("batch_time"))
-    new_keys = first_batches.join(table.read().select(key), key, "left_anti")
-    inserted = new_keys.groupBy("batch_time").agg(F.count("*").alias("inserted"))
-    counts = sizes.join(inserted, "batch_time", "left").fillna(0, "inserted")
-    return counts.withColumn("updated", F.col("keys") - F.col("inserted"))
-
-
-def _without_batches(batches: DataFrame, excluded: DataFrame) -> DataFrame:
-    times = excluded.select("batch_time", F.lit(True).alias("_excluded")).distinct()
-    return join_lookup(batches, times, ["batch_time"], "left").where(F.col("_excluded").isNull()).drop("_excluded")
-
-
 def _wall_clock(moment: datetime.datetime) -> Column:
     # A datetime literal would be taken as an instant in the local time zone.
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

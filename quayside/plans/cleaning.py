@@ -22,7 +22,7 @@ from quayside.schemas import READING_HEADER, READING_TEXT, TableSpec, ddl
 from quayside.scratch import materialize, scratch_folder
 from quayside.sinks.files import write_csv, write_json_document
 from quayside.sinks.warehouse import Warehouse
-from quayside.sources.csv_folders import read_by_name
+from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_by_name
 from quayside.sources.readings import INDOOR, OUTDOOR, as_text, typed_readings, valid_readings
 from quayside.sources.snapshot import read_snapshot
 
@@ -59,12 +59,12 @@ def run_cleaning(
     clean_csv: str,
     report: str,
     rules: Rules = DEFAULT_RULES,
+    dialect: CsvDialect = READINGS_CSV,
     *,
-    null_tokens: tuple[str, ...] = (),
     with_bounds: bool = False,
 ) -> DataFrame:
     """Clean the CSV at ``raw_csv``, overwrite the clean CSV and the JSON report, and return the ranked days."""
-    cleaned = clean(read_by_name(spark, raw_csv, null_tokens=null_tokens), rules)
+    cleaned = clean(read_by_name(spark, raw_csv, dialect), rules)
     write_clean_csv(cleaned.rows, clean_csv)
     daily = cleaned.rows.groupBy("noted_date").agg(F.avg("temp").alias("temp"))
     ranked = materialize(rank_days(daily, rules.days))

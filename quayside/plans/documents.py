@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.costly import spread
 from quayside.operators.merge import highest_id, plan_upsert
 from quayside.plans.sandbox import sandbox
 from quayside.plans.side_by_side import run_side_by_side
@@ -25,7 +24,7 @@ from quayside.sinks.warehouse import Table, Warehouse
 from quayside.sources.landed_files import read_files
 from quayside.sources.nutrition import food_records, header_records, read_food_documents, read_header_documents
 from quayside.sources.pets import pet_records, read_pet_documents
-from quayside.sources.snapshot import read_snapshot
+from quayside.sources.snapshot import read_bodies
 
 log = logging.getLogger(__name__)
 
@@ -111,56 +110,46 @@ def is_rejected() -> Column:
 
 def extract_pets(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed pets of the snapshot's documents, nameless ones included, before any merge."""
-    return pet_records(read_pet_documents(pet_documents(spark, snapshot))).drop("received_at")
+    return pet_records(read_pet_documents(read_bodies(spark, snapshot, "pet_docs"))).drop("received_at")
 
 
 def extract_foods(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed foods of the snapshot's documents, before any merge."""
-    return food_records(read_food_documents(nutrition_documents(spark, snapshot))).drop("received_at")
+    return food_records(read_food_documents(read_bodies(spark, snapshot, "nutrition_docs"))).drop("received_at")
 
 
 def ingest_pets(spark: SparkSession, snapshot: str) -> DataFrame:
     """The snapshot's pets table after loading its JSON documents."""
     warehouse = sandbox(spark, snapshot, PETS)
-    load_pets(pet_documents(spark, snapshot), warehouse)
+    load_pets(read_bodies(spark, snapshot, "pet_docs"), warehouse)
     return warehouse.table(PETS).read()
 
 
 def ingest_foods(spark: SparkSession, snapshot: str) -> DataFrame:
     """The snapshot's foods table after loading its XML documents."""
     warehouse = sandbox(spark, snapshot, FOODS)
-    load_foods(nutrition_documents(spark, snapshot), warehouse)
+    load_foods(read_bodies(spark, snapshot, "nutrition_docs"), warehouse)
     return warehouse.table(FOODS).read()
 
 
 def ingest_daily_values(spark: SparkSession, snapshot: str) -> DataFrame:
     """The snapshot's daily values after loading its XML documents."""
     warehouse = sandbox(spark, snapshot, DAILY_VALUES)
-    load_daily_values(nutrition_documents(spark, snapshot), warehouse)
+    load_daily_values(read_bodies(spark, snapshot, "nutrition_docs"), warehouse)
     return warehouse.table(DAILY_VALUES).read()
 
 
 def ingest_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """What the three loads do to the snapshot's tables."""
     warehouse = sandbox(spark, snapshot, PETS, FOODS, DAILY_VALUES)
-    return load_documents(pet_documents(spark, snapshot), nutrition_documents(spark, snapshot), warehouse)
-
-
-def pet_documents(spark: SparkSession, snapshot: str) -> DataFrame:
-    """A snapshot's JSON documents, spread out for parsing."""
-    return spread(read_snapshot(spark, snapshot, "pet_docs"))
-
-
-def nutrition_documents(spark: SparkSession, snapshot: str) -> DataFrame:
-    """A snapshot's XML documents, spread out for parsing."""
-    return spread(read_snapshot(spark, snapshot, "nutrition_docs"))
+    return load_documents(*(read_bodies(spark, snapshot, name) for name in ("pet_docs", "nutrition_docs")), warehouse)
 
 
 def _upsert(records: DataFrame, table: Table) -> int:
     batch = records.withColumnRenamed("received_at", LOADED_AT)
     upsert = plan_upsert(table.read(), batch, table.spec, DOCUMENT_ORDER)
     table.merge(upsert.rows)
-    log.info("%s was offered %d records: %d keys inserted, %d updated", table.name, *upsert[1:])
+    log.info("%s: %s", table.name, upsert)
     return upsert.offered
 
 

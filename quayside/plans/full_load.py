@@ -18,7 +18,7 @@ from quayside.operators.constraints import reject_if_any
 from quayside.schemas import READINGS, TableSpec
 from quayside.scratch import materialize_observing
 from quayside.sinks.warehouse import Warehouse
-from quayside.sources.csv_folders import read_by_position
+from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_by_position
 from quayside.sources.readings import typed_exports
 
 log = logging.getLogger(__name__)
@@ -27,21 +27,25 @@ _FAULTS = ("malformed", "null_id", "duplicate_id", "bad_date", "bad_temp")
 REJECTED_EXPORTS = TableSpec("rejected_exports", dict.fromkeys(("export_id", *_FAULTS), "bigint"))
 
 
-def run_full_load(clean_csv: str, warehouse: Warehouse, *, round_temp: bool = False) -> int:
+def run_full_load(
+    clean_csv: str, warehouse: Warehouse, dialect: CsvDialect = READINGS_CSV, *, round_temp: bool = False
+) -> int:
     """Replace the readings table with one CSV and return the stored row count, or raise ``LoadRejected``.
 
     A CSV without records empties the table. Cleaning writes fractional temperatures, so its output needs
     ``round_temp``.
     """
     table = warehouse.table(READINGS)
-    typed = typed_exports(read_by_position(warehouse.spark, clean_csv), round_temp=round_temp)
+    typed = typed_exports(read_by_position(warehouse.spark, clean_csv, dialect), round_temp=round_temp)
     reject_if_any(READINGS, count_faults(typed).first().asDict())
     stored = table.replace(typed)
     log.info("%s now holds %d rows", table.name, stored)
     return stored
 
 
-def run_full_loads(exports_folder: str, warehouse: Warehouse, *, round_temp: bool = False) -> int:
+def run_full_loads(
+    exports_folder: str, warehouse: Warehouse, dialect: CsvDialect = READINGS_CSV, *, round_temp: bool = False
+) -> int:
     """Catch up on a folder of ``export_id=N`` exports, and return the stored row count.
 
     Each valid export would replace the one before, so all are checked in one pass and only the last valid one
@@ -49,10 +53,9 @@ def run_full_loads(exports_folder: str, warehouse: Warehouse, *, round_temp: boo
     """
     table = warehouse.table(READINGS)
     spark = warehouse.spark
-    typed = typed_exports(read_by_position(spark, exports_folder), round_temp=round_temp)
+    typed = typed_exports(read_by_position(spark, exports_folder, dialect), round_temp=round_temp)
     # Exports are taken from the listing, because one without records is valid too.
-    names = (name.partition("=") for name in folders.list_names(spark, exports_folder))
-    export_ids = [int(value) for key, _, value in names if key == "export_id"]
+    export_ids = folders.partition_numbers(spark, exports_folder, "export_id")
     if not export_ids:
         return table.read().count()
     exports = spark.createDataFrame(pa.table({"export_id": export_ids}))

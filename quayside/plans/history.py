@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from quayside.operators.running import following, previous, rows_before, with_running
 from quayside.plans.batches import BATCH_ORDER, accepted_batches
-from quayside.plans.documents import nutrition_documents
 from quayside.plans.sandbox import empty_sandbox
 from quayside.schemas import FOODS, LOADED_AT, NUTRIENTS, PETS, TableSpec
 from quayside.scratch import measure
 from quayside.sources.nutrition import header_records, read_header_documents
-from quayside.sources.snapshot import read_snapshot
+from quayside.sources.snapshot import read_bodies, read_snapshot
 
 
 def history_of(spec: TableSpec) -> TableSpec:
@@ -117,4 +116,4 @@ def food_change_feed(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def daily_values_history(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every change of a recommended daily value or its unit across the snapshot's XML documents."""
-    return header_changes(header_records(read_header_documents(nutrition_documents(spark, snapshot))))
+    return header_changes(header_records(read_header_documents(read_bodies(spark, snapshot, "nutrition_docs"))))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,13 +20,13 @@ from quayside.functions.compare import first_that_applies
 from quayside.operators.constraints import reject_if_any
 from quayside.operators.lookup import join_lookup
 from quayside.operators.merge import absent_rows
-from quayside.operators.running import sum_before, with_running
 from quayside.operators.trailing import LOOKBACK_DAYS
+from quayside.plans.backlog import pending_rows, with_growth
 from quayside.plans.sandbox import empty_sandbox, sandbox
 from quayside.schemas import READINGS, TableSpec
-from quayside.scratch import materialize, materialize_observing
+from quayside.scratch import materialize
 from quayside.sinks.warehouse import LedgerEntries, Table, Warehouse
-from quayside.sources.csv_folders import read_by_name
+from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_by_name
 from quayside.sources.readings import typed_exports
 from quayside.sources.snapshot import read_snapshot
 
@@ -56,11 +55,11 @@ class Appended(NamedTuple):
 
 
 def run_incremental_load(
-    clean_csv: str, warehouse: Warehouse, days: int = LOOKBACK_DAYS, *, null_tokens: Sequence[str] = ()
+    clean_csv: str, warehouse: Warehouse, days: int = LOOKBACK_DAYS, dialect: CsvDialect = READINGS_CSV
 ) -> Appended:
     """Append the newest days of one CSV, read by header name, or raise ``LoadRejected``."""
     table = warehouse.table(READINGS)
-    typed = typed_exports(read_by_name(warehouse.spark, clean_csv, null_tokens=null_tokens))
+    typed = typed_exports(read_by_name(warehouse.spark, clean_csv, dialect))
     run = plan_runs(typed.withColumn("export_id", F.lit(0)), days).first()
     if run is None or run["status"] == "empty":
         return Appended(None, 0, 0)
@@ -114,27 +113,16 @@ def load_pending_exports(
     Their readings and their ledger entries are published together, so a stop loses or repeats nothing.
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
-    done = table.ledger(EXPORT_LEDGER).select("export_id", "status")
-    pending = join_lookup(exports, done, ["export_id"], "left").where(F.col("status").isNull()).drop("status")
-    typed = typed_exports(pending)
-    runs = plan_runs(typed, days)
-    if at_most is not None:
-        runs = runs.orderBy("export_id").limit(at_most)
-    runs, seen = materialize_observing(runs, runs=F.count("*"))
-    if not seen["runs"]:
+    pending, count = pending_rows(exports, table.ledger(EXPORT_LEDGER), "export_id", at_most)
+    if not count:
         return 0
-    inserted = materialize(_insertions(typed, runs, table))
-    counts = inserted.groupBy("export_id").agg(F.count("*").alias("inserted"))
-    entries = materialize(runs.join(counts, "export_id", "left").fillna(0, "inserted"))
-    count = table.append(inserted, LedgerEntries(EXPORT_LEDGER, with_rows_after(entries, "export_id", table)))
-    log.info("Ran %d exports, which added %d rows to %s", seen["runs"], count, table.name)
-    return seen["runs"]
-
-
-def with_rows_after(entries: DataFrame, order: str, table: Table) -> DataFrame:
-    """Add the table's row count after each of the coming ledger entries, from what they ``inserted``."""
-    running = with_running(entries, [], [order], rows_after=sum_before(F.col("inserted")))
-    return running.withColumn("rows_after", F.col("rows_after") + F.col("inserted") + table.read().count())
+    typed = typed_exports(pending)
+    runs = materialize(plan_runs(typed, days))
+    new_readings = materialize(_insertions(typed, runs, table))
+    entries = with_growth(runs, "export_id", count, new_readings, table.read().count())
+    inserted = table.append(new_readings, LedgerEntries(EXPORT_LEDGER, entries))
+    log.info("Ran %d exports, which added %d rows to %s", count, inserted, table.name)
+    return count
 
 
 def replay_incremental_loads(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from quayside.plans.side_by_side import run_side_by_side
 from quayside.schemas import TableSpec
 from quayside.scratch import shared_folder
 from quayside.sinks.warehouse import Warehouse
@@ -20,6 +22,9 @@ def empty_sandbox(spark: SparkSession) -> Warehouse:
 def sandbox(spark: SparkSession, snapshot: str, *specs: TableSpec) -> Warehouse:
     """A scratch warehouse that holds copies of the snapshot's stored tables."""
     warehouse = empty_sandbox(spark)
-    for spec in specs:
-        warehouse.table(spec).replace(read_snapshot(spark, snapshot, STORED_NAMES[spec]))
+    copies = {
+        spec.name: partial(warehouse.table(spec).replace, read_snapshot(spark, snapshot, STORED_NAMES[spec]))
+        for spec in specs
+    }
+    run_side_by_side(spark, copies)
     return warehouse

@@ -14,8 +14,7 @@ from quayside.schemas import READINGS, TableSpec
 from quayside.scratch import materialize, materialize_observing
 from quayside.sinks.warehouse import LedgerEntries, Warehouse
 from quayside.sources.landed_files import read_files
-from quayside.operators.costly import spread
-from quayside.sources.snapshot import read_snapshot
+from quayside.sources.snapshot import read_bodies
 from quayside.sources.uploads import file_records, parse_by_name, parse_by_position
 
 log = logging.getLogger(__name__)
@@ -79,20 +78,16 @@ def load_upload_folder(folder: str, warehouse: Warehouse) -> Uploaded:
 
 def scan_csv_by_name(spark: SparkSession, snapshot: str) -> DataFrame:
     """The records of the snapshot's uploads as text, bound by header name."""
-    return accepted_records(parse_by_name(_uploads(spark, snapshot)), empty_sandbox(spark))
+    return accepted_records(parse_by_name(read_bodies(spark, snapshot, "csv_files")), empty_sandbox(spark))
 
 
 def scan_csv_strict(spark: SparkSession, snapshot: str) -> DataFrame:
     """The typed records of the snapshot's uploads that have no bad record, bound by position."""
-    return accepted_records(parse_by_position(_uploads(spark, snapshot)), empty_sandbox(spark))
+    return accepted_records(parse_by_position(read_bodies(spark, snapshot, "csv_files")), empty_sandbox(spark))
 
 
 def load_uploaded_files(spark: SparkSession, snapshot: str) -> DataFrame:
     """The snapshot's readings table after loading its uploads."""
     warehouse = sandbox(spark, snapshot, READINGS)
-    load_uploads(_uploads(spark, snapshot), warehouse)
+    load_uploads(read_bodies(spark, snapshot, "csv_files"), warehouse)
     return warehouse.table(READINGS).read()
-
-
-def _uploads(spark: SparkSession, snapshot: str) -> DataFrame:
-    return spread(read_snapshot(spark, snapshot, "csv_files"))

@@ -56,8 +56,8 @@ def clamp_to_trailing_days(valid: DataFrame, days: int = LOOKBACK_DAYS) -> DataF
     windows = spread_over_windows(temperature_counts(readings), "noted_date", days)
     bounds = group_bounds(windows, "temp", ["window_end"], weight="readings")
     bounded = join_lookup(readings, bounds.withColumnRenamed("window_end", "noted_date"), ["noted_date"])
-    clamped = clamp(F.col("temp"), F.col("low"), F.col("high"))
-    return bounded.select("line_id", "noted_date", F.col("temp").alias("raw_temp"), "low", "high", clamped.alias("temp"))
+    clamped = clamp(F.col("temp"), F.col("low"), F.col("high")).alias("temp")
+    return bounded.select("line_id", "noted_date", F.col("temp").alias("raw_temp"), "low", "high", clamped)
 
 
 def extreme_days_per_room(valid: DataFrame, days: int = REPORT_DAYS) -> DataFrame:

@@ -9,11 +9,11 @@ from quayside.functions import json_values
 from quayside.functions.text import fingerprint, strip
 from quayside.functions.xml_values import count_paths
 from quayside.operators.lookup import join_lookup
-from quayside.plans.documents import nutrition_documents, pet_documents
 from quayside.schemas import FOODS
 from quayside.scratch import materialize
 from quayside.sources.nutrition import VALUE_READERS, read_food_documents
 from quayside.sources.pets import PET_KEYS, parse_documents, read_pet_documents
+from quayside.sources.snapshot import read_bodies
 
 
 def audit(pet_docs: DataFrame, nutrition_docs: DataFrame) -> DataFrame:
@@ -75,22 +75,22 @@ def lost_values(nutrition_docs: DataFrame) -> DataFrame:
 
 def audit_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     """``audit`` of the snapshot's two document feeds."""
-    return audit(pet_documents(spark, snapshot), nutrition_documents(spark, snapshot))
+    return audit(read_bodies(spark, snapshot, "pet_docs"), read_bodies(spark, snapshot, "nutrition_docs"))
 
 
 def pet_field_census(spark: SparkSession, snapshot: str) -> DataFrame:
     """``field_census`` of the snapshot's JSON documents."""
-    return field_census(pet_documents(spark, snapshot))
+    return field_census(read_bodies(spark, snapshot, "pet_docs"))
 
 
 def nutrition_path_census(spark: SparkSession, snapshot: str) -> DataFrame:
     """``path_census`` of the snapshot's XML documents."""
-    return path_census(nutrition_documents(spark, snapshot))
+    return path_census(read_bodies(spark, snapshot, "nutrition_docs"))
 
 
 def unreadable_food_values(spark: SparkSession, snapshot: str) -> DataFrame:
     """``lost_values`` of the snapshot's XML documents."""
-    return lost_values(nutrition_documents(spark, snapshot))
+    return lost_values(read_bodies(spark, snapshot, "nutrition_docs"))
 
 
 def _prevalence() -> list[Column]:

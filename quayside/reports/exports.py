@@ -15,7 +15,7 @@ from quayside.operators.running import following, with_running
 from quayside.operators.trailing import LOOKBACK_DAYS
 from quayside.plans.corrections import latest_versions
 from quayside.schemas import READINGS
-from quayside.scratch import materialize
+from quayside.scratch import measure
 from quayside.sources.readings import typed_exports, usable_exports
 from quayside.sources.snapshot import read_snapshot
 
@@ -127,8 +127,8 @@ def reconcile_by_day(exports: DataFrame, stored: DataFrame) -> DataFrame:
 
 def changes_between_exports(exports: DataFrame) -> DataFrame:
     """The readings that each export adds, changes or removes compared with the export before it."""
-    export_ids = materialize(exports.select("export_id").distinct())
-    successors = with_running(export_ids, [], ["export_id"], successor=following(F.col("export_id")))
+    export_ids, size, _ = measure(exports.select("export_id").distinct())
+    successors = with_running(export_ids, [], ["export_id"], size, successor=following(F.col("export_id")))
     version = F.struct("line_id", F.struct("noted_date", "temp").alias("reading")).alias("version")
     records = join_lookup(usable_exports(exports).select("export_id", "id", version), successors, ["export_id"])
     # A record is the new side of its own export and the old side of the next, so one shuffle pairs them all.

@@ -19,8 +19,8 @@ _PARTS_OF = {"saturated_fat": "total_fat", "fiber": "carb", "calories_fat": "cal
 def nutrient_bounds(foods: DataFrame, tails: tuple[float, float] = TAILS) -> dict[str, Bounds]:
     """The clamping bounds of all seven nutrients, from one pass over their finite values."""
     amounts = foods.unpivot([], list(NUTRIENTS), "nutrient", "amount")
-    found = {name: Bounds(low, high) for name, low, high in group_bounds(amounts, "amount", ["nutrient"], tails).collect()}
-    return {nutrient: found.get(nutrient, Bounds(None, None)) for nutrient in NUTRIENTS}
+    found = group_bounds(amounts, "amount", ["nutrient"], tails).collect()
+    return dict.fromkeys(NUTRIENTS, Bounds(None, None)) | {name: Bounds(low, high) for name, low, high in found}
 
 
 def clamp_nutrients(foods: DataFrame) -> DataFrame:

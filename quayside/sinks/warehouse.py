@@ -73,8 +73,10 @@ class Table:
         self.spec, self.spark = spec, warehouse.spark
         self.name = f"{warehouse.namespace}.{spec.name}"
         self._warehouse = warehouse
+        self._folder = f"{warehouse.folder}/{spec.name}"
         self._markers = f"{warehouse.folder}/_published/{spec.name}"
-        self._store = self._ensure_store(spec.name, {**spec.columns, "is_deleted": "boolean"}, spec.key)
+        self._buckets = self._settle_buckets()
+        self._store = self._ensure_store(spec.name, {**spec.columns, "is_deleted": "boolean"}, self._buckets)
         self._update_view()
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -129,14 +131,22 @@ class Table:
         """Rewrite the table as a single load, so that readers no longer have to apply merges."""
         return self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The partitions that were replaced or never published. They can go once no reader holds an older state."""
+        live = {load.load_id for loads in _live(self.loads()) for load in loads}
+        # A partition newer than every published one may still be being written.
+        newest = max(live, default=0)
+        written = folders.partition_numbers(self.spark, self._folder, "load_id")
+        return [f"{self._folder}/load_id={old}" for old in written if old < newest and old not in live]
+
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.spec.columns, F.lit(False).alias("is_deleted"))
 
     def _publish(self, mode: str, rows: DataFrame, ledger: LedgerEntries | None, tag: str) -> int:
         # Taken from the clock, so that it is not the id of a load that stopped before its marker.
         load_id = max([time.time_ns() // 1000, *(load.load_id + 1 for load in self.loads())])
-        if self._warehouse.buckets and self.spec.key:
-            rows = rows.repartition(self._warehouse.buckets, *self.spec.key)
+        if self._buckets:
+            rows = rows.repartition(self._buckets, *self.spec.key)
         written = Observation()
         _insert(rows.observe(written, F.count("*").alias("rows")), self._store, load_id)
         count = written.get["rows"]
@@ -168,15 +178,24 @@ class Table:
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM ({self._rows_sql(self.loads())})")
 
+    def _settle_buckets(self) -> int:
+        """The table's bucket count, noted beside its files: joins would go wrong if a later session took another."""
+        folder = f"{self._warehouse.folder}/_buckets/{self.spec.name}"
+        if noted := folders.list_names(self.spark, folder):
+            return int(noted[0])
+        if not (self._warehouse.buckets and self.spec.key) or folders.exists(self.spark, self._folder):
+            return 0
+        folders.create_marker(self.spark, f"{folder}/{self._warehouse.buckets}")
+        return self._warehouse.buckets
+
     def _ledger_store(self, spec: TableSpec) -> str:
-        return self._ensure_store(f"{self.spec.name}_{spec.name}", spec.columns, ())
+        return self._ensure_store(f"{self.spec.name}_{spec.name}", spec.columns)
 
-    def _ensure_store(self, name: str, columns: Mapping[str, str], key: tuple[str, ...]) -> str:
+    def _ensure_store(self, name: str, columns: Mapping[str, str], buckets: int = 0) -> str:
         store, folder = f"{self._warehouse.namespace}.{name}_loads", f"{self._warehouse.folder}/{name}"
         if self.spark.catalog.tableExists(store):
             return store
-        buckets = self._warehouse.buckets
-        bucketing = f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS" if buckets and key else ""
+        bucketing = f"CLUSTERED BY ({', '.join(self.spec.key)}) INTO {buckets} BUCKETS" if buckets else ""
         folders.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {store} ({ddl(columns)}, load_id bigint) USING parquet "

@@ -1,12 +1,9 @@
-"""Reading a large CSV file, or a folder of them, as text columns.
-
-A quoted value may hold a line break, so by default each file is read by one task and the parallelism comes
-from many files. ``line_breaks=False`` lets Spark split huge files that are known to have none.
-"""
+"""Reading a large CSV file, or a folder of them, as text columns."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,41 +21,47 @@ MISSING_TOKENS = (
 _NO_NULL_TOKEN = chr(0xFFFE) + chr(0xFFFF)
 
 
-def read_by_name(
-    spark: SparkSession,
-    path: str,
-    header: Mapping[str, str] = READING_HEADER,
-    *,
-    null_tokens: Sequence[str] = (),
-    line_breaks: bool = True,
-) -> DataFrame:
-    """The columns that ``header`` maps to header names, in any order in the file, and ``line_id``.
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a CSV is written: the header name of each column, and the tokens that stand for a missing value.
+
+    As a quoted value may hold a line break, each file is read by one task, and the parallelism comes from many
+    files. Without ``line_breaks``, Spark also splits a single huge file.
+    """
+
+    header: Mapping[str, str] = field(default_factory=READING_HEADER.copy)
+    null_tokens: Sequence[str] = ()
+    line_breaks: bool = True
+
+
+READINGS_CSV = CsvDialect()
+
+
+def read_by_name(spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV) -> DataFrame:
+    """The dialect's columns, found by header name in any order, and ``line_id``, which orders the records.
 
     Other columns are dropped and short records end in nulls. A missing path or name is an error, and so are
     files whose headers disagree.
     """
-    records = _reader(spark, line_breaks).csv(path, enforceSchema=False)
-    absent = [name for name in header.values() if name not in records.columns]
+    records = _reader(spark, dialect).csv(path, enforceSchema=False)
+    absent = [name for name in dialect.header.values() if name not in records.columns]
     if absent:
         raise ValueError(f"The CSV header at {path} lacks: {', '.join(absent)}")
-    picked = (null_if_token(records[name], null_tokens).alias(column) for column, name in header.items())
-    return records.select(_line_id(), *picked)
+    return records.select(_line_id(), *_columns(records, dialect))
 
 
-def read_by_position(
-    spark: SparkSession, path: str, header: Mapping[str, str] = READING_HEADER, *, line_breaks: bool = True
-) -> DataFrame:
-    """The fields of each record in order, and ``malformed`` for a wrong field count.
+def read_by_position(spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV) -> DataFrame:
+    """The fields of each record in the dialect's order, and ``malformed`` for a wrong field count.
 
     A file's own header is skipped, with a warning if it is not the expected one. Folders named ``key=value``
     below the path add their key as a column. A missing path is an error.
     """
-    schema = ddl(dict.fromkeys([*header.values(), "_unreadable"], "string"))
+    declared = [*dialect.header.values(), "_unreadable"]
     # With column pruning the parser would skip the very fields that make a record too short or too long.
-    reader = _reader(spark, line_breaks).option("columnPruning", False)
-    records = reader.csv(path, schema, columnNameOfCorruptRecord="_unreadable")
-    named = records.withColumnsRenamed({name: column for column, name in header.items()})
-    return named.withColumn("malformed", F.col("_unreadable").isNotNull()).drop("_unreadable")
+    reader = _reader(spark, dialect).option("columnPruning", False)
+    records = reader.csv(path, ddl(dict.fromkeys(declared, "string")), columnNameOfCorruptRecord="_unreadable")
+    malformed = F.col("_unreadable").isNotNull().alias("malformed")
+    return records.select(*_columns(records, dialect), malformed, *records.columns[len(declared) :])
 
 
 def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -66,12 +69,16 @@ def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Colum
     return F.when(~text.isin(list(tokens)), text) if tokens else text
 
 
-def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
+def _reader(spark: SparkSession, dialect: CsvDialect) -> DataFrameReader:
     return spark.read.options(
-        header=True, encoding="UTF-8", escape='"', multiLine=line_breaks, nullValue=_NO_NULL_TOKEN
+        header=True, encoding="UTF-8", escape='"', multiLine=dialect.line_breaks, nullValue=_NO_NULL_TOKEN
     )
 
 
+def _columns(records: DataFrame, dialect: CsvDialect) -> list[Column]:
+    return [null_if_token(records[name], dialect.null_tokens).alias(column) for column, name in dialect.header.items()]
+
+
 def _line_id() -> Column:
     """A struct that sorts records by file name, then by their place in the file."""
     name = F.col("_metadata.file_name")

@@ -34,8 +34,8 @@ def read_files(
     listing = files.select("path", "modificationTime")
     if skip is not None:
         listing = listing.join(skip.select("path"), "path", "left_anti")
-    listing, seen = materialize_observing(listing, oldest=F.min(F.unix_micros("modificationTime")))
-    numbers = with_running(listing, [], ["modificationTime", "path"], _before=rows_before())
+    listing, seen = materialize_observing(listing, files=F.count("*"), oldest=F.min(F.unix_micros("modificationTime")))
+    numbers = with_running(listing, [], ["modificationTime", "path"], seen["files"], _before=rows_before())
     # The source applies this filter to the listing, so files older than every wanted one are not opened.
     recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(seen["oldest"]).cast("long")))
     return join_lookup(recent, numbers.select("path", "_before"), ["path"]).select(

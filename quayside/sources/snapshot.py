@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
+from quayside.operators.costly import spread
 
 STORED_NAMES = {
     schemas.READINGS: "stored_readings",
@@ -28,3 +29,8 @@ COLUMNS = {
 def read_snapshot(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     """One table of a snapshot. The schema is declared, so no file is opened to infer it."""
     return spark.read.schema(schemas.ddl(COLUMNS[name])).parquet(f"{snapshot}/{name}.parquet")
+
+
+def read_bodies(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
+    """A snapshot's table of whole files or documents, spread over all cores for parsing."""
+    return spread(read_snapshot(spark, snapshot, name))

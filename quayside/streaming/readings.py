@@ -148,12 +148,16 @@ def start_room_status(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     The stream's state is one row per room. A batch carries the rooms' totals, so merging it twice is harmless.
     """
     table = warehouse.table(LATEST_READINGS)
+
+    def load(rooms: DataFrame, tag: str) -> None:
+        table.merge(rooms)
+
     latest = (
         room_readings(feed.read(warehouse.spark, RAW_READINGS))
         .groupBy("room_id")
         .agg(F.max(F.struct("noted_at", "line_id", "temp")).alias("latest"), F.count("*").alias("readings"))
     )
-    return feed.start(latest.select("room_id", "latest.*", "readings"), lambda rooms, tag: table.merge(rooms), "update")
+    return feed.start(latest.select("room_id", "latest.*", "readings"), load, "update")
 
 
 def room_status(warehouse: Warehouse, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -393,7 +393,8 @@ def clipped_rooms(snapshot: str) -> list[dict]:
 
 def adjusted_means(snapshot: str) -> list[dict]:
     readings = run_sql(snapshot, f"{WITH_MEASURED} FROM measured")
-    days = run_sql(snapshot, f"{WITH_MEASURED} SELECT noted_date, count(*) readings, avg(temp) mean_temp FROM measured GROUP BY 1")
+    plain_means = "SELECT noted_date, count(*) AS readings, avg(temp) AS mean_temp FROM measured GROUP BY 1"
+    days = run_sql(snapshot, f"{WITH_MEASURED} {plain_means}")
     unknowns = [day["noted_date"] for day in days] + sorted({row["room_id"] for row in readings})
     place = {unknown: at for at, unknown in enumerate(unknowns)}
     system, target = np.diag([float(at >= len(days)) for at in place.values()]), np.zeros(len(place))

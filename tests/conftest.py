@@ -66,3 +66,11 @@ def either_path(request, spark):
 @pytest.fixture
 def warehouse(spark):
     return empty_sandbox(spark)
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def larger_snapshot(request, data_dir):
+    """Like ``snapshot``, with a sample large enough to measure an estimate's error on."""
+    if request.param == "sample":
+        return str(data_dir / "sf0.01")
+    return request.getfixturevalue(f"{request.param}_snapshot")

@@ -12,7 +12,9 @@ from quayside.schemas import DAILY_VALUES, FOODS
 START = datetime.datetime(2024, 3, 1)
 NO_BREAK_SPACE, WIDE_SPACE, BYTE_ORDER_MARK = chr(0xA0), chr(0x3000), chr(0xFEFF)
 
-ROOMS = ["hall"] * 8 + ["lab"] * 3 + ["Lab", "lab ", None, "", "NA", 'a "b", c', "back\\", "two\nlines", "cr\r\nlf", "実験室"]
+ROOMS = ["hall"] * 8 + ["lab"] * 3 + [
+    "Lab", "lab ", None, "", "NA", 'a "b", c', "back\\", "two\nlines", "cr\r\nlf", "実験室",
+]
 FLAGS = ["In"] * 6 + ["in", "IN", "Out", "Out", "out", "OUT", " In", "inside", "", None]
 ODD_NUMBERS = [
     None, "", " ", "NA", "NaN", "-inf", "1e999", "21,5", "21f", "0x1F", "1_000", "٢١", ".", "+", "1.2.3", "21\n",
@@ -26,7 +28,9 @@ ODD_TIMES = [
 ODD_DATES = [None, "", "2024-02-30", "2024-3-5", " 2024-03-05", "2024-03-05 00:00", "2024-03-05\n", "0000-01-01", "NaT"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, -2.0, 0.0, 9000.0]
 PET_NAMES = ["Rex"] * 12 + ["rex", " Rex", "", " ", "Ünal", "ünal", "😺", "ﬁdo"] + [f"Pet {n}" for n in range(40)]
-FOOD_LISTS = [None, [], [None], [""], ["kale"], ["Kale ", "kale", "figs"], ["figs", "kale"], ["<b>any</b>", "pâté", None]]
+FOOD_LISTS = [
+    None, [], [None], [""], ["kale"], ["Kale ", "kale", "figs"], ["figs", "kale"], ["<b>any</b>", "pâté", None],
+]
 FOOD_NAMES = ["Oat Bar"] * 8 + [
     "oat  bar", "Oat Bars", "Oat Bat", "Oat Bats", "Boat Bar", "Oat Bra", "", " ", "a", "b", "ab", "ba", "Pâté", "Pate",
     "Paté", "😺 Chow", "😸 Chow", "Chow",
@@ -53,11 +57,26 @@ ODD_XML = [
     '<?xml version="1.0" encoding="ISO-8859-1"?><other><food><name>Pâté</name></food></other>',
     "<nutrition><food><name> A<!-- c -->B <i>x</i>C</name><name>Second</name><food><name><![CDATA[<In>]]>&amp;&#233;"
     "</name></food></food></nutrition>",
-    "<nutrition><food><vitamins><c>1</c></vitamins><vitamins><a>2</a></vitamins><x><mfr>Deep</mfr></x></food></nutrition>",
+    "<nutrition><food><vitamins><c>1</c></vitamins><vitamins><a>2</a></vitamins>"
+    "<x><mfr>Deep</mfr></x></food></nutrition>",
     '<nutrition><old><daily-values><carb units="g">1</carb></daily-values></old></nutrition>',
     '<nutrition><daily-values/><daily-values><carb units="g">2</carb></daily-values></nutrition>',
 ]
 HEADER = "id,room_id/id,noted_date,temp,out/in"
+RAW_CSV = [
+    "r01,lab,01-03-2024 08:00,10,In",
+    "r02,lab,01-03-2024 09:00,20,in",
+    "r03,lab,09-03-2024 08:00,22,IN",
+    "r04,lab,10-03-2024 08:00,24,In",
+    "r05,lab,14-03-2024 08:00,24,In",
+    "r06,lab,15-03-2024 08:00,50,In",
+    "r07,lab,15-03-2024 09:00,99,Out",
+    'r08,lab,15-03-2024 10:00,21," In"',
+    "r09,lab,not a date,21,In",
+    "r10,lab,15-03-2024 11:00,warm,In",
+    "r11,lab,15-03-2024 12:00,NaN,In",
+    "r12,lab,15-03-2024 13:00,21,",
+]
 ODD_CSV = [
     None, "", "\n", HEADER, f"{BYTE_ORDER_MARK}{HEADER}\r\nc1,a,2024-03-01,1,In", f"\n{HEADER}\nc2,a,2024-03-01,1,In\n",
     f"{HEADER}\nc3,a,2024-03-01,1,In\n\n", f"{HEADER}\nc4,a\n", f"{HEADER}\nc5,a,2024-03-01,1,In,\n",
@@ -76,26 +95,28 @@ def tables(seed: int) -> dict[str, list[dict]]:
     stored_ids = sorted({pick.reading_id() for _ in range(330)} - {None})
     stored_foods = sorted({(pick.choice(FOOD_NAMES), pick.choice(MAKERS)) for _ in range(120)})
     return {
-        "raw_readings": [{"line_id": 7 * n - 70, "received_at": _day(n // 50), **pick.raw_reading(n // 50)} for n in range(900)],
+        "raw_readings": [
+            {"line_id": 7 * n - 70, "received_at": _day(n // 50), **pick.raw_reading(n // 50)} for n in range(900)
+        ],
         "export_rows": [{"line_id": 3 * n, **pick.export_row(n // 45)} for n in range(315)],
         "stored_readings": [{"id": reading_id, **pick.stored_reading()} for reading_id in stored_ids],
         "csv_files": pick.files("file_id", ODD_CSV + [pick.csv_body() for _ in range(15)]),
         "pet_docs": pick.files("doc_id", ODD_JSON + [pick.json_body() for _ in range(20)]),
         "nutrition_docs": pick.files("doc_id", ODD_XML + [pick.xml_body() for _ in range(25)]),
         "pet_batches": [
-            {"record_id": n, "batch_time": _day(pick.randrange(40)), **pick.pet(pick.mostly(pick.choice(PET_NAMES), [None], 0.02))}
+            {"record_id": n, "batch_time": pick.day(40), **pick.pet(pick.mostly(pick.choice(PET_NAMES), [None], 0.02))}
             for n in range(250)
         ],
         "stored_pets": [
-            {"pet_id": 5 * n + 1, "loaded_at": _day(pick.randrange(9)), **pick.pet(name)}
+            {"pet_id": 5 * n + 1, "loaded_at": pick.day(9), **pick.pet(name)}
             for n, name in enumerate(sorted(set(PET_NAMES[:40])))
         ],
         "food_batches": [
-            {"record_id": n, "batch_time": _day(pick.randrange(30)), **pick.food(pick.choice(FOOD_NAMES), pick.choice(MAKERS))}
+            {"record_id": n, "batch_time": pick.day(30), **pick.food(pick.choice(FOOD_NAMES), pick.choice(MAKERS))}
             for n in range(250)
         ],
         "stored_foods": [
-            {"food_id": 1000 - 3 * n, "loaded_at": _day(pick.randrange(20)), **pick.food(*key)}
+            {"food_id": 1000 - 3 * n, "loaded_at": pick.day(20), **pick.food(*key)}
             for n, key in enumerate(stored_foods)
         ],
         "stored_daily_values": [{"daily_value_id": n, "loaded_at": START, **pick.daily_values()} for n in (9, 4)],
@@ -110,6 +131,9 @@ class _Picker(random.Random):
     def mostly(self, usual, odd: list, odd_share: float = 0.15):
         return self.choice(odd) if self.random() < odd_share else usual
 
+    def day(self, among: int) -> datetime.datetime:
+        return _day(self.randrange(among))
+
     def reading_id(self) -> str | None:
         return self.mostly(f"r{self.randrange(500)}", ["r1"] * 12 + ["R1", "r1 ", "", "NA", None], 0.25)
 
@@ -171,7 +195,7 @@ class _Picker(random.Random):
 
     def files(self, id_column: str, bodies: list[str | None]) -> list[dict]:
         bodies = self.sample(bodies, len(bodies)) + self.choices(bodies, k=6) + [bodies[-1]] * 14
-        return [{id_column: 11 * n, "received_at": _day(self.randrange(30)), "body": body} for n, body in enumerate(bodies)]
+        return [{id_column: 11 * n, "received_at": self.day(30), "body": body} for n, body in enumerate(bodies)]
 
     def csv_body(self) -> str:
         def field(text: str | None) -> str:
@@ -184,7 +208,8 @@ class _Picker(random.Random):
             for _ in range(self.randrange(8))
         ]
         line_end = self.choice(["\n", "\r\n"])
-        return line_end.join([HEADER, *(",".join(map(field, record)) for record in records)]) + self.choice(["", line_end])
+        lines = [HEADER, *(",".join(map(field, record)) for record in records)]
+        return line_end.join(lines) + self.choice(["", line_end])
 
     def json_body(self) -> str:
         def pet() -> dict:
@@ -218,7 +243,8 @@ class _Picker(random.Random):
                 f"<vitamins>{amounts(['a', 'c'])}</vitamins>",
                 f"<minerals>{amounts(['ca', 'fe'])}</minerals>",
             ]
-            return self.choice(["<food>{}</food>", "<shelf><food>{}</food></shelf>"]).format("".join(self.sample(children, 5)))
+            element = self.choice(["<food>{}</food>", "<shelf><food>{}</food></shelf>"])
+            return element.format("".join(self.sample(children, 5)))
 
         nutrients = ["total-fat", "saturated-fat", "cholesterol", "sodium", "carb", "fiber", "protein"]
         header = self.mostly(f"<daily-values>{amounts(nutrients)}</daily-values>", [""])

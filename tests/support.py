@@ -6,14 +6,17 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import folders
+from quayside.schemas import TableSpec
 from quayside.session import BROADCAST_BYTES, TASK_ROWS
-from quayside.sources.snapshot import COLUMNS
+from quayside.sources.snapshot import COLUMNS, STORED_NAMES
 
 SPLIT_EVERYTHING = {TASK_ROWS: "12", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,6 +43,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stop_at_publishing(spec: TableSpec, *, just_after: bool = False) -> Iterator[None]:
+    """Kill any job when a load of the table is written in full, right before or just after it is published."""
+    create_marker = folders.create_marker
+
+    def interrupted(spark: SparkSession, path: str) -> None:
+        hit = f"/_published/{spec.name}/" in path
+        if just_after or not hit:
+            create_marker(spark, path)
+        if hit:
+            raise Stopped
+
+    with mock.patch.object(folders, "create_marker", interrupted):
+        yield
+
+
 def write_rows(path: Path, columns: Mapping[str, str], rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -85,6 +108,18 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
         assert _close(found, wanted), f"{found} instead of {wanted}"
 
 
+def assert_upserted(spec: TableSpec, actual: DataFrame, expected: list[dict], snapshot: str) -> None:
+    """The expected rows, except that new keys may have any distinct ids above the snapshot's stored ones."""
+    rows = collect(actual)
+    assert len({row[spec.surrogate] for row in rows}) == len(rows)
+    first_new = max((row[spec.surrogate] for row in table_rows(snapshot, STORED_NAMES[spec])), default=0) + 1
+
+    def masked(table: list[dict]) -> list[dict]:
+        return [row | {spec.surrogate: min(row[spec.surrogate], first_new)} for row in table]
+
+    assert_same_rows(masked(rows), masked(expected))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
