@@ -22,10 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    # Joined in the JVM, because fetching thousands of entries one by one would take seconds.
+    # Fetched as one text, "{path,path}", because thousands of entries would take seconds one by one.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+    if not len(paths):
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
 
 def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:

@@ -12,10 +12,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import join_lookup
 from quayside.plans.daily_summary import room_days
+from quayside.scratch import materialize, materialize_observing
 from quayside.sources.snapshot import read_snapshot
 
 # Exact arithmetic needs one step per unknown at most; rounding can ask for some more.
@@ -24,34 +26,35 @@ _STEPS_PER_UNKNOWN = 10
 
 def adjusted_daily_means(readings: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Per date: the readings, their plain mean, and the level that is left once room offsets are taken out."""
+    spark = readings.sparkSession
+    cells = materialize(room_days(readings).select("room_id", "noted_date", "readings", "sum_temp"))
+    days = cells.groupBy("noted_date").sum("readings", "sum_temp").toArrow().sort_by("noted_date")
+    dates, counts, sums = days[0], days[1].to_numpy(), days[2].to_numpy()
+    numbers = spark.createDataFrame(pa.table({"noted_date": dates, "day": np.arange(len(days), dtype="int32")}))
     # A room has one cell per calendar date at most, however busy it is.
-    cells = room_days(readings).select("room_id", "noted_date", "readings", "sum_temp").repartition("room_id").persist()
-    try:
-        days = (
-            cells.withColumn("offsets", _offsets_from(F.col("sum_temp")))
-            .groupBy("noted_date")
-            .agg(*(F.sum(name).alias(name) for name in ("readings", "sum_temp", "offsets")))
-            .toArrow()
-            .sort_by("noted_date")
-        )
-        counts, sums, offsets = (days[name].to_numpy() for name in ("readings", "sum_temp", "offsets"))
-
-        def apply_system(levels: np.ndarray) -> np.ndarray:
-            trial = readings.sparkSession.createDataFrame(pa.table({"noted_date": days["noted_date"], "level": levels}))
-            absorbed = cells.join(F.broadcast(trial), "noted_date").select(
-                "noted_date", _offsets_from(F.col("readings") * F.col("level")).alias("offsets")
-            )
-            per_day = absorbed.groupBy("noted_date").agg(F.sum("offsets").alias("offsets"))
-            return counts * levels - per_day.toArrow().sort_by("noted_date")["offsets"].to_numpy()
-
-        # Shifting all levels against all offsets is resisted only by the penalty, so an error of that kind
-        # shows in the residual weakened by the number of readings per room.
-        weakest = cells.select("room_id").distinct().count() / max(counts.sum(), 1)
-        levels = _conjugate_gradients(apply_system, sums - offsets, sums / counts, counts, tolerance * weakest)
-    finally:
-        cells.unpersist()
-    result = {"noted_date": days["noted_date"], "readings": counts, "mean_temp": sums / counts, "adjusted_temp": levels}
-    return readings.sparkSession.createDataFrame(pa.table(result))
+    rooms, seen = materialize_observing(
+        join_lookup(cells, numbers, ["noted_date"])
+        .groupBy("room_id")
+        .agg(
+            F.collect_list(F.struct("day", "readings")).alias("cells"),
+            F.sum("readings").alias("room_readings"),
+            F.sum("sum_temp").alias("room_sum"),
+        ),
+        rooms=F.count("*"),
+    )
+
+    def apply_system(levels: np.ndarray) -> np.ndarray:
+        level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<double>")
+        level_sum = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.readings * level_of[cell.day])
+        return counts * levels - _offsets_per_day(rooms, level_sum)
+
+    # Shifting all levels against all offsets is resisted only by the penalty, so an error of that kind shows
+    # in the residual weakened by the number of readings per room.
+    weakening = seen["rooms"] / max(counts.sum(), 1)
+    target = sums - _offsets_per_day(rooms, F.col("room_sum"))
+    levels = _conjugate_gradients(apply_system, target, sums / counts, counts, tolerance * weakening)
+    result = {"noted_date": dates, "readings": counts, "mean_temp": sums / counts, "adjusted_temp": levels}
+    return spark.createDataFrame(pa.table(result))
 
 
 def room_adjusted_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -59,10 +62,11 @@ def room_adjusted_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
     return adjusted_daily_means(read_snapshot(spark, snapshot, "stored_readings"))
 
 
-def _offsets_from(amount: Column) -> Column:
-    """Per cell, the sum over its readings of the offset that its room would take on to explain ``amount``."""
-    room = Window.partitionBy("room_id")
-    return F.col("readings") * (F.sum(amount).over(room) / (F.sum("readings").over(room) + 1))
+def _offsets_per_day(rooms: DataFrame, unexplained: Column) -> np.ndarray:
+    """Per day, the sum over its readings of the offsets that rooms take on to explain so many degrees."""
+    cells = rooms.select((unexplained / (F.col("room_readings") + 1)).alias("offset"), "cells")
+    offsets = cells.select("offset", F.inline("cells")).groupBy("day").agg(F.sum(F.col("readings") * F.col("offset")))
+    return offsets.toArrow().sort_by("day")[1].to_numpy()
 
 
 def _conjugate_gradients(
