@@ -10,6 +10,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import models, plans, reports
@@ -56,7 +57,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load rejected its input."""
+    """Run one command. The exit status is 1 if the input is missing or was rejected."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -65,6 +66,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LoadRejected as rejection:
         log.error("%s", rejection)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("There is no input at %s", error.getMessageParameters()["path"])
+        return 1
     return 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 ENERGY_SOURCES = ("total_fat", "carb", "protein")
 _HOLD_OUT_EVERY = 5
+# Far wider than any food's calories per gram; it only keeps an absurd label from deciding the typical value.
+_PER_GRAM = Bounds(0.01, 1000.0)
 # From one fit to the next, how far off a label may be and still count; 0.05 is about a tenth of its value.
 _TOLERANCES = (0.25, 0.1, 0.05)
 
@@ -35,9 +38,9 @@ def fit_calories(labels: DataFrame) -> Column:
     that fade out the labels which the last fit finds far off. Without labels the expression is null.
     """
     calories, grams = F.col("calories_total"), 1 + sum(F.abs(name) for name in ENERGY_SOURCES)
+    per_gram = _PER_GRAM.clamp((1 + F.abs(calories)) / grams)
     labels, seen = materialize_observing(
-        labels.select(*ENERGY_SOURCES, calories.cast("double")),
-        per_gram=F.exp(F.avg(F.log((1 + F.abs(calories)) / grams))),
+        labels.select(*ENERGY_SOURCES, calories.cast("double")), per_gram=F.exp(F.avg(F.log(per_gram)))
     )
     if seen["per_gram"] is None:
         return F.lit(None).cast("double")
@@ -45,8 +48,8 @@ def fit_calories(labels: DataFrame) -> Column:
     for tolerance in _TOLERANCES:
         size = 1 + F.abs(calories) + F.abs(prediction)
         trust = F.exp(-(((calories - prediction) / size / tolerance) ** 2))
-        prediction = _weighted_fit(labels, trust / size**2)
-    return F.greatest(prediction, F.lit(0.0))
+        prediction = _weighted_fit(labels, F.nanvl(trust / size**2, F.lit(0.0)))
+    return F.least(F.greatest(prediction, F.lit(0.0)), F.lit(sys.float_info.max))
 
 
 def impute_calories(foods: DataFrame) -> tuple[DataFrame, dict]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,8 @@ TASK_ROWS = "spark.quayside.taskRows"
 BROADCAST_BYTES = "spark.quayside.broadcastBytes"
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, memory and shuffle width are left to ``spark-submit`` or ``overrides``."""
     defaults = {
         "spark.app.name": "quayside",
         # A stream takes checkpoints in every batch; without this they stay until someone removes them.
@@ -20,7 +21,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**defaults, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def task_rows(spark: SparkSession) -> int:

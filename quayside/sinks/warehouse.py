@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,9 @@ class Warehouse:
         self.folder = folders.qualified(spark, f"{location}/{namespace}")
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {{folder}}", folder=self.folder)
-        described = dict(spark.sql(f"DESCRIBE DATABASE {namespace}").collect())
-        if folders.qualified(spark, described["Location"]) != self.folder:
-            raise ValueError(f"The namespace {namespace} already lives at {described['Location']}")
+        registered = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if folders.qualified(spark, registered) != unquote(self.folder):
+            raise ValueError(f"The namespace {namespace} already lives at {registered}")
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created empty if absent. An existing one keeps its rows."""

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from quayside.plans.sandbox import empty_sandbox
-from quayside.session import build_session
+from quayside.session import build_session, settings
 from tests import odd_rows
-from tests.support import SPLIT_EVERYTHING, settings, write_snapshot
+from tests.support import SPLIT_EVERYTHING, write_snapshot
 
 
 @pytest.fixture(scope="session")

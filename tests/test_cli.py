@@ -22,7 +22,7 @@ def test_a_nightly_run(spark, tmp_path, capsys):
     assert main(["clean", str(raw), clean, f"{tmp_path}/report", "--layout", "auto", "--na-tokens", "--bounds"]) == 0
     assert main(["load-incremental", clean, *target]) == 0
     assert temps() == [24, 24, 44]
-    assert main(["load-full", clean, *target]) == 1
+    assert main(["load-full", clean, *target]) == main(["load-full", f"{tmp_path}/absent", *target]) == 1
     assert main(["load-full", clean, "--round", *target]) == 0
     assert main(["clean-and-load", str(raw), f"{tmp_path}/tonight", *target]) == 0
     assert temps() == [13, 20, 22, 24, 24, 44]

@@ -25,8 +25,9 @@ from quayside.operators.quantiles import clamp_bounds, exact_quantiles, winsoriz
 from quayside.operators.ranking import extremes, top_k
 from quayside.operators.trailing import trailing_window
 from quayside.schemas import TableSpec, ddl
+from quayside.session import settings
 from tests import by_hand
-from tests.support import SPLIT_EVERYTHING, assert_same_rows, collect, physical_plan, settings, tuples
+from tests.support import SPLIT_EVERYTHING, assert_same_rows, collect, physical_plan, tuples
 
 ITEMS = TableSpec(
     "items",

@@ -16,12 +16,13 @@ from quayside.plans.incremental_load import load_pending_exports, run_incrementa
 from quayside.plans.sandbox import sandbox
 from quayside.reports.raw_feed import best_layout
 from quayside.schemas import READING_TEXT, READINGS, ddl
+from quayside.session import settings
 from quayside.sinks.files import write_csv
 from quayside.sources.csv_folders import MISSING_TOKENS, CsvDialect, read_by_name
 from quayside.sources.readings import valid_readings
 from quayside.sources.snapshot import read_snapshot
 from tests.odd_rows import BYTE_ORDER_MARK, HEADER, RAW_CSV, ROOMS
-from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, settings, stop_at_publishing, tuples
+from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, stop_at_publishing, tuples
 
 
 @pytest.fixture
