@@ -21,7 +21,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(document: Column) -> Column:
-    """A one-entry array holding the document's marked value; null or empty if it is not valid JSON."""
+    """A one-entry array holding the document's marked value; empty if it is null or not valid JSON."""
     marked = F.regexp_replace(document, f'(?s)"{_REST_OF_STRING}', f'"{_MARK}$1')
     # from_json stops at the end of the first value. The document is valid only if the closing entry, which no
     # marked string can imitate, follows it directly.
@@ -49,8 +49,9 @@ def type_name(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string's content, or any other value as JSON text."""
+    content = F.substr(value, F.lit(2))
     unmarked = F.regexp_replace(value, f'(?s)"{_MARK}{_REST_OF_STRING}', '"$1')
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
+    return F.when(value.startswith(_MARK), content).when(value.contains('"'), unmarked).otherwise(value)
 
 
 def elements(value: Column) -> Column:
@@ -58,14 +59,15 @@ def elements(value: Column) -> Column:
     return F.when(value.startswith("["), F.from_json(value, "array<string>"))
 
 
-def fields(value: Column, keys: Sequence[str]) -> Column:
-    """A struct of an object's marked values under the keys; null for any other value.
+def field(value: Column, key: str) -> Column:
+    """An object's marked value under a key, which is case-sensitive; of a repeated key, the last."""
+    return F.when(is_object(value), F.from_json(value, ddl({_MARK + key: "string"}))[_MARK + key])
 
-    Keys are case-sensitive, an absent one gives null, and a repeated one its last value.
-    """
-    marked = F.from_json(value, ddl({_MARK + key: "string" for key in keys}))
-    plain = ", ".join(f"`{key}`: string" for key in keys)
-    return F.when(is_object(value), marked.cast(f"struct<{plain}>"))
+
+def records(objects: Column, keys: Sequence[str]) -> Column:
+    """For an array of nothing but objects, one struct per object with its ``field`` under each key."""
+    marked, plain = (ddl({mark + key: "string" for key in keys}) for mark in (_MARK, ""))
+    return F.from_json(objects, f"array<struct<{marked}>>").cast(f"array<struct<{plain}>>")
 
 
 def has_key(value: Column, key: str) -> Column:

@@ -7,6 +7,7 @@ clamps temperatures to the 5th and 95th percentiles of what it kept. Outliers ar
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -63,26 +64,29 @@ def run_cleaning(
     *,
     with_bounds: bool = False,
 ) -> DataFrame:
-    """Clean the CSV at ``raw_csv``, overwrite the clean CSV and the JSON report, and return the ranked days."""
-    cleaned = clean(read_by_name(spark, raw_csv, dialect), rules)
-    write_clean_csv(cleaned.rows, clean_csv)
+    """Clean the CSV at ``raw_csv``, overwrite the clean CSV and the JSON report, and return the ranked days.
+
+    The clean CSV has the columns of the dialect's header, which may list more than the five of a reading.
+    """
+    cleaned = clean(read_by_name(spark, raw_csv, dialect), rules, dialect.header)
+    write_clean_csv(cleaned.rows, clean_csv, dialect.header)
     daily = cleaned.rows.groupBy("noted_date").agg(F.avg("temp").alias("temp"))
     ranked = materialize(rank_days(daily, rules.days))
     write_json_document(nest_report(ranked, rules.days, cleaned.bounds if with_bounds else None), report)
     return ranked
 
 
-def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Cleaned:
+def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES, columns: Iterable[str] = READING_HEADER) -> Cleaned:
     """Filter, type and clamp raw readings. The text is parsed once, however often the result is read."""
-    valid = materialize(valid_readings(raw, [rules.side], rules.layouts).select("line_id", *READING_HEADER))
+    valid = materialize(valid_readings(raw, [rules.side], rules.layouts).select("line_id", *columns))
     bounds = clamp_bounds(valid, "temp", rules.tails)
     log.info("Clamping temperatures to the range from %s to %s", *bounds)
     return Cleaned(valid.withColumn("temp", bounds.clamp(F.col("temp"))), bounds)
 
 
-def write_clean_csv(rows: DataFrame, folder: str) -> None:
+def write_clean_csv(rows: DataFrame, folder: str, header: Mapping[str, str] = READING_HEADER) -> None:
     """Write clean readings in feed order, which decides the winner when a load meets an id twice."""
-    write_csv(rows.orderBy("line_id"), folder)
+    write_csv(rows.orderBy("line_id"), folder, header)
 
 
 def temperature_counts(valid: DataFrame, *keys: str) -> DataFrame:

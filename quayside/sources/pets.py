@@ -15,14 +15,17 @@ PET_KEYS = ("name", "species", "birthYear", "photo", "favFoods")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add the ``entries`` of each body's ``pets`` array as marked JSON values, and its ``shape_fault``.
+    """Add each body's ``pets`` member and its ``entries`` as marked JSON values, and the ``shape_fault``.
 
     The fault is ``missing`` for a null body, ``malformed`` for invalid JSON, ``invalid`` if the top level is
     no object or holds something other than an array under ``pets``, and otherwise null.
     """
-    parsed = compute_once(documents, _parsed=json_values.parse(F.col("body")))
     top = F.get("_parsed", 0)
-    listed = compute_once(parsed, entries=json_values.elements(json_values.fields(top, ["pets"])["pets"]))
+    parsed = (
+        documents.transform(compute_once, _parsed=json_values.parse(F.col("body")))
+        .transform(compute_once, pets=json_values.field(top, "pets"))
+        .transform(compute_once, entries=json_values.elements(F.col("pets")))
+    )
     fault = first_that_applies(
         {
             "missing": F.col("body").isNull(),
@@ -30,7 +33,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
             "invalid": F.col("entries").isNull() & (~json_values.is_object(top) | json_values.has_key(top, "pets")),
         }
     )
-    return listed.withColumn("shape_fault", fault).drop("_parsed")
+    return parsed.withColumn("shape_fault", fault).drop("_parsed")
 
 
 def read_pet_documents(documents: DataFrame) -> DataFrame:
@@ -40,13 +43,8 @@ def read_pet_documents(documents: DataFrame) -> DataFrame:
     ``ok``. ``records`` is null unless there is an array of nothing but objects.
     """
     entries = F.col("entries")
-    typed = compute_once(
-        parse_documents(documents),
-        records=F.when(
-            F.forall(entries, json_values.is_object),
-            F.zip_with(entries, F.transform(entries, lambda entry: json_values.fields(entry, PET_KEYS)), _pet),
-        ),
-    )
+    pets = F.zip_with(entries, json_values.records(F.col("pets"), PET_KEYS), _pet)
+    typed = compute_once(parse_documents(documents), records=F.when(F.forall(entries, json_values.is_object), pets))
     fault, records = F.col("shape_fault"), F.col("records")
     nameless = entries.isNotNull() & (records.isNull() | F.exists(records, lambda pet: pet["name"].isNull()))
     content = first_that_applies({"invalid": nameless, "ok": F.size(records) > 0, "empty": F.lit(True)})
@@ -58,7 +56,7 @@ def read_pet_documents(documents: DataFrame) -> DataFrame:
         }
     )
     judged = typed.withColumns({"status": F.coalesce(fault, content), "detail": detail})
-    return judged.drop("body", "entries", "shape_fault")
+    return judged.drop("body", "pets", "entries", "shape_fault")
 
 
 def pet_records(parsed: DataFrame) -> DataFrame:

@@ -123,6 +123,27 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def mutated_bodies(seed: int, count: int) -> dict[str, list[dict]]:
+    """Files and documents in which a few characters are replaced by ones that mean something in their format."""
+    pick = _Picker(seed)
+    formats = {
+        "csv_files": ("file_id", pick.csv_body, ['"', '""', ",", "\n", "\r\n", "\r", " ", ""]),
+        "pet_docs": ("doc_id", pick.json_body, ['"', "\\", '\\"', "~", ",", ":", "[", "]", "{", "}", "null", "1", ""]),
+        "nutrition_docs": ("doc_id", pick.xml_body, ["<", "&", "&amp;", "<food/>", "<!-- -->", "<i/>", " ", ""]),
+    }
+
+    def mutated(body: str, marks: list[str]) -> str:
+        for _ in range(pick.randrange(1, 3)):
+            at = pick.randrange(len(body) + 1)
+            body = body[:at] + pick.choice(marks) + body[at + pick.randrange(2) :]
+        return body
+
+    return {
+        name: pick.files(id_column, [mutated(make(), marks) for _ in range(count)])
+        for name, (id_column, make, marks) in formats.items()
+    }
+
+
 def _day(days: int) -> datetime.datetime:
     return START + datetime.timedelta(days=days)
 

@@ -15,7 +15,7 @@ from quayside.plans.full_load import run_full_load, run_full_loads
 from quayside.plans.incremental_load import load_pending_exports, run_incremental_load
 from quayside.plans.sandbox import sandbox
 from quayside.reports.raw_feed import best_layout
-from quayside.schemas import READING_TEXT, READINGS, ddl
+from quayside.schemas import READING_HEADER, READING_TEXT, READINGS, ddl
 from quayside.session import settings
 from quayside.sinks.files import write_csv
 from quayside.sources.csv_folders import MISSING_TOKENS, CsvDialect, read_by_name
@@ -70,6 +70,12 @@ class TestCleaning:
             "top_cold_2": [{"noted_date": "2024-03-01", "temp": 16.25}, {"noted_date": "2024-03-09", "temp": 22.0}],
         }
 
+    def test_further_columns_pass_through(self, spark, csv_file, tmp_path):
+        dialect = CsvDialect({**READING_HEADER, "battery": "battery %"})
+        raw = csv_file("r1,lab,1-3-2024 8:00,20,In,87", header=f"{HEADER},battery %")
+        run_cleaning(spark, raw, f"{tmp_path}/clean", f"{tmp_path}/report", dialect=dialect)
+        assert tuples(read_by_name(spark, f"{tmp_path}/clean", dialect), "temp", "battery") == [("20.0", "87")]
+
     def test_reading_month_first_moves_and_loses_days(self, spark, raw_csv, tmp_path):
         ranked = run_cleaning(spark, raw_csv, f"{tmp_path}/clean", f"{tmp_path}/report", Rules(layouts=(MONTH_FIRST,)))
         assert set(tuples(ranked, "noted_date")) == {(date(2024, month, 3),) for month in (1, 9, 10)}

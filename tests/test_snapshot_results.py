@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL statement or its record-by-record version."""
 
+import json
+
 import pytest
 
 from quayside.models import duckdb_sql as model_sql
@@ -21,8 +23,8 @@ from quayside.plans import duckdb_sql as plan_sql
 from quayside.reports import clamping, exports, foods, pets, raw_feed, rooms
 from quayside.reports import documents as document_reports
 from quayside.reports import duckdb_sql as report_sql
-from tests import by_hand
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests import by_hand, odd_rows
+from tests.support import assert_same_rows, physical_plan, run_sql, write_snapshot
 
 STATED_IN_SQL = {
     setup.create_staging_tables: plan_sql.TABLE_DESCRIPTIONS,
@@ -104,3 +106,39 @@ def test_result(spark, snapshot, job):
     assert_same_rows(result, expected)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def mutated_snapshot(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("mutated"), **odd_rows.mutated_bodies(seed=1, count=3000))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        uploads.scan_csv_by_name,
+        uploads.scan_csv_strict,
+        documents.extract_pets,
+        documents.extract_foods,
+        document_reports.audit_documents,
+        document_reports.pet_field_census,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_randomly_damaged_bodies(spark, mutated_snapshot, job):
+    assert_same_rows(job(spark, mutated_snapshot), DONE_BY_HAND[job](mutated_snapshot))
+
+
+def test_huge_bodies(spark, tmp_path):
+    records, long_text = 30_000, 'a "long" name, ' * 20_000
+    quoted = long_text.replace('"', '""')
+    snapshot = write_snapshot(
+        tmp_path,
+        csv_files=[{"file_id": 1, "body": odd_rows.HEADER + '\nr,"a,b",,1,In' * records + f'\nr,"{quoted}",,,'}],
+        pet_docs=[{"doc_id": 1, "body": json.dumps({"pets": [{"name": "Rex"}] * records + [{"name": long_text}]})}],
+        nutrition_docs=[{"doc_id": 1, "body": f"<n>{'<food/>' * records}<food><name>{long_text}.</name></food></n>"}],
+    )
+    for job in (uploads.scan_csv_by_name, uploads.scan_csv_strict, documents.extract_pets, documents.extract_foods):
+        rows = job(spark, snapshot).collect()
+        assert len(rows) == records + 1
+        assert any(str(value).startswith(long_text) for value in max(rows, key=lambda row: row[1]))
