@@ -7,18 +7,12 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with Unicode's White_Space property. Spark's own trim removes only the plain space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 _MAX_LETTERS_TO_SPELL_OUT = 4
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at either end. Spark's own ``trim`` removes only the plain space."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def strip_or_default(text: Column | str, default: str = "") -> Column:
@@ -33,7 +27,7 @@ def fold(text: Column | str) -> Column:
 
 def fold_spacing(text: Column | str) -> Column:
     """Like ``fold``, with each inner run of white space turned into one space."""
-    return F.regexp_replace(fold(text), r"\p{IsWhite_Space}+", " ")
+    return F.regexp_replace(fold(text), r"(?U)\s+", " ")
 
 
 def equals_ignoring_case(text: Column, word: str) -> Column:

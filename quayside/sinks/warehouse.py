@@ -76,6 +76,8 @@ class Table:
         self._warehouse = warehouse
         self._folder = f"{warehouse.folder}/{spec.name}"
         self._markers = f"{warehouse.folder}/_published/{spec.name}"
+        self._stores: set[str] = set()
+        self._attached: set[str] = set()
         self._buckets = self._settle_buckets()
         self._store = self._ensure_store(spec.name, {**spec.columns, "is_deleted": "boolean"}, self._buckets)
         self._update_view()
@@ -95,7 +97,13 @@ class Table:
 
     def loads(self, after: int = 0) -> list[Load]:
         """The published loads, or those after a given one, oldest first."""
-        parts = (name.split(".") for name in folders.list_names(self.spark, self._markers))
+        markers = folders.list_names(self.spark, self._markers)
+        if not self._attached.issuperset(markers):
+            # Another session published these. Without a shared metastore, this one's catalog lacks their partitions.
+            for store in self._stores:
+                self.spark.catalog.recoverPartitions(store)
+            self._attached.update(markers)
+        parts = (name.split(".") for name in markers)
         loads = (Load(int(load_id), mode, int(rows), ".".join(tag)) for load_id, mode, rows, *tag in parts)
         return sorted(load for load in loads if load.load_id > after)
 
@@ -154,7 +162,9 @@ class Table:
         if ledger:
             _insert(ledger.rows.select(*ledger.spec.columns), self._ledger_store(ledger.spec), load_id)
         if count or ledger or tag or mode == REPLACE:
-            folders.create_marker(self.spark, f"{self._markers}/{load_id}.{mode}.{count}.{tag}".rstrip("."))
+            marker = f"{load_id}.{mode}.{count}.{tag}".rstrip(".")
+            folders.create_marker(self.spark, f"{self._markers}/{marker}")
+            self._attached.add(marker)
             self._update_view()
         return count
 
@@ -194,7 +204,7 @@ class Table:
 
     def _ensure_store(self, name: str, columns: Mapping[str, str], buckets: int = 0) -> str:
         store, folder = f"{self._warehouse.namespace}.{name}_loads", f"{self._warehouse.folder}/{name}"
-        if self.spark.catalog.tableExists(store):
+        if store in self._stores:
             return store
         bucketing = f"CLUSTERED BY ({', '.join(self.spec.key)}) INTO {buckets} BUCKETS" if buckets else ""
         folders.make_folder(self.spark, folder)
@@ -203,9 +213,9 @@ class Table:
             f"PARTITIONED BY (load_id) {bucketing} LOCATION {{folder}}",
             folder=folder,
         )
+        self._stores.add(store)
         if folders.list_names(self.spark, folder):
-            # The files outlived the catalog, as they do between sessions that have no metastore.
-            self.spark.catalog.recoverPartitions(store)
+            self._attached.clear()
         return store
 
 
