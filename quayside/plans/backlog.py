@@ -17,7 +17,9 @@ def pending_rows(rows: DataFrame, ledger: DataFrame, unit: str, at_most: int | N
     """
     units = rows.select(unit).distinct().join(ledger.select(unit), unit, "left_anti")
     pending = measure(units if at_most is None else units.orderBy(unit).limit(at_most))
-    return join_lookup(rows, pending, [unit]), pending.rows
+    # This bound is pushed into the scan, which then skips the part of the backlog that is long done.
+    unfinished = rows.where(F.col(unit) >= pending.frame.select(F.min(unit)).scalar())
+    return join_lookup(unfinished, pending, [unit]), pending.rows
 
 
 def with_growth(entries: DataFrame, unit: str, units: int, new_keys: DataFrame, rows_before: int) -> DataFrame:

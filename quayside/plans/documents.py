@@ -158,4 +158,4 @@ def _report_rejects(parsed: DataFrame, spec: TableSpec, warehouse: Warehouse) ->
     if "path" not in parsed.columns:
         parsed = parsed.withColumn("path", F.lit(None))
     if count := rejects.replace(parsed.where(is_rejected())):
-        log.info("Rejected %d documents; see %s", count, rejects.name)
+        log.warning("Rejected %d documents; see %s", count, rejects.name)

@@ -64,12 +64,14 @@ def run_full_loads(
         exports.join(count_faults(typed, "export_id"), "export_id", "left"),
         last_valid=F.max(F.when(valid, F.col("export_id"))),
     )
-    rejected = warehouse.table(REJECTED_EXPORTS).replace(verdicts.where(~valid))
+    rejects = warehouse.table(REJECTED_EXPORTS)
+    if count := rejects.replace(verdicts.where(~valid)):
+        log.warning("Rejected %d exports; see %s", count, rejects.name)
     if seen["last_valid"] is None:
         stored = table.read().count()
     else:
         stored = table.replace(typed.where(F.col("export_id") == seen["last_valid"]))
-    log.info("Rejected %d exports; %s now holds %d rows", rejected, table.name, stored)
+    log.info("%s now holds %d rows", table.name, stored)
     return stored
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.lookup import join_lookup
 from quayside.operators.merge import absent_rows, highest_id
 from quayside.plans.sandbox import empty_sandbox, sandbox
 from quayside.schemas import READINGS, TableSpec
@@ -36,8 +37,9 @@ class Uploaded(NamedTuple):
 def accepted_records(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The records of the accepted files. The others replace the table ``rejected_files``, with their reasons."""
     parsed = materialize(parsed)
-    rejected = warehouse.table(REJECTED_FILES).replace(parsed.where(F.col("reason").isNotNull()))
-    log.info("Rejected %d files", rejected)
+    rejects = warehouse.table(REJECTED_FILES)
+    if count := rejects.replace(parsed.where(F.col("reason").isNotNull())):
+        log.warning("Rejected %d files; see %s", count, rejects.name)
     return file_records(parsed)
 
 
@@ -47,12 +49,18 @@ def load_uploads(files: DataFrame, warehouse: Warehouse) -> Uploaded:
     The ledger entries, ``loaded`` or ``rejected`` with the reason, are published together with the readings.
     """
     table = warehouse.table(READINGS)
-    pending = files.join(table.ledger(FILE_LEDGER).select("file_id"), "file_id", "left_anti")
+    recorded = table.ledger(FILE_LEDGER).select("file_id", F.lit(True).alias("recorded"))
+    first_new = files.join(recorded, "file_id", "left_anti").agg(F.min("file_id")).first()[0]
+    if first_new is None:
+        return Uploaded(0, 0, 0)
+    # Ids rise with arrival, so this bound lets the scan skip old bodies and leaves little of the ledger to join.
+    recent = F.col("file_id") >= first_new
+    marked = join_lookup(files.where(recent), recorded.where(recent), ["file_id"], "left")
     parsed, seen = materialize_observing(
-        parse_by_position(pending, require_id=True), files=F.count("*"), rejected=F.count("reason")
+        parse_by_position(marked.where(F.col("recorded").isNull()), require_id=True),
+        files=F.count("*"),
+        rejected=F.count("reason"),
     )
-    if not seen["files"]:
-        return Uploaded(0, 0, 0)
     accepted = F.col("reason").isNull()
     entries = parsed.withColumns(
         {
