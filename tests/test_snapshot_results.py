@@ -1,6 +1,7 @@
 """Every job with an exact result, against its SQL statement or its record-by-record version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,8 +24,9 @@ from quayside.plans import duckdb_sql as plan_sql
 from quayside.reports import clamping, exports, foods, pets, raw_feed, rooms
 from quayside.reports import documents as document_reports
 from quayside.reports import duckdb_sql as report_sql
+from quayside.session import settings
 from tests import by_hand, odd_rows
-from tests.support import assert_same_rows, physical_plan, run_sql, write_snapshot
+from tests.support import SPLIT_EVERYTHING, assert_same_rows, collect, physical_plan, run_sql, write_snapshot
 
 STATED_IN_SQL = {
     setup.create_staging_tables: plan_sql.TABLE_DESCRIPTIONS,
@@ -99,13 +101,33 @@ DONE_BY_HAND = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def runs(request, spark, data_dir):
+    """A snapshot and the outcome of each selected job on it.
+
+    The odd rows are run with every operator on its path for large and skewed data. Such small jobs mostly wait
+    for Spark's scheduler, so several run at once.
+    """
+    kind = request.param
+    snapshot = str(data_dir / "sf0.001") if kind == "sample" else request.getfixturevalue(f"{kind}_snapshot")
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+
+    def run(job):
+        result = job(spark, snapshot)
+        return collect(result), physical_plan(result)
+
+    with settings(spark, SPLIT_EVERYTHING if kind == "odd" else {}), ThreadPoolExecutor(4) as pool:
+        return snapshot, {case["job"]: pool.submit(run, case["job"]) for case in selected if case["runs"] == kind}
+
+
 @pytest.mark.parametrize("job", [*STATED_IN_SQL, *DONE_BY_HAND], ids=lambda job: job.__name__)
-def test_result(spark, snapshot, job):
-    result = job(spark, snapshot)
+def test_result(runs, job):
+    snapshot, outcomes = runs
+    rows, plan = outcomes[job].result()
     expected = run_sql(snapshot, STATED_IN_SQL[job]) if job in STATED_IN_SQL else DONE_BY_HAND[job](snapshot)
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in physical_plan(result)
+        assert unwanted not in plan
 
 
 @pytest.fixture(scope="module")
