@@ -112,7 +112,7 @@ def _load_incremental(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean_and_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean the raw sensor CSV and load it, setting aside records that would break the key."""
+    """Clean the raw sensor CSV and load it. A finished clean CSV is reused, so give each run its own folder."""
     stages = read_by_name(spark, args.raw_csv, _dialect(args)), args.clean_csv, _warehouse(spark, args)
     if args.full:
         chained_loads.clean_and_replace(*stages, _rules(spark, args))
@@ -233,6 +233,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     feed("--checkpoint", required=True, help="folder for this job's progress")
     feed("--files-per-batch", type=int)
     feed("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+    feed("--state-partitions", type=int, help="for a job that keeps stream state; by default one per core")
     return groups
 
 
@@ -257,4 +258,4 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> cleaning.Rules:
 
 
 def _feed(args: argparse.Namespace) -> Feed:
-    return Feed(args.landing, args.checkpoint, args.files_per_batch, args.interval)
+    return Feed(args.landing, args.checkpoint, args.files_per_batch, args.interval, args.state_partitions)

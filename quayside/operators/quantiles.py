@@ -56,8 +56,10 @@ def exact_quantiles(
     )
     times = F.col("_times")
     ranked = with_running(histogram, keys, ["_value"], size, _below=sum_before(times), _total=group_sum(times))
-    return ranked.groupBy(*keys).agg(
-        F.coalesce(F.sum(times), F.lit(0)).alias("count"),
+    # Only the few values around a wanted rank go on to the exact, and slower, arithmetic.
+    near = (f"{quantile}D * (_total - 1) BETWEEN _below - 2 AND _below + _times + 1" for quantile in quantiles.values())
+    return ranked.where(" OR ".join(near)).groupBy(*keys).agg(
+        F.coalesce(F.max("_total"), F.lit(0)).alias("count"),
         *(_interpolate(quantile).alias(name) for name, quantile in quantiles.items()),
     )
 

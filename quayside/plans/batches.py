@@ -51,10 +51,10 @@ def apply_pending_batches(batches: DataFrame, table: Table, *, at_most: int | No
     The rows and the ledger entries are published together, so every batch is applied whole and exactly once.
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
-    pending, count = pending_rows(batches, table.ledger(BATCH_LEDGER), "batch_time", at_most)
+    stored, ledger = table.read(), table.ledger(BATCH_LEDGER)
+    pending, count = pending_rows(batches, ledger, "batch_time", at_most)
     if not count:
         return 0
-    stored = table.read()
     upsert = plan_upsert(stored, stamped(pending), table.spec, BATCH_ORDER)
     sizes = pending.groupBy("batch_time").agg(
         F.count("*").alias("offered"), F.count_distinct(*table.spec.key).alias("keys")

@@ -102,7 +102,7 @@ def replay_exports(exports: DataFrame, table: Table, days: int = LOOKBACK_DAYS)
     A reading goes to the first accepted run that offers it, so no run has to wait for the one before.
     """
     typed = typed_exports(exports)
-    return table.append(_insertions(typed, plan_runs(typed, days), table))
+    return table.append(_insertions(typed, plan_runs(typed, days), table.read()))
 
 
 def load_pending_exports(
@@ -113,13 +113,14 @@ def load_pending_exports(
     Their readings and their ledger entries are published together, so a stop loses or repeats nothing.
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
-    pending, count = pending_rows(exports, table.ledger(EXPORT_LEDGER), "export_id", at_most)
+    stored, ledger = table.read(), table.ledger(EXPORT_LEDGER)
+    pending, count = pending_rows(exports, ledger, "export_id", at_most)
     if not count:
         return 0
     typed = typed_exports(pending)
     runs = materialize(plan_runs(typed, days))
-    new_readings = materialize(_insertions(typed, runs, table))
-    entries = with_growth(runs, "export_id", count, new_readings, table.read().count())
+    new_readings = materialize(_insertions(typed, runs, stored))
+    entries = with_growth(runs, "export_id", count, new_readings, stored.count())
     inserted = table.append(new_readings, LedgerEntries(EXPORT_LEDGER, entries))
     log.info("Ran %d exports, which added %d rows to %s", count, inserted, table.name)
     return count
@@ -142,8 +143,8 @@ def resume_incremental_loads(spark: SparkSession, snapshot: str, pause_after: in
     return table.ledger(EXPORT_LEDGER)
 
 
-def _insertions(typed: DataFrame, runs: DataFrame, table: Table) -> DataFrame:
+def _insertions(typed: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
     accepted = runs.where(F.col("status") == "loaded").select("export_id", "cutoff")
     records = typed.select("export_id", "line_id", *READINGS.columns)
     offered = join_lookup(records, accepted, ["export_id"]).where(F.col("noted_date") >= F.col("cutoff"))
-    return absent_rows(table.read(), offered.drop("cutoff"), READINGS.key, ["export_id", "line_id"])
+    return absent_rows(stored, offered.drop("cutoff"), READINGS.key, ["export_id", "line_id"])

@@ -26,6 +26,10 @@ REPLACE, APPEND, MERGE = "replace", "append", "merge"
 _COMPACT_AT = 0.5
 
 
+class OverlappingLoad(RuntimeError):
+    """Another job published to the table while this one was loading it; this one published nothing."""
+
+
 class Load(NamedTuple):
     """A published load. ``tag`` is the writer's own label for the input that it came from."""
 
@@ -78,14 +82,16 @@ class Table:
         self._markers = f"{warehouse.folder}/_published/{spec.name}"
         self._stores: set[str] = set()
         self._attached: set[str] = set()
+        self._last_read: int | None = None
         self._buckets = self._settle_buckets()
         self._store = self._ensure_store(spec.name, {**spec.columns, "is_deleted": "boolean"}, self._buckets)
         self._update_view()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as published now, or after the load ``as_of``. Later loads do not change the frame."""
-        loads = [load for load in self.loads() if as_of is None or load.load_id <= as_of]
-        return self.spark.sql(self._rows_sql(loads))
+        loads = self.loads()
+        self._last_read = _newest(loads)
+        return self.spark.sql(self._rows_sql([load for load in loads if as_of is None or load.load_id <= as_of]))
 
     def written_by(self, loads: list[Load]) -> DataFrame:
         """What the given loads wrote, with ``load_id`` and ``is_deleted``, for jobs that follow the table."""
@@ -152,8 +158,10 @@ class Table:
         return rows.select(*self.spec.columns, F.lit(False).alias("is_deleted"))
 
     def _publish(self, mode: str, rows: DataFrame, ledger: LedgerEntries | None, tag: str) -> int:
+        built_on = _newest(self.loads()) if self._last_read is None else self._last_read
+        self._last_read = None
         # Taken from the clock, so that it is not the id of a load that stopped before its marker.
-        load_id = max([time.time_ns() // 1000, *(load.load_id + 1 for load in self.loads())])
+        load_id = max(time.time_ns() // 1000, built_on + 1)
         if self._buckets:
             rows = rows.repartition(self._buckets, *self.spec.key)
         written = Observation()
@@ -161,6 +169,9 @@ class Table:
         count = written.get["rows"]
         if ledger:
             _insert(ledger.rows.select(*ledger.spec.columns), self._ledger_store(ledger.spec), load_id)
+        # This is no lock, but it catches the usual accident of two scheduled runs that overlap.
+        if self.loads(after=built_on):
+            raise OverlappingLoad(f"{self.name} has changed since this job read it; run the job again.")
         if count or ledger or tag or mode == REPLACE:
             marker = f"{load_id}.{mode}.{count}.{tag}".rstrip(".")
             folders.create_marker(self.spark, f"{self._markers}/{marker}")
@@ -219,6 +230,10 @@ class Table:
         return store
 
 
+def _newest(loads: list[Load]) -> int:
+    return loads[-1].load_id if loads else 0
+
+
 def _live(loads: list[Load]) -> tuple[list[Load], list[Load]]:
     """The loads from the last replacement on: those before the first merge, and the rest."""
     settled, merged = [], []

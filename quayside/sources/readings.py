@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +52,7 @@ def valid_readings(
     raw: DataFrame, sides: Sequence[str] = (INDOOR,), layouts: Sequence[str] = (DAY_FIRST,)
 ) -> DataFrame:
     """The typed raw rows of the wanted probes that have a real time and a finite temperature."""
-    wanted = F.lit(False)
-    for side in sides:
-        wanted |= equals_ignoring_case(F.col("out_in"), side)
+    wanted = reduce(or_, (equals_ignoring_case(F.col("out_in"), side) for side in sides))
     return typed_readings(raw.where(wanted), layouts).dropna(subset=["noted_at", "temp"])
 
 
