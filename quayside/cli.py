@@ -205,8 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_show, "warehouse", "table")
     command(_stream, "warehouse", "feed").add_argument("job", choices=_STREAMS)
     command(_stream_report, "feed").add_argument("report", help="folder for the JSON report")
-    query = command(_query)
-    query.add_argument("name", choices=snapshot_queries(), metavar="name", help="one of: %(choices)s")
+    query, queries = command(_query), snapshot_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("snapshot", help="folder of <table>.parquet files")
     query.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     return parser

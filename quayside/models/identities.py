@@ -79,13 +79,13 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
 
 
 def link_pet_identities(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``group_pet_names`` over the snapshot's pet batches and pets table together."""
+    """Groups of names that probably mean one pet, by their spelling or a shared photo."""
     batches, stored = (read_snapshot(spark, snapshot, name) for name in ("pet_batches", "stored_pets"))
     return group_pet_names(batches.select("name", "photo").unionByName(stored.select("name", "photo")))
 
 
 def group_duplicate_foods(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``group_foods`` of the snapshot's foods table."""
+    """Groups of foods that were stored apart only through a slip in the key, and which to keep."""
     return group_foods(read_snapshot(spark, snapshot, "stored_foods"))
 
 

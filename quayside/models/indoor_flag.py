@@ -69,7 +69,7 @@ def recover_flags(raw: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def learn_indoor_flag(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``recover_flags`` of the snapshot's raw feed; the held-out error is logged."""
+    """Indoor or outdoor, predicted for readings without a usable flag; the held-out error is logged."""
     predictions, errors = recover_flags(read_snapshot(spark, snapshot, "raw_readings"))
     log.info("%(wrong)d of %(held_out)d held-out readings were put on the wrong side", errors)
     return predictions

@@ -98,14 +98,14 @@ def cluster_by_nutrients(foods: DataFrame, k: int = 8, max_unexplained: float =
 
 
 def impute_food_calories(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``impute_calories`` of the snapshot's foods; the held-out error is logged."""
+    """Calories predicted from fat, carbohydrate and protein; the held-out error is logged."""
     predictions, errors = impute_calories(read_snapshot(spark, snapshot, "stored_foods"))
     log.info("Median absolute error on %(tested)d held-out labels: %(median_error)s calories", errors)
     return predictions
 
 
 def cluster_foods(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``cluster_by_nutrients`` of the snapshot's foods."""
+    """Foods sorted into at most eight kinds by their nutrients, as the feed names no categories."""
     return cluster_by_nutrients(read_snapshot(spark, snapshot, "stored_foods"))
 
 

@@ -58,7 +58,7 @@ def adjusted_daily_means(readings: DataFrame, tolerance: float = 1e-9) -> DataFr
 
 
 def room_adjusted_daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``adjusted_daily_means`` of the snapshot's readings table."""
+    """Daily temperature levels that do not depend on which rooms reported that day."""
     return adjusted_daily_means(read_snapshot(spark, snapshot, "stored_readings"))
 
 

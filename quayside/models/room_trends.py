@@ -71,12 +71,12 @@ def backtest_forecasts(
 
 
 def room_outdoor_response(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``outdoor_response`` of the snapshot's raw feed."""
+    """How many degrees each room warms per degree outside, which points to poor insulation."""
     return outdoor_response(room_readings(read_snapshot(spark, snapshot, "raw_readings"), BOTH_SIDES))
 
 
 def forecast_room_temperature(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``backtest_forecasts`` of the snapshot's readings table; the two errors are logged."""
+    """Day-ahead forecasts per room over the last four weeks; their error and a baseline's are logged."""
     forecasts, errors = backtest_forecasts(read_snapshot(spark, snapshot, "stored_readings"))
     log.info("Mean absolute error: %(forecast_error)s for the forecast, %(baseline_error)s for the baseline", errors)
     return forecasts

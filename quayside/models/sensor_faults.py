@@ -48,7 +48,7 @@ def suspect_readings(
 
 
 def detect_sensor_faults(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``suspect_readings`` of both probes in the snapshot's raw feed."""
+    """Readings that would pass anywhere else but are far off for their probe, week and hour."""
     return suspect_readings(room_readings(read_snapshot(spark, snapshot, "raw_readings"), BOTH_SIDES))
 
 

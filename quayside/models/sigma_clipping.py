@@ -54,7 +54,7 @@ def sigma_clip(valid: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def sigma_clip_rooms(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``sigma_clip`` of the snapshot's indoor readings."""
+    """Each room's temperatures once spikes beyond three standard deviations are peeled off."""
     return sigma_clip(room_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 

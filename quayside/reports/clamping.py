@@ -71,25 +71,25 @@ def extreme_days_per_room(valid: DataFrame, days: int = REPORT_DAYS) -> DataFram
 
 
 def daily_means(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``daily_series`` of the snapshot's indoor readings."""
+    """Every day's mean and rank with and without clamping, to see what the outliers would have done."""
     return daily_series(valid_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def room_temperature_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``probe_quantiles`` of the snapshot's readings."""
+    """Five exact percentiles for each probe of each room."""
     return probe_quantiles(room_readings(read_snapshot(spark, snapshot, "raw_readings"), BOTH_SIDES))
 
 
 def winsorize_per_room(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``clamp_per_room`` of the snapshot's indoor readings; those without a room form one of their own."""
+    """Indoor readings clamped by their own room's bounds, which suits cold stores; null is a room too."""
     return clamp_per_room(valid_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def winsorize_trailing_window(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``clamp_to_trailing_days`` of the snapshot's indoor readings."""
+    """Indoor readings clamped by the bounds of their last six days, which move with the season."""
     return clamp_to_trailing_days(valid_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def room_extreme_days(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``extreme_days_per_room`` of the snapshot's indoor readings."""
+    """Each room's own five hottest and five coldest days."""
     return extreme_days_per_room(room_readings(read_snapshot(spark, snapshot, "raw_readings")))

@@ -74,22 +74,22 @@ def lost_values(nutrition_docs: DataFrame) -> DataFrame:
 
 
 def audit_documents(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``audit`` of the snapshot's two document feeds."""
+    """Whether each JSON and XML document can be loaded, and whether it has come before."""
     return audit(read_bodies(spark, snapshot, "pet_docs"), read_bodies(spark, snapshot, "nutrition_docs"))
 
 
 def pet_field_census(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``field_census`` of the snapshot's JSON documents."""
+    """The keys and types seen in pets, to notice when the JSON feed changes shape."""
     return field_census(read_bodies(spark, snapshot, "pet_docs"))
 
 
 def nutrition_path_census(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``path_census`` of the snapshot's XML documents."""
+    """The elements and attributes seen in the XML feed, to notice when it changes shape."""
     return path_census(read_bodies(spark, snapshot, "nutrition_docs"))
 
 
 def unreadable_food_values(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``lost_values`` of the snapshot's XML documents."""
+    """The texts in the XML feed that the foods load stores as null because they are no numbers."""
     return lost_values(read_bodies(spark, snapshot, "nutrition_docs"))
 
 

@@ -83,20 +83,20 @@ def sample_per_room(valid: DataFrame, size: int = 50, seed: int = 0) -> DataFram
 
 
 def approx_clamp_bounds(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``monthly_quantiles`` of the snapshot's indoor readings."""
+    """Sketched temperature percentiles per month and overall, in one cheap pass."""
     return monthly_quantiles(valid_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def approx_distinct_readings(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``window_sizes`` of the snapshot's raw feed."""
+    """Sketched numbers of ids and rooms in each six-day window, to plan incremental loads."""
     return window_sizes(timed_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def approx_frequent_foods(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``frequent_foods`` of the snapshot's pet batches."""
+    """The foods behind at least half a percent of all mentions, found with a fixed-size sketch."""
     return frequent_foods(read_snapshot(spark, snapshot, "pet_batches"))
 
 
 def sample_readings_per_room(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``sample_per_room`` of the snapshot's indoor readings."""
+    """A repeatable sample of up to 50 readings per room, weighted back to the room's size."""
     return sample_per_room(room_readings(read_snapshot(spark, snapshot, "raw_readings")))

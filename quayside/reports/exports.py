@@ -152,32 +152,32 @@ def changes_between_exports(exports: DataFrame) -> DataFrame:
 
 
 def export_constraint_violations(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``constraint_violations`` of the snapshot's exports."""
+    """The export records that would make a full load fail, and why."""
     return constraint_violations(read_snapshot(spark, snapshot, "export_rows"))
 
 
 def missed_late_readings(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``never_offered`` of the snapshot's exports and readings table."""
+    """The readings that no incremental run ever offers, because they are exported too late."""
     return never_offered(*_exports_and_stored(spark, snapshot))
 
 
 def lookback_coverage(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``coverage_by_lookback`` of the snapshot's exports."""
+    """What look-backs of 0 to 14 days would cost and catch, to choose the incremental window."""
     return coverage_by_lookback(read_snapshot(spark, snapshot, "export_rows"))
 
 
 def ignored_corrections(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``unapplied_corrections`` of the snapshot's exports and readings table."""
+    """The stored readings that the source has revised since, which incremental loads leave as they are."""
     return unapplied_corrections(*_exports_and_stored(spark, snapshot))
 
 
 def reconcile_readings_by_day(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``reconcile_by_day`` of the snapshot's exports and readings table."""
+    """A daily tally of where the readings table agrees with the exports and where it does not."""
     return reconcile_by_day(*_exports_and_stored(spark, snapshot))
 
 
 def diff_exports(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``changes_between_exports`` of the snapshot."""
+    """What each export adds to, changes in and drops from the one before it."""
     return changes_between_exports(read_snapshot(spark, snapshot, "export_rows"))
 
 

@@ -77,23 +77,23 @@ def label_quality(foods: DataFrame) -> DataFrame:
 
 
 def winsorize_food_nutrients(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``clamp_nutrients`` of the snapshot's foods."""
+    """The seven nutrients clamped column by column, against slips of the unit or the point."""
     return clamp_nutrients(read_snapshot(spark, snapshot, "stored_foods"))
 
 
 def food_percent_daily_values(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``percent_of_daily_values`` of the snapshot's two nutrition tables."""
+    """How much of a day's recommended amounts one serving of each food supplies."""
     foods, daily_values = (read_snapshot(spark, snapshot, name) for name in ("stored_foods", "stored_daily_values"))
     return percent_of_daily_values(foods, daily_values)
 
 
 def food_nutrient_extremes(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``richest_and_poorest`` of the snapshot's foods."""
+    """For each maker and nutrient, the five foods with the most and the least in 100 grams."""
     return richest_and_poorest(read_snapshot(spark, snapshot, "stored_foods"))
 
 
 def maker_label_quality(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``label_quality`` of the snapshot's foods."""
+    """How many of each maker's labels are incomplete or impossible."""
     return label_quality(read_snapshot(spark, snapshot, "stored_foods"))
 
 

@@ -45,11 +45,11 @@ def favourite_foods(pets: DataFrame, k: int = 5) -> DataFrame:
 
 
 def pet_merge_plan(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``merge_plan`` of the snapshot's pets table and those of its batches that name every pet."""
+    """What the waiting batches would do to each pet, without loading them."""
     batches = accepted_batches(read_snapshot(spark, snapshot, "pet_batches"), PETS)
     return merge_plan(read_snapshot(spark, snapshot, "stored_pets"), batches, PETS)
 
 
 def species_favourite_foods(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``favourite_foods`` of the snapshot's pets."""
+    """The five foods that most pets of each species like."""
     return favourite_foods(read_snapshot(spark, snapshot, "stored_pets"))

@@ -160,27 +160,27 @@ def collapse_resends(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``funnel`` of the snapshot's raw feed."""
+    """Where each upload day's rows end up in cleaning, so that a logger gone wrong shows the same day."""
     return funnel(read_snapshot(spark, snapshot, "raw_readings"))
 
 
 def profile_raw_columns(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``profile_columns`` of the five fields of the snapshot's raw feed."""
+    """What each raw text column holds, to decide how it should be typed."""
     return profile_columns(read_snapshot(spark, snapshot, "raw_readings"), list(READING_HEADER))
 
 
 def parse_mixed_dates(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``recover_times`` of the snapshot's raw feed."""
+    """Every raw time read by the first layout that fits, with a warning where day and month could swap."""
     return recover_times(read_snapshot(spark, snapshot, "raw_readings"))
 
 
 def rank_date_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``layout_fit`` of the snapshot's raw feed."""
+    """How well each known time layout fits the raw feed, to choose the one that cleaning should use."""
     return layout_fit(read_snapshot(spark, snapshot, "raw_readings"))
 
 
 def deduplicate_readings(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``collapse_resends`` of the snapshot's raw feed."""
+    """One row per reading id, showing whether its repeats agree or conflict."""
     return collapse_resends(read_snapshot(spark, snapshot, "raw_readings"))
 
 

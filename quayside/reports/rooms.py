@@ -129,25 +129,25 @@ def pair_with_outdoor(valid: DataFrame, max_age_minutes: int = _MINUTES_PER_DAY)
 
 
 def room_trailing_mean(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``trailing_means`` of the snapshot's readings table."""
+    """Each room's six-day moving mean, carried over the days on which it sent nothing."""
     return trailing_means(read_snapshot(spark, snapshot, "stored_readings"))
 
 
 def room_hot_spells(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``hot_spells`` of the snapshot's readings table."""
+    """Stretches of three or more days on which a room stayed above its usual temperature."""
     return hot_spells(read_snapshot(spark, snapshot, "stored_readings"))
 
 
 def temperature_rollup(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``monthly_rollup`` of the snapshot's readings table."""
+    """The readings table by room and month, with the totals that a dashboard needs."""
     return monthly_rollup(read_snapshot(spark, snapshot, "stored_readings"))
 
 
 def sensor_outages(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``outages`` in the snapshot's raw feed, whatever the readings' temperatures and flags."""
+    """The times when a room fell silent for over 24 hours."""
     return outages(timed_readings(read_snapshot(spark, snapshot, "raw_readings")))
 
 
 def indoor_outdoor_gap(spark: SparkSession, snapshot: str) -> DataFrame:
-    """``pair_with_outdoor`` of the snapshot's raw feed."""
+    """How much warmer each indoor reading was than its room's last outdoor one."""
     return pair_with_outdoor(room_readings(read_snapshot(spark, snapshot, "raw_readings"), BOTH_SIDES))

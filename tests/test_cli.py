@@ -1,5 +1,7 @@
 """The commands, chained as a nightly run would chain them."""
 
+from pathlib import Path
+
 import pytest
 
 from quayside.cli import main, snapshot_queries
@@ -50,3 +52,10 @@ def test_queries_are_found_by_their_signature():
     assert not {"stored_tables", "sandbox", "read_snapshot"} & set(found)
     with pytest.raises(SystemExit):
         main(["query", "unknown", "anywhere"])
+
+
+def test_the_help_and_the_readme_list_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    usage, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in snapshot_queries() if name not in usage or f".{name}`" not in readme] == []
