@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.costly import spread
 from quayside.operators.lookup import join_lookup
 from quayside.operators.quantiles import clamp_bounds, exact_quantiles
 from quayside.scratch import materialize
@@ -49,7 +50,7 @@ def suspect_readings(
 
 def detect_sensor_faults(spark: SparkSession, snapshot: str) -> DataFrame:
     """Readings that would pass anywhere else but are far off for their probe, week and hour."""
-    return suspect_readings(room_readings(read_snapshot(spark, snapshot, "raw_readings"), BOTH_SIDES))
+    return suspect_readings(room_readings(spread(read_snapshot(spark, snapshot, "raw_readings")), BOTH_SIDES))
 
 
 def _with_median(rows: DataFrame, degrees: Column, keys: list[str], name: str) -> DataFrame:

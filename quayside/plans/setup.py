@@ -56,7 +56,7 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def create_staging_tables(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Set up a sandbox from the snapshot's stored tables, run the setup again, and describe the result."""
+    """The columns, rows and null cells of the four tables, set up from the snapshot and then set up again."""
     warehouse, existing = empty_sandbox(spark), stored_tables(spark, snapshot)
     set_up(warehouse, existing)
     set_up(warehouse, existing)
