@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -22,41 +23,55 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def select_records(document: Column, record_path: str, field_paths: Mapping[str, str]) -> Column:
-    """A struct of ``error`` and ``records``: one record of untrimmed text per element at ``record_path``.
+class Selection(NamedTuple):
+    """One record per element at ``record_path``, with the fields that ``field_paths`` declares.
 
-    ``field_paths`` declares the record's fields. A path such as ``vitamins/a`` or ``serving/@units`` takes the
-    first direct child at each step, and ends in that child's leading text or attribute. An ill-formed
-    document has an ``error`` and null ``records``; a null document has neither.
+    A field's path, such as ``vitamins/a`` or ``serving/@units``, takes the first direct child at each step, and
+    ends in that child's leading text or attribute.
     """
-    steps = {name: path.split("/") for name, path in field_paths.items()}
 
-    def records(root: ElementTree.Element) -> list[tuple]:
-        return [tuple(_follow(found, path) for path in steps.values()) for found in root.iterfind(record_path)]
+    record_path: str
+    field_paths: Mapping[str, str]
 
-    return _walk(document, records, pa.struct([(name, pa.string()) for name in steps]))
+
+def select_records(document: Column, **selections: Selection) -> Column:
+    """A struct of ``error`` and, per named selection, its records of untrimmed text; all from one parse.
+
+    An ill-formed document has an ``error`` and null records; a null document has neither.
+    """
+    steps = {name: [path.split("/") for path in chosen.field_paths.values()] for name, chosen in selections.items()}
+
+    def records(root: ElementTree.Element) -> list[list[tuple]]:
+        return [
+            [tuple(_follow(found, path) for path in steps[name]) for found in root.iterfind(chosen.record_path)]
+            for name, chosen in selections.items()
+        ]
+
+    fields = {name: dict.fromkeys(chosen.field_paths, pa.string()) for name, chosen in selections.items()}
+    return _walk(document, records, fields)
 
 
 def count_paths(document: Column) -> Column:
-    """Like ``select_records``, with one record per element or attribute path in the document.
+    """A struct of ``error`` and ``records``, with one record per element or attribute path in the document.
 
     ``occurrences`` counts the path, and ``repeats`` its elements that have an earlier sibling of the same tag.
     """
-    record = pa.struct([("path", pa.string()), ("occurrences", pa.int64()), ("repeats", pa.int64())])
-    return _walk(document, _path_counts, record)
+    fields = {"path": pa.string(), "occurrences": pa.int64(), "repeats": pa.int64()}
+    return _walk(document, lambda root: [_path_counts(root)], {"records": fields})
 
 
-def _walk(document: Column, visit: Callable[[ElementTree.Element], list], record: pa.DataType) -> Column:
-    result = pa.struct([("error", pa.string()), ("records", pa.list_(record))])
+def _walk(document: Column, visit: Callable[[ElementTree.Element], list], lists: Mapping[str, dict]) -> Column:
+    result = pa.struct({"error": pa.string(), **{name: pa.list_(pa.struct(fields)) for name, fields in lists.items()}})
+    nothing = [None] * len(lists)
 
     def outcome(body: str | None) -> tuple:
         if body is None:
-            return None, None
+            return None, *nothing
         try:
             root = ElementTree.fromstring(body)
         except ElementTree.ParseError as error:
-            return str(error), None
-        return None, visit(root)
+            return str(error), *nothing
+        return None, *visit(root)
 
     def read_xml(bodies: pa.Array) -> pa.Array:
         return pa.array([outcome(body.as_py()) for body in bodies], result)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,13 @@ from quayside.schemas import DAILY_VALUES, FOODS, LOADED_AT, PETS, TableSpec
 from quayside.scratch import materialize, materialize_observing
 from quayside.sinks.warehouse import Table, Warehouse
 from quayside.sources.landed_files import read_files
-from quayside.sources.nutrition import food_records, header_records, read_food_documents, read_header_documents
+from quayside.sources.nutrition import (
+    food_records,
+    header_records,
+    read_food_documents,
+    read_foods_and_headers,
+    read_header_documents,
+)
 from quayside.sources.pets import pet_records, read_pet_documents
 from quayside.sources.snapshot import read_bodies
 
@@ -42,21 +49,26 @@ def load_documents(pet_docs: DataFrame, nutrition_docs: DataFrame, warehouse: Wa
 
     The loads are independent: one that fails neither stops nor undoes the other two, and is raised at the end.
     """
+    parse_once, parsing = cache(partial(read_foods_and_headers, nutrition_docs)), Lock()
 
-    def counted(spec: TableSpec, load: Callable[[DataFrame, Warehouse], int], documents: DataFrame) -> dict:
+    def nutrition() -> tuple[DataFrame, DataFrame]:
+        # Whichever XML load gets here first parses the documents for both.
+        with parsing:
+            return parse_once()
+
+    def counted(spec: TableSpec, load: Callable[[], int]) -> dict:
         table = warehouse.table(spec)
         before = table.read().count()
-        offered = load(documents, warehouse)
+        offered = load()
         return {"target": spec.name, "rows_before": before, "offered": offered, "rows_after": table.read().count()}
 
-    outcomes = run_side_by_side(
-        warehouse.spark,
-        {
-            PETS.name: partial(counted, PETS, load_pets, pet_docs),
-            FOODS.name: partial(counted, FOODS, load_foods, nutrition_docs),
-            DAILY_VALUES.name: partial(counted, DAILY_VALUES, load_daily_values, nutrition_docs),
-        },
-    )
+    loads = {
+        PETS: lambda: load_pets(pet_docs, warehouse),
+        FOODS: lambda: _upsert_foods(nutrition()[0], warehouse),
+        DAILY_VALUES: lambda: _replace_daily_values(nutrition()[1], warehouse),
+    }
+    runs = {spec.name: partial(counted, spec, load) for spec, load in loads.items()}
+    outcomes = run_side_by_side(warehouse.spark, runs)
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values())))
 
 
@@ -69,9 +81,7 @@ def load_pets(documents: DataFrame, warehouse: Warehouse) -> int:
 
 def load_foods(documents: DataFrame, warehouse: Warehouse) -> int:
     """Upsert by name and maker the foods of the XML documents, and return the records offered."""
-    parsed = materialize(read_food_documents(documents))
-    _report_rejects(parsed, FOODS, warehouse)
-    return _upsert(food_records(parsed), warehouse.table(FOODS))
+    return _upsert_foods(materialize(read_food_documents(documents)), warehouse)
 
 
 def load_daily_values(documents: DataFrame, warehouse: Warehouse) -> int:
@@ -79,22 +89,7 @@ def load_daily_values(documents: DataFrame, warehouse: Warehouse) -> int:
 
     Without any header the old row stays. An empty header does replace it, with nulls.
     """
-    table = warehouse.table(DAILY_VALUES)
-    with_header = F.when(F.col("status") == "ok", F.col("doc_id"))
-    parsed, seen = materialize_observing(
-        read_header_documents(documents), offered=F.count(with_header), last=F.max(with_header)
-    )
-    _report_rejects(parsed, DAILY_VALUES, warehouse)
-    if not seen["offered"]:
-        return 0
-    row = header_records(parsed.where(F.col("doc_id") == seen["last"])).withColumnRenamed("received_at", LOADED_AT)
-    # The load is tagged with a digest of its source, so that a rerun does not use up another id.
-    source = row.select(F.sha2(F.to_json(F.struct("*")), 256)).collect()[0][0]
-    if [load.tag for load in table.loads()[-1:]] != [source]:
-        new_id = highest_id(table.read(), DAILY_VALUES.surrogate) + 1
-        table.replace(row.withColumn(DAILY_VALUES.surrogate, F.lit(new_id)), tag=source)
-    log.info("%s holds the header of document %d", table.name, seen["last"])
-    return seen["offered"]
+    return _replace_daily_values(read_header_documents(documents), warehouse)
 
 
 def rejects_of(spec: TableSpec) -> TableSpec:
@@ -145,6 +140,28 @@ def ingest_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return load_documents(*(read_bodies(spark, snapshot, name) for name in ("pet_docs", "nutrition_docs")), warehouse)
 
 
+def _upsert_foods(parsed: DataFrame, warehouse: Warehouse) -> int:
+    _report_rejects(parsed, FOODS, warehouse)
+    return _upsert(food_records(parsed), warehouse.table(FOODS))
+
+
+def _replace_daily_values(headers: DataFrame, warehouse: Warehouse) -> int:
+    table = warehouse.table(DAILY_VALUES)
+    with_header = F.when(F.col("status") == "ok", F.col("doc_id"))
+    parsed, seen = materialize_observing(headers, offered=F.count(with_header), last=F.max(with_header))
+    _report_rejects(parsed, DAILY_VALUES, warehouse)
+    if not seen["offered"]:
+        return 0
+    row = header_records(parsed.where(F.col("doc_id") == seen["last"])).withColumnRenamed("received_at", LOADED_AT)
+    # The load is tagged with a digest of its source, so that a rerun does not use up another id.
+    source = row.select(F.sha2(F.to_json(F.struct("*")), 256)).collect()[0][0]
+    if [load.tag for load in table.loads()[-1:]] != [source]:
+        new_id = highest_id(table.read(), DAILY_VALUES.surrogate) + 1
+        table.replace(row.withColumn(DAILY_VALUES.surrogate, F.lit(new_id)), tag=source)
+    log.info("%s holds the header of document %d", table.name, seen["last"])
+    return seen["offered"]
+
+
 def _upsert(records: DataFrame, table: Table) -> int:
     batch = records.withColumnRenamed("received_at", LOADED_AT)
     upsert = plan_upsert(table.read(), batch, table.spec, DOCUMENT_ORDER)

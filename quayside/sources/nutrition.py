@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from quayside.functions.compare import first_that_applies
 from quayside.functions.numbers import to_double, to_int
 from quayside.functions.text import strip, strip_or_default
-from quayside.functions.xml_values import select_records
+from quayside.functions.xml_values import Selection, select_records
 from quayside.operators.costly import compute_once
 from quayside.schemas import DAILY_VALUES, FOODS, NUTRIENTS, TableSpec
+from quayside.scratch import materialize
 
 _NUTRIENT_TAGS = {nutrient: nutrient.replace("_", "-") for nutrient in NUTRIENTS}
 
@@ -34,6 +35,8 @@ DAILY_VALUE_PATHS = {
     **{f"{nutrient}_value": tag for nutrient, tag in _NUTRIENT_TAGS.items()},
     **{f"{nutrient}_units": f"{tag}/@units" for nutrient, tag in _NUTRIENT_TAGS.items()},
 }
+_FOODS = Selection(".//food", FOOD_PATHS)
+_HEADERS = Selection("daily-values", DAILY_VALUE_PATHS)
 
 # How text becomes a value, by column type.
 VALUE_READERS = {"string": strip, "int": to_int, "double": to_double}
@@ -44,12 +47,18 @@ def read_food_documents(documents: DataFrame, paths: Mapping[str, str] = FOOD_PA
 
     The status is ``missing``, ``malformed`` (the detail then says where), ``empty`` or ``ok``.
     """
-    return _read(documents, ".//food", paths)
+    return _with_status(_parse(documents, foods=_FOODS._replace(field_paths=paths)), "foods")
 
 
 def read_header_documents(documents: DataFrame) -> DataFrame:
     """Like ``read_food_documents``, with one record per ``daily-values`` section directly below the root."""
-    return _read(documents, "daily-values", DAILY_VALUE_PATHS)
+    return _with_status(_parse(documents, headers=_HEADERS), "headers")
+
+
+def read_foods_and_headers(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``read_food_documents`` and ``read_header_documents`` give, from a single materialized parse."""
+    parsed = materialize(_parse(documents, foods=_FOODS, headers=_HEADERS))
+    return _with_status(parsed, "foods"), _with_status(parsed, "headers")
 
 
 def food_records(parsed: DataFrame) -> DataFrame:
@@ -64,13 +73,16 @@ def header_records(parsed: DataFrame) -> DataFrame:
     return sections.select("doc_id", *_typed(DAILY_VALUES), "received_at")
 
 
-def _read(documents: DataFrame, record_path: str, paths: Mapping[str, str]) -> DataFrame:
-    parsed = compute_once(documents, _xml=select_records(F.col("body"), record_path, paths))
-    error, records = F.col("_xml.error"), F.col("_xml.records")
+def _parse(documents: DataFrame, **selections: Selection) -> DataFrame:
+    return compute_once(documents, _xml=select_records(F.col("body"), **selections)).drop("body")
+
+
+def _with_status(parsed: DataFrame, selection: str) -> DataFrame:
+    error, records = F.col("_xml.error"), F.col("_xml")[selection]
     status = first_that_applies(
         {"malformed": error.isNotNull(), "missing": records.isNull(), "ok": F.size(records) > 0, "empty": F.lit(True)}
     )
-    return parsed.withColumns({"records": records, "status": status, "detail": error}).drop("body", "_xml")
+    return parsed.withColumns({"records": records, "status": status, "detail": error}).drop("_xml")
 
 
 def _typed(spec: TableSpec) -> list[Column]:
