@@ -10,16 +10,19 @@ from quayside.operators.running import sum_before, with_running
 from quayside.scratch import measure
 
 
-def pending_rows(rows: DataFrame, ledger: DataFrame, unit: str, at_most: int | None = None) -> tuple[DataFrame, int]:
+def pending_rows(
+    rows: DataFrame, ledger: DataFrame, unit: str, arrival: str, at_most: int | None = None
+) -> tuple[DataFrame, int]:
     """The rows of the units that the ledger does not list, and the number of those units.
 
-    With ``at_most``, only that many of the oldest units are taken; the rest stay pending for the next call.
+    ``arrival`` is the id that rises as rows come in. With ``at_most``, only that many of the oldest units are
+    taken; the rest stay pending for the next call.
     """
-    units = rows.select(unit).distinct().join(ledger.select(unit), unit, "left_anti")
+    units = rows.groupBy(unit).agg(F.min(arrival).alias("_start")).join(ledger.select(unit), unit, "left_anti")
     pending = measure(units if at_most is None else units.orderBy(unit).limit(at_most))
     # This bound is pushed into the scan, which then skips the part of the backlog that is long done.
-    unfinished = rows.where(F.col(unit) >= pending.frame.select(F.min(unit)).scalar())
-    return join_lookup(unfinished, pending, [unit]), pending.rows
+    unfinished = rows.where(F.col(arrival) >= pending.frame.select(F.min("_start")).scalar())
+    return join_lookup(unfinished, pending, [unit]).drop("_start"), pending.rows
 
 
 def with_growth(entries: DataFrame, unit: str, units: int, new_keys: DataFrame, rows_before: int) -> DataFrame:

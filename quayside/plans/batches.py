@@ -52,7 +52,7 @@ def apply_pending_batches(batches: DataFrame, table: Table, *, at_most: int | No
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
     stored, ledger = table.read(), table.ledger(BATCH_LEDGER)
-    pending, count = pending_rows(batches, ledger, "batch_time", at_most)
+    pending, count = pending_rows(batches, ledger, "batch_time", "record_id", at_most)
     if not count:
         return 0
     upsert = plan_upsert(stored, stamped(pending), table.spec, BATCH_ORDER)

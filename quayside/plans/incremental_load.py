@@ -114,7 +114,7 @@ def load_pending_exports(
     ``at_most`` ends the call early, and the next one goes on from the ledger.
     """
     stored, ledger = table.read(), table.ledger(EXPORT_LEDGER)
-    pending, count = pending_rows(exports, ledger, "export_id", at_most)
+    pending, count = pending_rows(exports, ledger, "export_id", "line_id", at_most)
     if not count:
         return 0
     typed = typed_exports(pending)

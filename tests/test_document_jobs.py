@@ -5,10 +5,12 @@ import datetime
 import pytest
 
 from quayside.plans import batches
+from quayside.plans.backlog import pending_rows
 from quayside.plans.documents import load_daily_values, rejects_of, run_ingest
 from quayside.plans.duckdb_sql import BATCH_LEDGER, UPSERTED_FOODS
 from quayside.plans.sandbox import sandbox
 from quayside.schemas import DAILY_VALUES, DOCUMENTS, FOODS, PETS, ddl
+from quayside.session import settings
 from quayside.sources.snapshot import read_snapshot
 from tests.support import Stopped, assert_same_rows, run_sql, stop_at_publishing, tuples
 
@@ -96,3 +98,14 @@ def test_batches_are_applied_exactly_once_across_crashes(spark, odd_snapshot):
     assert [batches.apply_pending_batches(backlog, table) for _ in range(2)] == [23, 0]
     assert_same_rows(table.ledger(batches.BATCH_LEDGER), run_sql(odd_snapshot, BATCH_LEDGER))
     assert_same_rows(table.read(), run_sql(odd_snapshot, UPSERTED_FOODS))
+
+
+def test_the_finished_part_of_a_backlog_is_not_scanned(spark, tmp_path):
+    records = spark.range(0, 1000, 1, 10).selectExpr("id AS record_id", "id div 100 AS batch")
+    records.write.parquet(f"{tmp_path}/backlog")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        backlog = spark.read.parquet(f"{tmp_path}/backlog")
+        pending, count = pending_rows(backlog, spark.range(8).toDF("batch"), "batch", "record_id")
+        assert (len(pending.collect()), count) == (200, 2)
+    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
