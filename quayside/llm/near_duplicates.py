@@ -83,7 +83,8 @@ def _sketch(docs: DataFrame, rule: Similarity) -> DataFrame:
     @F.arrow_udf("struct<n_shingles: long, digest: binary, sketch: array<long>>")
     def sketch(texts: pa.Array) -> pa.Array:
         sets = (shingle_set(text.as_py(), rule.shingle_words) for text in texts)
-        return pa.array([(len(one), xxhash.xxh3_128_digest(one), one[: rule.sketch_size].copy()) for one in sets], result)
+        rows = [(len(one), xxhash.xxh3_128_digest(one), one[: rule.sketch_size].copy()) for one in sets]
+        return pa.array(rows, result)
 
     sketched = docs.select(doc_key(docs).alias("doc"), sketch(text_or_empty().cast("binary")).alias("set"))
     return sketched.select("doc", "set.*")

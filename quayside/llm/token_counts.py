@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.corpus import doc_key, only_documents, text_or_empty
 from quayside.scratch import materialize_observing
 
 _WIDENING = 4
 _CHUNKS_PER_BATCH = 64
+_REMEMBERED_WORDS = 300_000
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 _SPACE_MARK = "▁"
 
 
@@ -157,9 +160,22 @@ class _JsonEncoder:
         self._tokenizer.no_padding()
         special = self._tokenizer.get_added_tokens_decoder().values()
         self.reach = max((len(token.content) for token in special), default=1)
+        splitter = self._tokenizer.pre_tokenizer
+        self._ends_words_at_spaces = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in special)
+        )
+        self._count_spaced = lru_cache(_REMEMBERED_WORDS)(lambda word: self._count_whole(f" {word}"))
 
     def count(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
+        """The number of tokens. Where no pre-token can reach from a word into a space, each word is encoded once."""
+        if not self._ends_words_at_spaces:
+            return self._count_whole(text)
+        first, *others = _SPACE_AFTER_WORD.split(text)
+        return self._count_whole(first) + sum(map(self._count_spaced, others))
 
     def word_starts(self, text: str) -> tuple[int, list[tuple[int, int]]]:
         """The number of tokens, and for each later word its offset in code points and the tokens before it."""
@@ -167,6 +183,9 @@ class _JsonEncoder:
         words, offsets = encoding.word_ids, encoding.offsets
         return len(words), [(offsets[at][0], at) for at in range(1, len(words)) if words[at] != words[at - 1]]
 
+    def _count_whole(self, text: str) -> int:
+        return len(self._tokenizer.encode(text, add_special_tokens=False))
+
 
 class _PieceEncoder:
     """A ``sentencepiece`` model. A word starts at a run of spaces, unless some piece could reach into one."""
@@ -182,11 +201,12 @@ class _PieceEncoder:
 
     def word_starts(self, text: str) -> tuple[int, list[tuple[int, int]]]:
         """The number of tokens, and for each later word its offset in code points and the tokens before it."""
-        pieces = [(piece.begin, piece.piece) for piece in self._model.encode(text, out_type="immutable_proto").pieces]
+        encoding = self._model.encode(text, out_type="offset_mapping")
+        pieces, offsets = encoding["pieces"], encoding["offsets"]
         starts = [
-            (offset, at)
-            for at, ((_, earlier), (offset, piece)) in enumerate(zip(pieces, pieces[1:]), start=1)
-            if self._has_words and piece.startswith(_SPACE_MARK) and not earlier.endswith(_SPACE_MARK)
+            (offsets[at][0], at)
+            for at in range(1, len(pieces))
+            if self._has_words and pieces[at].startswith(_SPACE_MARK) and not pieces[at - 1].endswith(_SPACE_MARK)
         ]
         return len(pieces), starts
 
