@@ -52,6 +52,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def save(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, through a Parquet table, for the state of a loop of joins.
+
+    A checkpoint keeps Spark's size estimate, which each join multiplies. After a few passes that number has millions
+    of digits, and planning alone takes hours. A written table has its true size.
+    """
+    folder = scratch_folder(frame.sparkSession, "state")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize a frame and evaluate aggregates over it in the same pass."""
     observation = Observation()
