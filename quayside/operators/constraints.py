@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +13,21 @@ class LoadRejected(ValueError):
 
 
 def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per broken ``rule``, with the number of ``rows`` that break it."""
-    nulls = rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"null {name}") for name in spec.never_null))
-    checks = [nulls.unpivot([], None, "rule", "rows")]
-    for key in (spec.key, (spec.surrogate,) if spec.surrogate else ()):
-        if key:
-            repeated = rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
-            rule = F.lit(f"repeated {', '.join(key)}")
-            checks.append(repeated.select(rule.alias("rule"), F.sum("count").alias("rows")))
-    return reduce(DataFrame.unionByName, checks).where(F.col("rows") > 0)
+    """One row per broken ``rule``, with the number of ``rows`` that break it; all from one scan."""
+    keys = [list(key) for key in (spec.key, (spec.surrogate,) if spec.surrogate else ()) if key]
+    nulls = {f"null {name}": F.count_if(F.col(name).isNull()) for name in spec.never_null}
+    if not keys:
+        return _broken(rows.agg(*(count.alias(rule) for rule, count in nulls.items())))
+    groups = rows.groupingSets(keys, *sum(keys, [])).agg(
+        (F.grouping(keys[0][0]) == 0).alias("_by_first_key"),
+        *(count.alias(rule) for rule, count in nulls.items()),
+        F.count("*").alias("_rows"),
+    )
+    totals = [F.sum(F.when(F.col("_by_first_key"), F.col(rule))).alias(rule) for rule in nulls]
+    for key in keys:
+        repeats = (F.col("_rows") > 1) & F.forall(F.array(*(F.col(name).isNotNull() for name in key)), lambda has: has)
+        totals.append(F.sum(F.when(repeats, F.col("_rows"))).alias(f"repeated {', '.join(key)}"))
+    return _broken(groups.agg(*totals))
 
 
 def require_valid(rows: DataFrame, spec: TableSpec) -> None:
@@ -36,3 +40,7 @@ def reject_if_any(spec: TableSpec, counts: dict[str, int | None]) -> None:
     broken = [f"{rule} in {count} row(s)" for rule, count in sorted(counts.items()) if count]
     if broken:
         raise LoadRejected(f"Nothing was loaded into {spec.name}: {'; '.join(broken)}")
+
+
+def _broken(counts: DataFrame) -> DataFrame:
+    return counts.unpivot([], None, "rule", "rows").where(F.col("rows") > 0)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.scratch import Measured, measure
-from quayside.session import broadcast_bytes, task_share
+from quayside.scratch import Measured, materialize_observing, measure
+from quayside.session import broadcast_bytes, task_rows, task_share
 
-_MAX_HOT_KEYS = 1000
-_TRACKED_KEYS = 20 * _MAX_HOT_KEYS
+# A key that is large enough to be split has at least about this many rows in the sample.
+_SAMPLED_ROWS = 100
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,20 +45,24 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on like-named keys, in which null matches null."""
+    """An inner, left, semi or anti join on like-named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys to split, and into how many ``_ways``; found by a sketch, without a shuffle."""
+    """The hashes of the keys to split, and into how many ``_ways``, estimated from a sample.
+
+    Fewer keys than there are shuffle partitions can exceed a task's share, which bounds the result.
+    """
     spark = rows.sparkSession
-    total, frequent = (
-        rows.select(F.xxhash64(*keys).alias("_hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(_hash, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})"))
-        .first()
+    fraction = min(1.0, _SAMPLED_ROWS / task_rows(spark))
+    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(fraction, seed=0)
+    sizes, seen = materialize_observing(
+        sample.groupBy("_hash").agg((F.count("*") / fraction).alias("_rows")), total=F.sum("_rows"), most=F.max("_rows")
     )
-    share = task_share(spark, total)
-    hot = [{"_hash": key_hash, "_ways": math.ceil(count / share)} for key_hash, count in frequent if count > share]
-    return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
+    share = task_share(spark, seen["total"] or 0)
+    if (seen["most"] or 0) <= share:
+        return None
+    return sizes.where(F.col("_rows") > share).select("_hash", F.ceil(F.col("_rows") / share).alias("_ways"))

@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quayside.operators import running
+from quayside.operators import lookup, running
 from quayside.operators.components import with_component
 from quayside.operators.constraints import LoadRejected, require_valid, violations
 from quayside.operators.costly import compute_once
@@ -87,6 +88,12 @@ def test_lookup_salts_a_hot_key(spark, skewed):
         assert Counter(count for (count,) in tuples(joined, "count")) == {4000: 4000, 4: 2000}
 
 
+def test_more_than_a_thousand_keys_can_be_hot(spark):
+    rows = spark.range(1500 * 40).select((F.col("id") % 1500).alias("key"))
+    with settings(spark, SPLIT_EVERYTHING), mock.patch("quayside.session.shuffle_partitions", return_value=8000):
+        assert lookup._hot_keys(rows, ["key"]).count() == 1500
+
+
 def test_lookup_is_broadcast_only_when_small(spark, either_path):
     joined = join_lookup(spark.range(9), spark.range(3).withColumn("found", F.lit(1)), ["id"], "left")
     assert ("Broadcast" in physical_plan(joined)) == (either_path == "whole")
