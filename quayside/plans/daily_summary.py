@@ -15,7 +15,7 @@ from quayside.operators.merge import absent_rows
 from quayside.operators.trailing import trailing_window
 from quayside.plans.sandbox import sandbox
 from quayside.schemas import READINGS, TableSpec
-from quayside.sinks.warehouse import APPEND, Warehouse
+from quayside.sinks.warehouse import APPEND, COMPACT, Warehouse
 from quayside.sources.readings import usable_exports
 from quayside.sources.snapshot import read_snapshot
 
@@ -64,12 +64,12 @@ def room_days(readings: DataFrame) -> DataFrame:
 def refresh_summary(warehouse: Warehouse) -> int:
     """Bring the summary up to date and return the number of groups written.
 
-    Appended readings are merged into their groups, and other groups stay as they are. After any other kind
-    of load the summary is rebuilt, since a minimum cannot be taken back.
+    Appended readings are merged into their groups, and other groups stay as they are. After a merge or a
+    replacement the summary is rebuilt, since a minimum cannot be taken back.
     """
     readings, summary = warehouse.table(READINGS), warehouse.table(DAILY_SUMMARY)
     absorbed = max((int(load.tag) for load in summary.loads() if load.tag), default=0)
-    unseen = readings.loads(after=absorbed)
+    unseen = [load for load in readings.loads(after=absorbed) if load.mode != COMPACT]
     if not unseen:
         return 0
     latest = unseen[-1].load_id

@@ -10,9 +10,8 @@ from quayside.operators.dedup import keep_last
 from quayside.plans.corrections import reload_recent_days
 from quayside.plans.sandbox import sandbox
 from quayside.schemas import READINGS
-from quayside.scratch import materialize
 from quayside.sinks.jdbc import Database, deliver, deliver_changes, delivered_load, embedded_database, read_back
-from quayside.sinks.warehouse import REPLACE, Table
+from quayside.sinks.warehouse import COMPACT, REPLACE, Table
 from quayside.sources.snapshot import read_snapshot
 
 log = logging.getLogger(__name__)
@@ -26,7 +25,7 @@ def sync(table: Table, database: Database) -> int:
     The database records which load it holds. If only appends and merges came since, just their rows are sent.
     """
     held = delivered_load(table.spark, table.spec, database)
-    unsent = table.loads(after=held)
+    unsent = [load for load in table.loads(after=held) if load.mode != COMPACT]
     if not unsent:
         return 0
     latest = unsent[-1].load_id
@@ -34,7 +33,7 @@ def sync(table: Table, database: Database) -> int:
     if not held or any(load.mode == REPLACE for load in unsent):
         sent = deliver(rows, table.spec, database, latest)
     else:
-        changes = materialize(keep_last(table.written_by(unsent), table.spec.key, ["load_id"]))
+        changes = keep_last(table.written_by(unsent), table.spec.key, ["load_id"])
         sent = deliver_changes(changes, table.spec, database, latest, rows.count())
     log.info("Sent %d rows of %s to the warehouse", sent, table.name)
     return sent

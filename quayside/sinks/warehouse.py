@@ -20,7 +20,7 @@ from quayside import folders
 from quayside.schemas import TableSpec, ddl
 from quayside.session import task_rows
 
-REPLACE, APPEND, MERGE = "replace", "append", "merge"
+REPLACE, APPEND, MERGE, COMPACT = "replace", "append", "merge", "compact"
 
 # Merged rows are folded into a fresh copy of the table once they amount to this share of it.
 _COMPACT_AT = 0.5
@@ -85,7 +85,7 @@ class Table:
         self._last_read: int | None = None
         self._buckets = self._settle_buckets()
         self._store = self._ensure_store(spec.name, {**spec.columns, "is_deleted": "boolean"}, self._buckets)
-        self._update_view()
+        self._update_view(self.loads())
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows as published now, or after the load ``as_of``. Later loads do not change the frame."""
@@ -99,7 +99,11 @@ class Table:
 
     def ledger(self, spec: TableSpec) -> DataFrame:
         """All entries of a ledger. They were published with their loads, so they always agree with the table."""
-        return self.spark.table(self._ledger_store(spec)).where(_among(self.loads())).select(*spec.columns)
+        store, published = self._ledger_store(spec), {load.load_id for load in self.loads()}
+        written = folders.partition_numbers(self.spark, f"{self._folder}_{spec.name}", "load_id")
+        stopped = F.col("load_id").isin(list(set(written) - published))
+        entries = self.spark.table(store).where((F.col("load_id") <= max(published, default=0)) & ~stopped)
+        return entries.select(*spec.columns)
 
     def loads(self, after: int = 0) -> list[Load]:
         """The published loads, or those after a given one, oldest first."""
@@ -136,18 +140,14 @@ class Table:
         if delete is not None:
             removals = delete.select(*self.spec.key, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._publish(MERGE, changes, ledger, tag)
-        settled, merged = (sum(load.rows for load in loads) for loads in _live(self.loads()))
-        if merged > max(_COMPACT_AT * settled, task_rows(self.spark)):
-            self.compact()
-        return written
+        return self._publish(MERGE, changes, ledger, tag)
 
     def compact(self) -> int:
-        """Rewrite the table as a single load, so that readers no longer have to apply merges."""
-        return self.replace(self.read())
+        """Rewrite the table as a single load. No row changes, so jobs that follow the table skip it."""
+        return self._publish(COMPACT, self._flagged(self.read()), None, "")
 
     def unused_folders(self) -> list[str]:
-        """The partitions that were replaced or never published. They can go once no reader holds an older state."""
+        """Partitions that were replaced or never published. They can go once no reader or follower needs them."""
         live = {load.load_id for loads in _live(self.loads()) for load in loads}
         # A partition newer than every published one may still be being written.
         newest = max(live, default=0)
@@ -170,35 +170,45 @@ class Table:
         if ledger:
             _insert(ledger.rows.select(*ledger.spec.columns), self._ledger_store(ledger.spec), load_id)
         # This is no lock, but it catches the usual accident of two scheduled runs that overlap.
-        if self.loads(after=built_on):
+        loads = self.loads()
+        if _newest(loads) > built_on:
             raise OverlappingLoad(f"{self.name} has changed since this job read it; run the job again.")
         if count or ledger or tag or mode == REPLACE:
             marker = f"{load_id}.{mode}.{count}.{tag}".rstrip(".")
             folders.create_marker(self.spark, f"{self._markers}/{marker}")
             self._attached.add(marker)
-            self._update_view()
+            loads.append(Load(load_id, mode, count, tag))
+            self._update_view(loads)
+        added, merged = (sum(load.rows for load in part) for part in _live(loads))
+        if mode == MERGE and merged > max(_COMPACT_AT * added, task_rows(self.spark)):
+            self.compact()
         return count
 
     def _rows_sql(self, loads: list[Load]) -> str:
-        settled, merged = _live(loads)
+        added, merged = _live(loads)
         columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.key)
-        base = f"SELECT {columns} FROM {self._store} WHERE {_among(settled)}"
+        earlier = [load for load in added if load.load_id < _newest(merged)]
+        untouched = f"SELECT {columns} FROM {self._store} WHERE {_among(added[len(earlier) :])}"
         if not merged:
-            return base
+            return untouched
         changes = f"{self._store} WHERE {_among(merged)}"
+        same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.spec.key)
         return f"""
-            SELECT {columns} FROM ({base}) LEFT ANTI JOIN (SELECT {key} FROM {changes}) USING ({key})
+            {untouched}
+            UNION ALL
+            SELECT {columns} FROM (SELECT * FROM {self._store} WHERE {_among(earlier)}) old
+            LEFT ANTI JOIN (SELECT {key}, load_id FROM {changes}) new ON {same_key} AND old.load_id < new.load_id
             UNION ALL
             SELECT {columns}
             FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY load_id DESC) AS age FROM {changes})
             WHERE age = 1 AND NOT is_deleted
         """
 
-    def _update_view(self) -> None:
+    def _update_view(self, loads: list[Load]) -> None:
         columns = ", ".join(f"{name} AS `{self.spec.public_name(name)}`" for name in self.spec.columns)
         # CREATE OR REPLACE would drop the view for a moment; ALTER switches it in one step.
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM ({self._rows_sql(self.loads())})")
+        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT {columns} FROM ({self._rows_sql(loads)})")
 
     def _settle_buckets(self) -> int:
         """The table's bucket count, noted beside its files: joins would go wrong if a later session took another."""
@@ -235,13 +245,9 @@ def _newest(loads: list[Load]) -> int:
 
 
 def _live(loads: list[Load]) -> tuple[list[Load], list[Load]]:
-    """The loads from the last replacement on: those before the first merge, and the rest."""
-    settled, merged = [], []
-    for load in loads:
-        if load.mode == REPLACE:
-            settled, merged = [], []
-        (merged if merged or load.mode == MERGE else settled).append(load)
-    return settled, merged
+    """The loads from the last whole copy of the table on: those that only add rows, and the merges."""
+    live = loads[max((at for at, load in enumerate(loads) if load.mode in (REPLACE, COMPACT)), default=0) :]
+    return [load for load in live if load.mode != MERGE], [load for load in live if load.mode == MERGE]
 
 
 def _insert(rows: DataFrame, store: str, load_id: int) -> None:

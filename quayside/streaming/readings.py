@@ -39,7 +39,7 @@ LATE_READINGS = TableSpec(
         "days_behind": "int",
     },
 )
-ROOM_PROGRESS = TableSpec("progress", {"room_id": "string", "reached": "date"})
+ROOM_PROGRESS = TableSpec("room_progress", {"room_id": "string", "reached": "date"}, key=("room_id",))
 PROBE_DAYS = TableSpec(
     "probe_days",
     {
@@ -88,16 +88,13 @@ def start_extremes_report(spark: SparkSession, feed: Feed, report: str) -> Strea
 def start_late_watch(feed: Feed, warehouse: Warehouse, days: int = LOOKBACK_DAYS) -> StreamingQuery:
     """Append to ``late_readings`` each reading dated over ``days`` before the newest that its room had sent.
 
-    The feed must land in ``line_id`` order. How far each room has got is kept in a ledger, not in per-key
+    The feed must land in ``line_id`` order. How far each room has got is kept in a table, not in per-key
     stream state, which would send all of a busy room's readings through one task.
     """
-    table = warehouse.table(LATE_READINGS)
+    table, progress = warehouse.table(LATE_READINGS), warehouse.table(ROOM_PROGRESS)
 
     def load(batch: DataFrame, tag: str) -> None:
-        if table.has_tag(tag):
-            return
-        progress = table.ledger(ROOM_PROGRESS).groupBy("room_id").agg(F.max("reached").alias("reached"))
-        readings, size, _ = measure(join_lookup(batch, progress, ["room_id"], "left"))
+        readings, size, _ = measure(join_lookup(batch, progress.read(), ["room_id"], "left"))
         date = F.col("noted_date")
         late = (
             with_running(readings, ["room_id"], ["line_id"], size, newest_date=max_before(date))
@@ -105,9 +102,11 @@ def start_late_watch(feed: Feed, warehouse: Warehouse, days: int = LOOKBACK_DAYS
             .withColumn("days_behind", F.datediff("newest_date", date))
             .where(F.col("days_behind") > days)
         )
+        if not table.has_tag(tag):
+            log.info("Found %d late readings", table.append(late, tag=tag))
+        # Progress moves only once the batch has been judged, and moving it twice changes nothing.
         further = readings.where(F.col("reached").isNull() | (date > F.col("reached")))
-        advanced = further.groupBy("room_id").agg(F.max(date).alias("reached"))
-        log.info("Found %d late readings", table.append(late, LedgerEntries(ROOM_PROGRESS, advanced), tag))
+        progress.merge(further.groupBy("room_id").agg(F.max(date).alias("reached")))
 
     timed = timed_readings(feed.read(warehouse.spark, RAW_READINGS).where(F.col("room_id").isNotNull()))
     return feed.start(timed.select("line_id", "id", "room_id", "noted_date"), load)
