@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import reject_if_any
@@ -38,18 +38,18 @@ def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], order:
 
 
 def plan_upsert(
-    stored: DataFrame, batch: DataFrame, spec: TableSpec, order: Sequence[str], *, keep_newer: bool = False
+    stored: DataFrame, batch: DataFrame, spec: TableSpec, order: Sequence[str], *, keep_newer: bool | Column = False
 ) -> Upsert:
     """One full table row per key in the batch, which must carry ``loaded_at``.
 
     The last record of a key supplies all values, nulls included. A stored key keeps its id, and new keys are
-    numbered on from the highest stored id in order of first appearance. With ``keep_newer``, a stored row that
-    was loaded later than that record stays as it is. A null key rejects the whole batch.
+    numbered on from the highest stored id in order of first appearance. Where ``keep_newer`` holds for that
+    record, a stored row that was loaded later stays as it is. A null key rejects the whole batch.
     """
     latest = keep_last(batch, spec.key, order, first_seen=F.min(F.struct(*order)), _records=F.count("*"))
     known = stored.select(*spec.key, spec.surrogate, F.col(LOADED_AT).alias("_stored_at"))
     is_new = F.col(spec.surrogate).isNull()
-    applies = is_new | (F.col(LOADED_AT) >= F.col("_stored_at")) if keep_newer else F.lit(True)
+    applies = is_new | (F.col(LOADED_AT) >= F.col("_stored_at")) | ~F.lit(keep_newer)
     required = [name for name in spec.never_null if name != spec.surrogate]
     null_counts = {f"null {name}": F.sum(F.when(F.col(name).isNull(), F.col("_records"))) for name in required}
     matched, seen = materialize_observing(

@@ -49,13 +49,16 @@ def apply_pending_batches(batches: DataFrame, table: Table, *, at_most: int | No
     """Upsert the oldest batches that the table's ledger does not list, and return how many there were.
 
     The rows and the ledger entries are published together, so every batch is applied whole and exactly once.
-    ``at_most`` ends the call early, and the next one goes on from the ledger.
+    ``at_most`` ends the call early, and the next one goes on from the ledger. A batch that arrives after a newer
+    one was applied still adds its new keys, but leaves newer values alone.
     """
     stored, ledger = table.read(), table.ledger(BATCH_LEDGER)
     pending, count = pending_rows(batches, ledger, "batch_time", "record_id", at_most)
     if not count:
         return 0
-    upsert = plan_upsert(stored, stamped(pending), table.spec, BATCH_ORDER)
+    newest = ledger.agg(F.max("batch_time")).first()[0]
+    is_late = newest is not None and F.col("batch_time") < _wall_clock(newest)
+    upsert = plan_upsert(stored, stamped(pending), table.spec, BATCH_ORDER, keep_newer=is_late)
     sizes = pending.groupBy("batch_time").agg(
         F.count("*").alias("offered"), F.count_distinct(*table.spec.key).alias("keys")
     )
