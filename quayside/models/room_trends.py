@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.quantiles import exact_quantiles
@@ -18,7 +18,6 @@ log = logging.getLogger(__name__)
 
 # From quick to slow: the weight that each smoother gives to the latest day.
 SMOOTHING_RATES = (0.7, 0.4, 0.15)
-_SMOOTHED_DAYS = 14
 # Keeps a smoother that has never been wrong from getting an infinite weight.
 _ERROR_FLOOR = 1e-6
 
@@ -48,26 +47,27 @@ def backtest_forecasts(
     """Day-ahead forecasts of each room's mean on the newest dates, and their and the baseline's mean error.
 
     The baseline is the average of the room's earlier days. The forecast blends exponential smoothers, each
-    weighted by how well it has predicted that room so far. Every window ends on the day before.
+    weighted by how well it has predicted that room so far. Both use all of the room's earlier days.
     """
     daily, seen = materialize_observing(
         room_days(readings).select("room_id", "noted_date", (F.col("sum_temp") / F.col("readings")).alias("actual")),
         first_test_day=F.date_sub(F.max("noted_date"), test_days - 1),
     )
-    room = Window.partitionBy("room_id").orderBy("noted_date")
-    earlier = room.rowsBetween(Window.unboundedPreceding, -1)
-    smoothers = {f"smoothed_{at}": _smoothed(rate) for at, rate in enumerate(rates)}
-    smoothed = daily.withColumn("recent", _recent_means(room)).withColumns(smoothers)
-    trust = {name: 1 / (F.avg((F.col(name) - F.col("actual")) ** 2).over(earlier) + _ERROR_FLOOR) for name in smoothers}
-    forecasts = smoothed.select(
+    rooms = daily.groupBy("room_id").agg(F.sort_array(F.collect_list(F.struct("noted_date", "actual"))).alias("days"))
+    numbered = F.transform("days", lambda day, at: day.withField("history", at))
+    test_start = F.lit(seen["first_test_day"]).cast("date")
+    wanted = F.filter(numbered, lambda day: (day["history"] >= min_history) & (day["noted_date"] >= test_start))
+    cases = rooms.select("room_id", F.col("days.actual").alias("means"), F.inline(wanted))
+    earlier = F.slice("means", 1, F.col("history"))
+    smoothers = {f"smoother_{at}": _smoother(earlier, rate) for at, rate in enumerate(rates)}
+    trusts, levels = ([F.col(name)[part] for name in smoothers] for part in ("trust", "level"))
+    tested = cases.withColumns(smoothers).select(
         *daily.columns,
-        F.avg("actual").over(earlier).alias("baseline"),
-        (sum(weight * F.col(name) for name, weight in trust.items()) / sum(trust.values())).alias("forecast"),
-        F.count("*").over(earlier).alias("history"),
+        (F.aggregate(earlier, F.lit(0.0), lambda total, mean: total + mean) / F.col("history")).alias("baseline"),
+        (sum(trust * level for trust, level in zip(trusts, levels)) / sum(trusts)).alias("forecast"),
     )
-    tested = forecasts.where((F.col("history") >= min_history) & (F.col("noted_date") >= seen["first_test_day"]))
     errors = {f"{name}_error": F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "baseline")}
-    return materialize_observing(tested.drop("history"), **errors)
+    return materialize_observing(tested, **errors)
 
 
 def room_outdoor_response(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -82,9 +82,14 @@ def forecast_room_temperature(spark: SparkSession, snapshot: str) -> DataFrame:
     return forecasts
 
 
-def _recent_means(room: WindowSpec) -> Column:
-    return F.collect_list("actual").over(room.rowsBetween(-_SMOOTHED_DAYS, -1))
+def _smoother(means: Column, rate: float) -> Column:
+    """The ``level`` after all the means, and as ``trust`` the inverse of its mean squared error on the way."""
 
+    def step(state: Column, mean: Column) -> Column:
+        miss = mean - state["level"]
+        return F.struct((state["level"] + rate * miss).alias("level"), (state["misses"] + miss * miss).alias("misses"))
 
-def _smoothed(rate: float) -> Column:
-    return F.aggregate("recent", F.get("recent", 0), lambda level, mean: level + rate * (mean - level))
+    def finish(state: Column) -> Column:
+        return state.withField("trust", 1 / (state["misses"] / F.size(means) + _ERROR_FLOOR))
+
+    return F.aggregate(means, F.struct(F.get(means, 0).alias("level"), F.lit(0.0).alias("misses")), step, finish)

@@ -1,8 +1,9 @@
 """Flagging readings that are plausible overall but wrong for their room and time.
 
-Global clamping cannot see a cold store that reports 20 degrees. Here each probe gets its own normal: a level
-per week, which follows the season, plus a daily rhythm per hour. Both are medians, and so is the probe's
-scatter, so the faults themselves do not bend the model.
+Global clamping cannot see a cold store that reports 20 degrees. Here each probe gets its own normal, in four
+layers: the feed's level for that side and week, the probe's offset from it, the probe's own course by week, and
+its daily rhythm by hour. Each layer is a median of what the earlier ones left, so faults do not bend it. With few
+readings a layer stays close to zero and the coarser ones stand in, so every reading is judged.
 """
 
 from __future__ import annotations
@@ -10,42 +11,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import clamp
 from quayside.operators.costly import spread
-from quayside.operators.lookup import join_lookup
-from quayside.operators.quantiles import clamp_bounds, exact_quantiles
+from quayside.operators.lookup import join_lookup, with_group_totals
+from quayside.operators.quantiles import clamp_bounds
 from quayside.scratch import materialize
 from quayside.sources.readings import BOTH_SIDES, room_readings
 from quayside.sources.snapshot import read_snapshot
 
 _PROBE = ["room_id", "side"]
-# A median of fewer readings is too shaky to judge by.
-_MIN_READINGS = 8
+_LAYERS = (["side", "week"], _PROBE, [*_PROBE, "week"], [*_PROBE, "hour"])
+# Quantiles are taken in this many steps on either side of the median.
+_STEPS = 32
+# The feed's typical scatter counts as this many readings of each probe.
+_SCATTER_PRIOR = 8
 # Turns the median absolute deviation of normal noise into its standard deviation.
 _MAD_TO_SIGMA = 1.4826
 # Many sensors report whole degrees, so their true scatter cannot be told from less than this.
 _MIN_SCATTER = 0.3
 
 
+def score_readings(valid: DataFrame) -> DataFrame:
+    """Every reading with its ``expected`` value, and its signed distance from it in robust deviations as ``score``."""
+    times = {"week": F.trunc(F.col("noted_at").cast("date"), "week"), "hour": F.hour("noted_at")}
+    columns = ["line_id", *_PROBE, "noted_at", "temp"]
+    rest = materialize(valid.select(*columns, F.col("temp").alias("error")).withColumns(times))
+    for keys in _LAYERS:
+        explained = with_group_totals(rest, keys, layer=_cautious_median(F.col("error")))
+        rest = materialize(explained.withColumn("error", F.col("error") - F.col("layer")).drop("layer"))
+    probes = rest.groupBy(*_PROBE).agg(F.percentile_approx(F.abs("error"), 0.5).alias("own"), F.count("*").alias("n"))
+    compared = with_group_totals(materialize(probes), ["side"], typical=F.percentile_approx("own", 0.5))
+    deviation = (F.col("n") * F.col("own") + _SCATTER_PRIOR * F.col("typical")) / (F.col("n") + _SCATTER_PRIOR)
+    scatters = compared.select(*_PROBE, F.greatest(_MAD_TO_SIGMA * deviation, F.lit(_MIN_SCATTER)).alias("scatter"))
+    return join_lookup(rest, scatters, _PROBE).select(
+        *columns, (F.col("temp") - F.col("error")).alias("expected"), (F.col("error") / F.col("scatter")).alias("score")
+    )
+
+
 def suspect_readings(
     valid: DataFrame, sigmas: float = 5.0, plausible: tuple[float, float] = (0.005, 0.995)
 ) -> DataFrame:
-    """The readings within the ``plausible`` quantiles of the feed that lie far from their probe's normal.
-
-    ``expected`` is that normal, and ``score`` the signed distance from it in robust standard deviations.
-    """
-    readings = materialize(valid.select("line_id", *_PROBE, "noted_at", "temp"))
-    timed = readings.withColumns({"week": F.trunc(F.col("noted_at").cast("date"), "week"), "hour": F.hour("noted_at")})
-    temp = F.col("temp")
-    levelled = _with_median(timed, temp, [*_PROBE, "week"], "level")
-    modelled = _with_median(levelled, temp - F.col("level"), [*_PROBE, "hour"], "rhythm").withColumn(
-        "expected", F.col("level") + F.coalesce("rhythm", F.lit(0.0))
-    )
-    error = temp - F.col("expected")
-    judged = _with_median(modelled, F.abs(error), _PROBE, "scatter").withColumn(
-        "score", error / F.greatest(_MAD_TO_SIGMA * F.col("scatter"), F.lit(_MIN_SCATTER))
-    )
-    suspect = temp.between(*clamp_bounds(readings, "temp", plausible)) & (F.abs("score") > sigmas)
-    return judged.where(suspect).select(*readings.columns, "expected", "score")
+    """The scored readings within the ``plausible`` quantiles of the feed that lie far from their probe's normal."""
+    is_plausible = F.col("temp").between(*clamp_bounds(valid, "temp", plausible))
+    return score_readings(valid).where(is_plausible & (F.abs("score") > sigmas))
 
 
 def detect_sensor_faults(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -53,8 +61,12 @@ def detect_sensor_faults(spark: SparkSession, snapshot: str) -> DataFrame:
     return suspect_readings(room_readings(spread(read_snapshot(spark, snapshot, "raw_readings")), BOTH_SIDES))
 
 
-def _with_median(rows: DataFrame, degrees: Column, keys: list[str], name: str) -> DataFrame:
-    # To a tenth of a degree, a group has few distinct values however many readings it has.
-    tenths = rows.select(*keys, (F.rint(degrees * 10) / 10).alias("degrees"))
-    medians = exact_quantiles(tenths, "degrees", {name: 0.5}, keys)
-    return join_lookup(rows, medians.where(F.col("count") >= _MIN_READINGS).drop("count"), keys, "left")
+def _cautious_median(value: Column) -> Column:
+    """The value nearest to 0 between the two neighbours of the group's median; 0 for a single reading.
+
+    The quantiles come from a mergeable sketch, which is exact for small groups and bounded for busy ones.
+    """
+    quantiles = F.percentile_approx(value, [step / (2 * _STEPS) for step in range(2 * _STEPS + 1)])
+    reach = F.least(F.round(2 * _STEPS / F.count("*")), F.lit(_STEPS)).cast("int")
+    nearest = clamp(F.lit(0.0), quantiles[_STEPS - reach], quantiles[_STEPS + reach])
+    return F.when(F.count("*") > 1, nearest).otherwise(0.0)

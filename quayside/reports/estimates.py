@@ -17,6 +17,7 @@ from quayside.sources.snapshot import read_snapshot
 _MONTHLY_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # 2 ** 14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _LOG_REGISTERS = 14
+_MERGE_GROUPS = 256
 
 
 def monthly_quantiles(valid: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -63,10 +64,14 @@ def frequent_foods(pets: DataFrame, min_share: float = 0.005) -> DataFrame:
     # The frequent-items sketch errs by at most 3.5 / size of the total.
     size = math.ceil(3.5 / (0.05 * min_share))
     mentions = pets.select(F.explode(F.transform("fav_foods", fold)).alias("food")).where(F.col("food") != "")
-    summary = mentions.agg(
-        F.expr(f"approx_top_k(food, {math.ceil(1.25 / min_share)}, {size})").alias("top"),
-        F.count("*").alias("total_mentions"),
+    # Tasks' sketches are merged in groups first, so that the last merge does not grow with the input.
+    merged = mentions.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(food, {size})").alias("sketch"), F.count("*").alias("mentions")
     )
+    # Without a grouping, no mentions would still give one row, and its empty sketch cannot be read.
+    summary = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("mentions").alias("total_mentions")
+    ).withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1.25 / min_share)})"))
     foods = summary.select(F.inline("top").alias("food", "mentions"), "total_mentions")
     return foods.where(F.col("mentions") >= listed_from * F.col("total_mentions"))
 
