@@ -1,15 +1,17 @@
 """Cleaning and loading in one run.
 
 The raw feed repeats ids and omits some, which would make either load reject its clean CSV. These runs set such
-records aside in a quarantine table instead. The clean CSV is the hand-over between the two stages: give each
-run a folder of its own, and a restart that finds it complete goes straight to the load.
+records aside in a quarantine table instead. The clean CSV is the hand-over between the two stages. It carries a
+digest of the rows and rules that it came from, and a restart with the same ones goes straight to the load, unless
+that load has been published already.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.compare import first_that_applies
@@ -19,9 +21,9 @@ from quayside.operators.trailing import LOOKBACK_DAYS, trailing_window
 from quayside.plans.cleaning import DEFAULT_RULES, Rules, clean, write_clean_csv
 from quayside.plans.incremental_load import Appended
 from quayside.plans.sandbox import empty_sandbox, sandbox
-from quayside.schemas import READINGS, TableSpec
+from quayside.schemas import READING_HEADER, READINGS, TableSpec
 from quayside.scratch import materialize, materialize_observing, scratch_folder
-from quayside.sinks.files import is_complete
+from quayside.sinks.files import add_note, notes
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.csv_folders import read_by_name
 from quayside.sources.readings import typed_exports
@@ -29,7 +31,7 @@ from quayside.sources.snapshot import read_snapshot
 
 log = logging.getLogger(__name__)
 
-UNKEYED_READINGS = TableSpec("unkeyed_readings", {"file": "string", "reason": "string", **READINGS.columns})
+UNKEYED_READINGS = TableSpec("unkeyed_readings", {"line_id": "bigint", "reason": "string", **READINGS.columns})
 
 
 def clean_and_replace(raw: DataFrame, clean_csv: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> int:
@@ -47,6 +49,7 @@ def clean_and_replace(raw: DataFrame, clean_csv: str, warehouse: Warehouse, rule
     marked = join_lookup(records, repeated, ["id"], "left")
     _set_aside(marked, reason, warehouse)
     stored = warehouse.table(READINGS).replace(marked.where(reason.isNull()))
+    add_note(raw.sparkSession, clean_csv, "loaded")
     log.info("The readings table now holds %d rows", stored)
     return stored
 
@@ -57,12 +60,13 @@ def clean_and_append(
     """Append the unknown ids among the newest days of the clean records."""
     table = warehouse.table(READINGS)
     window, seen = materialize_observing(
-        trailing_window(_clean_records(raw, clean_csv, rules), "noted_date", days),
+        trailing_window(materialize(_clean_records(raw, clean_csv, rules)), "noted_date", days),
         offered=F.count("id"),
         cutoff=F.date_sub(F.max("noted_date"), days),
     )
     _set_aside(window, F.when(F.col("id").isNull(), "null_id"), warehouse)
     inserted = table.append(absent_rows(table.read(), window.dropna(subset="id"), READINGS.key, ["line_id"]))
+    add_note(raw.sparkSession, clean_csv, "loaded")
     log.info("Offered %d rows; %d were new to %s", seen["offered"], inserted, table.name)
     return Appended(seen["cutoff"], seen["offered"], inserted)
 
@@ -82,13 +86,27 @@ def clean_then_load_incremental(spark: SparkSession, snapshot: str) -> DataFrame
 
 
 def _clean_records(raw: DataFrame, clean_csv: str, rules: Rules) -> DataFrame:
-    if is_complete(raw.sparkSession, clean_csv):
+    spark = raw.sparkSession
+    summary = [F.count("*").alias("rows"), F.bit_xor(F.xxhash64("line_id", *_null_safe_fields())).alias("checksum")]
+
+    def source(seen: dict) -> str:
+        return hashlib.sha256(repr((seen["rows"], seen["checksum"], rules)).encode()).hexdigest()
+
+    noted = notes(spark, clean_csv)
+    if len(noted) == 1 and source(raw.agg(*summary).first().asDict()) in noted:
         log.info("Reusing the clean CSV at %s", clean_csv)
     else:
-        write_clean_csv(clean(raw, rules).rows, clean_csv)
-    return typed_exports(read_by_name(raw.sparkSession, clean_csv)).select("line_id", *READINGS.columns)
+        observed = Observation()
+        write_clean_csv(clean(raw.observe(observed, *summary), rules).rows, clean_csv)
+        add_note(spark, clean_csv, source(observed.get))
+    return typed_exports(read_by_name(spark, clean_csv)).select("line_id", *READINGS.columns)
+
+
+def _null_safe_fields() -> list[Column]:
+    # A hash passes over nulls, and so could not tell in which field one stands.
+    return [part for name in READING_HEADER for part in (F.col(name), F.isnull(name))]
 
 
 def _set_aside(records: DataFrame, reason: Column, warehouse: Warehouse) -> None:
-    unkeyed = records.where(reason.isNotNull()).withColumns({"file": F.col("line_id.file"), "reason": reason})
+    unkeyed = records.where(reason.isNotNull()).withColumn("reason", reason)
     log.info("Set %d records aside", warehouse.table(UNKEYED_READINGS).replace(unkeyed))

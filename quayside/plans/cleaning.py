@@ -7,11 +7,11 @@ clamps temperatures to the 5th and 95th percentiles of what it kept. Outliers ar
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.compare import first_that_applies
@@ -23,7 +23,7 @@ from quayside.schemas import READING_HEADER, READING_TEXT, TableSpec, ddl
 from quayside.scratch import materialize, scratch_folder
 from quayside.sinks.files import write_csv, write_json_document
 from quayside.sinks.warehouse import Warehouse
-from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_by_name
+from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_all_columns
 from quayside.sources.readings import INDOOR, OUTDOOR, as_text, typed_readings, valid_readings
 from quayside.sources.snapshot import read_snapshot
 
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 HOT_AND_COLD = ("hot", "cold")
 REPORT_DAYS = 5
+_DROP_REASONS = ("outdoor", "bad_flag", "bad_date", "bad_temp")
 DROPPED_READINGS = TableSpec("dropped_readings", {"line_id": "bigint", "reason": "string", **READING_TEXT})
 
 
@@ -66,10 +67,12 @@ def run_cleaning(
 ) -> DataFrame:
     """Clean the CSV at ``raw_csv``, overwrite the clean CSV and the JSON report, and return the ranked days.
 
-    The clean CSV has the columns of the dialect's header, which may list more than the five of a reading.
+    The clean CSV has the five columns of a reading, and after them all others of the input.
     """
-    cleaned = clean(read_by_name(spark, raw_csv, dialect), rules, dialect.header)
-    write_clean_csv(cleaned.rows, clean_csv, dialect.header)
+    raw, header = read_all_columns(spark, raw_csv, dialect)
+    cleaned = clean(raw, rules, header)
+    # The reader's partitions are in feed order and nothing here shuffles them, so there is no need to sort.
+    write_csv(cleaned.rows, clean_csv, header)
     daily = cleaned.rows.groupBy("noted_date").agg(F.avg("temp").alias("temp"))
     ranked = materialize(rank_days(daily, rules.days))
     write_json_document(nest_report(ranked, rules.days, cleaned.bounds if with_bounds else None), report)
@@ -84,9 +87,9 @@ def clean(raw: DataFrame, rules: Rules = DEFAULT_RULES, columns: Iterable[str] =
     return Cleaned(valid.withColumn("temp", bounds.clamp(F.col("temp"))), bounds)
 
 
-def write_clean_csv(rows: DataFrame, folder: str, header: Mapping[str, str] = READING_HEADER) -> None:
+def write_clean_csv(rows: DataFrame, folder: str) -> None:
     """Write clean readings in feed order, which decides the winner when a load meets an id twice."""
-    write_csv(rows.orderBy("line_id"), folder, header)
+    write_csv(rows.orderBy("line_id"), folder)
 
 
 def temperature_counts(valid: DataFrame, *keys: str) -> DataFrame:
@@ -144,14 +147,15 @@ def flatten_report(nested: DataFrame, days: int = REPORT_DAYS) -> DataFrame:
 
 def drop_reason() -> Column:
     """Why cleaning drops a typed raw reading; null if it keeps it."""
-    return first_that_applies(
-        {
-            "outdoor": F.col("side") == OUTDOOR,
-            "bad_flag": F.col("side").isNull(),
-            "bad_date": F.col("noted_at").isNull(),
-            "bad_temp": F.col("temp").isNull(),
-        }
-    )
+    side = F.col("side")
+    faults = (side == OUTDOOR, side.isNull(), F.col("noted_at").isNull(), F.col("temp").isNull())
+    return first_that_applies(dict(zip(_DROP_REASONS, faults)))
+
+
+def count_drop_reasons(typed: DataFrame) -> tuple[DataFrame, Observation]:
+    """The typed rows, and an observation that holds their count per drop reason once they have been computed."""
+    counts = Observation()
+    return typed.observe(counts, *(F.count_if(drop_reason() == name).alias(name) for name in _DROP_REASONS)), counts
 
 
 def quarantine(raw: DataFrame, warehouse: Warehouse) -> int:

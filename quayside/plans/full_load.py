@@ -1,8 +1,8 @@
 """The full load: a clean CSV replaces the readings table, or is rejected whole.
 
-Records are bound by position and checked as a database would: five fields, an id that is present and unique,
-a real date and an integer temperature. All checks come before the write, so a bad or missing input never
-leaves the table empty.
+Records are bound by position and checked as a database would: sound quoting, five fields, an id that is present
+and unique, a real date and an integer temperature. The input is parsed once, and the very rows that passed the
+checks are published, so a bad, missing or changing input never damages the table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside import folders
 from quayside.operators.constraints import reject_if_any
 from quayside.schemas import READINGS, TableSpec
-from quayside.scratch import materialize_observing
+from quayside.scratch import materialize, materialize_observing
 from quayside.sinks.warehouse import Warehouse
 from quayside.sources.csv_folders import READINGS_CSV, CsvDialect, read_by_position
 from quayside.sources.readings import typed_exports
@@ -36,7 +36,7 @@ def run_full_load(
     ``round_temp``.
     """
     table = warehouse.table(READINGS)
-    typed = typed_exports(read_by_position(warehouse.spark, clean_csv, dialect), round_temp=round_temp)
+    typed = _parse(read_by_position(warehouse.spark, clean_csv, dialect), round_temp)
     reject_if_any(READINGS, count_faults(typed).first().asDict())
     stored = table.replace(typed)
     log.info("%s now holds %d rows", table.name, stored)
@@ -53,7 +53,7 @@ def run_full_loads(
     """
     table = warehouse.table(READINGS)
     spark = warehouse.spark
-    typed = typed_exports(read_by_position(spark, exports_folder, dialect), round_temp=round_temp)
+    typed = _parse(read_by_position(spark, exports_folder, dialect, "export_id"), round_temp)
     # Exports are taken from the listing, because one without records is valid too.
     export_ids = folders.partition_numbers(spark, exports_folder, "export_id")
     if not export_ids:
@@ -85,3 +85,7 @@ def count_faults(typed: DataFrame, *keys: str) -> DataFrame:
         F.sum(F.when(has_id & (copies > 1), copies).otherwise(0)).alias("duplicate_id"),
         *(F.sum(flag).alias(flag) for flag in flags),
     )
+
+
+def _parse(records: DataFrame, round_temp: bool) -> DataFrame:
+    return materialize(typed_exports(records, round_temp=round_temp).drop("date_text", "temp_text"))

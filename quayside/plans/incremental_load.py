@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import datetime
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,12 +56,22 @@ class Appended(NamedTuple):
 
 
 def run_incremental_load(
-    clean_csv: str, warehouse: Warehouse, days: int = LOOKBACK_DAYS, dialect: CsvDialect = READINGS_CSV
+    clean_csv: str,
+    warehouse: Warehouse,
+    days: int = LOOKBACK_DAYS,
+    dialect: CsvDialect = READINGS_CSV,
+    layouts: Sequence[str] = (),
 ) -> Appended:
-    """Append the newest days of one CSV, read by header name, or raise ``LoadRejected``."""
+    """Append the newest days of one CSV, read once and by header name, or raise ``LoadRejected``.
+
+    Dates are ``yyyy-MM-dd`` or in one of the further ``layouts``. Records without one are dropped with a warning.
+    """
     table = warehouse.table(READINGS)
-    typed = typed_exports(read_by_name(warehouse.spark, clean_csv, dialect))
+    records = typed_exports(read_by_name(warehouse.spark, clean_csv, dialect), layouts=layouts)
+    typed = materialize(records.select("line_id", *READINGS.columns, "bad_temp"))
     run = plan_runs(typed.withColumn("export_id", F.lit(0)), days).first()
+    if run and run["bad_dates"]:
+        log.warning("Dropped %d of %d records because their date cannot be read", run["bad_dates"], run["rows_read"])
     if run is None or run["status"] == "empty":
         return Appended(None, 0, 0)
     reject_if_any(READINGS, {fault: run[fault] for fault in ("null_id", "bad_temp")})

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import folders
 from quayside.schemas import READING_HEADER
 
-_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_NOTE-", "._NOTE-")
 
 
 def write_csv(
@@ -18,10 +18,11 @@ def write_csv(
     """Write the columns under their header names, in the rows' order, in place of an earlier output.
 
     Values come back unchanged: padding is kept, quotes are doubled, null is an empty field and empty text is
-    ``""``. Dates are written as ``yyyy-MM-dd``. ``split_by`` makes one ``key=value`` folder per value.
+    ``""``. Dates are written as ``yyyy-MM-dd``. ``split_by`` makes one ``key=value`` folder per value. A
+    name that repeats an earlier one, in any case, gets ``.1`` appended.
     """
     _require_own_output(rows.sparkSession, folder)
-    named = rows.select(*header, *split_by).toDF(*header.values(), *split_by)
+    named = rows.select(*header, *split_by).toDF(*_distinct_names(header.values()), *split_by)
     named.write.partitionBy(*split_by).csv(
         folder,
         mode="overwrite",
@@ -39,9 +40,23 @@ def write_json_document(document: DataFrame, folder: str) -> None:
     document.write.json(folder, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to the folder ran to its end."""
-    return folders.exists(spark, f"{folder}/_SUCCESS")
+def add_note(spark: SparkSession, folder: str, note: str) -> None:
+    """Record a fact about a finished output. Readers do not see notes, and the next write clears them."""
+    folders.create_marker(spark, f"{folder}/_NOTE-{note}")
+
+
+def notes(spark: SparkSession, folder: str) -> set[str]:
+    """The notes on an output."""
+    return {name.removeprefix("_NOTE-") for name in folders.list_names(spark, folder) if name.startswith("_NOTE-")}
+
+
+def _distinct_names(names: Iterable[str]) -> list[str]:
+    taken = {}
+    for name in names:
+        while name.lower() in taken:
+            name += ".1"
+        taken[name.lower()] = name
+    return list(taken.values())
 
 
 def _require_own_output(spark: SparkSession, folder: str) -> None:

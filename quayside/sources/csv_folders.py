@@ -1,14 +1,30 @@
-"""Reading a large CSV file, or a folder of them, as text columns."""
+"""Reading a large CSV file, or a folder of them, as text columns: strictly, in parallel and in order.
+
+Spark's CSV source repairs broken quoting silently, and gives a whole file to one task if values may hold line
+breaks. Here files are cut into byte ranges. A quick pass over their quotes rejects broken quoting before any
+record is read, and tells each range whether it starts inside a quoted value. Partitions follow the input's
+order, and ``line_id`` is a record's byte position in the whole input.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import itertools
+import logging
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.constraints import LoadRejected
 from quayside.schemas import READING_HEADER, ddl
+from quayside.sources.csv_ranges import codec, read_records, survey
+
+log = logging.getLogger(__name__)
 
 # The spellings of a missing value that spreadsheets and data-frame libraries write.
 MISSING_TOKENS = (
@@ -16,52 +32,73 @@ MISSING_TOKENS = (
     "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Spark reads an unquoted empty field as null whatever its nullValue is. Setting that to Unicode
-# noncharacters, which no text holds, keeps a quoted empty field from becoming null too.
-_NO_NULL_TOKEN = chr(0xFFFE) + chr(0xFFFF)
+_LEAST_TASK_BYTES = 1024 * 1024
+_WHOLE_FILE = 2**62
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """How a CSV is written: the header name of each column, and the tokens that stand for a missing value.
-
-    As a quoted value may hold a line break, each file is read by one task, and the parallelism comes from many
-    files. Without ``line_breaks``, Spark also splits a single huge file.
-    """
+    """How a CSV is written: the header name of each column, and the tokens that stand for a missing value."""
 
     header: Mapping[str, str] = field(default_factory=READING_HEADER.copy)
     null_tokens: Sequence[str] = ()
-    line_breaks: bool = True
 
 
 READINGS_CSV = CsvDialect()
 
 
+class _Range(NamedTuple):
+    """A file's bytes from ``start`` to ``end``. The file itself begins at ``base`` in the whole input."""
+
+    task: int
+    uri: str
+    start: int
+    end: int
+    base: int = 0
+    inside: bool = False
+    broken: bool = False
+    header_at: int = -1
+
+
+class _Input(NamedTuple):
+    ranges: list[_Range]
+    headers: dict[tuple[str, ...], str]
+    faults: list[str]
+
+
 def read_by_name(spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV) -> DataFrame:
     """The dialect's columns, found by header name in any order, and ``line_id``, which orders the records.
 
-    Other columns are dropped and short records end in nulls. A missing path or name is an error, and so are
-    files whose headers disagree.
+    Other columns are dropped, empty lines are skipped and short records end in nulls. A missing path is an error.
+    Broken quoting, a lacking name and headers that disagree raise ``LoadRejected`` at once. A record that is too
+    long or no UTF-8 fails the job that reads it.
     """
-    records = _reader(spark, dialect).csv(path, enforceSchema=False)
-    absent = [name for name in dialect.header.values() if name not in records.columns]
-    if absent:
-        raise ValueError(f"The CSV header at {path} lacks: {', '.join(absent)}")
-    return records.select(_line_id(), *_columns(records, dialect))
+    return _read_named(spark, path, dialect, with_others=False)[0]
+
+
+def read_all_columns(
+    spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV
+) -> tuple[DataFrame, dict[str, str]]:
+    """Like ``read_by_name``, with the other columns after the dialect's; also each column's header name."""
+    return _read_named(spark, path, dialect, with_others=True)
 
 
-def read_by_position(spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV) -> DataFrame:
-    """The fields of each record in the dialect's order, and ``malformed`` for a wrong field count.
+def read_by_position(
+    spark: SparkSession, path: str, dialect: CsvDialect = READINGS_CSV, folder_key: str | None = None
+) -> DataFrame:
+    """The fields of each record in the dialect's order, and whether it is ``malformed``.
 
-    A file's own header is skipped, with a warning if it is not the expected one. Folders named ``key=value``
-    below the path add their key as a column. A missing path is an error.
+    That is a record with a wrong field count, an empty line, one in a stretch that is no UTF-8, and the single
+    row that stands for a file with broken quoting. Headers are skipped unread. With a ``folder_key``, the number
+    in a file's ``key=N`` folder becomes a column. A missing path is an error.
     """
-    declared = [*dialect.header.values(), "_unreadable"]
-    # With column pruning the parser would skip the very fields that make a record too short or too long.
-    reader = _reader(spark, dialect).option("columnPruning", False)
-    records = reader.csv(path, ddl(dict.fromkeys(declared, "string")), columnNameOfCorruptRecord="_unreadable")
-    malformed = F.col("_unreadable").isNotNull().alias("malformed")
-    return records.select(*_columns(records, dialect), malformed, *records.columns[len(declared) :])
+    found = _survey_input(spark, path)
+    for fault in found.faults:
+        log.warning("%s", fault)
+    records = _read(spark, found.ranges, dict(zip(dialect.header, itertools.count())), folder_key)
+    malformed = (F.col("_unreadable") | (F.col("_width") != len(dialect.header))).alias("malformed")
+    numbered = [F.col("_folder").alias(folder_key)] if folder_key else []
+    return records.select(*_columns(dialect.header, dialect), malformed, *numbered)
 
 
 def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -69,24 +106,126 @@ def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Colum
     return F.when(~text.isin(list(tokens)), text) if tokens else text
 
 
-def _reader(spark: SparkSession, dialect: CsvDialect) -> DataFrameReader:
-    return spark.read.options(
-        header=True, encoding="UTF-8", escape='"', multiLine=dialect.line_breaks, nullValue=_NO_NULL_TOKEN
+def _read_named(
+    spark: SparkSession, path: str, dialect: CsvDialect, *, with_others: bool
+) -> tuple[DataFrame, dict[str, str]]:
+    found = _survey_input(spark, path)
+    if found.faults:
+        raise LoadRejected(f"{len(found.faults)} CSV file(s) cannot be read. {found.faults[0]}")
+    if len(found.headers) > 1:
+        raise LoadRejected("In {1} the CSV header does not conform to that of {0}".format(*found.headers.values()))
+    names = next(iter(found.headers), ())
+    if absent := [name for name in dialect.header.values() if name not in names]:
+        raise LoadRejected(f"The CSV header at {path} lacks: {', '.join(absent)}")
+    places = {column: names.index(name) for column, name in dialect.header.items()}
+    if with_others:
+        places |= {f"other_{place}": place for place in range(len(names)) if place not in places.values()}
+    complaint = F.format_string("The record near byte %d of %s is too long or no UTF-8", "line_id", F.lit(path))
+    readable = F.assert_true(~F.col("_unreadable") & (F.col("_width") <= len(names)), complaint).isNull()
+    checked = _read(spark, found.ranges, places).where(readable & (F.col("_width") > 0))
+    records = checked.select("line_id", *_columns(places, dialect))
+    return records, {column: names[place] for column, place in places.items()}
+
+
+def _columns(names: Iterable[str], dialect: CsvDialect) -> list[Column]:
+    return [null_if_token(F.col(name), dialect.null_tokens).alias(name) for name in names]
+
+
+def _cut_into_ranges(spark: SparkSession, path: str) -> list[_Range]:
+    """The files in the natural order of their names, so that part-100000 follows part-99999, as tasks' ranges."""
+
+    def natural(file: tuple[str, int]) -> list:
+        return [(len(part), part) if at % 2 else part for at, part in enumerate(re.split(r"(\d+)", file[0]))]
+
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path", "length")
+    files = sorted(listing.collect(), key=natural)
+    per_core = -(-sum(length for _, length in files) // spark.sparkContext.defaultParallelism)
+    size = min(max(per_core, _LEAST_TASK_BYTES), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    ranges, before = [], 0
+    for uri, length in files:
+        edges = [0, _WHOLE_FILE] if codec(uri) else [0, *range(size, length, size), length]
+        ranges += [_Range((before + start) // size, uri, start, end) for start, end in itertools.pairwise(edges)]
+        before += length
+    return ranges
+
+
+def _survey_input(spark: SparkSession, path: str) -> _Input:
+    """Like Spark's own planning of a scan, this holds one short row per range outside the cluster."""
+    result = pa.schema(
+        {
+            "end": pa.int64(),
+            "quotes": pa.int64(),
+            "misplaced": pa.list_(pa.int64()),
+            "header": pa.list_(pa.string()),
+            "header_at": pa.int64(),
+        }
     )
 
+    def survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [survey(row["uri"], row["start"], row["end"])._asdict() for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, result)
 
-def _columns(records: DataFrame, dialect: CsvDialect) -> list[Column]:
-    return [null_if_token(records[name], dialect.null_tokens).alias(column) for column, name in dialect.header.items()]
-
-
-def _line_id() -> Column:
-    """A struct that sorts records by file name, then by their place in the file."""
-    name = F.col("_metadata.file_name")
-    # Spark pads part numbers to five digits only, so part-100000 must be ordered by its width first.
-    width = F.when(name.startswith("part-"), F.length(F.substring_index(name, "-", 2))).otherwise(0)
-    return F.struct(
-        width.alias("width"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    ).alias("line_id")
+    ranges = _cut_into_ranges(spark, path)
+    surveys = _as_tasks(spark, ranges).mapInArrow(
+        survey_ranges, "end long, quotes long, misplaced array<long>, header array<string>, header_at long"
+    )
+    found, base = _Input([], {}, []), 0
+    for uri, group in itertools.groupby(zip(ranges, surveys.collect(), strict=True), lambda pair: pair[0].uri):
+        parts, seen = zip(*group)
+        inside = [total % 2 == 1 for total in itertools.accumulate((one.quotes for one in seen), initial=0)]
+        misplaced = [one.misplaced[odd] for one, odd in zip(seen, inside) if one.misplaced[odd] is not None]
+        if misplaced or inside[-1]:
+            problem = f"the quote at byte {misplaced[0]} is out of place" if misplaced else "a quote is never closed"
+            found.faults.append(f"Broken quoting in {uri}: {problem}")
+            found.ranges.append(parts[0]._replace(base=base, broken=True))
+        elif seen[0].header is not None:
+            found.headers.setdefault(tuple(seen[0].header), uri)
+            located = (part._replace(base=base, header_at=seen[0].header_at) for part in parts)
+            found.ranges.extend(part._replace(inside=odd) for part, odd in zip(located, inside))
+        base += seen[-1].end
+    return found
+
+
+def _read(
+    spark: SparkSession, ranges: list[_Range], places: Mapping[str, int], folder_key: str | None = None
+) -> DataFrame:
+    """The records, with the fields at the given places and their ``_width``, which is 0 for an empty line."""
+    numbered_folder = re.compile(rf".*/{folder_key}=(-?\d+)/")
+
+    def as_batch(part: dict, offsets: np.ndarray, widths: np.ndarray, texts: list | None) -> pa.RecordBatch:
+        count, folder = len(offsets), numbered_folder.match(part["uri"])
+        return pa.record_batch(
+            {
+                "line_id": part["base"] + offsets,
+                "_width": widths,
+                "_unreadable": pa.repeat(texts is None, count),
+                "_folder": pa.repeat(pa.scalar(folder and int(folder[1]), pa.int64()), count),
+                **dict(zip(places, texts or itertools.repeat(pa.nulls(count, pa.string())))),
+            }
+        )
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            if part["broken"]:
+                yield as_batch(part, np.zeros(1, np.int64), np.ones(1, np.int64), None)
+                continue
+            for block in read_records(part["uri"], part["start"], part["end"], part["inside"]):
+                records = block.where(block.offsets != part["header_at"])
+                try:
+                    texts = [records.column(place).cast(pa.string()) for place in places.values()]
+                except pa.ArrowInvalid:
+                    texts = None
+                yield as_batch(part, records.offsets, records.widths * records.not_blank(), texts)
+
+    columns = {"line_id": "long", "_width": "long", "_unreadable": "boolean", "_folder": "long"}
+    return _as_tasks(spark, ranges).mapInArrow(read_ranges, ddl(columns | dict.fromkeys(places, "string")))
+
+
+def _as_tasks(spark: SparkSession, ranges: list[_Range]) -> DataFrame:
+    """The ranges in their order, within and across partitions."""
+    types = {"uri": pa.string(), "inside": pa.bool_(), "broken": pa.bool_()}
+    schema = pa.schema((name, types.get(name, pa.int64())) for name in ("number", *_Range._fields))
+    table = pa.Table.from_pylist([{"number": at, **part._asdict()} for at, part in enumerate(ranges)], schema)
+    tasks = ranges[-1].task + 1 if ranges else 1
+    return spark.createDataFrame(table).repartitionById(tasks, F.col("task").cast("int")).sortWithinPartitions("number")

@@ -61,14 +61,17 @@ def room_readings(raw: DataFrame, sides: Sequence[str] = (INDOOR,)) -> DataFrame
     return valid_readings(raw.where(F.col("room_id").isNotNull()), sides)
 
 
-def typed_exports(records: DataFrame, *, round_temp: bool = True) -> DataFrame:
+def typed_exports(records: DataFrame, *, round_temp: bool = True, layouts: Sequence[str] = ()) -> DataFrame:
     """Clean-CSV records with the table's types, null where unreadable, and ``bad_date`` and ``bad_temp`` flags.
 
     A fractional temperature is rounded half away from zero, or without ``round_temp`` counts as bad. Null
-    fields are not bad. The original text stays in ``date_text`` and ``temp_text``.
+    fields are not bad. Dates are ``yyyy-MM-dd`` or in one of the further ``layouts``. The original text stays in
+    ``date_text`` and ``temp_text``.
     """
     temp = (to_rounded_int if round_temp else to_int)("temp_text")
-    typed = compute_once(_keep_text(records), noted_date=to_iso_date(F.col("date_text")), temp=temp)
+    text = F.col("date_text")
+    date = F.coalesce(to_iso_date(text), *(to_time(text, layout).cast("date") for layout in layouts))
+    typed = compute_once(_keep_text(records), noted_date=date, temp=temp)
     return typed.withColumns(
         {
             "bad_date": F.col("date_text").isNotNull() & F.col("noted_date").isNull(),

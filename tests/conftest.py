@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,10 +49,10 @@ def empty_snapshot(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
-def snapshot(request, spark, data_dir):
+def snapshot(request, spark):
     """Sample data; odd rows, with every operator on its path for large and skewed data; and no rows at all."""
     if request.param == "sample":
-        yield str(data_dir / "sf0.001")
+        yield str(request.getfixturevalue("data_dir") / "sf0.001")
     else:
         with settings(spark, SPLIT_EVERYTHING if request.param == "odd" else {}):
             yield request.getfixturevalue(f"{request.param}_snapshot")
@@ -69,8 +71,8 @@ def warehouse(spark):
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
-def larger_snapshot(request, data_dir):
+def larger_snapshot(request):
     """Like ``snapshot``, with a sample large enough to measure an estimate's error on."""
     if request.param == "sample":
-        return str(data_dir / "sf0.01")
+        return str(request.getfixturevalue("data_dir") / "sf0.01")
     return request.getfixturevalue(f"{request.param}_snapshot")

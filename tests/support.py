@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from quayside import folders
 from quayside.schemas import TableSpec
@@ -112,6 +113,25 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every frame that is checkpointed or written while the block runs."""
+    plans = []
+
+    def recording(write):
+        def recorded(target, *args, **options):
+            plans.append(physical_plan(target._df if isinstance(target, DataFrameWriter) else target))
+            return write(target, *args, **options)
+
+        return recorded
+
+    writes = [(ClassicDataFrame, "checkpoint"), *((DataFrameWriter, name) for name in ("insertInto", "csv", "json"))]
+    with ExitStack() as patches:
+        for owner, name in writes:
+            patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     return exact, [f"{value:.6g}" for value in row.values() if isinstance(value, float)]
