@@ -10,7 +10,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import models, plans, reports
@@ -19,14 +19,17 @@ from quayside.operators.constraints import LoadRejected
 from quayside.operators.quantiles import TAILS, clamp_bounds
 from quayside.operators.trailing import LOOKBACK_DAYS
 from quayside.plans import (
+    archiving,
     chained_loads,
     cleaning,
     daily_summary,
     delivery,
-    documents,
     full_load,
     incremental_load,
+    landing,
+    recovery,
     setup,
+    upload_cleaning,
     uploads,
 )
 from quayside.reports.raw_feed import best_layout
@@ -43,6 +46,7 @@ log = logging.getLogger("quayside")
 
 _TABLES = {spec.name: spec for spec in STAGING_TABLES}
 _CREDENTIALS = {"user": "QUAYSIDE_JDBC_USER", "password": "QUAYSIDE_JDBC_PASSWORD"}
+_INPUT_ERRORS = {"PATH_NOT_FOUND": "There is no input at {path}", "USER_RAISED_EXCEPTION": "{errorMessage}"}
 _STREAMS = {
     "clean": lambda feed, warehouse: readings.start_cleaning(
         feed, warehouse, clamp_bounds(warehouse.table(READINGS).read(), "temp")
@@ -66,10 +70,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LoadRejected as rejection:
         log.error("%s", rejection)
         return 1
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+    except (AnalysisException, SparkRuntimeException) as error:
+        if error.getCondition() not in _INPUT_ERRORS:
             raise
-        log.error("There is no input at %s", error.getMessageParameters()["path"])
+        log.error("%s", _INPUT_ERRORS[error.getCondition()].format_map(error.getMessageParameters()))
         return 1
     return 0
 
@@ -103,16 +107,17 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_full(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the readings table with a clean CSV."""
     load = full_load.run_full_loads if args.exports else full_load.run_full_load
-    load(args.clean_csv, _warehouse(spark, args), _dialect(args), round_temp=args.round)
+    load(args.clean_csv, _warehouse(spark, args), _dialect(args, na_tokens=False), round_temp=args.round)
 
 
 def _load_incremental(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the newest days of a clean CSV to the readings table."""
-    incremental_load.run_incremental_load(args.clean_csv, _warehouse(spark, args), args.days, _dialect(args))
+    warehouse = _warehouse(spark, args)
+    incremental_load.run_incremental_load(args.clean_csv, warehouse, args.days, _dialect(args), args.layout or ())
 
 
 def _clean_and_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean the raw sensor CSV and load it. A finished clean CSV is reused, so give each run its own folder."""
+    """Clean the raw sensor CSV and load it. After a stop between the two, the clean CSV is reused."""
     stages = read_by_name(spark, args.raw_csv, _dialect(args)), args.clean_csv, _warehouse(spark, args)
     if args.full:
         chained_loads.clean_and_replace(*stages, _rules(spark, args))
@@ -125,9 +130,25 @@ def _load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     uploads.load_upload_folder(args.folder, _warehouse(spark, args))
 
 
+def _clean_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean a folder of CSV files with differing headers into one clean CSV."""
+    upload_cleaning.clean_upload_folder(args.folder, args.clean_csv, _warehouse(spark, args))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the readings that cleaning drops only for their date layout, a padded flag or a decimal comma."""
+    raw = read_by_name(spark, args.raw_csv, _dialect(args))
+    recovery.recover_readings(raw, _warehouse(spark, args).table(READINGS), args.layout or recovery.FURTHER_LAYOUTS)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old readings from the readings table to its archive."""
+    archiving.archive_readings(_warehouse(spark, args), args.retention)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load JSON pet documents and XML nutrition documents."""
-    documents.run_ingest(args.pets, args.nutrition, _warehouse(spark, args)).show()
+    """Load the JSON pet documents and XML nutrition documents that have not been loaded before."""
+    landing.run_ingest(args.pets, args.nutrition, _warehouse(spark, args)).show()
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,16 +205,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup, "warehouse").add_argument("--snapshot", help="take over this snapshot's stored tables")
-    clean = command(_clean, "cleaning", "csv")
+    clean = command(_clean, "cleaning", "csv", "tokens")
     clean.add_argument("report", help="folder for the JSON report")
     clean.add_argument("--bounds", action="store_true", help="also report the clamping bounds")
-    full = command(_load_full, "warehouse", "csv")
+    full = command(_load_full, "warehouse", "csv", "tokens")
     full.add_argument("--round", action="store_true", help="round fractional temperatures instead of rejecting them")
     full.add_argument("--exports", action="store_true", help="load the last valid of its export_id=N folders")
-    command(_load_incremental, "warehouse", "csv", "window")
-    chained = command(_clean_and_load, "warehouse", "cleaning", "csv", "window")
+    command(_load_incremental, "warehouse", "csv", "tokens", "window", "layouts")
+    chained = command(_clean_and_load, "warehouse", "cleaning", "csv", "tokens", "window")
     chained.add_argument("--full", action="store_true", help="replace the table instead of appending")
     command(_load_uploads, "warehouse").add_argument("folder")
+    cleaned = command(_clean_uploads, "warehouse")
+    cleaned.add_argument("folder", help="folder of uploaded CSV files")
+    cleaned.add_argument("clean_csv", help="folder for the clean CSV")
+    command(_recover, "warehouse", "tokens", "layouts").add_argument("raw_csv", help="raw CSV file or folder")
+    archive = command(_archive, "warehouse")
+    archive.add_argument("--retention", type=int, default=archiving.RETENTION_DAYS, help="days that readings stay")
     ingest = command(_ingest, "warehouse")
     ingest.add_argument("pets", help="JSON file, glob or folder")
     ingest.add_argument("nutrition", help="XML file, glob or folder")
@@ -215,9 +242,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("warehouse", "table", "cleaning", "csv", "window", "feed")
+    names = ("warehouse", "table", "cleaning", "csv", "tokens", "layouts", "window", "feed")
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
-    warehouse, table, rules, csv, window, feed = (group.add_argument for group in groups.values())
+    warehouse, table, rules, csv, tokens, layouts, window, feed = (group.add_argument for group in groups.values())
     warehouse("--warehouse", required=True, help="folder that holds the staging tables")
     warehouse("--namespace", default="staging")
     warehouse("--buckets", type=int, help="bucket keyed tables by key when they are first created")
@@ -228,8 +255,12 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     rules("--tails", type=float, nargs=2, default=TAILS, metavar=("LOW", "HIGH"), help="quantiles to clamp to")
     rules("--report-days", type=int, default=cleaning.REPORT_DAYS)
     csv("clean_csv", help="clean CSV file or folder")
-    csv("--na-tokens", action="store_true", help="read NA, null and their like as missing in every column")
-    csv("--no-line-breaks", action="store_true", help="no value holds a line break, so files can be split")
+    tokens(
+        "--na-tokens",
+        action=argparse.BooleanOptionalAction,
+        help="read NA, null and their like as missing in every column (the default, except in a full load)",
+    )
+    layouts("--layout", action="append", help="a further date layout to accept; may be repeated")
     window("--days", type=int, default=LOOKBACK_DAYS, help="days to look back from the newest date")
     feed("--landing", required=True, help="folder in which the feed's Parquet files land")
     feed("--checkpoint", required=True, help="folder for this job's progress")
@@ -247,8 +278,9 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> Table:
     return _warehouse(spark, args).table(_TABLES[args.table])
 
 
-def _dialect(args: argparse.Namespace) -> CsvDialect:
-    return CsvDialect(null_tokens=MISSING_TOKENS if args.na_tokens else (), line_breaks=not args.no_line_breaks)
+def _dialect(args: argparse.Namespace, *, na_tokens: bool = True) -> CsvDialect:
+    wanted = na_tokens if args.na_tokens is None else args.na_tokens
+    return CsvDialect(null_tokens=MISSING_TOKENS if wanted else ())
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> cleaning.Rules:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or glob names, as percent-encoded URIs."""
+    system, target = _resolve(spark, pattern)
+    return [quote(status.getPath().toString(), safe="/:@") for status in system.globStatus(target) or ()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it is absent."""
     system, target = _resolve(spark, folder)

@@ -10,24 +10,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_limits import fit_to_limits
+from quayside.operators.costly import compute_once
 from quayside.schemas import ddl
 
 _MARK = "~"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def parse(document: Column) -> Column:
-    """A one-entry array holding the document's marked value; empty if it is null or not valid JSON."""
-    marked = F.regexp_replace(document, f'(?s)"{_REST_OF_STRING}', f'"{_MARK}$1')
-    # from_json stops at the end of the first value. The document is valid only if the closing entry, which no
-    # marked string can imitate, follows it directly.
-    wrapped = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
-    valid = F.filter(F.array(wrapped), lambda parts: (F.size(parts) == 2) & (F.get(parts, 1) == "end"))
-    return F.transform(valid, lambda parts: parts[0])
+    """A one-entry array holding the document's marked value; empty if it is null or the JVM's parser refuses it."""
+    return _parse_marked(_mark(document))
+
+
+def with_parsed(rows: DataFrame, name: str, document: Column, levels: int, keys: Sequence[str]) -> DataFrame:
+    """Add what ``parse`` gives, also for valid documents beyond the parser's limits; only refused ones see Python.
+
+    The caller may take apart that many ``levels`` of containers, and of objects' members those under the ``keys``.
+    """
+    first, refused = compute_once(rows, **{name: parse(document)}), F.size(name) == 0
+    fitted = fit_to_limits(F.when(refused, _mark(document)), levels, [_MARK + key for key in keys])
+    second = compute_once(first, _fitted=fitted)
+    either = F.when(F.col("_fitted").isNotNull(), _parse_marked(F.col("_fitted"))).otherwise(F.col(name))
+    return compute_once(second, **{name: either}).drop("_fitted")
 
 
 def is_object(value: Column) -> Column:
@@ -56,18 +65,18 @@ def as_text(value: Column) -> Column:
 
 def elements(value: Column) -> Column:
     """The marked values of an array; null for any other value."""
-    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+    return F.when(value.startswith("["), F.from_json(value, "array<string>", _STRICT))
 
 
 def field(value: Column, key: str) -> Column:
     """An object's marked value under a key, which is case-sensitive; of a repeated key, the last."""
-    return F.when(is_object(value), F.from_json(value, ddl({_MARK + key: "string"}))[_MARK + key])
+    return F.when(is_object(value), F.from_json(value, ddl({_MARK + key: "string"}), _STRICT)[_MARK + key])
 
 
 def records(objects: Column, keys: Sequence[str]) -> Column:
     """For an array of nothing but objects, one struct per object with its ``field`` under each key."""
     marked, plain = (ddl({mark + key: "string" for key in keys}) for mark in (_MARK, ""))
-    return F.from_json(objects, f"array<struct<{marked}>>").cast(f"array<struct<{plain}>>")
+    return F.from_json(objects, f"array<struct<{marked}>>", _STRICT).cast(f"array<struct<{plain}>>")
 
 
 def has_key(value: Column, key: str) -> Column:
@@ -83,8 +92,20 @@ def members(value: Column) -> Column:
         last = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-    backwards = F.reverse(F.map_entries(F.from_json(value, "map<string,string>")))
+    backwards = F.reverse(F.map_entries(F.from_json(value, "map<string,string>", _STRICT)))
     distinct = F.transform(F.array(backwards), last_of_each_key)[0]
     return F.transform(
         distinct, lambda entry: F.struct(as_text(entry["key"]).alias("key"), entry["value"].alias("value"))
     )
+
+
+def _mark(document: Column) -> Column:
+    return F.regexp_replace(document, f'(?s)"{_REST_OF_STRING}', f'"{_MARK}$1')
+
+
+def _parse_marked(marked: Column) -> Column:
+    # from_json stops at the end of the first value. The document is valid only if the closing entry, which no
+    # marked string can imitate, follows it directly.
+    wrapped = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
+    valid = F.filter(F.array(wrapped), lambda parts: (F.size(parts) == 2) & (F.get(parts, 1) == "end"))
+    return F.transform(valid, lambda parts: parts[0])

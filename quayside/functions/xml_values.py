@@ -1,6 +1,6 @@
 """Picking text out of XML documents.
 
-This is the one step of the loads that runs in Python. ``from_xml`` cannot find an element at any depth or
+This step of the loads runs in Python, because ``from_xml`` cannot find an element at any depth or
 tell leading from trailing text, and ``xpath`` fails the task on an ill-formed document. The functions only
 walk the tree; trimming and typing are left to Spark.
 """
@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,19 +49,20 @@ def select_records(document: Column, **selections: Selection) -> Column:
         ]
 
     fields = {name: dict.fromkeys(chosen.field_paths, pa.string()) for name, chosen in selections.items()}
-    return _walk(document, records, fields)
+    return _walk(document, lambda body: records(ElementTree.fromstring(body)), fields)
 
 
 def count_paths(document: Column) -> Column:
     """A struct of ``error`` and ``records``, with one record per element or attribute path in the document.
 
     ``occurrences`` counts the path, and ``repeats`` its elements that have an earlier sibling of the same tag.
+    Names are taken as written, with their prefixes.
     """
     fields = {"path": pa.string(), "occurrences": pa.int64(), "repeats": pa.int64()}
-    return _walk(document, lambda root: [_path_counts(root)], {"records": fields})
+    return _walk(document, lambda body: [_path_counts(_tree_as_written(body))], {"records": fields})
 
 
-def _walk(document: Column, visit: Callable[[ElementTree.Element], list], lists: Mapping[str, dict]) -> Column:
+def _walk(document: Column, visit: Callable[[str], list], lists: Mapping[str, dict]) -> Column:
     result = pa.struct({"error": pa.string(), **{name: pa.list_(pa.struct(fields)) for name, fields in lists.items()}})
     nothing = [None] * len(lists)
 
@@ -68,10 +70,9 @@ def _walk(document: Column, visit: Callable[[ElementTree.Element], list], lists:
         if body is None:
             return None, *nothing
         try:
-            root = ElementTree.fromstring(body)
-        except ElementTree.ParseError as error:
+            return None, *visit(body)
+        except (ElementTree.ParseError, expat.ExpatError) as error:
             return str(error), *nothing
-        return None, *visit(root)
 
     def read_xml(bodies: pa.Array) -> pa.Array:
         return pa.array([outcome(body.as_py()) for body in bodies], result)
@@ -79,6 +80,13 @@ def _walk(document: Column, visit: Callable[[ElementTree.Element], list], lists:
     return F.arrow_udf(read_xml, from_arrow_type(result))(document)
 
 
+def _tree_as_written(body: str) -> ElementTree.Element:
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.Parse(body, True)
+    return builder.close()
+
+
 def _follow(element: ElementTree.Element, steps: list[str]) -> str | None:
     for step in steps:
         if step[0] == "@":

@@ -8,7 +8,7 @@ missing document is no error. A bad one loads nothing and is listed in ``<table>
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 from threading import Lock
 
@@ -21,8 +21,7 @@ from quayside.plans.sandbox import sandbox
 from quayside.plans.side_by_side import run_side_by_side
 from quayside.schemas import DAILY_VALUES, FOODS, LOADED_AT, PETS, TableSpec
 from quayside.scratch import materialize, materialize_observing
-from quayside.sinks.warehouse import Table, Warehouse
-from quayside.sources.landed_files import read_files
+from quayside.sinks.warehouse import LedgerEntries, Table, Warehouse
 from quayside.sources.nutrition import (
     food_records,
     header_records,
@@ -38,17 +37,8 @@ log = logging.getLogger(__name__)
 DOCUMENT_ORDER = ("doc_id", "pos")
 
 
-def run_ingest(pets_path: str, nutrition_path: str, warehouse: Warehouse) -> DataFrame:
-    """``load_documents`` for the files at two paths, globs or folders, either of which may be absent."""
-    spark = warehouse.spark
-    return load_documents(read_files(spark, pets_path), read_files(spark, nutrition_path), warehouse)
-
-
 def load_documents(pet_docs: DataFrame, nutrition_docs: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Run the three loads side by side, and report each target's rows before, records offered and rows after.
-
-    The loads are independent: one that fails neither stops nor undoes the other two, and is raised at the end.
-    """
+    """Run the three loads side by side; see ``run_loads``."""
     parse_once, parsing = cache(partial(read_foods_and_headers, nutrition_docs)), Lock()
 
     def nutrition() -> tuple[DataFrame, DataFrame]:
@@ -56,32 +46,38 @@ def load_documents(pet_docs: DataFrame, nutrition_docs: DataFrame, warehouse: Wa
         with parsing:
             return parse_once()
 
-    def counted(spec: TableSpec, load: Callable[[], int]) -> dict:
+    loads = {
+        PETS: lambda: load_pets(pet_docs, warehouse),
+        FOODS: lambda: upsert_foods(nutrition()[0], warehouse),
+        DAILY_VALUES: lambda: replace_daily_values(nutrition()[1], warehouse),
+    }
+    return run_loads(loads, warehouse)
+
+
+def run_loads(loads: Mapping[TableSpec, Callable[[], int]], warehouse: Warehouse) -> DataFrame:
+    """Run loads side by side, and report each target's rows before, records offered and rows after.
+
+    The loads are independent: one that fails neither stops nor undoes the others, and is raised at the end.
+    """
+
+    def counted(spec: TableSpec) -> dict:
         table = warehouse.table(spec)
         before = table.read().count()
-        offered = load()
+        offered = loads[spec]()
         return {"target": spec.name, "rows_before": before, "offered": offered, "rows_after": table.read().count()}
 
-    loads = {
-        PETS: lambda: load_pets(pet_docs, warehouse),
-        FOODS: lambda: _upsert_foods(nutrition()[0], warehouse),
-        DAILY_VALUES: lambda: _replace_daily_values(nutrition()[1], warehouse),
-    }
-    runs = {spec.name: partial(counted, spec, load) for spec, load in loads.items()}
-    outcomes = run_side_by_side(warehouse.spark, runs)
+    outcomes = run_side_by_side(warehouse.spark, {spec.name: partial(counted, spec) for spec in loads})
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values())))
 
 
 def load_pets(documents: DataFrame, warehouse: Warehouse) -> int:
     """Upsert by name the pets of the JSON documents, and return the records offered, repeats included."""
-    parsed = materialize(read_pet_documents(documents))
-    _report_rejects(parsed, PETS, warehouse)
-    return _upsert(pet_records(parsed.where(F.col("status") == "ok")), warehouse.table(PETS))
+    return upsert_pets(materialize(read_pet_documents(documents)), warehouse)
 
 
 def load_foods(documents: DataFrame, warehouse: Warehouse) -> int:
     """Upsert by name and maker the foods of the XML documents, and return the records offered."""
-    return _upsert_foods(materialize(read_food_documents(documents)), warehouse)
+    return upsert_foods(materialize(read_food_documents(documents)), warehouse)
 
 
 def load_daily_values(documents: DataFrame, warehouse: Warehouse) -> int:
@@ -89,7 +85,7 @@ def load_daily_values(documents: DataFrame, warehouse: Warehouse) -> int:
 
     Without any header the old row stays. An empty header does replace it, with nulls.
     """
-    return _replace_daily_values(read_header_documents(documents), warehouse)
+    return replace_daily_values(read_header_documents(documents), warehouse)
 
 
 def rejects_of(spec: TableSpec) -> TableSpec:
@@ -100,7 +96,7 @@ def rejects_of(spec: TableSpec) -> TableSpec:
 
 def is_rejected() -> Column:
     """Whether a parsed document is there but unusable."""
-    return F.col("status").isin("malformed", "invalid")
+    return F.col("status").isin("bad_encoding", "malformed", "invalid")
 
 
 def extract_pets(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -140,32 +136,40 @@ def ingest_documents(spark: SparkSession, snapshot: str) -> DataFrame:
     return load_documents(*(read_bodies(spark, snapshot, name) for name in ("pet_docs", "nutrition_docs")), warehouse)
 
 
-def _upsert_foods(parsed: DataFrame, warehouse: Warehouse) -> int:
+def upsert_pets(parsed: DataFrame, warehouse: Warehouse, ledger: LedgerEntries | None = None) -> int:
+    """``load_pets`` for parsed documents, with ledger entries to publish together with the rows."""
+    _report_rejects(parsed, PETS, warehouse)
+    return _upsert(pet_records(parsed.where(F.col("status") == "ok")), warehouse.table(PETS), ledger)
+
+
+def upsert_foods(parsed: DataFrame, warehouse: Warehouse, ledger: LedgerEntries | None = None) -> int:
+    """``load_foods`` for parsed documents, with ledger entries to publish together with the rows."""
     _report_rejects(parsed, FOODS, warehouse)
-    return _upsert(food_records(parsed), warehouse.table(FOODS))
+    return _upsert(food_records(parsed), warehouse.table(FOODS), ledger)
 
 
-def _replace_daily_values(headers: DataFrame, warehouse: Warehouse) -> int:
+def replace_daily_values(headers: DataFrame, warehouse: Warehouse, ledger: LedgerEntries | None = None) -> int:
+    """``load_daily_values`` for parsed documents, with ledger entries to publish together with the row."""
     table = warehouse.table(DAILY_VALUES)
     with_header = F.when(F.col("status") == "ok", F.col("doc_id"))
     parsed, seen = materialize_observing(headers, offered=F.count(with_header), last=F.max(with_header))
     _report_rejects(parsed, DAILY_VALUES, warehouse)
-    if not seen["offered"]:
-        return 0
     row = header_records(parsed.where(F.col("doc_id") == seen["last"])).withColumnRenamed("received_at", LOADED_AT)
     # The load is tagged with a digest of its source, so that a rerun does not use up another id.
-    source = row.select(F.sha2(F.to_json(F.struct("*")), 256)).collect()[0][0]
-    if [load.tag for load in table.loads()[-1:]] != [source]:
+    source = seen["offered"] and row.select(F.sha2(F.to_json(F.struct("*")), 256)).collect()[0][0]
+    if source and [load.tag for load in table.loads() if load.tag][-1:] != [source]:
         new_id = highest_id(table.read(), DAILY_VALUES.surrogate) + 1
-        table.replace(row.withColumn(DAILY_VALUES.surrogate, F.lit(new_id)), tag=source)
-    log.info("%s holds the header of document %d", table.name, seen["last"])
+        table.replace(row.withColumn(DAILY_VALUES.surrogate, F.lit(new_id)), ledger, source)
+        log.info("%s holds the header of document %d", table.name, seen["last"])
+    elif ledger:
+        table.append(table.read().limit(0), ledger)
     return seen["offered"]
 
 
-def _upsert(records: DataFrame, table: Table) -> int:
+def _upsert(records: DataFrame, table: Table, ledger: LedgerEntries | None) -> int:
     batch = records.withColumnRenamed("received_at", LOADED_AT)
     upsert = plan_upsert(table.read(), batch, table.spec, DOCUMENT_ORDER)
-    table.merge(upsert.rows)
+    table.merge(upsert.rows, ledger)
     log.info("%s: %s", table.name, upsert)
     return upsert.offered
 

@@ -1,7 +1,7 @@
 """What the batch jobs return for a snapshot, in plain DuckDB SQL."""
 
 from quayside.schemas import FOODS, PETS, STAGING_TABLES, TableSpec
-from quayside.sources.duckdb_sql import READING, WITH_ACCEPTED_PETS, WITH_EXPORTS, WITH_RAW
+from quayside.sources.duckdb_sql import READING, WITH_ACCEPTED_PETS, WITH_EXPORTS, WITH_RAW, decimal, real_time, trimmed
 from quayside.sources.snapshot import STORED_NAMES
 
 
@@ -163,3 +163,25 @@ SELECT record_id, column_name, name, mfr, batch_time, lag(number) OVER life AS o
 FROM cells WINDOW life AS (PARTITION BY name, mfr, column_name ORDER BY batch_time NULLS FIRST, record_id)
 QUALIFY row_number() OVER life > 1
     AND (old_number IS DISTINCT FROM new_number OR old_text IS DISTINCT FROM new_text)"""
+
+READINGS_WITH_RECOVERED = f"""{WITH_RAW}, retried AS (
+  SELECT line_id, id, room_id, {trimmed("out_in")} AS out_in, {decimal("replace(temp_text, ',', '.')")} AS degrees,
+         coalesce(noted_at,
+                  {real_time("date_text", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S")},
+                  {real_time("date_text", r"\d{4}-\d\d-\d\d", "%Y-%m-%d")},
+                  {real_time("date_text", layout="%m-%d-%Y %H:%M")},
+                  {real_time("date_text", r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y")})::DATE AS day
+  FROM typed ANTI JOIN kept USING (line_id)
+)
+SELECT {READING}, NULL::BIGINT AS line_id FROM stored_readings
+UNION ALL
+SELECT id, room_id, day, try_cast(round(least(greatest(degrees, low), high)) AS INTEGER), out_in, line_id
+FROM retried, bounds
+WHERE lower(out_in) = 'in' AND day IS NOT NULL AND isfinite(degrees) AND id IS NOT NULL
+  AND id NOT IN (SELECT id FROM stored_readings UNION SELECT id FROM kept WHERE id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1"""
+
+LIVE_AND_ARCHIVED_READINGS = f"""
+SELECT {READING}, if(noted_date < max(noted_date) OVER () - 60, 'archive', 'live') AS place,
+       CASE WHEN place = 'archive' THEN date_trunc('month', noted_date)::DATE END AS archive_month
+FROM stored_readings"""

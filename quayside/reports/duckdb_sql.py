@@ -287,3 +287,18 @@ WITH pets AS (
 SELECT kind AS species, (row_number() OVER (PARTITION BY kind ORDER BY pets DESC, food))::INTEGER AS pos,
        food, pets, pets / herd AS share
 FROM counts QUALIFY pos <= 5"""
+
+HOURLY_GRID = f"""{WITH_RAW}, points AS (
+  SELECT room_id, noted_at, avg(temp) AS temp FROM probes WHERE side = 'in' GROUP BY ALL
+), pairs AS (
+  SELECT *, lead(noted_at) OVER room AS next_at, lead(temp) OVER room AS next_temp,
+         date_diff('minute', noted_at, next_at) AS gap
+  FROM points WINDOW room AS (PARTITION BY room_id ORDER BY noted_at)
+), hours AS (
+  SELECT *, unnest(range(date_trunc('hour', noted_at) + INTERVAL 1 HOUR, next_at, INTERVAL 1 HOUR)) AS hour_at
+  FROM pairs WHERE gap <= 24 * 60
+)
+SELECT room_id, noted_at AS hour_at, round(temp, 9) AS temp, 0 AS gap_minutes FROM points WHERE minute(noted_at) = 0
+UNION ALL
+SELECT room_id, hour_at, round(temp + (next_temp - temp) * date_diff('minute', noted_at, hour_at) / gap, 9), gap::INT
+FROM hours"""

@@ -1,7 +1,7 @@
 """Time series per room.
 
-Windows over a room run on one row per calendar day, never on its readings, so their size does not depend on
-how busy the room is.
+Windows over a room run on one row per calendar day or hour, never on its readings, so their size does not depend
+on how busy the room is.
 """
 
 from __future__ import annotations
@@ -128,6 +128,37 @@ def pair_with_outdoor(valid: DataFrame, max_age_minutes: int = _MINUTES_PER_DAY)
     )
 
 
+def hourly_grid(valid: DataFrame, max_gap_minutes: int = _MINUTES_PER_DAY) -> DataFrame:
+    """Each room's temperature on the full hour: as measured then, or interpolated across a short enough gap.
+
+    Only an hour's first and last point can be a neighbour of a full hour, so the others never reach the window.
+    """
+    points = valid.groupBy("room_id", "noted_at").agg(F.avg("temp").alias("temp"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    minute = minutes_between(epoch, F.col("noted_at"))
+    point = F.struct(minute.alias("minute"), "temp")
+    hours = points.groupBy("room_id", F.floor(minute / 60).alias("hour")).agg(
+        F.min(point).alias("after"), F.max(point).alias("last")
+    )
+    paired = hours.withColumn("before", F.lag("last").over(Window.partitionBy("room_id").orderBy("hour")))
+    before, after, hour = F.col("before"), F.col("after"), F.col("hour")
+    gap = after["minute"] - before["minute"]
+    bridged, measured = gap <= max_gap_minutes, after["minute"] == 60 * hour
+    grid = F.when(bridged, F.sequence(F.floor(before["minute"] / 60) + 1, hour)).when(measured, F.array(hour))
+    between = before["temp"] + (after["temp"] - before["temp"]) * (60 * hour - before["minute"]) / gap
+    return paired.withColumn("hour", F.explode(grid)).select(
+        "room_id",
+        (epoch + F.make_dt_interval(hours=hour.cast("int"))).alias("hour_at"),
+        F.round(F.when(measured, after["temp"]).otherwise(between), 9).alias("temp"),
+        F.when(measured, 0).otherwise(gap).cast("int").alias("gap_minutes"),
+    )
+
+
+def resample_rooms_hourly(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Each room's indoor temperature on every full hour that its readings cover, so that rooms can be compared."""
+    return hourly_grid(room_readings(read_snapshot(spark, snapshot, "raw_readings")))
+
+
 def room_trailing_mean(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each room's six-day moving mean, carried over the days on which it sent nothing."""
     return trailing_means(read_snapshot(spark, snapshot, "stored_readings"))

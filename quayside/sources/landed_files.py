@@ -1,14 +1,26 @@
-"""Turning a folder of whole files into rows of id, arrival time and body."""
+"""Turning a folder of whole files into rows of id, arrival time and body.
+
+Spark's own listing passes over empty files and names that start with ``_`` or ``.``. A landed file must be
+loaded or reported, so this one does not.
+"""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.lookup import join_lookup
+from quayside import folders
 from quayside.operators.running import rows_before, with_running
 from quayside.scratch import materialize_observing
+from quayside.session import shuffle_partitions
+from quayside.sources.file_access import locate, open_file
+
+_LISTING = pa.schema({"path": pa.string(), "modified": pa.int64()})
 
 
 def read_files(
@@ -20,27 +32,46 @@ def read_files(
     skip: DataFrame | None = None,
     after_id: int = 0,
 ) -> DataFrame:
-    """One row per UTF-8 file at a path, glob or folder: its id, ``received_at``, ``body`` and ``path``.
+    """One row per file at a path, glob or folder: its id, ``received_at``, ``body``, ``size_bytes`` and ``path``.
 
-    Files are numbered from ``after_id + 1`` by modification time, then path. Those whose ``path`` is in
-    ``skip`` are left out. A missing path gives no rows unless it is ``required``.
+    Files are numbered from ``after_id + 1`` by modification time, then path. Those whose ``path`` is in ``skip``
+    are not opened. The body is the file's bytes, unrepaired; the parsers reject one that is no UTF-8. A missing
+    path gives no rows unless it is ``required``.
     """
-    try:
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if required or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        files = spark.createDataFrame([], "path string, modificationTime timestamp, content binary")
-    listing = files.select("path", "modificationTime")
+    roots = folders.matching_uris(spark, path)
+    if required and not roots:
+        # Spark reports the missing path as it does for every other input.
+        spark.read.load(path, "binaryFile")
+    listing = spark.createDataFrame(pa.Table.from_pylist([file for root in roots for file in _list(root)], _LISTING))
     if skip is not None:
         listing = listing.join(skip.select("path"), "path", "left_anti")
-    listing, seen = materialize_observing(listing, files=F.count("*"), oldest=F.min(F.unix_micros("modificationTime")))
-    numbers = with_running(listing, [], ["modificationTime", "path"], seen["files"], _before=rows_before())
-    # The source applies this filter to the listing, so files older than every wanted one are not opened.
-    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(seen["oldest"]).cast("long")))
-    return join_lookup(recent, numbers.select("path", "_before"), ["path"]).select(
+    listing, seen = materialize_observing(listing, files=F.count("*"))
+    numbered = with_running(listing, [], ["modified", "path"], seen["files"], _before=rows_before())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, uri in enumerate(batch["path"].to_pylist()):
+                with open_file(uri) as file:
+                    yield batch.slice(at, 1).append_column("content", pa.array([file.read()], pa.binary()))
+
+    tasks = max(min(seen["files"], shuffle_partitions(spark)), 1)
+    files = numbered.repartition(tasks, "path").mapInArrow(read, f"{numbered.schema.toDDL()}, content binary")
+    return files.select(
         (F.col("_before") + (after_id + 1)).alias(id_column),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.timestamp_micros("modified").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("body"),
+        F.length("content").cast("long").alias("size_bytes"),
         "path",
     )
+
+
+def _list(root: str) -> list[dict]:
+    """All files at or below a URI, except the checksum files that Hadoop keeps beside local ones."""
+    system, top = locate(root)
+    itself = system.get_file_info(top)
+    found = [itself] if itself.is_file else system.get_file_info(FileSelector(top, recursive=True))
+    return [
+        {"path": root + quote(file.path.removeprefix(top), safe="/:@"), "modified": file.mtime_ns // 1000}
+        for file in found
+        if file.is_file and not (file.base_name.startswith(".") and file.extension == "crc")
+    ]

@@ -45,7 +45,7 @@ VALUE_READERS = {"string": strip, "int": to_int, "double": to_double}
 def read_food_documents(documents: DataFrame, paths: Mapping[str, str] = FOOD_PATHS) -> DataFrame:
     """Replace each ``body`` by ``records`` of text, one per food at any depth, its ``status`` and a ``detail``.
 
-    The status is ``missing``, ``malformed`` (the detail then says where), ``empty`` or ``ok``.
+    The status is ``missing``, ``bad_encoding``, ``malformed`` (the detail then says where), ``empty`` or ``ok``.
     """
     return _with_status(_parse(documents, foods=_FOODS._replace(field_paths=paths)), "foods")
 
@@ -74,15 +74,16 @@ def header_records(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(documents: DataFrame, **selections: Selection) -> DataFrame:
-    return compute_once(documents, _xml=select_records(F.col("body"), **selections)).drop("body")
+    records = select_records(F.try_validate_utf8("body"), **selections)
+    return compute_once(documents, _xml=records, _undecodable=~F.is_valid_utf8("body")).drop("body")
 
 
 def _with_status(parsed: DataFrame, selection: str) -> DataFrame:
     error, records = F.col("_xml.error"), F.col("_xml")[selection]
-    status = first_that_applies(
-        {"malformed": error.isNotNull(), "missing": records.isNull(), "ok": F.size(records) > 0, "empty": F.lit(True)}
-    )
-    return parsed.withColumns({"records": records, "status": status, "detail": error}).drop("_xml")
+    faults = {"bad_encoding": F.col("_undecodable"), "malformed": error.isNotNull(), "missing": records.isNull()}
+    status = first_that_applies({**faults, "ok": F.size(records) > 0, "empty": F.lit(True)})
+    detail = F.when(F.col("_undecodable"), "not valid UTF-8").otherwise(error)
+    return parsed.withColumns({"records": records, "status": status, "detail": detail}).drop("_xml", "_undecodable")
 
 
 def _typed(spec: TableSpec) -> list[Column]:

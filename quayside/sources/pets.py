@@ -12,23 +12,27 @@ from quayside.operators.costly import compute_once
 
 # The keys of a pet that the load reads; any other is ignored.
 PET_KEYS = ("name", "species", "birthYear", "photo", "favFoods")
+NO_PETS_ARRAY = "no object with a pets array"
+# The document, its array of pets, a pet, and its list of foods.
+_LEVELS = 4
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each body's ``pets`` member and its ``entries`` as marked JSON values, and the ``shape_fault``.
 
-    The fault is ``missing`` for a null body, ``malformed`` for invalid JSON, ``invalid`` if the top level is
-    no object or holds something other than an array under ``pets``, and otherwise null.
+    The fault is ``missing`` for a null body, ``bad_encoding`` for one that is no UTF-8, ``malformed`` for invalid
+    JSON, ``invalid`` if the top level is no object or holds no array under ``pets``, and otherwise null.
     """
     top = F.get("_parsed", 0)
     parsed = (
-        documents.transform(compute_once, _parsed=json_values.parse(F.col("body")))
+        json_values.with_parsed(documents, "_parsed", F.try_validate_utf8("body"), _LEVELS, ["pets", "favFoods"])
         .transform(compute_once, pets=json_values.field(top, "pets"))
         .transform(compute_once, entries=json_values.elements(F.col("pets")))
     )
     fault = first_that_applies(
         {
             "missing": F.col("body").isNull(),
+            "bad_encoding": ~F.is_valid_utf8("body"),
             "malformed": F.size("_parsed") == 0,
             "invalid": F.col("entries").isNull() & (~json_values.is_object(top) | json_values.has_key(top, "pets")),
         }
@@ -39,8 +43,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 def read_pet_documents(documents: DataFrame) -> DataFrame:
     """Replace each ``body`` by its typed ``records``, its ``status`` and, for a bad one, a ``detail``.
 
-    The status is ``missing``, ``malformed``, ``invalid`` (wrong shape, or a pet without a name), ``empty`` or
-    ``ok``. ``records`` is null unless there is an array of nothing but objects.
+    The status is ``missing``, ``bad_encoding``, ``malformed``, ``invalid`` (wrong shape, or a pet without a name),
+    ``empty`` or ``ok``. ``records`` is null unless there is an array of nothing but objects.
     """
     entries = F.col("entries")
     pets = F.zip_with(entries, json_values.records(F.col("pets"), PET_KEYS), _pet)
@@ -50,8 +54,9 @@ def read_pet_documents(documents: DataFrame) -> DataFrame:
     content = first_that_applies({"invalid": nameless, "ok": F.size(records) > 0, "empty": F.lit(True)})
     detail = first_that_applies(
         {
+            "not valid UTF-8": fault == "bad_encoding",
             "not valid JSON": fault == "malformed",
-            "no object with a pets array": fault == "invalid",
+            NO_PETS_ARRAY: fault == "invalid",
             "an entry has no name": nameless,
         }
     )

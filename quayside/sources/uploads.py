@@ -25,17 +25,19 @@ _NEXT_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _NEXT_FIELD = rf"\G({_QUOTED}|[^,]*+),"
 
 
-def parse_by_name(files: DataFrame) -> DataFrame:
+def parse_by_name(files: DataFrame, *, with_extras: bool = False) -> DataFrame:
     """Replace each file's ``body`` by its ``records`` as text, or by the ``reason`` for rejecting it.
 
     Columns are found by header name, in any order. Empty lines are ignored, short records end in nulls, and
-    missing-value tokens such as ``NA`` become null. A file is rejected if it is missing, has broken quoting,
-    lacks a column, or has a record longer than its header.
+    missing-value tokens such as ``NA`` become null. A file is rejected if it is missing or no UTF-8, has broken
+    quoting, lacks a column, or has a record longer than its header. ``with_extras`` adds the file's other columns
+    to each record, as ``extra_names`` and ``extra_values``.
     """
     split = compute_once(files, _table=F.transform(F.array_remove(_lines(F.col("body")), ""), _fields))
     header = F.get("_table", 0)
     places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in READING_HEADER.values()))
-    located = compute_once(split, _places=places, _width=F.size(header))
+    others = F.array_except(F.transform(header, lambda _, at: at), places)
+    located = compute_once(split, _places=places, _others=others, _width=F.size(header))
     reason = first_that_applies(
         {
             **_unreadable(),
@@ -46,7 +48,11 @@ def parse_by_name(files: DataFrame) -> DataFrame:
 
     def record(fields: Column) -> Column:
         values = (null_if_token(F.get(fields, F.col("_places")[at])) for at in range(len(READING_HEADER)))
-        return F.struct(*(value.alias(name) for name, value in zip(READING_HEADER, values)))
+        named = dict(zip(READING_HEADER, values))
+        if with_extras:
+            named["extra_names"] = F.transform("_others", lambda at: F.coalesce(header[at], F.lit("")))
+            named["extra_values"] = F.transform("_others", lambda at: null_if_token(F.get(fields, at)))
+        return F.struct(*(value.alias(name) for name, value in named.items()))
 
     return _with_verdict(files, located, reason, F.transform(_after_header(F.col("_table")), record))
 
@@ -109,7 +115,11 @@ def _after_header(records: Column) -> Column:
 
 
 def _unreadable() -> dict[str, Column]:
-    return {"missing": F.col("body").isNull(), "broken_quoting": F.col("_table").isNull()}
+    return {
+        "missing": F.col("body").isNull(),
+        "bad_encoding": ~F.is_valid_utf8("body"),
+        "broken_quoting": F.col("_table").isNull(),
+    }
 
 
 def _with_verdict(files: DataFrame, split: DataFrame, reason: Column, records: Column) -> DataFrame:

@@ -68,7 +68,7 @@ def csv_records(body: str | None) -> list[list[str | None]] | None:
     return records
 
 
-def uploads_by_name(snapshot: str) -> list[dict]:
+def uploads_by_name(snapshot: str, with_extras: bool = False) -> list[dict]:
     rows = []
     for file in table_rows(snapshot, "csv_files"):
         header, *records = [fields for fields in csv_records(file["body"]) or [] if fields != [None]] or [[]]
@@ -76,10 +76,24 @@ def uploads_by_name(snapshot: str) -> list[dict]:
             for number, fields in enumerate(records, 1):
                 filled = [None if field in MISSING_TOKENS else field for field in fields] + [None] * len(header)
                 named = {column: filled[header.index(name)] for column, name in READING_HEADER.items()}
+                if with_extras:
+                    others = sorted(set(range(len(header))) - set(map(header.index, READING_HEADER.values())))
+                    named["extra_names"] = [header[at] or "" for at in others]
+                    named["extra_values"] = [filled[at] for at in others]
                 rows.append({"file_id": file["file_id"], "record_no": number, **named})
     return rows
 
 
+def clean_uploads(snapshot: str) -> list[dict]:
+    kept = []
+    for row in uploads_by_name(snapshot, with_extras=True):
+        date, temp = iso_date(row["noted_date"]), double(row["temp"])
+        if (row["out_in"] or "").lower() == "in" and date and temp is not None and np.isfinite(temp):
+            kept.append(row | {"noted_date": date, "temp": temp})
+    bounds = np.quantile([row["temp"] for row in kept] or [0], [0.05, 0.95])
+    return [row | {"temp": float(np.clip(row["temp"], *bounds))} for row in kept]
+
+
 def uploads_by_position(snapshot: str) -> list[dict]:
     rows = []
     for file in table_rows(snapshot, "csv_files"):

@@ -7,6 +7,7 @@ import pytest
 from quayside.cli import main, snapshot_queries
 from quayside.schemas import RAW_READINGS
 from quayside.sinks.jdbc import embedded_database
+from quayside.sources.csv_folders import read_by_name
 from tests.odd_rows import HEADER, RAW_CSV
 from tests.support import table_rows, tuples, write_rows
 
@@ -37,6 +38,16 @@ def test_a_nightly_run(spark, tmp_path, capsys):
     assert "Moss" in printed and "/nightly/pets/load_id=" in printed
 
 
+def test_missing_value_tokens_and_unreadable_input(spark, tmp_path):
+    raw, outputs = tmp_path / "raw.csv", [f"{tmp_path}/clean", f"{tmp_path}/report"]
+    raw.write_text(f"{HEADER}\nr1,NA,1-3-2024 8:00,20,In")
+    for options, room in (([], None), (["--no-na-tokens"], "NA")):
+        assert main(["clean", str(raw), *outputs, *options]) == 0
+        assert tuples(read_by_name(spark, outputs[0]), "room_id") == [(room,)]
+    raw.write_text(f"{HEADER}\nr1,lab,1-3-2024 8:00,20,In,one too many")
+    assert main(["clean", str(raw), *outputs]) == 1
+
+
 def test_a_stream_works_through_what_has_landed(spark, tmp_path, odd_snapshot):
     write_rows(tmp_path / "landing" / "0.parquet", RAW_READINGS, table_rows(odd_snapshot, "raw_readings"))
     feed = ["--landing", f"{tmp_path}/landing", "--checkpoint", f"{tmp_path}/progress"]

@@ -6,10 +6,11 @@ import pytest
 
 from quayside.plans import batches
 from quayside.plans.backlog import pending_rows
-from quayside.plans.documents import load_daily_values, rejects_of, run_ingest
+from quayside.plans.documents import load_daily_values, rejects_of
 from quayside.plans.duckdb_sql import BATCH_LEDGER, UPSERTED_FOODS
+from quayside.plans.landing import file_ledger, run_ingest
 from quayside.plans.sandbox import sandbox
-from quayside.schemas import DAILY_VALUES, DOCUMENTS, FOODS, PETS, ddl
+from quayside.schemas import DAILY_VALUES, DOCUMENTS, FOOD_BATCHES, FOODS, PETS, ddl
 from quayside.session import settings
 from quayside.sources.snapshot import read_snapshot
 from tests.support import Stopped, assert_same_rows, run_sql, stop_at_publishing, tuples
@@ -72,6 +73,27 @@ def test_a_failing_load_spares_the_others_and_a_restart_completes_it(warehouse,
     assert warehouse.table(FOODS).read().count() == 2
 
 
+def test_every_landed_file_is_accounted_for_and_read_once(warehouse, tmp_path):
+    folder = tmp_path / "new pets"
+    folder.mkdir()
+    (folder / "latin.json").write_bytes('{"pets": [{"name": "Zoé"}, {"name": "Zoè"}]}'.encode("latin-1"))
+    (folder / "empty.json").touch()
+    (folder / "_under 100%.json").write_text('{"pets": [{"name": "Moss"}]}')
+    (tmp_path / "latin.xml").write_bytes(NUTRITION_XML.encode("latin-1"))
+    run_ingest(str(folder), f"{tmp_path}/*.xml", warehouse)
+    (folder / "empty.json").write_text('{"pets": [{"name": "Never read"}]}')
+    (folder / "later.json").write_text('{"pets": [{"name": "Fern"}, {"name": "Fern"}]}')
+    assert tuples(run_ingest(f"{folder}/*.json", f"{tmp_path}/*.xml", warehouse), "offered") == [(0,), (0,), (2,)]
+    assert tuples(warehouse.table(PETS).read(), "name") == [("Fern",), ("Moss",)]
+    assert tuples(file_ledger(warehouse), "source", "run", "status", "offered") == [
+        ("nutrition", 1, "bad_encoding", 0),
+        ("pets", 1, "bad_encoding", 0),
+        ("pets", 1, "loaded", 1),
+        ("pets", 1, "malformed", 0),
+        ("pets", 2, "loaded", 2),
+    ]
+
+
 def test_missing_documents_change_nothing(warehouse, landed, tmp_path):
     run_ingest(*landed, warehouse)
     before = contents(warehouse)
@@ -100,6 +122,15 @@ def test_batches_are_applied_exactly_once_across_crashes(spark, odd_snapshot):
     assert_same_rows(table.read(), run_sql(odd_snapshot, UPSERTED_FOODS))
 
 
+def test_a_late_batch_adds_keys_but_leaves_newer_values(spark, warehouse):
+    table, records = warehouse.table(FOODS), []
+    for day, names in {10: ["shared"], 5: ["shared", "only late"]}.items():
+        common = {"batch_time": datetime.datetime(2024, 3, day), "mfr": "", "calories_total": day}
+        records += [{"record_id": len(records) + n, "name": name, **common} for n, name in enumerate(names)]
+        assert batches.apply_pending_batches(spark.createDataFrame(records, ddl(FOOD_BATCHES)), table) == 1
+    assert tuples(table.read(), "name", "calories_total") == [("only late", 5), ("shared", 10)]
+
+
 def test_the_finished_part_of_a_backlog_is_not_scanned(spark, tmp_path):
     records = spark.range(0, 1000, 1, 10).selectExpr("id AS record_id", "id div 100 AS batch")
     records.write.parquet(f"{tmp_path}/backlog")

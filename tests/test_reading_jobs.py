@@ -1,19 +1,23 @@
 """Cleaning and loading sensor readings, from real CSV files. The records are made up, some broken on purpose."""
 
+import gzip
 import json
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from quayside.functions.dates import DAY_FIRST, MONTH_FIRST
+from quayside.functions.dates import DAY_FIRST, ISO_TIME, MONTH_FIRST
 from quayside.operators.constraints import LoadRejected
-from quayside.plans import chained_loads, corrections, daily_summary, full_load, incremental_load, uploads
+from quayside.plans import archiving, chained_loads, corrections, daily_summary, full_load, incremental_load, uploads
 from quayside.plans.cleaning import Rules, run_cleaning
 from quayside.plans.duckdb_sql import EXPORT_LEDGER, REPLAYED_READINGS
 from quayside.plans.full_load import run_full_load, run_full_loads
 from quayside.plans.incremental_load import load_pending_exports, run_incremental_load
+from quayside.plans.recovery import recover_readings
 from quayside.plans.sandbox import sandbox
+from quayside.plans.upload_cleaning import clean_upload_folder
 from quayside.reports.raw_feed import best_layout
 from quayside.schemas import READING_HEADER, READING_TEXT, READINGS, ddl
 from quayside.session import settings
@@ -22,7 +26,7 @@ from quayside.sources.csv_folders import MISSING_TOKENS, CsvDialect, read_by_nam
 from quayside.sources.readings import valid_readings
 from quayside.sources.snapshot import read_snapshot
 from tests.odd_rows import BYTE_ORDER_MARK, HEADER, RAW_CSV, ROOMS
-from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, stop_at_publishing, tuples
+from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, stop_at_publishing, tuples, written_plans
 
 
 @pytest.fixture
@@ -73,9 +77,28 @@ class TestCleaning:
     def test_further_columns_pass_through(self, spark, csv_file, tmp_path):
         dialect = CsvDialect({**READING_HEADER, "battery": "battery %"})
         raw = csv_file("r1,lab,1-3-2024 8:00,20,In,87", header=f"{HEADER},battery %")
-        run_cleaning(spark, raw, f"{tmp_path}/clean", f"{tmp_path}/report", dialect=dialect)
+        run_cleaning(spark, raw, f"{tmp_path}/clean", f"{tmp_path}/report")
         assert tuples(read_by_name(spark, f"{tmp_path}/clean", dialect), "temp", "battery") == [("20.0", "87")]
 
+    def test_one_file_is_cleaned_in_parallel_and_in_order_without_a_sort(self, spark, csv_file, tmp_path):
+        raw = csv_file(*(f'{n},"two\nlines, ""{n}""",1-3-2024 8:00,20,In' for n in range(300)))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), written_plans() as plans:
+            run_cleaning(spark, raw, f"{tmp_path}/clean", f"{tmp_path}/report")
+        assert len(list(tmp_path.glob("clean/part-*"))) > 10
+        assert sum("read_ranges" in plan for plan in plans) == 1 and "rangepartitioning" not in "".join(plans)
+        cleaned = tuples(read_by_name(spark, f"{tmp_path}/clean"), "line_id", "id", "room_id")
+        assert [row[1:] for row in cleaned] == [(str(n), f'two\nlines, "{n}"') for n in range(300)]
+
+    def test_uploads_keep_every_extra_column(self, warehouse, csv_file, tmp_path):
+        csv_file("a,lab,2024-03-01,20,In,87,x,y", "b,lab,NA,20,In", name="in/1.csv", header=f"{HEADER},volt,tag,tag")
+        csv_file("NA,c,lab,2024-03-01,20,in,68", name="in/2.csv", header=f"volt,{HEADER},temp")
+        csv_file('d,"lab,2024-03-01,20,In', name="in/3.csv")
+        clean_upload_folder(f"{tmp_path}/in", f"{tmp_path}/clean", warehouse)
+        lines = [line for part in sorted(tmp_path.glob("clean/part-*")) for line in part.read_text().splitlines()]
+        records = ["a,lab,2024-03-01,20.0,In,x,y,,87", "c,lab,2024-03-01,20.0,in,,,68,"]
+        assert list(dict.fromkeys(lines)) == [f"{HEADER},tag,tag.1,temp.1,volt", *records]
+        assert tuples(warehouse.table(uploads.REJECTED_FILES).read(), "reason") == [("broken_quoting",)]
+
     def test_reading_month_first_moves_and_loses_days(self, spark, raw_csv, tmp_path):
         ranked = run_cleaning(spark, raw_csv, f"{tmp_path}/clean", f"{tmp_path}/report", Rules(layouts=(MONTH_FIRST,)))
         assert set(tuples(ranked, "noted_date")) == {(date(2024, month, 3),) for month in (1, 9, 10)}
@@ -105,6 +128,38 @@ class TestCsv:
         rows = read_by_name(spark, path, CsvDialect(null_tokens=MISSING_TOKENS)).drop("line_id")
         assert tuples(rows) == [(None, None, None, "21", None), ("r1", None, "x", None, "In")]
 
+    def test_compressed_files_are_read_in_order(self, spark, tmp_path):
+        for name, ids in {"1.csv.gz": range(2000), "2.csv.gz": range(2000, 2010)}.items():
+            (tmp_path / name).write_bytes(gzip.compress("\n".join([HEADER, *(f'{n},"a\nb"' for n in ids)]).encode()))
+        assert [int(key) for _, key in tuples(read_by_name(spark, str(tmp_path)), "line_id", "id")] == list(range(2010))
+
+    @pytest.mark.parametrize("record", [b"r1,lab,1-3-2024 8:00,1,Out,more", b"r1,Zo\xe9,1-3-2024 8:00,1,In"])
+    def test_a_long_or_undecodable_record_fails_the_job(self, spark, tmp_path, record):
+        (tmp_path / "raw.csv").write_bytes(f"{HEADER}\n".encode() + record)
+        with pytest.raises(Exception, match="too long or no UTF-8"):
+            run_cleaning(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/clean", f"{tmp_path}/report")
+        assert not (tmp_path / "clean").exists()
+
+    @pytest.mark.parametrize("field", range(5))
+    def test_an_unclosed_quote_stops_every_job(self, spark, warehouse, table, csv_file, tmp_path, field):
+        records = [[f"r{n}", "lab", "2024-03-01", "21", "In"] for n in range(1000)]
+        records[10][field] = '"' + records[10][field]
+        path = csv_file(*map(",".join, records))
+        earlier = csv_file("earlier", name="clean/part-0.csv")
+        for job in (run_full_load, run_incremental_load):
+            with pytest.raises(LoadRejected):
+                job(path, warehouse)
+        with pytest.raises(LoadRejected, match="never closed"):
+            run_cleaning(spark, path, f"{tmp_path}/clean", f"{tmp_path}/report")
+        assert tuples(table.read(), "id") == [("old",)]
+        assert [str(part) for part in (tmp_path / "clean").iterdir()] == [earlier]
+
+    @pytest.mark.parametrize("load", [run_full_load, run_incremental_load])
+    def test_a_load_parses_its_input_once(self, warehouse, csv_file, load):
+        with written_plans() as plans:
+            load(csv_file("a,lab,2024-03-01,21,In"), warehouse)
+        assert ["read_ranges" in plan for plan in plans] == [True, False]
+
     def test_a_lacking_column_is_an_error(self, spark, csv_file):
         with pytest.raises(ValueError, match="lacks: out/in"):
             read_by_name(spark, csv_file(header="id,room_id/id,noted_date,temp"))
@@ -119,7 +174,7 @@ class TestCsv:
         csv_file(*(f"{n},,,," for n in range(300)), name="part-99999-a.csv")
         csv_file("300,,,,", name="part-100000-a.csv")
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-            rows = read_by_name(spark, str(tmp_path), CsvDialect(line_breaks=False))
+            rows = read_by_name(spark, str(tmp_path))
             assert rows.rdd.getNumPartitions() > 5
             assert [int(row["id"]) for row in rows.orderBy("line_id").collect()] == list(range(301))
 
@@ -147,6 +202,9 @@ class TestFullLoad:
             ("b,lab,2024-03-01,21", "malformed"),
             ("b,lab,2024-03-01,21,In,more", "malformed"),
             ('b,"lab,2024-03-01,21,In', "malformed"),
+            ('b,la"b",2024-03-01,21,In', "malformed"),
+            ('b,"x"y,2024-03-01,21,In', "malformed"),
+            ("", "malformed"),
         ],
     )
     def test_one_bad_record_rejects_it(self, warehouse, table, csv_file, record, fault):
@@ -192,6 +250,11 @@ class TestIncrementalLoad:
         assert run_incremental_load(csv_file(*records), warehouse) == (None, 0, 0)
         assert len(table.loads()) == 1
 
+    def test_other_dates_are_reported_or_read_by_a_layout(self, warehouse, table, csv_file, caplog):
+        path = csv_file("a,,2024-03-15 00:00:00,1,")
+        assert run_incremental_load(path, warehouse).inserted == 0 and "Dropped 1 of 1 records" in caplog.text
+        assert run_incremental_load(path, warehouse, layouts=[ISO_TIME]).inserted == 1
+
     def test_a_series_resumes_from_its_ledger_after_a_crash(self, spark, odd_snapshot):
         table = sandbox(spark, odd_snapshot, READINGS).table(READINGS)
         exports = read_snapshot(spark, odd_snapshot, "export_rows")
@@ -209,13 +272,49 @@ def test_a_chained_run_quarantines_and_restarts_from_its_clean_csv(spark, wareho
     with pytest.raises(Stopped), stop_at_publishing(READINGS):
         chained_loads.clean_and_replace(raw, f"{tmp_path}/clean", warehouse)
     assert tuples(table.read(), "id") == [("old",)]
-    assert chained_loads.clean_and_replace(raw.limit(0), f"{tmp_path}/clean", warehouse) == 1
+    with mock.patch.object(chained_loads, "clean", side_effect=AssertionError("cleaned again")):
+        assert chained_loads.clean_and_replace(raw, f"{tmp_path}/clean", warehouse) == 1
     assert tuples(table.read(), "id", "room_id") == [("a", "1st")]
     set_aside = warehouse.table(chained_loads.UNKEYED_READINGS).read()
     assert tuples(set_aside, "reason", "room_id") == [("duplicate_id", "2nd"), ("null_id", "none")]
     assert chained_loads.clean_and_append(raw, f"{tmp_path}/clean", warehouse) == (date(2024, 2, 25), 2, 0)
 
 
+def test_a_clean_csv_from_other_rows_is_not_reused(spark, warehouse, table, csv_file, tmp_path):
+    def run(*ids: str) -> list[tuple]:
+        raw = read_by_name(spark, csv_file(*(f"{key},lab,1-3-2024 8:00,5,In" for key in ids)))
+        chained_loads.clean_and_replace(raw, f"{tmp_path}/clean", warehouse)
+        return tuples(table.read(), "id")
+
+    with pytest.raises(Stopped), stop_at_publishing(READINGS):
+        run("a")
+    assert (run("b"), run("c", "d")) == ([("b",)], [("c",), ("d",)])
+
+
+def test_recovery_repairs_what_it_can_and_only_once(spark, table, csv_file):
+    repairable = ['a,,2024-03-05,"20,5", In', "b,,3-14-2024 8:00,99,in", "old,,5-3-2024,1,In", "k,,5-3-2024,1,In"]
+    others = ["k,,1-3-2024 8:00,10,In", "l,,1-3-2024 8:00,30,In", "c,,never,1,In", "d,,2024-03-05,1,Out"]
+    raw = read_by_name(spark, csv_file(*repairable, *others))
+    assert [recover_readings(raw, table) for _ in range(2)] == [2, 0]
+    recovered = tuples(table.read().drop("room_id"))[:2]
+    assert recovered == [("a", date(2024, 3, 5), 21, "In"), ("b", date(2024, 3, 14), 29, "in")]
+
+
+def test_archiving_survives_a_stop_between_its_two_writes(spark, warehouse, table):
+    def add(*rows: tuple) -> None:
+        table.append(spark.createDataFrame([(key, None, day, None, None) for key, day in rows], ddl(READINGS.columns)))
+
+    add(("aged", date(2023, 12, 31)), ("on the cutoff", date(2024, 1, 1)), ("new", date(2024, 3, 1)), ("undated", None))
+    with pytest.raises(Stopped), stop_at_publishing(READINGS):
+        archiving.archive_readings(warehouse)
+    assert [archiving.archive_readings(warehouse) for _ in range(2)] == [2, 0]
+    add(("aged", date(2023, 11, 5)))
+    assert archiving.archive_readings(warehouse) == 1
+    assert tuples(table.read(), "id") == [("new",), ("on the cutoff",), ("undated",)]
+    archived = tuples(warehouse.table(archiving.ARCHIVED_READINGS).read(), "id", "archive_month")
+    assert archived == [("aged", date(2023, 11, 1)), ("aged", date(2023, 12, 1)), ("old", date(2020, 1, 1))]
+
+
 @pytest.mark.parametrize("load", [corrections.upsert_readings, corrections.reload_recent_days])
 def test_correcting_twice_changes_nothing_more(spark, odd_snapshot, load):
     warehouse, exports = sandbox(spark, odd_snapshot, READINGS), read_snapshot(spark, odd_snapshot, "export_rows")
@@ -240,6 +339,7 @@ def test_the_summary_counts_every_load_once(spark, warehouse, table):
     table.append(reading("b", "lab", 5))
     with pytest.raises(Stopped), stop_at_publishing(daily_summary.DAILY_SUMMARY):
         daily_summary.refresh_summary(warehouse)
+    table.compact()
     assert [daily_summary.refresh_summary(warehouse) for _ in range(2)] == [1, 0]
     assert summary() == [("hall", 1, 9, 9), ("lab", 2, 1, 6)]
     table.merge(reading("old", "lab", 7))

@@ -1,6 +1,7 @@
 """Every job with an exact result, against its SQL statement or its record-by-record version."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from quayside.models import duckdb_sql as model_sql
 from quayside.models import identities, room_effects, room_trends, sigma_clipping
 from quayside.plans import (
+    archiving,
     batches,
     chained_loads,
     cleaning,
@@ -17,7 +19,9 @@ from quayside.plans import (
     documents,
     history,
     incremental_load,
+    recovery,
     setup,
+    upload_cleaning,
     uploads,
 )
 from quayside.plans import duckdb_sql as plan_sql
@@ -26,7 +30,18 @@ from quayside.reports import documents as document_reports
 from quayside.reports import duckdb_sql as report_sql
 from quayside.session import settings
 from tests import by_hand, odd_rows
-from tests.support import SPLIT_EVERYTHING, assert_same_rows, collect, physical_plan, run_sql, write_snapshot
+from tests.support import (
+    SPLIT_EVERYTHING,
+    assert_same_rows,
+    collect,
+    physical_plan,
+    run_sql,
+    tuples,
+    write_snapshot,
+    written_plans,
+)
+
+UNWANTED_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 STATED_IN_SQL = {
     setup.create_staging_tables: plan_sql.TABLE_DESCRIPTIONS,
@@ -40,6 +55,8 @@ STATED_IN_SQL = {
     corrections.apply_reading_corrections: plan_sql.CORRECTED_READINGS,
     corrections.replace_recent_days: plan_sql.READINGS_WITH_RELOADED_DAYS,
     daily_summary.refresh_daily_summary: plan_sql.DAILY_SUMMARY,
+    recovery.recover_dropped_readings: plan_sql.READINGS_WITH_RECOVERED,
+    archiving.archive_old_readings: plan_sql.LIVE_AND_ARCHIVED_READINGS,
     delivery.deliver_to_warehouse: plan_sql.DELIVERED_READINGS,
     delivery.sync_warehouse_changes: plan_sql.READINGS_WITH_RELOADED_DAYS,
     batches.upsert_pet_batches: plan_sql.UPSERTED_PETS,
@@ -62,6 +79,7 @@ STATED_IN_SQL = {
     rooms.room_trailing_mean: report_sql.TRAILING_MEANS,
     rooms.room_hot_spells: report_sql.HOT_SPELLS,
     rooms.temperature_rollup: report_sql.MONTHLY_ROLLUP,
+    rooms.resample_rooms_hourly: report_sql.HOURLY_GRID,
     rooms.sensor_outages: report_sql.OUTAGES,
     rooms.indoor_outdoor_gap: report_sql.INDOOR_OUTDOOR_PAIRS,
     exports.export_constraint_violations: report_sql.CONSTRAINT_VIOLATIONS,
@@ -83,6 +101,7 @@ DONE_BY_HAND = {
     uploads.scan_csv_by_name: by_hand.uploads_by_name,
     uploads.scan_csv_strict: by_hand.uploads_by_position,
     uploads.load_uploaded_files: by_hand.readings_after_uploads,
+    upload_cleaning.clean_uploaded_files: by_hand.clean_uploads,
     documents.extract_pets: by_hand.pets,
     documents.extract_foods: by_hand.foods,
     documents.ingest_pets: by_hand.pets_table,
@@ -102,32 +121,38 @@ DONE_BY_HAND = {
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def runs(request, spark, data_dir):
-    """A snapshot and the outcome of each selected job on it.
+def runs(request, spark):
+    """A snapshot, the outcome of each selected job on it, and the plans of all that they wrote on the way.
 
     The odd rows are run with every operator on its path for large and skewed data. Such small jobs mostly wait
     for Spark's scheduler, so several run at once.
     """
     kind = request.param
-    snapshot = str(data_dir / "sf0.001") if kind == "sample" else request.getfixturevalue(f"{kind}_snapshot")
+    folder = request.getfixturevalue("data_dir" if kind == "sample" else f"{kind}_snapshot")
+    snapshot = str(folder / "sf0.001") if kind == "sample" else folder
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
 
     def run(job):
         result = job(spark, snapshot)
         return collect(result), physical_plan(result)
 
-    with settings(spark, SPLIT_EVERYTHING if kind == "odd" else {}), ThreadPoolExecutor(4) as pool:
-        return snapshot, {case["job"]: pool.submit(run, case["job"]) for case in selected if case["runs"] == kind}
+    jobs = [case["job"] for case in selected if case["runs"] == kind and "job" in case]
+    paths = SPLIT_EVERYTHING if kind == "odd" else {}
+    with settings(spark, paths), written_plans() as plans, ThreadPoolExecutor(4) as pool:
+        return snapshot, {job: pool.submit(run, job) for job in jobs}, plans
 
 
 @pytest.mark.parametrize("job", [*STATED_IN_SQL, *DONE_BY_HAND], ids=lambda job: job.__name__)
 def test_result(runs, job):
-    snapshot, outcomes = runs
+    snapshot, outcomes, _ = runs
     rows, plan = outcomes[job].result()
     expected = run_sql(snapshot, STATED_IN_SQL[job]) if job in STATED_IN_SQL else DONE_BY_HAND[job](snapshot)
     assert_same_rows(rows, expected)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    assert not UNWANTED_STEP.search(plan)
+
+
+def test_plans_that_write(runs):
+    assert list(filter(UNWANTED_STEP.search, runs[2])) == []
 
 
 @pytest.fixture(scope="module")
@@ -164,3 +189,21 @@ def test_huge_bodies(spark, tmp_path):
         rows = job(spark, snapshot).collect()
         assert len(rows) == records + 1
         assert any(str(value).startswith(long_text) for value in max(rows, key=lambda row: row[1]))
+
+
+def test_json_beyond_the_limits_of_the_jvm_parser(spark, tmp_path):
+    deep, number, key = "[" * 30_000 + '"x"' + "]" * 30_000, "1" * 5000, "k" * 60_000
+    members = [f'"species": {deep}', f'"species": {number}, "birthYear": {number}', f'"{key}": 1', f'"a": {deep[1:]}']
+    bodies = [f'{{"pets": [{{"name": "Rex", {member}, "favFoods": ["é"]}}]}}' for member in members]
+    snapshot = write_snapshot(tmp_path, pet_docs=[{"doc_id": n, "body": body} for n, body in enumerate(bodies)])
+    found = tuples(documents.extract_pets(spark, snapshot), "doc_id", "name", "species", "birth_year", "fav_foods")
+    assert found == [(n, "Rex", species, None, ["é"]) for n, species in enumerate([deep, number, None])]
+    kinds = tuples(document_reports.pet_field_census(spark, snapshot).where("field = 'species'"), "json_type")
+    assert kinds == [("array",), ("number",)]
+
+
+def test_paths_keep_their_prefixes(spark, tmp_path):
+    body = '<nutrition xmlns:x="http://a.example/b"><x:food x:id="1"/></nutrition>'
+    snapshot = write_snapshot(tmp_path, nutrition_docs=[{"doc_id": 1, "body": body}])
+    paths = [path for (path,) in tuples(document_reports.nutrition_path_census(spark, snapshot), "path")]
+    assert paths == ["/nutrition", "/nutrition/@xmlns:x", "/nutrition/x:food", "/nutrition/x:food/@x:id"]
