@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that also holds the labels and
 the benchmark. All but the last return the columns that they were given, extra ones included. Nulls count as in
 the stage's operator, and no documents give no rows.
+
+Usage: spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from quayside.llm.near_duplicates import find_near_duplicates
 from quayside.llm.quality import ACCEPTED_FROM, learn_neighbours, quality_score
 from quayside.llm.queries import shard_manifest
 from quayside.scratch import materialize, scratch_folder
+from quayside.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each ``row`` as one struct beside its ``key``, so that none of its columns can clash with a helper."""
     return docs.select(doc_key(docs).alias("key"), F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
