@@ -1,29 +1,31 @@
-"""Reading uncompressed WARC archives in parallel byte ranges, by boundary-chain verification.
+"""Reading WARC archives in parallel byte ranges, by boundary-chain verification.
 
 A task that starts in the middle of a file cannot tell a record from a payload that looks like one, such as an
-archived archive. So it only proposes candidates: each place that parses as a record header, with the offset at
-which that record's successor would start. The true records are those on the chain from offset 0. A task follows
-the links within its own range, and pointer jumping follows them across ranges, in a number of passes that is
-logarithmic in the ranges per file. Only offsets are shuffled; a second pass reads the records on the chain.
+archived archive. So it only proposes candidates: each place that parses as a record header, or in a ``.gz`` file
+as a gzip member, with the offset at which its successor would start. The true records are those on the chain from
+offset 0. A task follows the links within its own range, and pointer jumping follows them across ranges, in a number
+of passes that is logarithmic in the ranges per file. Only offsets are shuffled; a second pass reads the chain.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.scratch import materialize, materialize_observing
+from quayside.scratch import materialize, materialize_observing, save
 from quayside.session import shuffle_partitions
+from quayside.sources.file_access import open_file
 
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\s:]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)++)\r\n")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r$", re.IGNORECASE | re.MULTILINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _EMPTY_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _READ_AHEAD = 65_536
 _RECORDS = pa.schema(
     {
@@ -44,9 +46,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 * 1024
     """One row per record: ``path``, ``offset``, ``headers`` by lower-case name, ``http_head`` and ``payload``.
 
     For a record that holds no HTTP message, ``http_head`` is null and the payload is its whole block. Records may
-    be larger than a range. Empty files hold no records. A cut-off or foreign file raises ``DamagedArchive``
-    before any record is returned. Executors open the files through Arrow, which knows local and shared mounts,
-    HDFS, S3, GCS and Azure.
+    be larger than a range. Files named ``.gz`` are compressed record by record, as the standard has it. Empty
+    files hold no records. A file whose chain is cut off or broken raises ``DamagedArchive`` at once.
     """
     listing = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("path"), "length")
     files, seen = materialize_observing(listing.where(F.col("length") > 0), longest=F.max("length"))
@@ -82,19 +83,14 @@ def _reachable(candidates: DataFrame, passes: int) -> DataFrame:
         onward = state.select("path", F.col("offset").alias("pointer"), F.col("pointer").alias("further"))
         jumped = state.join(marks, place, "left").join(onward, ["path", "pointer"], "left")
         pointer, reached = F.coalesce("further", "pointer"), F.coalesce("marked", "reached")
-        state = materialize(jumped.select(*place, "exit", pointer.alias("pointer"), reached.alias("reached")))
+        state = save(jumped.select(*place, "exit", pointer.alias("pointer"), reached.alias("reached")))
     return state.where("reached").select(*place, "exit")
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each candidate with the ``exit`` at which its chain leaves the range; one whose chain breaks is dropped."""
     for path, start, end in _rows(batches):
-        data, successors, position = _read_range(path, start, end), {}, 0
-        # The search goes on right after each match begins, since a false header may run into a true one.
-        while (header := _HEADER.search(data, position)) and start + header.start() < end:
-            position = header.start() + 1
-            if (block_end := _block_end(header)) and _EMPTY_LINE.startswith(data[block_end : block_end + 4]):
-                successors[start + header.start()] = start + block_end + len(_EMPTY_LINE)
+        successors = dict((_gzip_candidates if path.endswith(".gz") else _plain_candidates)(path, start, end))
         exits = {}
         for offset, successor in reversed(successors.items()):
             if successor >= end or successor in exits:
@@ -103,17 +99,64 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"path": [path] * len(exits), "offset": list(exits), "exit": list(exits.values())})
 
 
+def _plain_candidates(path: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    data, position = _read_range(path, start, end), 0
+    # The search goes on right after each match begins, since a false header may run into a true one.
+    while (header := _HEADER.search(data, position)) and start + header.start() < end:
+        position = header.start() + 1
+        if (block_end := _block_end(header)) and _EMPTY_LINE.startswith(data[block_end : block_end + 4]):
+            yield start + header.start(), start + block_end + len(_EMPTY_LINE)
+
+
+def _gzip_candidates(path: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    with open_file(path) as file:
+        data = file.read_at(end - start + _READ_AHEAD, start)
+
+        def read(at: int) -> bytes:
+            return data[at : at + _READ_AHEAD] or file.read_at(_READ_AHEAD, start + at)
+
+        for magic in _GZIP_MAGIC.finditer(data):
+            if start + magic.start() < end and (member := _inflate(read, magic.start())):
+                yield start + magic.start(), start + member[1]
+
+
+def _inflate(read: Callable[[int], bytes], at: int) -> tuple[bytes, int] | None:
+    """The content and the end of the gzip member at a position; None if there is no whole one."""
+    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+    while not inflater.eof and (piece := read(at)):
+        try:
+            content.append(inflater.decompress(piece))
+        except zlib.error:
+            return None
+        at += len(piece)
+    return (b"".join(content), at - len(inflater.unused_data)) if inflater.eof else None
+
+
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, entrance, end in _rows(batches):
-        with _open(path) as file:
+        with open_file(path) as file:
             data = file.read_at(end - entrance, entrance)
-        records, position = [], 0
-        while position < len(data):
-            header = _HEADER.match(data, position)
-            block_end = _block_end(header)
-            records.append((path, entrance + position, *_parse(header[1], data[header.end() : block_end])))
-            position = block_end + len(_EMPTY_LINE)
-        yield pa.record_batch(list(map(list, zip(*records))), schema=_RECORDS)
+        found = _gzip_records(path, data) if path.endswith(".gz") else _plain_records(path, data)
+        if records := [(path, entrance + position, *record) for position, record in found]:
+            yield pa.record_batch(list(map(list, zip(*records))), schema=_RECORDS)
+
+
+def _plain_records(path: str, data: bytes) -> Iterator[tuple[int, tuple]]:
+    position = 0
+    while position < len(data):
+        header = _HEADER.match(data, position)
+        if not (header and (block_end := _block_end(header)) and data.startswith(_EMPTY_LINE, block_end)):
+            raise DamagedArchive(f"{path} holds something that is no whole record")
+        yield position, _parse(header[1], data[header.end() : block_end])
+        position = block_end + len(_EMPTY_LINE)
+
+
+def _gzip_records(path: str, data: bytes) -> Iterator[tuple[int, tuple]]:
+    position = 0
+    while position < len(data):
+        content, successor = _inflate(lambda at: data[at : at + _READ_AHEAD], position)
+        yield from ((position, record) for _, record in _plain_records(path, content))
+        position = successor
 
 
 def _parse(header_lines: bytes, block: bytes) -> tuple[list[tuple[str, str]], str | None, bytes]:
@@ -135,18 +178,13 @@ def _block_end(header: re.Match) -> int | None:
 
 def _read_range(path: str, start: int, end: int) -> bytes:
     """The range and what follows up to an empty line, so that every header that begins in it is whole."""
-    with _open(path) as file:
+    with open_file(path) as file:
         data, more = file.read_at(end - start, start), _READ_AHEAD
         while data.find(_EMPTY_LINE, end - start) < 0 and start + len(data) < file.size():
             data, more = data + file.read_at(more, start + len(data)), 2 * more
         return data
 
 
-def _open(path: str) -> pa.NativeFile:
-    system, name = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
-    return system.open_input_file(name)
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*batch.to_pydict().values())
