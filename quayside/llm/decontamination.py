@@ -115,12 +115,14 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
     width = F.least(F.size("template"), F.lit(window))
     # An item shorter than a window is one window of its own length, so documents are cut at those lengths too.
     widths = items.agg(F.collect_set(width)).first()[0] or [window]
-    index = (
-        items.select("item", "template", F.posexplode(window_hashes(F.col("template"), window)).alias("start", "hash"))
-        .where(~F.forall(F.slice("template", F.col("start") + 1, window), _is_slot))
-        .groupBy("hash")
-        .agg(F.collect_list(F.struct("item", "start")).alias("places"))
-    )
+
+    def unless_all_slots(value: Column, start: Column) -> Column:
+        only_slots = F.forall(F.sequence(start, start + width - 1), lambda at: _is_slot(F.col("template")[at]))
+        return F.when(~only_slots, value)
+
+    anchored = F.transform(window_hashes(F.col("template"), window), unless_all_slots)
+    places = items.select("item", F.posexplode(anchored).alias("start", "hash")).dropna()
+    index = places.groupBy("hash").agg(F.collect_list(F.struct("item", "start")).alias("places"))
     hashes = let(template(F.col("text")), lambda tokens: F.array(*(window_hashes(tokens, each) for each in widths)))
     windows = texts.select("doc", F.explode(hashes).alias("all")).select("doc", F.posexplode("all").alias("at", "hash"))
     aligned = (
