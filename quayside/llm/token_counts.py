@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +32,8 @@ from quayside.scratch import materialize_observing
 
 _WIDENING = 4
 _CHUNKS_PER_BATCH = 64
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 40
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 _SPACE_MARK = "▁"
 
@@ -59,7 +60,7 @@ def count_tokens(
     path = Path(folder or os.environ["TOKENIZER_DIR"], vocabulary)
     if path.suffix not in _ENCODERS:
         raise ValueError(f"{path} is neither a .json nor a .model file.")
-    shared = docs.sparkSession.sparkContext.broadcast((path.suffix, path.read_bytes()))
+    shared = docs.sparkSession.sparkContext.broadcast({"suffix": path.suffix, "content": path.read_bytes()})
 
     @F.arrow_udf("long")
     def count_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -117,7 +118,7 @@ def _encode_chunks(chunks: DataFrame, shared: Broadcast, overlap_chars: int) ->
     result = pa.struct({"n_tokens": pa.int64(), "head": boundaries, "tail": boundaries})
 
     def summary(encoder: _JsonEncoder | _PieceEncoder, start: int, chunk: str) -> tuple:
-        n_tokens, words = encoder.word_starts(chunk)
+        n_tokens, words = encoder.word_starts(chunk, 2 * overlap_chars)
         stable = [word for word in words if encoder.reach < word[0] < len(chunk) - encoder.reach][:-2]
         head = {start + at: before for at, before in stable if at < 2 * overlap_chars}
         tail = {start + at: before for at, before in stable if at >= len(chunk) - 2 * overlap_chars}
@@ -125,9 +126,8 @@ def _encode_chunks(chunks: DataFrame, shared: Broadcast, overlap_chars: int) ->
 
     @F.arrow_udf("struct<n_tokens: long, head: map<long, long>, tail: map<long, long>>")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = None
+        encoder = _open(shared)
         for starts, texts in batches:
-            encoder = encoder or _open(shared)
             yield pa.array([summary(encoder, at.as_py(), text.as_py()) for at, text in zip(starts, texts)], result)
 
     encoded = chunks.repartition("doc", "start").withColumn("encoded", encode("start", "chunk"))
@@ -151,8 +151,25 @@ def _splice(encoded: DataFrame) -> DataFrame:
     )
 
 
+class _WordCounts(dict):
+    """Token counts by word, computed when first asked for, and forgotten when there are too many."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        count = self._count(word)
+        return self.setdefault(word, count) if len(word) <= _LONGEST_REMEMBERED else count
+
+
 class _JsonEncoder:
-    """A ``tokenizers`` file, whose words are its pre-tokens."""
+    """A ``tokenizers`` file, whose words are its pre-tokens.
+
+    In plain byte-level BPE no pre-token reaches from a word into the space after it, so counts add up across such
+    spaces. There each distinct word is encoded only once, wherever no offsets are needed.
+    """
 
     def __init__(self, content: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(content)
@@ -168,17 +185,27 @@ class _JsonEncoder:
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in special)
         )
-        self._count_spaced = lru_cache(_REMEMBERED_WORDS)(lambda word: self._count_whole(f" {word}"))
+        self._after_space = _WordCounts(lambda word: self._count_whole(f" {word}"))
 
     def count(self, text: str) -> int:
-        """The number of tokens. Where no pre-token can reach from a word into a space, each word is encoded once."""
         if not self._ends_words_at_spaces:
             return self._count_whole(text)
         first, *others = _SPACE_AFTER_WORD.split(text)
-        return self._count_whole(first) + sum(map(self._count_spaced, others))
-
-    def word_starts(self, text: str) -> tuple[int, list[tuple[int, int]]]:
-        """The number of tokens, and for each later word its offset in code points and the tokens before it."""
+        return self._count_whole(first) + sum(map(self._after_space.__getitem__, others))
+
+    def word_starts(self, text: str, edge: int) -> tuple[int, list[tuple[int, int]]]:
+        """The number of tokens, and the offset of and tokens before each word within ``edge`` of either end."""
+        starts = (edge, max(len(text) - 2 * edge, edge))
+        cuts = [_SPACE_AFTER_WORD.search(text, start, len(text) - edge) for start in starts]
+        if not (self._ends_words_at_spaces and all(cuts)):
+            return self._all_word_starts(text)
+        head_end, tail_start = (cut.start() for cut in cuts)
+        in_head, head = self._all_word_starts(text[:head_end])
+        in_tail, tail = self._all_word_starts(text[tail_start:])
+        before_tail = in_head + self.count(text[head_end:tail_start])
+        return before_tail + in_tail, head + [(tail_start + at, before_tail + before) for at, before in tail]
+
+    def _all_word_starts(self, text: str) -> tuple[int, list[tuple[int, int]]]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
         return len(words), [(offsets[at][0], at) for at in range(1, len(words)) if words[at] != words[at - 1]]
@@ -199,8 +226,8 @@ class _PieceEncoder:
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
 
-    def word_starts(self, text: str) -> tuple[int, list[tuple[int, int]]]:
-        """The number of tokens, and for each later word its offset in code points and the tokens before it."""
+    def word_starts(self, text: str, edge: int) -> tuple[int, list[tuple[int, int]]]:
+        """The number of tokens, and the offset of and tokens before each word within ``edge`` of either end."""
         encoding = self._model.encode(text, out_type="offset_mapping")
         pieces, offsets = encoding["pieces"], encoding["offsets"]
         starts = [
@@ -208,12 +235,15 @@ class _PieceEncoder:
             for at in range(1, len(pieces))
             if self._has_words and pieces[at].startswith(_SPACE_MARK) and not pieces[at - 1].endswith(_SPACE_MARK)
         ]
-        return len(pieces), starts
+        return len(pieces), [start for start in starts if not edge <= start[0] < len(text) - edge]
 
 
 _ENCODERS = {".json": _JsonEncoder, ".model": _PieceEncoder}
 
 
 def _open(shared: Broadcast) -> _JsonEncoder | _PieceEncoder:
-    suffix, content = shared.value
-    return _ENCODERS[suffix](content)
+    """The encoder is kept in the worker's copy of the broadcast, and so serves all tasks of that worker."""
+    held = shared.value
+    if "encoder" not in held:
+        held["encoder"] = _ENCODERS[held["suffix"]](held["content"])
+    return held["encoder"]
