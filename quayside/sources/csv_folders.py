@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.constraints import LoadRejected
 from quayside.schemas import READING_HEADER, ddl
-from quayside.sources.csv_ranges import codec, read_records, survey
+from quayside.sources.csv_ranges import codec, count_quotes, read_records
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ def read_by_position(
     row that stands for a file with broken quoting. Headers are skipped unread. With a ``folder_key``, the number
     in a file's ``key=N`` folder becomes a column. A missing path is an error.
     """
-    found = _survey_input(spark, path)
+    found = _inspect_input(spark, path)
     for fault in found.faults:
         log.warning("%s", fault)
     records = _read(spark, found.ranges, dict(zip(dialect.header, itertools.count())), folder_key)
@@ -109,7 +109,7 @@ def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Colum
 def _read_named(
     spark: SparkSession, path: str, dialect: CsvDialect, *, with_others: bool
 ) -> tuple[DataFrame, dict[str, str]]:
-    found = _survey_input(spark, path)
+    found = _inspect_input(spark, path)
     if found.faults:
         raise LoadRejected(f"{len(found.faults)} CSV file(s) cannot be read. {found.faults[0]}")
     if len(found.headers) > 1:
@@ -149,7 +149,7 @@ def _cut_into_ranges(spark: SparkSession, path: str) -> list[_Range]:
     return ranges
 
 
-def _survey_input(spark: SparkSession, path: str) -> _Input:
+def _inspect_input(spark: SparkSession, path: str) -> _Input:
     """Like Spark's own planning of a scan, this holds one short row per range outside the cluster."""
     result = pa.schema(
         {
@@ -161,17 +161,17 @@ def _survey_input(spark: SparkSession, path: str) -> _Input:
         }
     )
 
-    def survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [survey(row["uri"], row["start"], row["end"])._asdict() for row in batch.to_pylist()]
+            rows = [count_quotes(row["uri"], row["start"], row["end"])._asdict() for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, result)
 
     ranges = _cut_into_ranges(spark, path)
-    surveys = _as_tasks(spark, ranges).mapInArrow(
-        survey_ranges, "end long, quotes long, misplaced array<long>, header array<string>, header_at long"
+    counts = _as_tasks(spark, ranges).mapInArrow(
+        count_in_ranges, "end long, quotes long, misplaced array<long>, header array<string>, header_at long"
     )
     found, base = _Input([], {}, []), 0
-    for uri, group in itertools.groupby(zip(ranges, surveys.collect(), strict=True), lambda pair: pair[0].uri):
+    for uri, group in itertools.groupby(zip(ranges, counts.collect(), strict=True), lambda pair: pair[0].uri):
         parts, seen = zip(*group)
         inside = [total % 2 == 1 for total in itertools.accumulate((one.quotes for one in seen), initial=0)]
         misplaced = [one.misplaced[odd] for one, odd in zip(seen, inside) if one.misplaced[odd] is not None]

@@ -27,7 +27,7 @@ _CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 _BLOCK_BYTES = 1024 * 1024
 
 
-class Survey(NamedTuple):
+class QuoteCount(NamedTuple):
     """A range's true end, its number of quotes, and for a file's first range its header and where that starts.
 
     ``misplaced`` holds the offset of the first misplaced quote if the range starts outside a quoted value, and
@@ -67,7 +67,7 @@ def codec(uri: str) -> str | None:
     return _CODECS.get(uri.rpartition(".")[2])
 
 
-def survey(uri: str, start: int, end: int) -> Survey:
+def count_quotes(uri: str, start: int, end: int) -> QuoteCount:
     """Count the range's quotes and check their neighbours: a value opens after a separator and closes before one."""
     quotes, misplaced, header = 0, [None, None], (None, None)
     blocks = _blocks(uri, max(start - 1, 0))
@@ -91,7 +91,7 @@ def survey(uri: str, start: int, end: int) -> Survey:
         quotes, at, window = quotes + len(found), at + judged, window[judged:]
         if at >= end or not block:
             break
-    return Survey(at, quotes, misplaced, *header)
+    return QuoteCount(at, quotes, misplaced, *header)
 
 
 def read_records(uri: str, start: int, end: int, inside: bool) -> Iterator[Records]:

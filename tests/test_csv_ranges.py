@@ -19,7 +19,7 @@ TEXTS = st.tuples(st.sampled_from(["", BYTE_ORDER_MARK]), SOUND, NOISE, SOUND, F
 def read_in_ranges(uri: str, length: int, size: int) -> list[list] | None:
     records, inside = [], False
     for start, end in itertools.pairwise([0, *range(size, length, size), length]):
-        seen = csv_ranges.survey(uri, start, end)
+        seen = csv_ranges.count_quotes(uri, start, end)
         if seen.misplaced[inside] is not None:
             return None
         for block in csv_ranges.read_records(uri, start, end, inside):
