@@ -3,13 +3,14 @@
 1. One hash function gives each document's shingle set its sketch, the k smallest values. Equal sets become one node.
 2. Nodes enter inverted lists under their sketch values. Two sketches that pass the estimate share so many values
    that each may leave out its most frequent ones, and so boilerplate makes no lists.
-3. Every list's members are compared with its leader. This settles a group of near copies in linear work.
-4. Where a list still spans several components, the members outside its largest one are compared with all its
+3. A listed node with too many shingles that no other has cannot reach the threshold, and is not compared.
+4. Every list's members are compared with its leader. This settles a group of near copies in linear work.
+5. Where a list still spans several components, the members outside its largest one are compared with all its
    members. This finds every link that the leaders missed.
 
 Comparisons run in tiles of bounded size. A tile filters its pairs by the union-sketch estimate, confirms the
-rest on the full sets, and emits only links that join components; the pairs themselves never become rows. Step 4
-is quadratic only among documents that share most of their text and yet are not linked.
+rest on the full sets, and emits only links that join components; the pairs themselves never become rows. Step 5
+is quadratic only among documents that have next to no text of their own and yet are not linked.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from quayside.llm.corpus import doc_key, text_or_empty
 from quayside.llm.hot_keys import join_spread
 from quayside.operators.components import with_component
 from quayside.operators.lookup import join_lookup
-from quayside.scratch import materialize
+from quayside.scratch import materialize, save
 
 
 def find_near_duplicates(
@@ -58,11 +59,12 @@ def find_near_duplicates(
 
     sketched = materialize(_sketch(docs, rule))
     nodes = materialize(_distinct_sets(sketched))
-    entries = materialize(_list_entries(nodes, rule, block_shingles))
+    entries = save(_list_entries(nodes, rule, block_shingles))
     listed = materialize(nodes.select("node", "first").join(entries.select("node").distinct(), "node"))
     sets = materialize(_full_sets(docs, listed, rule))
 
-    followers = entries.where(F.col("node") != F.col("leader"))
+    linkable = entries.join(_loners(sets, rule), "node", "left_anti")
+    followers = materialize(linkable.where(F.col("node") != F.col("leader")))
     links = materialize(_link(_leader_tiles(followers), sets, rule))
     unsettled = _remaining_tiles(with_component(followers, "node", links), block_shingles)
     links = links.unionByName(materialize(_link(unsettled, sets, rule)))
@@ -139,13 +141,24 @@ def _list_entries(nodes: DataFrame, rule: Similarity, block_shingles: int) -> Da
 def _full_sets(docs: DataFrame, listed: DataFrame, rule: Similarity) -> DataFrame:
     """The listed nodes' sets, computed again from their texts; keeping all sets would take as much as the corpus."""
 
-    @F.arrow_udf("binary")
-    def packed_set(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(text.as_py(), rule.shingle_words).tobytes() for text in texts], pa.binary())
+    @F.arrow_udf("array<long>")
+    def full_set(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), rule.shingle_words) for text in texts], pa.list_(pa.int64()))
 
     texts = docs.select(doc_key(docs).alias("doc"), "text")
     wanted = join_lookup(texts, listed.select("first.doc", "node"), ["doc"])
-    return wanted.select("node", packed_set(F.col("text").cast("binary")).alias("shingles")).dropDuplicates(["node"])
+    return wanted.select("node", full_set(F.col("text").cast("binary")).alias("shingles")).dropDuplicates(["node"])
+
+
+def _loners(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes whose shingles that some other node has too are less than the threshold's share of their set."""
+    owners = sets.select("node", F.explode("shingles").alias("value")).groupBy("value").agg(
+        F.min("node").alias("node"), F.count("*").alias("owners")
+    )
+    own = owners.where(F.col("owners") == 1).groupBy("node").count()
+    sized = own.join(sets.select("node", F.size("shingles").cast("long").alias("size")), "node")
+    shared = F.col("size") - F.col("count")
+    return sized.where(shared * rule.threshold.denominator < F.col("size") * rule.threshold.numerator).select("node")
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
@@ -205,7 +218,7 @@ def _remaining_tiles(followers: DataFrame, block_shingles: int) -> DataFrame:
 def _link(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         nodes, *roles = (tile[name].to_numpy() for name in ("node", "component", "is_left", "is_right"))
-        shingles = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
+        shingles = [values.values.to_numpy() for values in tile["shingles"]]
         ends = np.array(list(spanning_links(shingles, *roles, rule)), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
 
