@@ -3,7 +3,8 @@
 Global clamping cannot see a cold store that reports 20 degrees. Here each probe gets its own normal, in four
 layers: the feed's level for that side and week, the probe's offset from it, the probe's own course by week, and
 its daily rhythm by hour. Each layer is a median of what the earlier ones left, so faults do not bend it. With few
-readings a layer stays close to zero and the coarser ones stand in, so every reading is judged.
+readings a layer stays close to zero and the coarser ones stand in, so every reading is judged, though with a wider
+tolerance, since its normal is less certain.
 """
 
 from __future__ import annotations
@@ -35,17 +36,18 @@ def score_readings(valid: DataFrame) -> DataFrame:
     """Every reading with its ``expected`` value, and its signed distance from it in robust deviations as ``score``."""
     times = {"week": F.trunc(F.col("noted_at").cast("date"), "week"), "hour": F.hour("noted_at")}
     columns = ["line_id", *_PROBE, "noted_at", "temp"]
-    rest = materialize(valid.select(*columns, F.col("temp").alias("error")).withColumns(times))
+    # ``doubt`` is the variance of an error in units of the noise: each layer adds that of its own estimate.
+    rest = materialize(valid.select(columns).withColumns({**times, "error": F.col("temp"), "doubt": F.lit(1.0)}))
     for keys in _LAYERS:
-        explained = with_group_totals(rest, keys, layer=_cautious_median(F.col("error")))
-        rest = materialize(explained.withColumn("error", F.col("error") - F.col("layer")).drop("layer"))
+        fitted = with_group_totals(rest, keys, layer=_cautious_median(F.col("error")), n=F.count("*"))
+        remainder = {"error": F.col("error") - F.col("layer"), "doubt": F.col("doubt") + 1 / F.col("n")}
+        rest = materialize(fitted.withColumns(remainder).drop("layer", "n"))
     probes = rest.groupBy(*_PROBE).agg(F.percentile_approx(F.abs("error"), 0.5).alias("own"), F.count("*").alias("n"))
     compared = with_group_totals(materialize(probes), ["side"], typical=F.percentile_approx("own", 0.5))
     deviation = (F.col("n") * F.col("own") + _SCATTER_PRIOR * F.col("typical")) / (F.col("n") + _SCATTER_PRIOR)
     scatters = compared.select(*_PROBE, F.greatest(_MAD_TO_SIGMA * deviation, F.lit(_MIN_SCATTER)).alias("scatter"))
-    return join_lookup(rest, scatters, _PROBE).select(
-        *columns, (F.col("temp") - F.col("error")).alias("expected"), (F.col("error") / F.col("scatter")).alias("score")
-    )
+    expected, score = F.col("temp") - F.col("error"), F.col("error") / F.col("scatter") / F.sqrt("doubt")
+    return join_lookup(rest, scatters, _PROBE).select(*columns, expected.alias("expected"), score.alias("score"))
 
 
 def suspect_readings(

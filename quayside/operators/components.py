@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import join_lookup
-from quayside.scratch import materialize, save
+from quayside.scratch import materialize, measure, save
 from quayside.session import task_rows
 
 # Executors get this module's code with the task, and so need no copy of the package.
@@ -27,11 +27,12 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     Once the remaining links fit one task, that task finishes them.
     """
     passes = []
-    remaining = save(_distinct_links(links))
-    while remaining.count() > task_rows(rows.sparkSession):
+    remaining, count, _ = measure(_distinct_links(links))
+    while count > task_rows(rows.sparkSession):
         merged_into = materialize(_lowest_neighbours(remaining, seed=len(passes)))
         passes.append(merged_into)
         remaining = save(_distinct_links(_relabel(_relabel(remaining, "a", merged_into), "b", merged_into)))
+        count = remaining.count()
     pairs = remaining.toDF("_node", "_label")
     labels = pairs.coalesce(1).mapInArrow(_union_find, pairs.schema)
     for merged_into in reversed(passes):
