@@ -85,7 +85,8 @@ def learn_neighbours(
     )
     frequencies = np.frombuffer(b"".join(sample["terms"].to_pylist()), np.float16).reshape(-1, _TERMS)
     idf = 1 + np.log((1 + len(sample)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    weighted = _unit(frequencies * idf.astype(np.float32))
+    weighted = np.multiply(frequencies, idf, dtype=np.float32)
+    weighted /= np.sqrt(np.einsum("ij,ij->i", weighted, weighted))[:, None]
     centre = weighted.sum(axis=0) / max(len(sample), 1)
     weighted -= centre
     basis = _leading_singular_vectors(weighted, rank)
