@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.scratch import materialize_observing
 from quayside.session import shuffle_partitions
 
 _LEAST_SHARE = 128
@@ -15,12 +16,12 @@ _LEAST_SHARE = 128
 def join_spread(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join rows to their group, salting each key that has more than a task's share of the rows.
 
-    ``groups`` has one row per key, with the key's row count in ``n_rows``; it is read three times, so
-    materialize it. Fewer keys than there are shuffle partitions can exceed a share, which bounds the broadcast.
-    The salt is a hash of ``spread_by``, so a task that is run again sends each row the same way.
+    ``groups`` has one row per key, with the key's row count in ``n_rows``. Fewer keys than there are shuffle
+    partitions can exceed a share, which bounds the broadcast. The salt is a hash of ``spread_by``, so a task that
+    is run again sends each row the same way.
     """
-    fair_share = F.greatest(F.sum("n_rows") / shuffle_partitions(rows.sparkSession), F.lit(_LEAST_SHARE))
-    ways = F.ceil(F.col("n_rows") / groups.select(fair_share).scalar())
+    groups, seen = materialize_observing(groups, total=F.sum("n_rows"))
+    ways = F.ceil(F.col("n_rows") / max((seen["total"] or 0) / shuffle_partitions(rows.sparkSession), _LEAST_SHARE))
     hot = F.broadcast(groups.select(key, ways.alias("_ways")).where(F.col("_ways") > 1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

@@ -63,8 +63,7 @@ def find_near_duplicates(
     listed = materialize(nodes.select("node", "first").join(entries.select("node").distinct(), "node"))
     sets = materialize(_full_sets(docs, listed, rule))
 
-    linkable = entries.join(_loners(sets, rule), "node", "left_anti")
-    followers = materialize(linkable.where(F.col("node") != F.col("leader")))
+    followers = materialize(_linkable(entries.where(F.col("node") != F.col("leader")), sets, rule))
     links = materialize(_link(_leader_tiles(followers), sets, rule))
     unsettled = _remaining_tiles(with_component(followers, "node", links), block_shingles)
     links = links.unionByName(materialize(_link(unsettled, sets, rule)))
@@ -72,7 +71,7 @@ def find_near_duplicates(
     components = materialize(with_component(listed, "node", links))
     survivors = _with_totals(components, "component", F.min("first").alias("survivor")).select("node", "survivor")
     outcome = nodes.join(survivors, "node", "left").withColumn("survivor", F.coalesce("survivor", "first")["doc"])
-    judged = join_spread(sketched, materialize(outcome.select("digest", "n_rows", "survivor")), "digest", "doc")
+    judged = join_spread(sketched, outcome.select("digest", "n_rows", "survivor"), "digest", "doc")
     survivor = F.when(F.col("n_shingles") > 0, F.col("survivor")).otherwise(F.col("doc"))
     return judged.select(
         "doc.*", "n_shingles", survivor["doc_id"].alias("component_id"), (survivor == F.col("doc")).alias("kept")
@@ -109,7 +108,7 @@ def _list_entries(nodes: DataFrame, rule: Similarity, block_shingles: int) -> Da
     nodes tend to share.
     """
     postings = nodes.select("node", F.explode("sketch").alias("value"))
-    shared = materialize(postings.groupBy("value").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+    shared = postings.groupBy("value").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
     by_rarity = (
         join_spread(postings, shared, "value", "node")
         .groupBy("node")
@@ -125,6 +124,7 @@ def _list_entries(nodes: DataFrame, rule: Similarity, block_shingles: int) -> Da
     members = by_rarity.where(F.size("values") >= needed).select(
         "node",
         "typical",
+        "n_shingles",
         F.element_at("values", -1).alias("theme"),
         (F.col("n_shingles") + rule.sketch_size).alias("weight"),
         F.explode(F.slice("values", 1, F.size("values") - needed + 1)).alias("value"),
@@ -150,15 +150,14 @@ def _full_sets(docs: DataFrame, listed: DataFrame, rule: Similarity) -> DataFram
     return wanted.select("node", full_set(F.col("text").cast("binary")).alias("shingles")).dropDuplicates(["node"])
 
 
-def _loners(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes whose shingles that some other node has too are less than the threshold's share of their set."""
-    owners = sets.select("node", F.explode("shingles").alias("value")).groupBy("value").agg(
-        F.min("node").alias("node"), F.count("*").alias("owners")
-    )
-    own = owners.where(F.col("owners") == 1).groupBy("node").count()
-    sized = own.join(sets.select("node", F.size("shingles").cast("long").alias("size")), "node")
-    shared = F.col("size") - F.col("count")
-    return sized.where(shared * rule.threshold.denominator < F.col("size") * rule.threshold.numerator).select("node")
+def _linkable(entries: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The entries of the nodes that have at least the threshold's share of their shingles in common with others."""
+    shingles = sets.select("node", F.explode("shingles").alias("value"))
+    owners = shingles.groupBy("value").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+    own = owners.where(F.col("owners") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    enough = shared * rule.threshold.denominator >= F.col("n_shingles") * rule.threshold.numerator
+    return entries.join(own, "node", "left").where(enough).drop("own", "n_shingles")
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
@@ -183,7 +182,7 @@ def _remaining_tiles(followers: DataFrame, block_shingles: int) -> DataFrame:
         F.sum("count").alias("n_rows"), F.max_by("component", "count").alias("main"), F.count("*").alias("components")
     )
     members = (
-        join_spread(followers, materialize(mixed.where(F.col("components") > 1)), "value", "node")
+        join_spread(followers, mixed.where(F.col("components") > 1), "value", "node")
         .groupBy("node", "component", "theme", "weight")
         .agg(
             F.collect_list("value").alias("lists"),
@@ -226,7 +225,7 @@ def _link(seats: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    return join_spread(rows, materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals)), key, "node")
+    return join_spread(rows, rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals), key, "node")
 
 
 def _part() -> Column:

@@ -44,7 +44,7 @@ def assign_shards(
     groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
     histogram = list(zip(*groups.groupBy("size").count().toArrow().to_pydict().values()))
     runs = pack(histogram, capacity or tight_capacity(histogram, shards))
-    placed = materialize(join_spread(members.drop("size"), materialize(_place(groups, runs)), "group", "row.doc_id"))
+    placed = materialize(join_spread(members.drop("size"), _place(groups, runs), "group", "row.doc_id"))
     slotted = with_offset(placed, "slot", ["shard"], F.struct("group", "row.doc_id"), F.lit(1))
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     return slotted.select(*kept, "shard", "slot")

@@ -21,7 +21,7 @@ def largest_task(rows) -> int:
 
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     rows = skewed(spark)
-    groups = materialize(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
     with settings(spark, SHUFFLED_AS_PLANNED):
         joined = materialize(join_spread(rows, groups, "key", "id"))
     assert tuples(joined) == tuples(rows.join(groups, "key"))
