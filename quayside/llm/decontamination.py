@@ -41,7 +41,10 @@ OTHER_UNITS = """
 """.split()
 
 _UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,:/][0-9]+){0,6}|[\p{Sc}%°]"
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+# A number is one token however it is written: 1,200.5, twenty-five, 3 million.
+_NUMBER = rf"(?:[0-9]+(?:[.,:/][0-9]+){{0,6}}|{_NUMBER_WORD})(?:[\s-]++{_NUMBER_WORD}){{0,16}}"
+_TOKEN = _NUMBER + r"|[\p{L}\p{M}]+|[\p{Sc}%°]"
 # Of an alignment's tokens: the share that must be the item's own, and the share from which it is a plain copy.
 _LEAST_UNCHANGED = 1 / 3
 _COPY_UNCHANGED = 0.9
@@ -54,7 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     ``matched_tokens`` of the longest leak, and whether any leak is ``reparameterised``. A leak is an alignment of
     at least ``min_tokens`` tokens, or of a whole shorter item, in which a third of the tokens are unchanged and
     the slots are consistent. One in which nine tenths are unchanged is a leak whatever its slots say. Punctuation
-    and spacing play no part, and a copy in all small or all capital letters is found too.
+    and spacing play no part outside numbers, and a copy in all small or all capital letters is found too.
 
     Null and empty texts are clean, and as items they match nothing; nor does a stretch of nothing but slots. Null
     ids pass through, and repeated rows get the same result; a repeated item counts once. An empty benchmark
@@ -82,7 +85,7 @@ def template(text: Column) -> Column:
 
     def canonical(token: Column, word: Column) -> Column:
         return (
-            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS), NUMBER)
+            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS) | word.rlike(r"[\s-]"), NUMBER)
             .when(word.isin(_UNITS), UNIT)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
             .otherwise(word)

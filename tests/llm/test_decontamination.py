@@ -21,6 +21,8 @@ CASES = {
     "capitals": (ITEM.upper(), [0], False),
     "small letters": (ITEM.lower(), [0], False),
     "new values": (QUESTION.format("Émile", "1,200.5", "lbs", "Li", "six", "lbs", "Émile", "1,200.5", "Li"), [0], True),
+    "spelled": (QUESTION.format("Ann", "Sixty-two", "g", "Li", "2 million", "g", "Ann", "sixty-two", "Li"), [0], True),
+    "spelled apart": (QUESTION.format("Ann", "sixty-two", "g", "Li", 2, "g", "Ann", "sixty-six", "Li"), [], False),
     "names swapped": (QUESTION.format("Bob", 12, "kg", "Alice", 5, "kg", "Bob", 12, "Alice"), [0], True),
     "one slip": (QUESTION.format("Alice", 12, "kg", "Bob", 5, "kg", "Alice", 13, "Bob"), [0], True),
     "a name splits": (QUESTION.format("Ann", 7, "g", "Li", 2, "g", "Eve", 7, "Li"), [], False),
@@ -41,6 +43,12 @@ def test_templates(spark):
     assert found == "<name> ran <number> <unit> for <unit> <number> in <number> <unit> as nasa said"
 
 
+def test_a_number_of_several_words_is_one_slot(spark):
+    text = "two hundred\nsixty-six tenants, 3 million onerous rules, one, two tenses"
+    found = numbered(spark, [text]).select(F.array_join(template(F.col("text")), " ")).first()[0]
+    assert found == "<number> tenants <number> onerous rules <number> <number> tenses"
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
