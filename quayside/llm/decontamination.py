@@ -41,9 +41,11 @@ OTHER_UNITS = """
 """.split()
 
 _UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
-_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+# A look at the first three letters spares most words a comparison with each number word.
+_NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?![\p{{L}}\p{{M}}])"
 # A number is one token however it is written: 1,200.5, twenty-five, 3 million.
-_NUMBER = rf"(?:[0-9]+(?:[.,:/][0-9]+){{0,6}}|{_NUMBER_WORD})(?:[\s-]++{_NUMBER_WORD}){{0,16}}"
+_NUMBER = rf"(?:[0-9]+(?:[.,:/][0-9]+){{0,6}}|{_NUMBER_WORD})(?:\r?[ \n-]\s*+{_NUMBER_WORD}){{0,16}}"
 _TOKEN = _NUMBER + r"|[\p{L}\p{M}]+|[\p{Sc}%°]"
 # Of an alignment's tokens: the share that must be the item's own, and the share from which it is a plain copy.
 _LEAST_UNCHANGED = 1 / 3
@@ -84,8 +86,9 @@ def template(text: Column) -> Column:
     """The text's tokens in lower case, with slots replaced. Any word with a capital and a small letter is a name."""
 
     def canonical(token: Column, word: Column) -> Column:
+        has_parts = word.contains(" ") | word.contains("\n") | word.contains("-")
         return (
-            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS) | word.rlike(r"[\s-]"), NUMBER)
+            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS) | has_parts, NUMBER)
             .when(word.isin(_UNITS), UNIT)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
             .otherwise(word)
