@@ -21,6 +21,11 @@ from quayside.llm.corpus import doc_key
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
+# Thai, kana and Han characters, which are written without spaces.
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]")
+_UNSPACED_PER_WORD = 2
+_WORD = re.compile(r"(\S+)\s*")
+_MEAN_CLAUSE_WORDS = 3
 _HASH_BYTES = 16
 _TEXTS_PER_BATCH = 256
 
@@ -30,12 +35,17 @@ class SpanRule(NamedTuple):
 
     A span has ``sentences`` sentences. It grows until it has ``min_words`` words, because a few very short
     sentences recur by chance, and it ends early at ``enough_words``, so that a passage of two long sentences is
-    found too. One such span starts, and one ends, at every sentence.
+    found too. One such span starts, and one ends, at every sentence. In scripts without spaces, two characters
+    count as a word.
+
+    More than ``run_on_words`` words without a stop, as in a transcript, are taken as many short sentences. A hash of
+    each word decides whether one ends after it, so a passage is divided alike wherever in such a text it starts.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    run_on_words: int = 50
 
     def spans(self, word_counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence and the end of each span, in the order of the text."""
@@ -106,22 +116,42 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.slice(start, _TEXTS_PER_BATCH)
 
 
-def _sentences(text: str) -> tuple[list[int], list[str]]:
+def _sentences(text: str, rule: SpanRule) -> tuple[list[int], list[str]]:
     """The offsets at which sentences start and the last one ends, and each sentence in normal form."""
     first = len(text) - len(text.lstrip())
     edges = [first, *(end.end() for end in _SENTENCE_END.finditer(text, first))]
     if edges[-1] < len(text):
         edges.append(len(text))
-    return edges, [" ".join(text[start:end].lower().split()) for start, end in zip(edges, edges[1:])]
+    divided, sentences = [first], []
+    for start, end in zip(edges, edges[1:]):
+        words = text[start:end].lower().split()
+        if len(words) <= rule.run_on_words:
+            sentences.append(" ".join(words))
+            divided.append(end)
+            continue
+        for clause_end in _clause_ends(text, start, end):
+            sentences.append(" ".join(text[divided[-1] : clause_end].lower().split()))
+            divided.append(clause_end)
+    return divided, sentences
+
+
+def _clause_ends(text: str, start: int, end: int) -> Iterator[int]:
+    """The offsets at which a run-on sentence is divided, and its end."""
+    for word in _WORD.finditer(text, start, end):
+        if word.end() == end or xxhash.xxh3_64_intdigest(word[1].lower().encode()) % _MEAN_CLAUSE_WORDS == 0:
+            yield word.end()
 
 
 def _spans(sentences: list[str], rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    return rule.spans([sentence.count(" ") + 1 for sentence in sentences])
+    counts = [sentence.count(" ") + 1 for sentence in sentences]
+    if _UNSPACED.search("".join(sentences)):
+        counts = [count + len(_UNSPACED.findall(one)) // _UNSPACED_PER_WORD for count, one in zip(counts, sentences)]
+    return rule.spans(counts)
 
 
 def _span_hashes(text: str, rule: SpanRule) -> np.ndarray:
     """Two 64-bit words per span; one would collide among the trillion spans of a large corpus."""
-    _, sentences = _sentences(text)
+    _, sentences = _sentences(text, rule)
     digests = b"".join([xxhash.xxh3_128_digest(sentence.encode()) for sentence in sentences])
     starts, ends = ((edge * _HASH_BYTES).tolist() for edge in _spans(sentences, rule))
     hashes = b"".join([xxhash.xxh3_128_digest(digests[start:end]) for start, end in zip(starts, ends)])
@@ -129,7 +159,7 @@ def _span_hashes(text: str, rule: SpanRule) -> np.ndarray:
 
 
 def _cut(text: str | None, firsts: np.ndarray | None, rule: SpanRule) -> tuple:
-    edges, sentences = _sentences(text or "")
+    edges, sentences = _sentences(text or "", rule)
     starts, ends = (np.delete(edge, [] if firsts is None else firsts) for edge in _spans(sentences, rule))
     if not len(starts):
         return text, len(sentences), 0, []

@@ -53,6 +53,29 @@ def test_passages_stay_only_in_their_first_document(spark):
     assert cleaned == texts[:2] + [f"{before}\n{after}" for before, after in own[2:]]
 
 
+def test_passages_inside_text_without_stops(spark):
+    def unpunctuated(seed: str, words: int) -> str:
+        return prose(seed, words).replace(".", "")
+
+    own = [(unpunctuated(f"before{n}", 5 + n), unpunctuated(f"after{n}", 30)) for n in range(100)]
+    texts = [f"{before} {unpunctuated(f'shared{n % 50}', 51)} {after}" for n, (before, after) in enumerate(own)]
+    cleaned = [text for _, text in tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text")]
+    assert cleaned[:50] == texts[:50]
+    for text, original, (before, after) in zip(cleaned[50:], texts[50:], own[50:], strict=True):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(original.split()) - len(text.split()) >= 30
+
+
+def test_passages_in_a_script_without_spaces(spark):
+    def sentences(seed: int) -> str:
+        pick = random.Random(seed)
+        return "".join("".join(chr(pick.randrange(0x4E00, 0x9FA0)) for _ in range(20)) + "。" for _ in range(3))
+
+    texts = [sentences(1) + sentences(0) + sentences(2), sentences(3) + sentences(0) + sentences(4)]
+    cleaned = tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text")
+    assert cleaned == [(0, texts[0]), (1, sentences(3) + sentences(4))]
+
+
 def test_short_sentences_that_recur_by_chance_stay(spark):
     texts = [f"{prose(n, 40)} Yes. No. Maybe so. {prose(1000 + n, 40)}" for n in (1, 2)]
     assert tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text") == list(enumerate(texts))
