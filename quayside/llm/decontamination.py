@@ -46,7 +46,10 @@ _NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))
 _NUMBER_WORD = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?![\p{{L}}\p{{M}}])"
 # A number is one token however it is written: 1,200.5, twenty-five, 3 million.
 _NUMBER = rf"(?:[0-9]+(?:[.,:/][0-9]+){{0,6}}|{_NUMBER_WORD})(?:\r?[ \n-]\s*+{_NUMBER_WORD}){{0,16}}"
-_TOKEN = _NUMBER + r"|[\p{L}\p{M}]+|[\p{Sc}%°]"
+# So is a name: Mary Ann, Jean-Luc, O'Brien.
+_NAME_START = r"\p{Lu}(?:['’]\p{Lu})?\p{M}*\p{Ll}"
+_NAME = rf"{_NAME_START}[\p{{L}}\p{{M}}]*+(?:(?:-|\s++)(?=\p{{Lu}})(?!{_NUMBER_WORD}){_NAME_START}[\p{{L}}\p{{M}}]*+)*+"
+_TOKEN = rf"{_NUMBER}|{_NAME}|[\p{{L}}\p{{M}}]+|[\p{{Sc}}%°]"
 # Of an alignment's tokens: the share that must be the item's own, and the share from which it is a plain copy.
 _LEAST_UNCHANGED = 1 / 3
 _COPY_UNCHANGED = 0.9
@@ -58,8 +61,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     Returns one row per input row: ``doc_id``, ``text_hash``, ``contaminated``, the leaked ``item_ids``, the
     ``matched_tokens`` of the longest leak, and whether any leak is ``reparameterised``. A leak is an alignment of
     at least ``min_tokens`` tokens, or of a whole shorter item, in which a third of the tokens are unchanged and
-    the slots are consistent. One in which nine tenths are unchanged is a leak whatever its slots say. Punctuation
-    and spacing play no part outside numbers, and a copy in all small or all capital letters is found too.
+    the slots are consistent. One in which nine tenths are unchanged is a leak whatever its slots say. A number or
+    a name of several words is one token. Punctuation and spacing play no part outside these, and a copy without
+    punctuation, or in all small or all capital letters, is found too.
 
     Null and empty texts are clean, and as items they match nothing; nor does a stretch of nothing but slots. Null
     ids pass through, and repeated rows get the same result; a repeated item counts once. An empty benchmark
@@ -83,14 +87,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
 
 
 def template(text: Column) -> Column:
-    """The text's tokens in lower case, with slots replaced. Any word with a capital and a small letter is a name."""
+    """The text's tokens in lower case, with slots replaced. Any run of capitalised words is a name."""
 
     def canonical(token: Column, word: Column) -> Column:
         has_parts = word.contains(" ") | word.contains("\n") | word.contains("-")
+        is_spelled_number = word.isin(NUMBER_WORDS) | (has_parts & word.rlike(f"^{_NUMBER_WORD}"))
         return (
-            F.when(word.between("0", ":") | word.isin(NUMBER_WORDS) | has_parts, NUMBER)
+            F.when(word.between("0", ":") | is_spelled_number, NUMBER)
             .when(word.isin(_UNITS), UNIT)
-            .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
+            .when((token != word) & token.rlike(f"^{_NAME_START}"), NAME)
             .otherwise(word)
         )
 
@@ -102,7 +107,7 @@ def _tokens(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.transform(_tokens(text), F.lower)
+    return F.transform(_tokens(text), lambda token: F.regexp_replace(F.lower(token), r"[\s-]+", " "))
 
 
 def _is_slot(token: Column) -> Column:
@@ -110,8 +115,9 @@ def _is_slot(token: Column) -> Column:
 
 
 def _item_templates(benchmark: DataFrame) -> DataFrame:
-    """Each item as written and in lower case, where it has no names; a copy that lost its case has none either."""
-    variants = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    """Each item as written, in lower case, where it has no names, and without punctuation, where names run together."""
+    spellings = F.array("text", F.lower("text"), F.array_join(_tokens(F.col("text")), " "))
+    variants = benchmark.select("item_id", F.explode(spellings).alias("text"))
     parsed = compute_once(variants, template=template(F.col("text")), words=_words(F.col("text")))
     return parsed.where(F.size("words") > 0).drop("text").distinct().withColumn("item", F.monotonically_increasing_id())
 
@@ -141,7 +147,10 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
     slots = F.transform(
         F.filter("covered", lambda at: _is_slot(F.col("template")[at])),
         lambda at: F.struct(
-            (at + F.col("shift")).alias("at"), F.col("template")[at].alias("kind"), F.col("words")[at].alias("old")
+            (at + F.col("shift")).alias("at"),
+            F.col("template")[at].alias("kind"),
+            F.col("words")[at].alias("old"),
+            at.isin(F.array_min("starts"), F.array_max("starts") + width - 1).alias("outermost"),
         ),
     )
     return (
@@ -164,7 +173,8 @@ def _confirm(alignments: Column, words: Column) -> Column:
                 (_determines(slots, "old", "new") & _determines(names, "new", "old")).alias("consistent"),
             )
 
-        return let(F.transform(found["slots"], lambda slot: slot.withField("new", F.get(words, slot["at"]))), summary)
+        filled = F.transform(found["slots"], lambda slot: slot.withField("new", F.get(words, slot["at"])))
+        return let(let(filled, _trim_outer_names), summary)
 
     def is_leak(compared: Column) -> Column:
         unchanged = 1 - compared["changed"] / compared["matched"]
@@ -173,6 +183,24 @@ def _confirm(alignments: Column, words: Column) -> Column:
     return F.filter(F.transform(alignments, compare), is_leak)
 
 
+def _trim_outer_names(slots: Column) -> Column:
+    """Undo the running of a name at either end of an alignment into the document's own words, such as a heading.
+
+    The name is cut down to the value that it has further in, or to the item's own, if it holds one of them.
+    """
+
+    def padded(name: Column) -> Column:
+        return F.concat(F.lit(" "), name, F.lit(" "))
+
+    def trim(slot: Column) -> Column:
+        further_in = F.filter(slots, lambda other: ~other["outermost"] & (other["old"] == slot["old"]))["new"]
+        held = F.filter(F.array_append(further_in, slot["old"]), lambda one: padded(slot["new"]).contains(padded(one)))
+        shorter = F.when(slot["outermost"] & (slot["kind"] == NAME), F.get(held, 0))
+        return slot.withField("new", F.coalesce(shorter, slot["new"]))
+
+    return F.transform(slots, trim)
+
+
 def _determines(slots: Column, given: str, other: str) -> Column:
     """Whether slots that agree in one field always agree in the other."""
 

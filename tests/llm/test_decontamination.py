@@ -24,6 +24,10 @@ CASES = {
     "spelled": (QUESTION.format("Ann", "Sixty-two", "g", "Li", "2 million", "g", "Ann", "sixty-two", "Li"), [0], True),
     "spelled apart": (QUESTION.format("Ann", "sixty-two", "g", "Li", 2, "g", "Ann", "sixty-six", "Li"), [], False),
     "names swapped": (QUESTION.format("Bob", 12, "kg", "Alice", 5, "kg", "Bob", 12, "Alice"), [0], True),
+    "long names": (QUESTION.format("Mary Ann", 7, "g", "Jo O'Dea", 2, "g", "Mary\nAnn", 7, "Jo O'Dea"), [0], True),
+    "long names split": (QUESTION.format("Mary Ann", 7, "g", "Li", 2, "g", "Mary Lou", 7, "Li"), [], False),
+    "under a heading": (f"Exercise\n{QUESTION.format('Ann', 7, 'g', 'Li', 2, 'g', 'Ann', 7, 'Li')}", [0], True),
+    "copy under a heading": (f"Exercise\n{ITEM}", [0], False),
     "one slip": (QUESTION.format("Alice", 12, "kg", "Bob", 5, "kg", "Alice", 13, "Bob"), [0], True),
     "a name splits": (QUESTION.format("Ann", 7, "g", "Li", 2, "g", "Eve", 7, "Li"), [], False),
     "a number splits": (QUESTION.format("Ann", 7, "g", "Li", 2, "g", "Ann", 9, "Li"), [], False),
@@ -49,6 +53,18 @@ def test_a_number_of_several_words_is_one_slot(spark):
     assert found == "<number> tenants <number> onerous rules <number> <number> tenses"
 
 
+def test_a_name_of_several_words_is_one_slot(spark):
+    text = f"Mary Ann met Jean-Luc O'Brien, Bob Twenty-two times, {'Very ' * 50_000}often"
+    found = numbered(spark, [text]).select(F.array_join(template(F.col("text")), " ")).first()[0]
+    assert found == "<name> met <name> <name> <number> times <name> often"
+
+
+def test_a_copy_whose_names_run_together_without_punctuation(spark):
+    item = "A parcel goes to Bob. Alice sends it on to Rome, Italy. Who gets it last?"
+    judged = find_leaks(numbered(spark, [re.sub("[.,?]", "", item)]), numbered(spark, [item], "benchmark"))
+    assert tuples(judged, "contaminated", "reparameterised") == [(True, False)]
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
