@@ -62,8 +62,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     ``matched_tokens`` of the longest leak, and whether any leak is ``reparameterised``. A leak is an alignment of
     at least ``min_tokens`` tokens, or of a whole shorter item, in which a third of the tokens are unchanged and
     the slots are consistent. One in which nine tenths are unchanged is a leak whatever its slots say. A number or
-    a name of several words is one token. Punctuation and spacing play no part outside these, and a copy without
-    punctuation, or in all small or all capital letters, is found too.
+    a name of several words is one slot, and a name counts for as many tokens as it has words in the item.
+    A part of an item is found only if its template fills a ``window``. Punctuation and spacing play no part outside
+    slots, and a copy without punctuation, or in all small or all capital letters, is found too.
 
     Null and empty texts are clean, and as items they match nothing; nor does a stretch of nothing but slots. Null
     ids pass through, and repeated rows get the same result; a repeated item counts once. An empty benchmark
@@ -144,22 +145,31 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
         .agg(F.collect_set("start").alias("starts"))
     )
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + width - 1))))
-    slots = F.transform(
-        F.filter("covered", lambda at: _is_slot(F.col("template")[at])),
-        lambda at: F.struct(
+
+    def slot_at(at: Column) -> Column:
+        kind, old = F.col("template")[at], F.col("words")[at]
+        return F.struct(
             (at + F.col("shift")).alias("at"),
-            F.col("template")[at].alias("kind"),
-            F.col("words")[at].alias("old"),
+            kind.alias("kind"),
+            old.alias("old"),
+            F.when(kind == NAME, F.size(F.split(old, " "))).otherwise(1).alias("weight"),
             at.isin(F.array_min("starts"), F.array_max("starts") + width - 1).alias("outermost"),
-        ),
-    )
+        )
+
+    slots = F.transform(F.filter("covered", lambda at: _is_slot(F.col("template")[at])), slot_at)
     return (
         compute_once(join_lookup(materialize(aligned), items, ["item"]), covered=covered)
-        .where(F.size("covered") >= F.least(F.size("template"), F.lit(min_tokens)))
-        .select("doc", F.struct("item_id", F.size("covered").alias("matched"), slots.alias("slots")).alias("found"))
+        .transform(compute_once, slots=slots)
+        .withColumn("matched", F.size("covered") - F.size("slots") + _weight(F.col("slots")))
+        .where((F.col("matched") >= min_tokens) | (F.size("covered") == F.size("template")))
+        .select("doc", F.struct("item_id", "matched", "slots").alias("found"))
     )
 
 
+def _weight(slots: Column) -> Column:
+    return F.aggregate(slots["weight"], F.lit(0), lambda total, weight: total + weight)
+
+
 def _confirm(alignments: Column, words: Column) -> Column:
     """The alignments that are leaks, given the document's words."""
 
@@ -169,7 +179,7 @@ def _confirm(alignments: Column, words: Column) -> Column:
             return F.struct(
                 found["item_id"].alias("item_id"),
                 found["matched"].alias("matched"),
-                F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"])).alias("changed"),
+                _weight(F.filter(slots, lambda slot: slot["old"] != slot["new"])).alias("changed"),
                 (_determines(slots, "old", "new") & _determines(names, "new", "old")).alias("consistent"),
             )
 

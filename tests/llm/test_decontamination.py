@@ -65,6 +65,15 @@ def test_a_copy_whose_names_run_together_without_punctuation(spark):
     assert tuples(judged, "contaminated", "reparameterised") == [(True, False)]
 
 
+def test_a_long_name_counts_by_its_words(spark):
+    run = "the River Trading Company of New South Harbour sold to Mary Ann Lee"
+    items = ["Who Wrote The Long Winter in 1940", f"it is said that {run} all of its ships and most of its land"]
+    # The run alone is seven template tokens, one short of a window.
+    matched = {"we saw Paris in 1999": 0, items[0]: 7, f"that {run}": 14, run: 0}
+    judged = find_leaks(numbered(spark, matched), numbered(spark, items, "benchmark"))
+    assert tuples(judged, "doc_id", "matched_tokens") == list(enumerate(matched.values()))
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
