@@ -24,8 +24,7 @@ _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'
 # Thai, kana and Han characters, which are written without spaces.
 _UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]")
 _UNSPACED_PER_WORD = 2
-_WORD = re.compile(r"(\S+)\s*")
-_MEAN_CLAUSE_WORDS = 3
+_WORD = re.compile(r"\S+\s*")
 _HASH_BYTES = 16
 _TEXTS_PER_BATCH = 256
 
@@ -38,8 +37,9 @@ class SpanRule(NamedTuple):
     found too. One such span starts, and one ends, at every sentence. In scripts without spaces, two characters
     count as a word.
 
-    More than ``run_on_words`` words without a stop, as in a transcript, are taken as many short sentences. A hash of
-    each word decides whether one ends after it, so a passage is divided alike wherever in such a text it starts.
+    More than ``run_on_words`` words without a stop, as in a transcript, are taken as many short sentences. One ends
+    after each word whose hash is no higher than those of its two neighbours. So a passage is divided alike wherever
+    in such a text it starts, and however few different words it has.
     """
 
     sentences: int = 3
@@ -135,11 +135,12 @@ def _sentences(text: str, rule: SpanRule) -> tuple[list[int], list[str]]:
     return divided, sentences
 
 
-def _clause_ends(text: str, start: int, end: int) -> Iterator[int]:
+def _clause_ends(text: str, start: int, end: int) -> list[int]:
     """The offsets at which a run-on sentence is divided, and its end."""
-    for word in _WORD.finditer(text, start, end):
-        if word.end() == end or xxhash.xxh3_64_intdigest(word[1].lower().encode()) % _MEAN_CLAUSE_WORDS == 0:
-            yield word.end()
+    words = _WORD.findall(text, start, end)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word.rstrip().lower().encode()) for word in words], np.uint64)
+    ends = start + np.cumsum(list(map(len, words)))
+    return [*ends[1:-1][hashes[1:-1] <= np.minimum(hashes[:-2], hashes[2:])].tolist(), end]
 
 
 def _spans(sentences: list[str], rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:

@@ -66,6 +66,16 @@ def test_passages_inside_text_without_stops(spark):
         assert len(original.split()) - len(text.split()) >= 30
 
 
+def test_passages_of_one_or_two_words_over_and_over(spark):
+    chants = [f"{prose(f'chant{n}', 1 + n % 2)} " * 60 for n in range(20)]
+    own = [(prose(f"before{n}", 7), prose(f"after{n}", 7)) for n in range(40)]
+    texts = [f"{before} {chant}{after}" for chant, (before, after) in zip(2 * chants, own)]
+    cleaned = [text for _, text in tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text")]
+    for text, (before, after) in zip(cleaned[20:], own[20:], strict=True):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(text.split()) <= 20
+
+
 def test_passages_in_a_script_without_spaces(spark):
     def sentences(seed: int) -> str:
         pick = random.Random(seed)
