@@ -39,6 +39,8 @@ OTHER_UNITS = """
     inch inches foot feet mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l sec min hr hrs
     yen yuan usd eur gbp percent celsius fahrenheit kelvin $ € £ ¥ ₹ % °
 """.split()
+# Small words inside personal names.
+NAME_PARTICLES = "al bin da de del della den der di du ibn la le van von".split()
 
 _UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
 # A look at the first three letters spares most words a comparison with each number word.
@@ -46,9 +48,12 @@ _NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))
 _NUMBER_WORD = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?![\p{{L}}\p{{M}}])"
 # A number is one token however it is written: 1,200.5, twenty-five, 3 million.
 _NUMBER = rf"(?:[0-9]+(?:[.,:/][0-9]+){{0,6}}|{_NUMBER_WORD})(?:\r?[ \n-]\s*+{_NUMBER_WORD}){{0,16}}"
-# So is a name: Mary Ann, Jean-Luc, O'Brien.
+# So is a name: Mary Ann, Jean-Luc, O'Brien, Ada van der Berg.
 _NAME_START = r"\p{Lu}(?:['’]\p{Lu})?\p{M}*\p{Ll}"
-_NAME = rf"{_NAME_START}[\p{{L}}\p{{M}}]*+(?:(?:-|\s++)(?=\p{{Lu}})(?!{_NUMBER_WORD}){_NAME_START}[\p{{L}}\p{{M}}]*+)*+"
+_NAME_WORD = rf"{_NAME_START}[\p{{L}}\p{{M}}]*+"
+_PARTICLES = rf"(?:\s++(?:{'|'.join(NAME_PARTICLES)})){{1,2}}"
+_NAME_GOES_ON = rf"(?:-|\s++)(?={_NAME_START})(?!{_NUMBER_WORD})"
+_NAME = rf"{_NAME_WORD}(?:(?:{_PARTICLES})?{_NAME_GOES_ON}{_NAME_WORD})*+"
 _TOKEN = rf"{_NUMBER}|{_NAME}|[\p{{L}}\p{{M}}]+|[\p{{Sc}}%°]"
 # Of an alignment's tokens: the share that must be the item's own, and the share from which it is a plain copy.
 _LEAST_UNCHANGED = 1 / 3
@@ -63,8 +68,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     at least ``min_tokens`` tokens, or of a whole shorter item, in which a third of the tokens are unchanged and
     the slots are consistent. One in which nine tenths are unchanged is a leak whatever its slots say. A number or
     a name of several words is one slot, and a name counts for as many tokens as it has words in the item.
-    A part of an item is found only if its template fills a ``window``. Punctuation and spacing play no part outside
-    slots, and a copy without punctuation, or in all small or all capital letters, is found too.
+    A part of an item with other values is found only if its template fills a ``window``. Punctuation and spacing
+    play no part outside slots, and a copy without punctuation, or in small letters, capitals or title case, is
+    found too.
 
     Null and empty texts are clean, and as items they match nothing; nor does a stretch of nothing but slots. Null
     ids pass through, and repeated rows get the same result; a repeated item counts once. An empty benchmark
@@ -72,8 +78,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     """
     items = materialize(_item_templates(benchmark))
     texts = docs.select(doc_key(docs).alias("doc"), text_or_empty().alias("text"))
-    suspects = _alignments(texts, items, window, min_tokens).groupBy("doc").agg(F.collect_list("found").alias("found"))
-    confirmed = let(_words(F.col("text")), lambda words: _confirm(F.col("found"), words))
+    readings = _readings(F.col("text"), window, min_tokens)
+    read = texts.select("doc", F.posexplode(readings).alias("reading", "text"))
+    suspects = _alignments(read, items, window, min_tokens).groupBy("doc").agg(F.collect_list("found").alias("found"))
+    confirmed = let(F.transform(readings, _words), lambda words: _confirm(F.col("found"), words))
     judged = compute_once(
         join_lookup(texts, suspects, ["doc"], "left"),
         leaks=F.when(F.col("found").isNotNull(), confirmed).otherwise(F.array()),
@@ -115,6 +123,21 @@ def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
+def _readings(text: Column, window: int, min_tokens: int) -> Column:
+    """The text and, where names could shrink ``min_tokens`` words to less than a window, its lower case as well.
+
+    That is so in title case and in lists of people. In lower case there are no names, and every word is a token.
+    A capitalised unit calls for it too, since it may be what is left of a name: the Day of Sue Day.
+    """
+    joint = _NAME_WORD + _NAME_GOES_ON
+    next_joint = rf"(?>(?:[^\p{{L}}\p{{M}}]*+[\p{{L}}\p{{M}}]++){{0,{min_tokens}}}?\P{{L}}*+{joint})"
+    crowded = rf"{_NAME_GOES_ON}{next_joint}{{{max(min_tokens - window, 0)}}}"
+    shrinking = rf"{_NAME_WORD}(?:{_PARTICLES}{_NAME_GOES_ON}|{crowded})"
+    units = "|".join(unit.title() for unit in _UNITS if unit.isalpha())
+    is_ambiguous = text.rlike(rf"(?={_NAME_START})(?<!\p{{L}})(?:{shrinking}|(?:{units})(?!\p{{L}}))")
+    return F.when(is_ambiguous, F.array(text, F.lower(text))).otherwise(F.array(text))
+
+
 def _item_templates(benchmark: DataFrame) -> DataFrame:
     """Each item as written, in lower case, where it has no names, and without punctuation, where names run together."""
     spellings = F.array("text", F.lower("text"), F.array_join(_tokens(F.col("text")), " "))
@@ -124,7 +147,7 @@ def _item_templates(benchmark: DataFrame) -> DataFrame:
 
 
 def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The long enough alignments, each with the item's slots and their positions in the document."""
+    """The long enough alignments, each with the item's slots and their positions in a reading of the document."""
     width = F.least(F.size("template"), F.lit(window))
     # An item shorter than a window is one window of its own length, so documents are cut at those lengths too.
     widths = items.agg(F.collect_set(width)).first()[0] or [window]
@@ -137,11 +160,12 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
     places = items.select("item", F.posexplode(anchored).alias("start", "hash")).dropna()
     index = places.groupBy("hash").agg(F.collect_list(F.struct("item", "start")).alias("places"))
     hashes = let(template(F.col("text")), lambda tokens: F.array(*(window_hashes(tokens, each) for each in widths)))
-    windows = texts.select("doc", F.explode(hashes).alias("all")).select("doc", F.posexplode("all").alias("at", "hash"))
+    by_width = texts.select("doc", "reading", F.explode(hashes).alias("hashes"))
+    windows = by_width.select("doc", "reading", F.posexplode("hashes").alias("at", "hash"))
     aligned = (
         join_lookup(windows, index, ["hash"])
-        .select("doc", "at", F.inline("places"))
-        .groupBy("doc", "item", (F.col("at") - F.col("start")).alias("shift"))
+        .select("doc", "reading", "at", F.inline("places"))
+        .groupBy("doc", "reading", "item", (F.col("at") - F.col("start")).alias("shift"))
         .agg(F.collect_set("start").alias("starts"))
     )
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.sequence(start, start + width - 1))))
@@ -162,7 +186,7 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
         .transform(compute_once, slots=slots)
         .withColumn("matched", F.size("covered") - F.size("slots") + _weight(F.col("slots")))
         .where((F.col("matched") >= min_tokens) | (F.size("covered") == F.size("template")))
-        .select("doc", F.struct("item_id", "matched", "slots").alias("found"))
+        .select("doc", F.struct("item_id", "reading", "matched", "slots").alias("found"))
     )
 
 
@@ -171,7 +195,7 @@ def _weight(slots: Column) -> Column:
 
 
 def _confirm(alignments: Column, words: Column) -> Column:
-    """The alignments that are leaks, given the document's words."""
+    """The alignments that are leaks, given the words of each reading of the document."""
 
     def compare(found: Column) -> Column:
         def summary(slots: Column) -> Column:
@@ -183,7 +207,8 @@ def _confirm(alignments: Column, words: Column) -> Column:
                 (_determines(slots, "old", "new") & _determines(names, "new", "old")).alias("consistent"),
             )
 
-        filled = F.transform(found["slots"], lambda slot: slot.withField("new", F.get(words, slot["at"])))
+        read = words[found["reading"]]
+        filled = F.transform(found["slots"], lambda slot: slot.withField("new", F.get(read, slot["at"])))
         return let(let(filled, _trim_outer_names), summary)
 
     def is_leak(compared: Column) -> Column:

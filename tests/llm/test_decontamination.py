@@ -20,6 +20,10 @@ CASES = {
     "respaced": (ITEM.replace(" ", " |\n"), [0], False),
     "capitals": (ITEM.upper(), [0], False),
     "small letters": (ITEM.lower(), [0], False),
+    "title case": (ITEM.title(), [0], False),
+    "title case, new values": (QUESTION.format("Alice", 7, "g", "Bob", 2, "g", "Alice", 7, "Bob").title(), [0], True),
+    "particles": (QUESTION.format("Jo de la Rue", 7, "g", "Li", 2, "g", "Jo de\nla Rue", 7, "Li"), [0], True),
+    "particles split": (QUESTION.format("Jo van Ek", 7, "g", "Li", 2, "g", "Jo von Ek", 7, "Li"), [], False),
     "new values": (QUESTION.format("Émile", "1,200.5", "lbs", "Li", "six", "lbs", "Émile", "1,200.5", "Li"), [0], True),
     "spelled": (QUESTION.format("Ann", "Sixty-two", "g", "Li", "2 million", "g", "Ann", "sixty-two", "Li"), [0], True),
     "spelled apart": (QUESTION.format("Ann", "sixty-two", "g", "Li", 2, "g", "Ann", "sixty-six", "Li"), [], False),
@@ -69,11 +73,22 @@ def test_a_long_name_counts_by_its_words(spark):
     run = "the River Trading Company of New South Harbour sold to Mary Ann Lee"
     items = ["Who Wrote The Long Winter in 1940", f"it is said that {run} all of its ships and most of its land"]
     # The run alone is seven template tokens, one short of a window.
-    matched = {"we saw Paris in 1999": 0, items[0]: 7, f"that {run}": 14, run: 0}
+    matched = {"we saw Paris in 1999": 0, items[0]: 7, f"that {run}": 14, run: 13, run[4:]: 0}
     judged = find_leaks(numbered(spark, matched), numbered(spark, items, "benchmark"))
     assert tuples(judged, "doc_id", "matched_tokens") == list(enumerate(matched.values()))
 
 
+def test_every_run_of_thirteen_words_in_a_list_of_people(spark):
+    item = (
+        "the prize went to Ada van der Berg, Jo de la Rue and Li von Ek and not to Mary Ann Lee, Tom Fox, Sue Day, "
+        "Bo Kim, Eve Ray, Max Roe or Ian Poe as some had hoped"
+    ).split()
+    runs = [" ".join(item[start : start + 13]) for start in range(len(item) - 12)]
+    docs = numbered(spark, [f"{prose(run, 7)} {run} {prose(run[::-1], 7)}" for run in runs])
+    judged = find_leaks(docs, numbered(spark, [" ".join(item)], "benchmark"))
+    assert tuples(judged, "doc_id", "contaminated") == [(n, True) for n in range(len(runs))]
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
