@@ -81,8 +81,9 @@ def training_stream(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
-    """Every document's group of near duplicates, and whether it is the one to keep."""
-    return find_near_duplicates(read_table(spark, corpus, "documents"), NEAR_DUPLICATE_SIMILARITY).drop("text_hash")
+    """Every document's group of near duplicates, and whether its id is the one to keep, the group's smallest."""
+    grouped = find_near_duplicates(read_table(spark, corpus, "documents"), NEAR_DUPLICATE_SIMILARITY)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).drop("text_hash")
 
 
 def archived_pages(spark: SparkSession, corpus: str) -> DataFrame:

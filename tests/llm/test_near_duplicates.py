@@ -16,7 +16,7 @@ from quayside.llm.near_duplicates import find_near_duplicates
 from quayside.llm.queries import near_duplicate_groups
 from quayside.session import TASK_ROWS
 from quayside.session import settings as session_settings
-from tests.llm.support import frame, numbered, prose
+from tests.llm.support import frame, numbered, prose, write_corpus
 from tests.support import SPLIT_EVERYTHING, collect, tuples
 
 
@@ -104,5 +104,11 @@ def test_odd_rows(spark, odd_docs):
     assert Counter(tuples(find_near_duplicates(docs).drop("text_hash"))) == Counter(expected)
 
 
+def test_the_report_keeps_every_row_with_the_smallest_id(spark, tmp_path):
+    documents = [(1, prose("twin", 64)), (1, prose("twin", 65)), (2, prose("twin", 64))]
+    groups = near_duplicate_groups(spark, write_corpus(tmp_path, documents=documents))
+    assert tuples(groups) == [(1, 60, 1, True), (1, 61, 1, True), (2, 60, 1, False)]
+
+
 def test_no_documents(spark, empty_corpus):
     assert collect(near_duplicate_groups(spark, empty_corpus)) == []
