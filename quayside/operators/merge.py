@@ -1,7 +1,7 @@
 """Working out what a keyed load has to write. Nothing here touches a table.
 
 A batch is reduced to one row per key before it meets the stored rows, so every join is one to one, and only
-the key and id columns of the stored table are read.
+the key, id and time columns of the stored table are read, once.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import reject_if_any
@@ -52,8 +52,11 @@ def plan_upsert(
     applies = is_new | (F.col(LOADED_AT) >= F.col("_stored_at")) | ~F.lit(keep_newer)
     required = [name for name in spec.never_null if name != spec.surrogate]
     null_counts = {f"null {name}": F.sum(F.when(F.col(name).isNull(), F.col("_records"))) for name in required}
+    # A full join shuffles no more than a left one, and shows the highest stored id on the way.
+    stored_ids = Observation()
+    all_keys = latest.join(known, list(spec.key), "full").observe(stored_ids, F.max(spec.surrogate).alias("highest"))
     matched, seen = materialize_observing(
-        latest.join(known, list(spec.key), "left"),
+        all_keys.where(F.col("_records").isNotNull()),
         offered=F.sum("_records"),
         inserted=F.count_if(is_new),
         updated=F.count_if(applies & ~is_new),
@@ -62,7 +65,7 @@ def plan_upsert(
     reject_if_any(spec, {rule: seen[rule] for rule in null_counts})
     rows = matched.where(applies)
     if seen["inserted"]:
-        rows = fill_ids(rows, spec.surrogate, ["first_seen"], highest_id(stored, spec.surrogate), seen["inserted"])
+        rows = fill_ids(rows, spec.surrogate, ["first_seen"], stored_ids.get["highest"] or 0, seen["inserted"])
     creators = matched.where(is_new).select("first_seen.*")
     return Upsert(rows.select(*spec.columns), creators, seen["offered"] or 0, seen["inserted"], seen["updated"])
 

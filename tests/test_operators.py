@@ -186,6 +186,18 @@ class TestKeyedLoads:
         assert tuples(upsert.rows) == [(2, "b", None, 6), (3, "c", 31, 6)]
         assert (upsert.offered, upsert.inserted, upsert.updated) == (3, 1, 1)
 
+    def test_upsert_reads_the_stored_rows_once(self, spark, stored):
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for rows in batches:
+                rows_read.add(len(rows))
+                yield rows
+
+        batch = spark.createDataFrame([(1, "c", 30, 6)], BATCH)
+        upsert = plan_upsert(stored.mapInArrow(counting, stored.schema), batch, ITEMS, ["at"])
+        assert (tuples(upsert.rows), rows_read.value) == ([(3, "c", 30, 6)], 2)
+
     def test_insert_if_absent_takes_the_first_record(self, stored, batch):
         assert tuples(absent_rows(stored, batch, ["key"], ["at"]), "key", "value") == [("c", 30)]
 
