@@ -21,7 +21,7 @@ CASES = {
     "capitals": (ITEM.upper(), [0], False),
     "small letters": (ITEM.lower(), [0], False),
     "title case": (ITEM.title(), [0], False),
-    "title case, new values": (QUESTION.format("Alice", 7, "g", "Bob", 2, "g", "Alice", 7, "Bob").title(), [0], True),
+    "titled, new values": (QUESTION.format("Alice", 7, "g", "Bob", 2, "g", "Alice", 7, "Bob").title(), [0], True),
     "particles": (QUESTION.format("Jo de la Rue", 7, "g", "Li", 2, "g", "Jo de\nla Rue", 7, "Li"), [0], True),
     "particles split": (QUESTION.format("Jo van Ek", 7, "g", "Li", 2, "g", "Jo von Ek", 7, "Li"), [], False),
     "new values": (QUESTION.format("Émile", "1,200.5", "lbs", "Li", "six", "lbs", "Émile", "1,200.5", "Li"), [0], True),
