@@ -4,11 +4,16 @@ Items and documents become templates, in which numbers, names and units are type
 of the templates are hash-joined, and hits that keep the same distance between item and document add up to an
 alignment. Only then are the slots' values looked at: in a re-parameterised question, a value that the item uses
 twice has been replaced by the same thing twice, and two people are still two people.
+
+A window of nothing but slots would fit every list of numbers, so it is joined by its words. An alignment that has
+been found is then also tried with the item's lists, wherever the document has slots of the same kinds there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,16 +77,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     play no part outside slots, and a copy without punctuation, or in small letters, capitals or title case, is
     found too.
 
-    Null and empty texts are clean, and as items they match nothing; nor does a stretch of nothing but slots. Null
-    ids pass through, and repeated rows get the same result; a repeated item counts once. An empty benchmark
-    leaves all documents clean, and no documents give no rows.
+    Null and empty texts are clean, and as items they match nothing. A stretch of nothing but slots matches on its
+    own only if a window of it has the item's values. Null ids pass through, and repeated rows get the same result;
+    a repeated item counts once. An empty benchmark leaves all documents clean, and no documents give no rows.
     """
     items = materialize(_item_templates(benchmark))
     texts = docs.select(doc_key(docs).alias("doc"), text_or_empty().alias("text"))
     readings = _readings(F.col("text"), window, min_tokens)
     read = texts.select("doc", F.posexplode(readings).alias("reading", "text"))
     suspects = _alignments(read, items, window, min_tokens).groupBy("doc").agg(F.collect_list("found").alias("found"))
-    confirmed = let(F.transform(readings, _words), lambda words: _confirm(F.col("found"), words))
+    tokenized = F.transform(readings, _tokens)
+    confirmed = let(tokenized, lambda tokens: _confirm(F.col("found"), tokens, window, min_tokens))
     judged = compute_once(
         join_lookup(texts, suspects, ["doc"], "left"),
         leaks=F.when(F.col("found").isNotNull(), confirmed).otherwise(F.array()),
@@ -97,32 +103,61 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
 
 def template(text: Column) -> Column:
     """The text's tokens in lower case, with slots replaced. Any run of capitalised words is a name."""
+    return let(_tokens(text), _template_of)
 
-    def canonical(token: Column, word: Column) -> Column:
-        has_parts = word.contains(" ") | word.contains("\n") | word.contains("-")
-        is_spelled_number = word.isin(NUMBER_WORDS) | (has_parts & word.rlike(f"^{_NUMBER_WORD}"))
-        return (
-            F.when(word.between("0", ":") | is_spelled_number, NUMBER)
-            .when(word.isin(_UNITS), UNIT)
-            .when((token != word) & token.rlike(f"^{_NAME_START}"), NAME)
-            .otherwise(word)
-        )
 
-    return let(_tokens(text), lambda tokens: F.zip_with(tokens, F.transform(tokens, F.lower), canonical))
+def _template_of(tokens: Column) -> Column:
+    return F.zip_with(tokens, F.transform(tokens, F.lower), _canonical)
+
+
+def _canonical(token: Column, word: Column) -> Column:
+    has_parts = word.contains(" ") | word.contains("\n") | word.contains("-")
+    is_spelled_number = word.isin(NUMBER_WORDS) | (has_parts & word.rlike(f"^{_NUMBER_WORD}"))
+    return (
+        F.when(word.between("0", ":") | is_spelled_number, NUMBER)
+        .when(word.isin(_UNITS), UNIT)
+        .when((token != word) & token.rlike(f"^{_NAME_START}"), NAME)
+        .otherwise(word)
+    )
 
 
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _words(text: Column) -> Column:
-    return F.transform(_tokens(text), lambda token: F.regexp_replace(F.lower(token), r"[\s-]+", " "))
+def _word(token: Column) -> Column:
+    return F.regexp_replace(F.lower(token), r"[\s-]+", " ")
 
 
 def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
+def _window_keys(shape: Column, tokens: Column, width: int) -> Column:
+    """The hash of each window of the template ``shape``, or of the window's words if it has nothing but slots."""
+
+    def key(of_template: Column, start: Column) -> Column:
+        places = [start, *(start + step for step in range(1, width))]
+        has_plain_word = reduce(or_, (~_is_slot(F.get(shape, at)) for at in places))
+        return F.when(has_plain_word, of_template).otherwise(F.xxhash64(*(_word(F.get(tokens, at)) for at in places)))
+
+    return F.transform(window_hashes(shape, width), key)
+
+
+def _in_runs(slots: Column, length: int) -> Column:
+    """Of slots in the order of their positions, those in an unbroken run of at least that length."""
+
+    def kept(bound: Column) -> Column:
+        def run_from(slot: Column, first: Column) -> Column:
+            last = first + length - 1
+            return F.when(F.get(bound, last)["at"] == slot["at"] + length - 1, F.sequence(first, last))
+
+        runs = F.array_compact(F.transform(bound, run_from))
+        return F.transform(F.array_distinct(F.flatten(runs)), lambda index: bound[index])
+
+    return let(slots, kept)
+
+
 def _readings(text: Column, window: int, min_tokens: int) -> Column:
     """The text and, where names could shrink ``min_tokens`` words to less than a window, its lower case as well.
 
@@ -142,24 +177,26 @@ def _item_templates(benchmark: DataFrame) -> DataFrame:
     """Each item as written, in lower case, where it has no names, and without punctuation, where names run together."""
     spellings = F.array("text", F.lower("text"), F.array_join(_tokens(F.col("text")), " "))
     variants = benchmark.select("item_id", F.explode(spellings).alias("text"))
-    parsed = compute_once(variants, template=template(F.col("text")), words=_words(F.col("text")))
+    parsed = compute_once(variants, template=template(F.col("text")), words=F.transform(_tokens(F.col("text")), _word))
     return parsed.where(F.size("words") > 0).drop("text").distinct().withColumn("item", F.monotonically_increasing_id())
 
 
 def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The long enough alignments, each with the item's slots and their positions in a reading of the document."""
+    """The alignments that may be long enough, with positions in a reading of the document.
+
+    Each has its ``ends``, its number of ``plain`` words, its ``slots``, and the slots ``listed`` in the item's lists.
+    """
     width = F.least(F.size("template"), F.lit(window))
     # An item shorter than a window is one window of its own length, so documents are cut at those lengths too.
     widths = items.agg(F.collect_set(width)).first()[0] or [window]
 
-    def unless_all_slots(value: Column, start: Column) -> Column:
-        only_slots = F.forall(F.sequence(start, start + width - 1), lambda at: _is_slot(F.col("template")[at]))
-        return F.when(~only_slots, value)
+    def keys_by_width(tokens: Column) -> Column:
+        return let(_template_of(tokens), lambda shape: F.array(*(_window_keys(shape, tokens, each) for each in widths)))
 
-    anchored = F.transform(window_hashes(F.col("template"), window), unless_all_slots)
-    places = items.select("item", F.posexplode(anchored).alias("start", "hash")).dropna()
+    keys = _window_keys(F.col("template"), F.col("words"), window)
+    places = items.select("item", F.posexplode(keys).alias("start", "hash"))
     index = places.groupBy("hash").agg(F.collect_list(F.struct("item", "start")).alias("places"))
-    hashes = let(template(F.col("text")), lambda tokens: F.array(*(window_hashes(tokens, each) for each in widths)))
+    hashes = let(_tokens(F.col("text")), keys_by_width)
     by_width = texts.select("doc", "reading", F.explode(hashes).alias("hashes"))
     windows = by_width.select("doc", "reading", F.posexplode("hashes").alias("at", "hash"))
     aligned = (
@@ -177,45 +214,76 @@ def _alignments(texts: DataFrame, items: DataFrame, window: int, min_tokens: int
             kind.alias("kind"),
             old.alias("old"),
             F.when(kind == NAME, F.size(F.split(old, " "))).otherwise(1).alias("weight"),
-            at.isin(F.array_min("starts"), F.array_max("starts") + width - 1).alias("outermost"),
         )
 
-    slots = F.transform(F.filter("covered", lambda at: _is_slot(F.col("template")[at])), slot_at)
+    def slots_among(positions: Column) -> Column:
+        return F.transform(F.filter(positions, lambda at: _is_slot(F.col("template")[at])), slot_at)
+
+    listed = _in_runs(slots_among(F.sequence(F.lit(0), F.size("template") - 1)), window)
+    found = F.struct(
+        "item_id",
+        "reading",
+        F.size("template").alias("item_size"),
+        F.array(F.col("shift") + F.array_min("covered"), F.col("shift") + F.array_max("covered")).alias("ends"),
+        (F.size("covered") - F.size("slots")).alias("plain"),
+        "slots",
+        "listed",
+    )
     return (
         compute_once(join_lookup(materialize(aligned), items, ["item"]), covered=covered)
-        .transform(compute_once, slots=slots)
-        .withColumn("matched", F.size("covered") - F.size("slots") + _weight(F.col("slots")))
-        .where((F.col("matched") >= min_tokens) | (F.size("covered") == F.size("template")))
-        .select("doc", F.struct("item_id", "reading", "matched", "slots").alias("found"))
+        .transform(compute_once, slots=slots_among(F.col("covered")), listed=listed)
+        .where(_is_long_enough(found, F.array_union("slots", "listed"), min_tokens))
+        .select("doc", found.alias("found"))
     )
 
 
+def _is_long_enough(found: Column, slots: Column, min_tokens: int) -> Column:
+    return (found["plain"] + _weight(slots) >= min_tokens) | (found["plain"] + F.size(slots) == found["item_size"])
+
+
 def _weight(slots: Column) -> Column:
     return F.aggregate(slots["weight"], F.lit(0), lambda total, weight: total + weight)
 
 
-def _confirm(alignments: Column, words: Column) -> Column:
-    """The alignments that are leaks, given the words of each reading of the document."""
+def _confirm(alignments: Column, tokens: Column, window: int, min_tokens: int) -> Column:
+    """The alignments that are leaks, as found or with the item's lists, given the tokens of each reading."""
 
     def compare(found: Column) -> Column:
+        def token_at(slot: Column) -> Column:
+            return F.get(tokens[found["reading"]], slot["at"])
+
+        def fits(slot: Column) -> Column:
+            return let(token_at(slot), lambda token: _canonical(token, F.lower(token))) == slot["kind"]
+
+        def filled(slots: Column) -> Column:
+            def fill(slot: Column, ends: Column) -> Column:
+                outermost = F.array_contains(ends, slot["at"])
+                return slot.withField("new", _word(token_at(slot))).withField("outermost", outermost)
+
+            places = F.concat(found["ends"], slots["at"])
+            reach = F.array(F.array_min(places), F.array_max(places))
+            return let(reach, lambda ends: F.transform(slots, lambda slot: fill(slot, ends)))
+
         def summary(slots: Column) -> Column:
             names = F.filter(slots, lambda slot: slot["kind"] == NAME)
             return F.struct(
                 found["item_id"].alias("item_id"),
-                found["matched"].alias("matched"),
+                _is_long_enough(found, slots, min_tokens).alias("long_enough"),
+                (found["plain"] + _weight(slots)).alias("matched"),
                 _weight(F.filter(slots, lambda slot: slot["old"] != slot["new"])).alias("changed"),
                 (_determines(slots, "old", "new") & _determines(names, "new", "old")).alias("consistent"),
             )
 
-        read = words[found["reading"]]
-        filled = F.transform(found["slots"], lambda slot: slot.withField("new", F.get(read, slot["at"])))
-        return let(let(filled, _trim_outer_names), summary)
+        extended = F.array_union(found["slots"], _in_runs(F.filter(found["listed"], fits), window))
+        either = F.array_distinct(F.array(found["slots"], extended))
+        return F.transform(either, lambda slots: let(let(filled(slots), _trim_outer_names), summary))
 
     def is_leak(compared: Column) -> Column:
         unchanged = 1 - compared["changed"] / compared["matched"]
-        return (unchanged >= _COPY_UNCHANGED) | (compared["consistent"] & (unchanged >= _LEAST_UNCHANGED))
+        is_alike = (unchanged >= _COPY_UNCHANGED) | (compared["consistent"] & (unchanged >= _LEAST_UNCHANGED))
+        return compared["long_enough"] & is_alike
 
-    return F.filter(F.transform(alignments, compare), is_leak)
+    return F.filter(F.flatten(F.transform(alignments, compare)), is_leak)
 
 
 def _trim_outer_names(slots: Column) -> Column:

@@ -89,6 +89,32 @@ def test_every_run_of_thirteen_words_in_a_list_of_people(spark):
     assert tuples(judged, "doc_id", "contaminated") == [(n, True) for n in range(len(runs))]
 
 
+def test_items_with_long_lists_of_numbers(spark):
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(str(first + 7 * step) for step in range(count))
+
+    median = "Find the median of 3, 7, 9, 12, 15, 18, 21, 24, 27, 30"
+    lead_in = "put all of these in order from the smallest to the largest"
+    items = [median, f"add up {numbers(100, 60)}", "12 + 34 = 46", f"{lead_in} {numbers(1000, 40)}"]
+    expected = {
+        median: ([0], 14, False),
+        median.replace("18", "19"): ([0], 14, True),
+        median.removesuffix(", 27, 30"): ([], 0, False),
+        f"Find the median of {numbers(2000, 10)}": ([], 0, False),
+        items[1]: ([1], 62, False),
+        numbers(170, 13): ([1], 13, False),
+        numbers(170, 12): ([], 0, False),
+        numbers(2000, 60): ([], 0, False),
+        items[2]: ([2], 3, False),
+        "12 + 35 = 47": ([], 0, False),
+        f"{lead_in} {numbers(2000, 40)}": ([3], 19, True),
+    }
+    docs = numbered(spark, [f"{prose(text, 9)} {text} {prose(text[::-1], 9)}" for text in expected])
+    judged = find_leaks(docs, numbered(spark, items, "benchmark"))
+    verdicts = tuples(judged, "doc_id", "item_ids", "matched_tokens", "reparameterised")
+    assert {text: row[1:] for text, row in zip(expected, verdicts, strict=True)} == expected
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
