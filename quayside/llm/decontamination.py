@@ -59,7 +59,8 @@ _NAME_WORD = rf"{_NAME_START}[\p{{L}}\p{{M}}]*+"
 _PARTICLES = rf"(?:\s++(?:{'|'.join(NAME_PARTICLES)})){{1,2}}"
 _NAME_GOES_ON = rf"(?:-|\s++)(?={_NAME_START})(?!{_NUMBER_WORD})"
 _NAME = rf"{_NAME_WORD}(?:(?:{_PARTICLES})?{_NAME_GOES_ON}{_NAME_WORD})*+"
-_TOKEN = rf"{_NUMBER}|{_NAME}|[\p{{L}}\p{{M}}]+|[\p{{Sc}}%°]"
+# The commonest separators are ruled out at once, not by each kind of token in turn.
+_TOKEN = rf"(?![ ,.])(?:{_NUMBER}|{_NAME}|[\p{{L}}\p{{M}}]+|[\p{{Sc}}%°])"
 # Of an alignment's tokens: the share that must be the item's own, and the share from which it is a plain copy.
 _LEAST_UNCHANGED = 1 / 3
 _COPY_UNCHANGED = 0.9
@@ -83,7 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, min_token
     """
     items = materialize(_item_templates(benchmark))
     texts = docs.select(doc_key(docs).alias("doc"), text_or_empty().alias("text"))
-    readings = _readings(F.col("text"), window, min_tokens)
+    readings = _readings(F.col("text"))
     read = texts.select("doc", F.posexplode(readings).alias("reading", "text"))
     suspects = _alignments(read, items, window, min_tokens).groupBy("doc").agg(F.collect_list("found").alias("found"))
     tokenized = F.transform(readings, _tokens)
@@ -158,19 +159,12 @@ def _in_runs(slots: Column, length: int) -> Column:
     return let(slots, kept)
 
 
-def _readings(text: Column, window: int, min_tokens: int) -> Column:
-    """The text and, where names could shrink ``min_tokens`` words to less than a window, its lower case as well.
+def _readings(text: Column) -> Column:
+    """The text in lower case, where every word is a token whatever its case, and as written, where names are slots.
 
-    That is so in title case and in lists of people. In lower case there are no names, and every word is a token.
-    A capitalised unit calls for it too, since it may be what is left of a name: the Day of Sue Day.
+    A text without a capitalised word has no names, so its two readings are the same and one is enough.
     """
-    joint = _NAME_WORD + _NAME_GOES_ON
-    next_joint = rf"(?>(?:[^\p{{L}}\p{{M}}]*+[\p{{L}}\p{{M}}]++){{0,{min_tokens}}}?\P{{L}}*+{joint})"
-    crowded = rf"{_NAME_GOES_ON}{next_joint}{{{max(min_tokens - window, 0)}}}"
-    shrinking = rf"{_NAME_WORD}(?:{_PARTICLES}{_NAME_GOES_ON}|{crowded})"
-    units = "|".join(unit.title() for unit in _UNITS if unit.isalpha())
-    is_ambiguous = text.rlike(rf"(?={_NAME_START})(?<!\p{{L}})(?:{shrinking}|(?:{units})(?!\p{{L}}))")
-    return F.when(is_ambiguous, F.array(text, F.lower(text))).otherwise(F.array(text))
+    return F.when(text.rlike(_NAME_START), F.array(F.lower(text), text)).otherwise(F.array(F.lower(text)))
 
 
 def _item_templates(benchmark: DataFrame) -> DataFrame:

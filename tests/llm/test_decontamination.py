@@ -115,6 +115,22 @@ def test_items_with_long_lists_of_numbers(spark):
     assert {text: row[1:] for text, row in zip(expected, verdicts, strict=True)} == expected
 
 
+def test_copies_are_found_whatever_their_case(spark):
+    passage = prose("passage", 30).replace(".", "")
+    items = [SHORT_ITEM, "What is the capital of France?", passage, "how far did alice walk to meet bob in paris"]
+    expected = {
+        "Is 17 a prime number?": ([0], False),
+        "Is 91 a prime number?": ([0], True),
+        "What Is The Capital Of France?": ([1], False),
+        " ".join(passage.split()[5:18]).capitalize(): ([2], False),
+        " ".join(passage.split()[5:17]).capitalize(): ([], False),
+        "How far did Alice walk to meet Bob in Paris?": ([3], False),
+    }
+    docs = numbered(spark, [f"{prose(text, 8)} {text} {prose(text[::-1], 8)}" for text in expected])
+    verdicts = tuples(find_leaks(docs, numbered(spark, items, "benchmark")), "doc_id", "item_ids", "reparameterised")
+    assert {text: row[1:] for text, row in zip(expected, verdicts, strict=True)} == expected
+
+
 def test_reparameterised_questions(spark, either_path):
     docs = numbered(spark, [f"{prose(name, 30)} {text} {prose(text, 30)}" for name, (text, *_) in CASES.items()])
     judged = find_leaks(docs, numbered(spark, [ITEM, SHORT_ITEM, "Ann 1 kg Bob 2 g"], "benchmark"))
