@@ -22,9 +22,11 @@ from quayside.llm.corpus import doc_key
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
 # Thai, kana and Han characters, which are written without spaces.
-_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]")
+_UNSPACED_RANGES = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
+_UNSPACED = re.compile(f"[{_UNSPACED_RANGES}]")
 _UNSPACED_PER_WORD = 2
 _WORD = re.compile(r"\S+\s*")
+_CHARACTER_OR_WORD = re.compile(rf"(?:[{_UNSPACED_RANGES}]|[^\s{_UNSPACED_RANGES}]+)\s*")
 _HASH_BYTES = 16
 _TEXTS_PER_BATCH = 256
 
@@ -39,7 +41,8 @@ class SpanRule(NamedTuple):
 
     More than ``run_on_words`` words without a stop, as in a transcript, are taken as many short sentences. One ends
     after each word whose hash is no higher than those of its two neighbours. So a passage is divided alike wherever
-    in such a text it starts, and however few different words it has.
+    in such a text it starts, and however few different words it has. In scripts without spaces, one can end after
+    any character, which is hashed together with the next.
     """
 
     sentences: int = 3
@@ -116,52 +119,60 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.slice(start, _TEXTS_PER_BATCH)
 
 
-def _sentences(text: str, rule: SpanRule) -> tuple[list[int], list[str]]:
-    """The offsets at which sentences start and the last one ends, and each sentence in normal form."""
+def _sentences(text: str, rule: SpanRule) -> tuple[list[int], list[str], list[float]]:
+    """The offsets at which sentences start and the last one ends, and each one's normal form and number of words."""
     first = len(text) - len(text.lstrip())
     edges = [first, *(end.end() for end in _SENTENCE_END.finditer(text, first))]
     if edges[-1] < len(text):
         edges.append(len(text))
-    divided, sentences = [first], []
+    has_unspaced = _UNSPACED.search(text)
+    divided, sentences, counts = [first], [], []
     for start, end in zip(edges, edges[1:]):
         words = text[start:end].lower().split()
-        if len(words) <= rule.run_on_words:
+        unspaced = len(_UNSPACED.findall(text, start, end)) if has_unspaced else 0
+        count = len(words) + unspaced // _UNSPACED_PER_WORD
+        if count <= rule.run_on_words:
             sentences.append(" ".join(words))
+            counts.append(count)
             divided.append(end)
             continue
-        for clause_end in _clause_ends(text, start, end):
-            sentences.append(" ".join(text[divided[-1] : clause_end].lower().split()))
+        for clause_end in _clause_ends(text, start, end, unspaced > 0):
+            clause = text[divided[-1] : clause_end]
+            words = clause.lower().split()
+            count = len(words)
+            if unspaced:
+                # A stretch between white space counts once, in the clause where it ends, so dividing adds no words.
+                goes_on = clause_end < end and not clause[-1].isspace()
+                count += len(_UNSPACED.findall(clause)) / _UNSPACED_PER_WORD - goes_on
+            sentences.append(" ".join(words))
+            counts.append(count)
             divided.append(clause_end)
-    return divided, sentences
+    return divided, sentences, counts
 
 
-def _clause_ends(text: str, start: int, end: int) -> list[int]:
+def _clause_ends(text: str, start: int, end: int, has_unspaced: bool) -> list[int]:
     """The offsets at which a run-on sentence is divided, and its end."""
-    words = _WORD.findall(text, start, end)
-    hashes = np.array([xxhash.xxh3_64_intdigest(word.rstrip().lower().encode()) for word in words], np.uint64)
-    ends = start + np.cumsum(list(map(len, words)))
+    pieces = (_CHARACTER_OR_WORD if has_unspaced else _WORD).findall(text, start, end)
+    keys = [piece.rstrip().lower() for piece in pieces]
+    if has_unspaced:
+        keys = [key + following if _UNSPACED.match(key) else key for key, following in zip(keys, [*keys[1:], ""])]
+    hashes = np.array([xxhash.xxh3_64_intdigest(key.encode()) for key in keys], np.uint64)
+    ends = start + np.cumsum(list(map(len, pieces)))
     return [*ends[1:-1][hashes[1:-1] <= np.minimum(hashes[:-2], hashes[2:])].tolist(), end]
 
 
-def _spans(sentences: list[str], rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    counts = [sentence.count(" ") + 1 for sentence in sentences]
-    if _UNSPACED.search("".join(sentences)):
-        counts = [count + len(_UNSPACED.findall(one)) // _UNSPACED_PER_WORD for count, one in zip(counts, sentences)]
-    return rule.spans(counts)
-
-
 def _span_hashes(text: str, rule: SpanRule) -> np.ndarray:
     """Two 64-bit words per span; one would collide among the trillion spans of a large corpus."""
-    _, sentences = _sentences(text, rule)
+    _, sentences, counts = _sentences(text, rule)
     digests = b"".join([xxhash.xxh3_128_digest(sentence.encode()) for sentence in sentences])
-    starts, ends = ((edge * _HASH_BYTES).tolist() for edge in _spans(sentences, rule))
+    starts, ends = ((edge * _HASH_BYTES).tolist() for edge in rule.spans(counts))
     hashes = b"".join([xxhash.xxh3_128_digest(digests[start:end]) for start, end in zip(starts, ends)])
     return np.frombuffer(hashes, np.int64).reshape(-1, 2)
 
 
 def _cut(text: str | None, firsts: np.ndarray | None, rule: SpanRule) -> tuple:
-    edges, sentences = _sentences(text or "", rule)
-    starts, ends = (np.delete(edge, [] if firsts is None else firsts) for edge in _spans(sentences, rule))
+    edges, sentences, counts = _sentences(text or "", rule)
+    starts, ends = (np.delete(edge, [] if firsts is None else firsts) for edge in rule.spans(counts))
     if not len(starts):
         return text, len(sentences), 0, []
     covered = np.cumsum(np.bincount(starts, minlength=len(edges)) - np.bincount(ends, minlength=len(edges))) > 0

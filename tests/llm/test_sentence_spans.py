@@ -86,6 +86,21 @@ def test_passages_in_a_script_without_spaces(spark):
     assert cleaned == [(0, texts[0]), (1, sentences(3) + sentences(4))]
 
 
+@pytest.mark.parametrize(("shared", "least_removed", "most_removed"), [(102, 80, 102), (36, 0, 0)])
+def test_passages_inside_text_without_stops_or_spaces(spark, shared, least_removed, most_removed):
+    # Made-up text of random Han characters.
+    def han(seed: str, length: int) -> str:
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9FA0), k=length)))
+
+    own = [(han(f"before{n}", 40 + n), han(f"after{n}", 60)) for n in range(40)]
+    texts = [before + han(f"shared{n % 20}", shared) + after for n, (before, after) in enumerate(own)]
+    cleaned = [text for _, text in tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text")]
+    assert cleaned[:20] == texts[:20]
+    for text, original, (before, after) in zip(cleaned[20:], texts[20:], own[20:], strict=True):
+        assert text.startswith(before) and text.endswith(after)
+        assert least_removed <= len(original) - len(text) <= most_removed
+
+
 def test_short_sentences_that_recur_by_chance_stay(spark):
     texts = [f"{prose(n, 40)} Yes. No. Maybe so. {prose(1000 + n, 40)}" for n in (1, 2)]
     assert tuples(remove_repeated_spans(numbered(spark, texts)), "doc_id", "text") == list(enumerate(texts))
