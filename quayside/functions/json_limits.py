@@ -3,6 +3,7 @@
 That parser stops at 1,000 levels of nesting, numbers of 1,000 digits and keys of 50,000 characters. A valid
 document beyond these is rewritten so that it fits: long numbers, and containers that nobody takes apart, become
 strings that hold their own text. ``from_json`` hands over either as that same text, so no value changes.
+A long key travels as a string value too, in a member of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 # Executors get this module's code with the task, and so need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The keys of the two members that stand for one with a long key.
+SPLIT_KEY, SPLIT_VALUE = "#key", "#value"
+
 _TOKEN = re.compile(
     r"""[ \t\r\n]*+(?:
         (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
@@ -39,7 +43,8 @@ def fit_to_limits(document: Column, open_levels: int, open_keys: Collection[str]
     """The document within the parser's limits; null if it is null or not valid JSON.
 
     A container stays one within the outer ``open_levels``, unless it stands under another key than the
-    ``open_keys``. The keys of those that stay are cut to 20,000 characters.
+    ``open_keys``. In those that stay, a member with a key of over 20,000 characters becomes two in a row: the whole
+    key under ``SPLIT_KEY`` and the value under ``SPLIT_VALUE``.
     """
 
     @F.arrow_udf("string")
@@ -82,8 +87,9 @@ def _fit(text: str, open_levels: int, open_keys: Collection[str]) -> str:
                 unclosed += _NESTING.get(token["mark"], 0)
             piece = json.dumps(text[start : token.end()])
         elif piece == ":":
-            key = json.loads(pieces.pop())[:_LONGEST_KEY]
-            piece = f"{json.dumps(key)}:"
+            key = json.loads(pieces.pop())
+            quoted = json.dumps(key)
+            piece = f'"{SPLIT_KEY}":{quoted},"{SPLIT_VALUE}":' if len(key) > _LONGEST_KEY else f"{quoted}:"
         elif token["scalar"] and len(piece) > _LONGEST_NUMBER:
             piece = f'"{piece}"'
         depth += _NESTING.get(piece, 0)

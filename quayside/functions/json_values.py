@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.json_limits import fit_to_limits
+from quayside.functions.json_limits import SPLIT_KEY, SPLIT_VALUE, fit_to_limits
 from quayside.operators.costly import compute_once
 from quayside.schemas import ddl
 
@@ -87,12 +87,21 @@ def has_key(value: Column, key: str) -> Column:
 def members(value: Column) -> Column:
     """An object's members as an array of ``key`` and marked ``value``; a repeated key keeps its last value."""
 
+    def with_whole_keys(entries: Column) -> Column:
+        # The document's own keys are marked, so none can pass for a part of a split member.
+        def rejoin(entry: Column, at: Column) -> Column:
+            key = F.when(entry["key"] == SPLIT_VALUE, F.get(entries, at - 1)["value"]).otherwise(entry["key"])
+            return entry.withField("key", key)
+
+        return F.filter(F.transform(entries, rejoin), lambda entry: entry["key"] != SPLIT_KEY)
+
     def last_of_each_key(entries: Column) -> Column:
         keys = entries["key"]
         last = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
 
-    backwards = F.reverse(F.map_entries(F.from_json(value, "map<string,string>", _STRICT)))
+    parsed = F.map_entries(F.from_json(value, "map<string,string>", _STRICT))
+    backwards = F.reverse(F.transform(F.array(parsed), with_whole_keys)[0])
     distinct = F.transform(F.array(backwards), last_of_each_key)[0]
     return F.transform(
         distinct, lambda entry: F.struct(as_text(entry["key"]).alias("key"), entry["value"].alias("value"))

@@ -202,6 +202,22 @@ def test_json_beyond_the_limits_of_the_jvm_parser(spark, tmp_path):
     assert kinds == [("array",), ("number",)]
 
 
+def test_long_json_keys_stay_whole_and_apart(spark, tmp_path):
+    # Made-up documents. The JVM's parser takes the first and refuses the second.
+    long, huge = "k" * 30_000, "k" * 60_000
+    members = [f'"{long}": 1', f'"{huge}a": 1, "{long}": 2, "{huge}é": null, "#key": "", "#value": [], "{huge}a": true']
+    bodies = [f'{{"pets": [{{{member}}}]}}' for member in members]
+    snapshot = write_snapshot(tmp_path, pet_docs=[{"doc_id": n, "body": body} for n, body in enumerate(bodies)])
+    found = tuples(document_reports.pet_field_census(spark, snapshot), "field", "json_type", "documents")
+    assert {(field.replace(huge, "<huge>").replace(long, "<long>"), *rest) for field, *rest in found} == {
+        ("<long>", "number", 2),
+        ("<huge>a", "boolean", 1),
+        ("<huge>é", "null", 1),
+        ("#key", "string", 1),
+        ("#value", "array", 1),
+    }
+
+
 def test_paths_keep_their_prefixes(spark, tmp_path):
     body = '<nutrition xmlns:x="http://a.example/b"><x:food x:id="1"/></nutrition>'
     snapshot = write_snapshot(tmp_path, nutrition_docs=[{"doc_id": 1, "body": body}])
