@@ -17,8 +17,8 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+
+from quayside.functions.per_text import map_texts
 
 # Executors get this module's code with the task, and so need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,10 +74,7 @@ def _walk(document: Column, visit: Callable[[str], list], lists: Mapping[str, di
         except (ElementTree.ParseError, expat.ExpatError) as error:
             return str(error), *nothing
 
-    def read_xml(bodies: pa.Array) -> pa.Array:
-        return pa.array([outcome(body.as_py()) for body in bodies], result)
-
-    return F.arrow_udf(read_xml, from_arrow_type(result))(document)
+    return map_texts(document, outcome, result)
 
 
 def _tree_as_written(body: str) -> ElementTree.Element:
